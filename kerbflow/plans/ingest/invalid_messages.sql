@@ -1,0 +1,2 @@
+SELECT msg_partition, msg_offset, msg_value
+FROM sensor_messages ANTI JOIN (${valid_messages}) USING (msg_partition, msg_offset)
