@@ -25,32 +25,15 @@ def _evaluate_once(rows: DataFrame, keep: list[str], **columns: Column) -> DataF
     return rows.select(*keep, F.inline(F.array(fields)))
 
 
-def _as_written(field: str) -> Column:
-    """One payload field with its JSON kind and all its digits. This parses the payload again."""
-    return F.from_json("msg_value", f"{field} variant", _STRICT_JSON)[field]
+def _text(value: Column) -> Column:
+    """A JSON value if it is a string."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def _only_string(payload: Column, field: str) -> Column:
-    """The field if it is a JSON string.
-
-    ``from_json`` hands over the text of any value that is asked for as a string, so the rare
-    values that could be something else get a second look.
-    """
-    text = payload[field]
-    doubtful = text.rlike(r"^(?:[\[{]|(?:true|false|-?[0-9][0-9.eE+-]*|\"?-?Infinity\"?)\z)")
-    return F.when(~doubtful, text).when(F.schema_of_variant(_as_written(field)) == "STRING", text)
-
-
-def _exact_speed(payload: Column) -> Column:
-    """The speed as the decimal number that the sensor wrote.
-
-    A double gives back any number of up to 15 digits; only longer ones need a second look.
-    """
-    speed = payload["avg_speed"]
-    may_be_longer = speed.isNotNull() & F.col("msg_value").rlike(r"\.[0-9]{13}")
-    return F.when(may_be_longer, _as_written("avg_speed").try_cast(EXACT_SPEED)).otherwise(
-        speed.try_cast(EXACT_SPEED)
-    )
+def _number(value: Column) -> Column:
+    """A JSON value if it is a number, with all the digits that were written."""
+    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
+    return F.when(kind.isin("DECIMAL", "BIGINT", "DOUBLE"), value)
 
 
 def decode(messages: DataFrame) -> DataFrame:
@@ -62,21 +45,25 @@ def decode(messages: DataFrame) -> DataFrame:
     # from_json ignores whatever follows the first value; inside brackets that is an error.
     bracketed = F.concat(F.lit("["), F.col("msg_value"), F.lit(",null]"))
     values = F.from_json(bracketed, f"array<struct<{PAYLOAD}>>", _STRICT_JSON)
-    parsed = _evaluate_once(messages, messages.columns, json_values=values)
     is_alone = (F.array_size("json_values") == 2) & F.get("json_values", 1).isNull()
-    parsed = parsed.withColumn("payload", F.when(is_alone, F.get("json_values", 0)))
-    payload = F.col("payload")
+    payload, speed = F.col("payload"), F.col("avg_speed")
+    parsed = (
+        messages.withColumn("json_values", values)
+        .withColumn("payload", F.when(is_alone, F.get("json_values", 0)))
+        .withColumn("avg_speed", _number(payload["avg_speed"]))
+    )
     return _evaluate_once(
         parsed,
         messages.columns,
         is_object=payload.isNotNull(),
-        sensor_id=_only_string(payload, "sensor_id"),
-        junction_name=_only_string(payload, "junction_name"),
+        has_speed=speed.isNotNull(),
+        sensor_id=_text(payload["sensor_id"]),
+        junction_name=_text(payload["junction_name"]),
         event_time=parse_iso_time(payload["timestamp"]),
         vehicle_count=payload["vehicle_count"],
-        avg_speed=payload["avg_speed"],
-        exact_speed=_exact_speed(payload),
-    )
+        avg_speed=speed,
+        exact_speed=speed.try_cast(EXACT_SPEED),
+    ).withColumn("avg_speed", speed.try_cast("double"))
 
 
 def exact_speed_cents() -> Column:
@@ -97,7 +84,7 @@ def validate(messages: DataFrame) -> DataFrame:
         (F.isnull("junction_name"), "junction_name is missing or not a string"),
         (F.isnull("event_time"), "timestamp is missing or not an ISO-8601 date and time"),
         (F.isnull("vehicle_count"), "vehicle_count is missing or not a 32-bit integer"),
-        (F.isnull("avg_speed"), "avg_speed is missing or not a number"),
+        (~F.col("has_speed"), "avg_speed is missing or not a number"),
         (F.char_length("sensor_id") > SENSOR_ID_LENGTH, "sensor_id is too long"),
         (F.char_length("junction_name") > JUNCTION_NAME_LENGTH, "junction_name is too long"),
         (stored_speed().isNull(), "avg_speed is out of range"),
@@ -113,7 +100,7 @@ def for_storage(checked: DataFrame) -> DataFrame:
             "avg_speed": stored_speed(),
             "msg_value": F.when(F.isnotnull("reject_reason"), F.col("msg_value")),
         }
-    ).drop("is_object", "exact_speed")
+    ).drop("is_object", "has_speed", "exact_speed")
 
 
 def accepted(checked: DataFrame) -> DataFrame:

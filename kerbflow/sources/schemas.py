@@ -7,9 +7,11 @@ SPEED = "decimal(5,2)"
 INDEX = "decimal(5,2)"
 MEAN_COUNT = "decimal(8,2)"
 
-# The JSON object that a sensor sends.
+# The JSON object that a sensor sends. A variant keeps a value's JSON kind and digits, whereas a
+# string field would take in any value and a double would lose the exact decimal.
 PAYLOAD = (
-    "sensor_id string, junction_name string, timestamp string, vehicle_count int, avg_speed double"
+    "sensor_id variant, junction_name variant, timestamp string, vehicle_count int, "
+    "avg_speed variant"
 )
 
 JUNCTION = "sensor_id string, junction_name string"
