@@ -16,23 +16,23 @@ def whole_quotient(numerator: Column, denominator: Column | int) -> Column:
     return F.call_function("div", numerator, F.lit(denominator))
 
 
-def _away_from_zero(numerator: Column) -> Column:
-    return F.when(numerator < 0, -1).otherwise(1)
-
-
 def divide_half_up(numerator: Column, denominator: Column) -> Column:
-    """The nearest whole quotient for a positive denominator; ties go away from zero."""
-    stays = F.abs(numerator % denominator) * 2 < denominator
-    step = F.when(stays, 0).otherwise(_away_from_zero(numerator))
-    return whole_quotient(numerator, denominator) + step
+    """The nearest whole quotient for a positive whole denominator; ties go away from zero.
+
+    The numerator may be a decimal. Only its whole halves can tip the rounding, so the rest is cut
+    off and the division is one of integers, which is many times faster.
+    """
+    halves = (numerator * 2).cast("bigint")
+    nudge = F.when(halves < 0, -denominator).otherwise(denominator)
+    return whole_quotient(halves + nudge, denominator * 2)
 
 
 def divide_half_even(numerator: Column, denominator: Column) -> Column:
-    """The nearest whole quotient for a positive denominator; ties go to the even one."""
+    """The nearest whole quotient of integers, for a positive denominator; ties go to even."""
     whole = whole_quotient(numerator, denominator)
     twice_rest = F.abs(numerator % denominator) * 2
     stays = (twice_rest < denominator) | ((twice_rest == denominator) & (whole % 2 == 0))
-    return whole + F.when(stays, 0).otherwise(_away_from_zero(numerator))
+    return whole + F.when(stays, 0).when(numerator < 0, -1).otherwise(1)
 
 
 def quotient_sort_key(numerator: Column, denominator: Column) -> Column:

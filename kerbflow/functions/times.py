@@ -107,9 +107,9 @@ def parse_iso_time(text: Column) -> Column:
 
 def format_iso_time(time: Column) -> Column:
     """``time`` as ISO-8601 text with a UTC offset, and six fraction digits unless all are 0."""
-    text = F.to_json(F.array(time), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
-    bare = F.btrim(text, F.lit('["]'))
-    return F.concat(F.replace(bare, F.lit(".000000")), F.lit("+00:00"))
+    text = time.cast("string")
+    padded = F.rpad(text, F.when(text.contains("."), 26).otherwise(19), "0")
+    return F.concat(F.replace(padded, F.lit(" "), F.lit("T")), F.lit("+00:00"))
 
 
 def parse_iso_date(text: Column) -> Column:

@@ -3,7 +3,7 @@ WITH parsed AS (
     SELECT *, CASE WHEN json_valid(msg_value) THEN msg_value::JSON END AS doc FROM sensor_messages
 ),
 fields AS (
-    SELECT * EXCLUDE (doc),
+    SELECT * EXCLUDE (doc), coalesce(json_type(doc) = 'OBJECT', false) AS is_object,
         CASE WHEN json_type(doc, '$.sensor_id') = 'VARCHAR' THEN doc ->> '$.sensor_id' END AS sensor_id,
         CASE WHEN json_type(doc, '$.junction_name') = 'VARCHAR' THEN doc ->> '$.junction_name' END
             AS junction_name,

@@ -92,8 +92,8 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     ``edges`` has ``node``, ``next_node`` and a positive ``step_cost``; ``sources`` has ``node``.
     This is the Bellman-Ford method, moving on only from the nodes that the last pass improved.
     """
-    # A free step from each node to itself lets one chain of joins find routes of any shorter length.
-    stay = edges.select(F.col("next_node").alias("node"), "next_node", F.lit(0.0).alias("step_cost"))
+    # A free step from each node to itself lets one chain of joins find the shorter routes as well.
+    stay = edges.withColumns({"node": F.col("next_node"), "step_cost": F.lit(0.0)})
     steps = materialize(
         edges.unionByName(stay)
         .groupBy("node", "next_node")

@@ -7,12 +7,17 @@ from kerbflow.functions.arithmetic import from_cents
 from kerbflow.functions.congestion import index_cents, is_too_slow
 from kerbflow.functions.labels import alert_message
 from kerbflow.functions.times import format_iso_time, parse_iso_time
+from kerbflow.operators.payloads import possibly_slower_than, with_payload
 from kerbflow.rules import DEFAULT_RULES, Rules
-from kerbflow.sources.schemas import INDEX, JUNCTION_NAME_LENGTH, PAYLOAD, SENSOR_ID_LENGTH, SPEED
+from kerbflow.sources.schemas import INDEX, JUNCTION_NAME_LENGTH, SENSOR_ID_LENGTH, SPEED
+
+MESSAGE_KEY = ["msg_partition", "msg_offset"]
+READING_FIELDS = ["sensor_id", "junction_name", "event_time", "vehicle_count", "avg_speed"]
 
 EXACT_SPEED = "decimal(30,18)"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A message's row id holds its topic partition in this many low bits, and its offset above them.
+_PARTITION_BITS = 12
 
 
 def _evaluate_once(rows: DataFrame, keep: list[str], **columns: Column) -> DataFrame:
@@ -25,45 +30,25 @@ def _evaluate_once(rows: DataFrame, keep: list[str], **columns: Column) -> DataF
     return rows.select(*keep, F.inline(F.array(fields)))
 
 
-def _text(value: Column) -> Column:
-    """A JSON value if it is a string."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
-
-def _number(value: Column) -> Column:
-    """A JSON value if it is a number, with all the digits that were written."""
-    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return F.when(kind.isin("DECIMAL", "BIGINT", "DOUBLE"), value)
-
-
 def decode(messages: DataFrame) -> DataFrame:
     """Add the typed payload fields to ``messages``. No payload can make this fail.
 
     A field that is absent or of the wrong kind is null, and all are null unless ``is_object``.
     ``avg_speed`` is a double and ``exact_speed`` the same number as a decimal.
     """
-    # from_json ignores whatever follows the first value; inside brackets that is an error.
-    bracketed = F.concat(F.lit("["), F.col("msg_value"), F.lit(",null]"))
-    values = F.from_json(bracketed, f"array<struct<{PAYLOAD}>>", _STRICT_JSON)
-    is_alone = (F.array_size("json_values") == 2) & F.get("json_values", 1).isNull()
-    payload, speed = F.col("payload"), F.col("avg_speed")
-    parsed = (
-        messages.withColumn("json_values", values)
-        .withColumn("payload", F.when(is_alone, F.get("json_values", 0)))
-        .withColumn("avg_speed", _number(payload["avg_speed"]))
-    )
+    payload = F.col("payload")
     return _evaluate_once(
-        parsed,
+        with_payload(messages),
         messages.columns,
         is_object=payload.isNotNull(),
-        has_speed=speed.isNotNull(),
-        sensor_id=_text(payload["sensor_id"]),
-        junction_name=_text(payload["junction_name"]),
+        has_speed=payload["avg_speed"].isNotNull(),
+        sensor_id=payload["sensor_id"],
+        junction_name=payload["junction_name"],
         event_time=parse_iso_time(payload["timestamp"]),
         vehicle_count=payload["vehicle_count"],
-        avg_speed=speed,
-        exact_speed=speed.try_cast(EXACT_SPEED),
-    ).withColumn("avg_speed", speed.try_cast("double"))
+        avg_speed=payload["avg_speed"],
+        exact_speed=payload["avg_speed"].try_cast(EXACT_SPEED),
+    ).withColumn("avg_speed", F.col("avg_speed").try_cast("double"))
 
 
 def exact_speed_cents() -> Column:
@@ -76,6 +61,14 @@ def stored_speed() -> Column:
     return F.col("exact_speed").try_cast(SPEED)
 
 
+def row_id() -> Column:
+    """A number for the row that a message becomes, the same however often it is read.
+
+    Like a serial key, it rises with each sensor's messages.
+    """
+    return F.shiftleft("msg_offset", _PARTITION_BITS).bitwiseOR(F.col("msg_partition"))
+
+
 def validate(messages: DataFrame) -> DataFrame:
     """Decode ``messages`` and add ``reject_reason``: the first table constraint that one breaks."""
     constraints = [
@@ -95,12 +88,12 @@ def validate(messages: DataFrame) -> DataFrame:
 
 def for_storage(checked: DataFrame) -> DataFrame:
     """Validated messages cut down to what the readings and quarantine tables need between them."""
-    return checked.withColumns(
-        {
-            "avg_speed": stored_speed(),
-            "msg_value": F.when(F.isnotnull("reject_reason"), F.col("msg_value")),
-        }
-    ).drop("is_object", "has_speed", "exact_speed")
+    is_rejected = F.isnotnull("reject_reason")
+    only_if_rejected = {
+        name: F.when(is_rejected, F.col(name)) for name in ("broker_time", "msg_key", "msg_value")
+    }
+    stored = checked.withColumns({"id": row_id(), "avg_speed": stored_speed(), **only_if_rejected})
+    return stored.drop("is_object", "has_speed", "exact_speed")
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -118,28 +111,24 @@ def valid_messages(messages: DataFrame) -> DataFrame:
     return accepted(validate(messages))
 
 
-def slow_messages(valid: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The valid messages that raise an alert, judged by their unrounded speed."""
-    return valid.where(is_too_slow(F.col("exact_speed"), rules))
+def slow_messages(messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The decoded, valid messages that raise an alert, judged by their unrounded speed."""
+    candidates = valid_messages(messages.where(possibly_slower_than(rules.critical_speed)))
+    return candidates.where(is_too_slow(F.col("exact_speed"), rules))
 
 
 def to_readings(valid: DataFrame) -> DataFrame:
     """Valid messages as rows of a readings table."""
-    return valid.select(
-        "sensor_id",
-        "junction_name",
-        "event_time",
-        "vehicle_count",
-        stored_speed().alias("avg_speed"),
-    )
+    return valid.withColumn("avg_speed", stored_speed()).select(*READING_FIELDS)
 
 
-def to_alerts(slow: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Slow messages as rows of an alert table, with their index and text."""
+def to_alerts(slow: DataFrame, *also: Column | str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Slow readings with an ``exact_speed`` as rows of an alert table, with index and text."""
     vehicles = F.col("vehicle_count")
     index = index_cents(exact_speed_cents(), vehicles, rules=rules)
     text = alert_message(F.col("junction_name"), F.col("exact_speed"), vehicles)
     return slow.select(
+        *also,
         "sensor_id",
         "junction_name",
         F.col("event_time").alias("alert_time"),
@@ -147,7 +136,6 @@ def to_alerts(slow: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         stored_speed().alias("avg_speed"),
         from_cents(index, INDEX).alias("congestion_index"),
         text.alias("alert_message"),
-        F.col("broker_time").alias("received_at"),
     )
 
 

@@ -3,6 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbflow.session import materialize
+
+# The most roads of one sensor that a single task combines with that sensor's rows.
+ROADS_PER_BUNDLE = 500
+
 
 def _without_loops(links: DataFrame) -> DataFrame:
     return links.where(F.col("from_sensor") != F.col("to_sensor"))
@@ -27,3 +32,24 @@ def neighbours(links: DataFrame) -> DataFrame:
         F.struct(F.col("low").alias("sensor_id"), F.col("high").alias("neighbour")),
     )
     return undirected_pairs(links).select(F.inline(both_ways))
+
+
+def join_roads(
+    rows: DataFrame, pairs: DataFrame, end: str, roads_per_bundle: int = ROADS_PER_BUNDLE
+) -> DataFrame:
+    """Each of ``rows`` with each of the ``pairs`` that have its sensor in the column ``end``.
+
+    At a hub this yields its rows times its roads from little input, a skew that Spark cannot see
+    coming. A hub's roads are therefore dealt into bundles, each with its own copy of the rows.
+    """
+    bundles = F.ceil(F.count("*") / roads_per_bundle).alias("bundles")
+    hubs = pairs.groupBy(end).agg(bundles).where(F.col("bundles") > 1)
+    if hubs.isEmpty():
+        return rows.join(pairs, end)
+    hubs = materialize(hubs, "hubs")
+    count = F.coalesce("bundles", F.lit(1))
+    bundle = F.pmod(F.xxhash64(*pairs.columns), count).alias("bundle")
+    every_bundle = F.explode(F.sequence(F.lit(0), count - 1)).alias("bundle")
+    dealt = pairs.join(hubs, end, "left").select(*pairs.columns, bundle)
+    copied = rows.join(hubs, end, "left").select(*rows.columns, every_bundle)
+    return copied.join(dealt, [end, "bundle"]).drop("bundle")

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kerbflow.functions.arithmetic import to_cents
+from kerbflow.functions.congestion import congestion_level, index_cents, is_plausible, is_too_slow
 from kerbflow.functions.times import day_of
 from kerbflow.plans.reports.building import REPORT_KEY, build_report, newest_reports
 from kerbflow.rules import DEFAULT_RULES, Rules
@@ -84,6 +86,26 @@ def check_deployments(
     )
 
 
+def compare_alerts_with_levels(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per day and congestion level, how many single readings there were and how many would alert.
+
+    The alert rule looks at speed alone, so it fires on a slow but empty road and misses a full one
+    that still crawls at the critical speed. Fault codes are left out.
+    """
+    speed = F.col("avg_speed")
+    index = index_cents(to_cents(speed), F.col("vehicle_count"), rules=rules) / 100
+    return (
+        readings.where(is_plausible())
+        .withColumn("index", index)
+        .groupBy(
+            day_of("event_time").alias("report_date"),
+            congestion_level(F.col("index"), rules).alias("congestion_level"),
+        )
+        .agg(F.count("*").alias("readings"), F.count_if(is_too_slow(speed, rules)).alias("alerts"))
+        .withColumn("alert_share", F.col("alerts") / F.col("readings"))
+    )
+
+
 def intervention_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chronic trouble spots: junctions that needed the police on several days in a row."""
     return find_streaks(read_input(spark, data_dir, "nightly_report"))
@@ -98,3 +120,8 @@ def deployment_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether police sent at the reported peak hour would have met the next day's alerts."""
     readings = read_input(spark, data_dir, "traffic_raw")
     return check_deployments(readings, read_input(spark, data_dir, "critical_traffic"))
+
+
+def alert_level_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the alert rule and the congestion levels agree on what is critical, day by day."""
+    return compare_alerts_with_levels(read_input(spark, data_dir, "traffic_raw"))

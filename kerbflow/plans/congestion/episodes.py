@@ -14,7 +14,8 @@ from kerbflow.sources.inputs import read_input
 
 def indexed_windows(readings: DataFrame, length_minutes: int, rules: Rules) -> DataFrame:
     """Each sensor's window totals with their ``index_cents``, whatever the junction was called."""
-    return window_totals(readings, length_minutes).withColumn("index_cents", mean_index_cents(rules))
+    windows = window_totals(readings, length_minutes)
+    return windows.withColumn("index_cents", mean_index_cents(rules))
 
 
 def congested_windows(readings: DataFrame, length_minutes: int, rules: Rules) -> DataFrame:

@@ -17,14 +17,15 @@ from kerbflow.operators.totals import (
     window_totals,
 )
 from kerbflow.rules import DEFAULT_RULES, Rules
-from kerbflow.session import work_folder
 from kerbflow.sources import layouts
 from kerbflow.sources.inputs import read_input
-from kerbflow.sources.tables import Table
+from kerbflow.sources.tables import output_table
 
-WINDOW_KEY = ["sensor_id", "junction_name", "window_start"]
+# The time leads because Spark sorts by a key's first bytes, in which sensor ids hardly differ.
+WINDOW_KEY = ["window_start", "sensor_id", "junction_name"]
+WINDOW_LABELS = ["sensor_id", "junction_name", "window_start"]
 WINDOW_FIELDS = [
-    *WINDOW_KEY,
+    *WINDOW_LABELS,
     "window_end",
     "avg_vehicle_count",
     "avg_speed",
@@ -58,7 +59,7 @@ def roll_up(
         .agg(*merged_totals())
         .select(
             "window_hours",
-            *WINDOW_KEY,
+            *WINDOW_LABELS,
             "readings",
             mean_vehicles().alias("avg_vehicle_count"),
             mean_speed().alias("avg_speed"),
@@ -108,7 +109,7 @@ def rebuild_congestion_windows(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
     """Rebuild the window table from stored readings, including those the live job found late."""
-    table = Table(spark, f"{out or work_folder(spark, 'rebuild')}/rebuilt_windows", layouts.WINDOWS)
+    table = output_table(spark, out, "rebuilt_windows", layouts.WINDOWS)
     table.replace_partitions(build_windows(read_input(spark, data_dir, "traffic_raw")))
     return table.read().select(*WINDOW_FIELDS)
 

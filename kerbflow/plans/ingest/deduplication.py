@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.session import work_folder
 from kerbflow.sources import layouts
 from kerbflow.sources.inputs import read_input
 from kerbflow.sources.schemas import INPUTS
-from kerbflow.sources.tables import Table
+from kerbflow.sources.tables import output_table
 
 DISTINCT_READINGS = layouts.by_date(
     f"{INPUTS['traffic_raw']}, copies bigint, conflicting boolean", "event_date", "event_time"
@@ -34,6 +33,6 @@ def collapse_repeats(readings: DataFrame) -> DataFrame:
 
 def dedupe_stored_readings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Rewrite the readings by event date without their repeats, and return the new table."""
-    table = Table(spark, f"{out or work_folder(spark, 'dedupe')}/readings", DISTINCT_READINGS)
+    table = output_table(spark, out, "readings", DISTINCT_READINGS)
     table.replace_partitions(collapse_repeats(read_input(spark, data_dir, "traffic_raw")))
     return table.read().drop("event_date")

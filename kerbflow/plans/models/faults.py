@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbflow.functions.arithmetic import to_cents
 from kerbflow.functions.congestion import is_plausible
 from kerbflow.functions.times import day_of, minutes, window_start
-from kerbflow.operators.roads import neighbours
+from kerbflow.operators.roads import join_roads, neighbours
 from kerbflow.rules import MINUTES_PER_DAY
 from kerbflow.session import materialize
 from kerbflow.sources.inputs import read_input
@@ -83,17 +83,16 @@ def score_faults(readings: DataFrame, links: DataFrame) -> DataFrame:
     """A ``fault_score`` from 0 to 1 for every sensor day, with its symptoms.
 
     The symptoms are the shares of readings with ``fault_codes`` or a ``wrong_clock``, the share of
-    hours that were ``frozen``, the ``dropout`` from the sensor's usual hours, and the drift of speed
-    and volume from its usual levels. Real traffic moves the neighbours too, so a shift that they
-    share is no drift. From a score of 0.5, ``likely_fault`` names the strongest symptom.
+    hours that were ``frozen``, the ``dropout`` from the sensor's usual hours, and the drift of
+    speed and volume from its usual levels. Real traffic moves the neighbours too, so a shift that
+    they share is no drift. From a score of 0.5, ``likely_fault`` names the strongest symptom.
     """
     levels = ("speed", "volume")
     shifts = {f"{level}_shift": F.col(level) - _usual(F.col(level)) for level in levels}
     dropout = F.greatest(F.lit(0.0), 1 - F.col("hours") / _usual(F.col("hours")))
     days = materialize(_sensor_days(readings).withColumns({**shifts, "dropout": dropout}), "days")
     nearby = (
-        neighbours(links)
-        .join(days.withColumnRenamed("sensor_id", "neighbour"), "neighbour")
+        join_roads(days.withColumnRenamed("sensor_id", "neighbour"), neighbours(links), "neighbour")
         .groupBy(*_DAY)
         .agg(*[F.percentile_approx(name, 0.5).alias(f"nearby_{name}") for name in shifts])
     )

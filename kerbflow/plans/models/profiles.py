@@ -88,17 +88,16 @@ def forecast_volumes(readings: DataFrame, first_day: date, hours: int = 48) -> D
     is the median at that hour on any day, and failing that the sensor's median over all hours.
     """
     volumes = materialize(hourly_volumes(readings), "volumes")
+    start = midnight(first_day)
     slot = {"hour": F.hour("hour_start"), "weekend": is_weekend("hour_start")}
     # A sensor has at most one value per calendar hour, which bounds what each median holds.
-    history = volumes.where(F.col("hour_start") < midnight(first_day)).withColumns(slot)
-    horizon = F.transform(
-        F.sequence(F.lit(0), F.lit(hours - 1)), lambda hour: midnight(first_day) + minutes(60 * hour)
-    )
+    history = volumes.where(F.col("hour_start") < start).withColumns(slot)
+    horizon = F.sequence(start, start + minutes(60 * (hours - 1)), minutes(60))
 
     def medians(name: str, *by: str) -> DataFrame:
         return history.groupBy("sensor_id", *by).agg(F.median("volume").alias(name))
 
-    actual = volumes.where(F.col("hour_start") >= midnight(first_day))
+    actual = volumes.where(F.col("hour_start") >= start)
     return (
         medians("any_hour")
         .withColumn("hour_start", F.explode(horizon))

@@ -137,7 +137,8 @@ def predict_interventions(reports: DataFrame, first_day: date) -> DataFrame:
         "intervention-risk",
     )
     risk = learn_risk(examples.where(F.col("report_date") < first_day), "intervention_needed")
-    return examples.where(F.col("report_date") >= first_day).withColumn("risk", risk).drop("features")
+    scored = examples.where(F.col("report_date") >= first_day)
+    return scored.withColumn("risk", risk).drop("features")
 
 
 def next_hour_alert_risk(

@@ -15,7 +15,8 @@ def fit_speed_on_volume(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     The moments are sums of whole numbers and are centred in decimals, so a flat line has a slope of
     exactly 0 and not a tiny one with a huge ``critical_count``.
     """
-    count, speed = F.col("vehicle_count").cast("double"), to_cents(F.col("avg_speed")).cast("double")
+    count = F.col("vehicle_count").cast("double")
+    speed = to_cents(F.col("avg_speed")).cast("double")
     terms = {"x": count, "y": speed, "xx": count * count, "xy": count * speed, "yy": speed * speed}
     moments = (
         readings.where(is_plausible())

@@ -9,7 +9,7 @@ from kerbflow.functions.times import minutes, window_number, window_start
 from kerbflow.operators.graphs import connected_components, follow_to_root
 from kerbflow.operators.joins import join_skewed
 from kerbflow.operators.ranking import first_per_key
-from kerbflow.operators.roads import directed_pairs, undirected_pairs
+from kerbflow.operators.roads import directed_pairs, join_roads, undirected_pairs
 from kerbflow.operators.sequences import chain_spans
 from kerbflow.operators.totals import mean_speed, window_totals
 from kerbflow.plans.congestion.episodes import congested_windows
@@ -46,9 +46,9 @@ def correlate_neighbours(
         .agg(F.map_from_entries(F.collect_list(F.struct(slot, mean_speed()))).alias("speeds")),
         "speeds",
     )
+    ends = blocks.toDF("block", "to_sensor", "speeds_ahead")
     pairs = (
-        directed_pairs(links)
-        .join(blocks.toDF("block", "to_sensor", "speeds_ahead"), "to_sensor")
+        join_roads(ends, directed_pairs(links), "to_sensor")
         .join(blocks.toDF("block", "from_sensor", "speeds_behind"), ["block", "from_sensor"])
         .select("*", F.explode("speeds_ahead").alias("slot", "ahead"))
         .where(home == F.col("block"))
@@ -79,10 +79,9 @@ def find_gridlock(
         congested_windows(readings, window_minutes, rules).select("window_start", "sensor_id"),
         "congested",
     )
-    blocked_roads = (
-        undirected_pairs(links)
-        .join(congested.toDF("window_start", "low"), "low")
-        .join(congested.toDF("window_start", "high"), ["window_start", "high"], "left_semi")
+    low_ends, high_ends = (congested.toDF("window_start", end) for end in ("low", "high"))
+    blocked_roads = join_roads(low_ends, undirected_pairs(links), "low").join(
+        high_ends, ["window_start", "high"], "left_semi"
     )
     members = connected_components(blocked_roads, "window_start").toDF(
         "window_start", "sensor_id", "area_id"
@@ -99,7 +98,8 @@ def find_jams(alerts: DataFrame, gap_minutes: int = 10) -> DataFrame:
     spans = alerts.select(
         "sensor_id", F.col("alert_time").alias("first_time"), F.col("alert_time").alias("last_time")
     )
-    return chain_spans(spans, gap_minutes).select("sensor_id", F.col("first_time").alias("jam_start"))
+    chains = chain_spans(spans, gap_minutes)
+    return chains.select("sensor_id", F.col("first_time").alias("jam_start"))
 
 
 def trace_jams(alerts: DataFrame, links: DataFrame, reach_minutes: int = 15) -> DataFrame:
@@ -118,7 +118,7 @@ def trace_jams(alerts: DataFrame, links: DataFrame, reach_minutes: int = 15) ->
     )
     start, cause_start = F.col("jam_start"), F.col("cause_start")
     candidates = (
-        blocked.join(directed_pairs(links).toDF("sensor_id", "to_sensor"), "sensor_id")
+        join_roads(blocked, directed_pairs(links).toDF("sensor_id", "to_sensor"), "sensor_id")
         .join(ahead, ["block", "to_sensor"])
         .where((cause_start < start) & (start <= cause_start + reach))
     )

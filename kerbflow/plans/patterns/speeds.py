@@ -78,7 +78,7 @@ def find_slow_hours(readings: DataFrame, min_peers: int = 3) -> DataFrame:
 
 
 def speed_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each junction's speed percentiles, and how much longer a bad passage takes than a free one."""
+    """Each junction's speed percentiles, and how much slower a bad passage is than a free one."""
     return exact_speed_percentiles(read_input(spark, data_dir, "traffic_raw"))
 
 

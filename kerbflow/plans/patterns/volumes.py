@@ -78,7 +78,9 @@ def compare_weeks(readings: DataFrame) -> DataFrame:
     )
 
 
-def total_districts(readings: DataFrame, sites: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def total_districts(
+    readings: DataFrame, sites: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Traffic per district and day, with subtotals per district, per day and for the city.
 
     Readings are reduced to sensor days first, so only those are joined and counted four times.

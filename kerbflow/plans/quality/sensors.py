@@ -1,11 +1,17 @@
-"""Audits of the sensors: silence, fault codes, frozen values and renames."""
+"""Audits of the sensors: silence, fault codes, frozen values, renames, clocks and stray ids."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbflow.functions.arithmetic import whole_quotient
 from kerbflow.functions.congestion import is_plausible
-from kerbflow.functions.times import day_of, minutes, whole_seconds_between, window_start
+from kerbflow.functions.times import (
+    day_of,
+    minutes,
+    seconds_between,
+    whole_seconds_between,
+    window_start,
+)
 from kerbflow.operators.sequences import value_runs, with_position_and_next
 from kerbflow.rules import DEFAULT_RULES, Rules
 from kerbflow.session import materialize
@@ -86,6 +92,41 @@ def trace_names(readings: DataFrame) -> DataFrame:
     )
 
 
+def estimate_clock_offsets(readings: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
+    """How many seconds each sensor's clock is ahead, and whether that makes it fast or slow.
+
+    A reading's stamp trails its write time by the transit less the clock's lead. The day's quickest
+    reading has hardly any transit, so it shows the lead; the median over the days outvotes stalls.
+    """
+    lead = seconds_between(F.col("ingest_time"), F.col("event_time"))
+    offset = F.col("offset_seconds")
+    verdict = F.when(offset > tolerance_seconds, "fast").when(offset < -tolerance_seconds, "slow")
+    return (
+        readings.where(F.isnotnull("ingest_time"))
+        .groupBy("sensor_id", day_of("ingest_time"))
+        .agg(F.max(lead).cast("double").alias("lead"))
+        .groupBy("sensor_id")
+        .agg(F.count("*").cast("int").alias("days"), F.median("lead").alias("offset_seconds"))
+        .withColumn("clock", verdict.otherwise("ok"))
+    )
+
+
+def find_unlisted(readings: DataFrame, sites: DataFrame) -> DataFrame:
+    """The ids that send without being listed, each with the listed id that it probably means.
+
+    ``listed_as`` is a listed id that differs only in case and surrounding blanks, or null.
+    """
+    spelling = F.lower(F.trim("sensor_id")).alias("spelling")
+    listed = sites.groupBy(spelling).agg(F.min("sensor_id").alias("listed_as"))
+    senders = readings.groupBy("sensor_id").agg(
+        F.count("*").alias("readings"),
+        F.min("event_time").alias("first_seen"),
+        F.max("event_time").alias("last_seen"),
+    )
+    unlisted = senders.join(sites, "sensor_id", "left_anti").select("*", spelling)
+    return unlisted.join(listed, "spelling", "left").drop("spelling")
+
+
 def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods of more than an hour in which a sensor delivered nothing."""
     return find_outages(read_input(spark, data_dir, "traffic_raw"))
@@ -105,3 +146,14 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def junction_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each sensor carried which junction name."""
     return trace_names(read_input(spark, data_dir, "traffic_raw"))
+
+
+def sensor_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's clock error. A fast clock closes the live windows early for everyone."""
+    return estimate_clock_offsets(read_input(spark, data_dir, "traffic_raw"))
+
+
+def unlisted_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The misspelt and unknown sensor ids, which get report rows of their own and no district."""
+    readings = read_input(spark, data_dir, "traffic_raw")
+    return find_unlisted(readings, read_input(spark, data_dir, "sensor_sites"))

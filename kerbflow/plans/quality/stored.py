@@ -41,7 +41,7 @@ def reconcile_alerts(
 def measure_inflation(
     readings: DataFrame, alerts: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Each sensor day's totals with and without repeats, and whether repeats alone called police."""
+    """Each sensor day's totals with and without repeats, and whether they alone called police."""
     volumes = (
         readings.groupBy("sensor_id", "event_time")
         .agg(

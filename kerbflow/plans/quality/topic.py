@@ -1,16 +1,16 @@
-"""Audits of the topic: the messages that the live job never sees, and those it sees too late."""
+"""Audits of the topic: its lost, late and invalid messages, and the load on its partitions."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbflow.functions.times import minutes, window_start
+from kerbflow.functions.times import day_of, minutes, window_start
 from kerbflow.operators.joins import join_skewed
-from kerbflow.operators.messages import valid_messages
+from kerbflow.operators.messages import valid_messages, validate
 from kerbflow.rules import DEFAULT_RULES, Rules
 from kerbflow.session import materialize
-from kerbflow.sources.inputs import read_input
+from kerbflow.sources.inputs import read_input, read_messages
 
 
 def find_offset_gaps(messages: DataFrame, block_bits: int = 18) -> DataFrame:
@@ -83,6 +83,40 @@ def audit_lateness(
     )
 
 
+def measure_partition_load(messages: DataFrame) -> DataFrame:
+    """Per hour of arrival and topic partition: its share of the messages, and its busiest key."""
+    slot = ["hour_start", "msg_partition"]
+    count, key = F.col("messages"), F.col("msg_key")
+    busiest_first = F.when(key.isNotNull(), F.struct((-count).alias("minus_messages"), key))
+    return (
+        messages.groupBy(window_start("broker_time", 60).alias("hour_start"), "msg_partition", key)
+        .agg(F.count("*").alias("messages"))
+        .groupBy(*slot)
+        .agg(F.sum(count).alias("messages"), F.min(busiest_first).alias("top"))
+        .select(
+            *slot,
+            count,
+            (count / F.sum(count).over(Window.partitionBy("hour_start"))).alias("share_of_hour"),
+            F.col("top.msg_key").alias("top_key"),
+            (-F.col("top.minus_messages") / count).alias("top_key_share"),
+        )
+    )
+
+
+def count_rejects(messages: DataFrame) -> DataFrame:
+    """Per day of arrival, sender and reason: the rejected messages, and their share of all sent."""
+    sender_day = ["arrival_date", "msg_key"]
+    return (
+        validate(messages)
+        .withColumn("arrival_date", day_of("broker_time"))
+        .groupBy(*sender_day, "reject_reason")
+        .agg(F.count("*").alias("rejected"))
+        .withColumn("sent", F.sum("rejected").over(Window.partitionBy(*sender_day)))
+        .where(F.isnotnull("reject_reason"))
+        .withColumn("reject_share", F.col("rejected") / F.col("sent"))
+    )
+
+
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages lost from the topic, which the live job skips without failing."""
     return find_offset_gaps(read_input(spark, data_dir, "sensor_messages"))
@@ -90,4 +124,14 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that allowances of 1, 10 and 60 minutes would drop from the live windows."""
-    return audit_lateness(read_input(spark, data_dir, "sensor_messages"))
+    return audit_lateness(read_messages(spark, data_dir))
+
+
+def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly the topic's partitions are loaded, and whether one sender is to blame."""
+    return measure_partition_load(read_input(spark, data_dir, "sensor_messages"))
+
+
+def sender_reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which senders fill the quarantine and why, so that their devices can be repaired."""
+    return count_rejects(read_messages(spark, data_dir))

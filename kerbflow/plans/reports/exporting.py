@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions import labels
 from kerbflow.plans.reports.building import newest_reports
-from kerbflow.session import work_folder
 from kerbflow.sources.inputs import read_input
-from kerbflow.sources.tables import Layout, Table
+from kerbflow.sources.tables import Layout, Table, output_table
 
 # The header of an exported report, with the type of each field.
 CSV_FIELDS = {
@@ -33,6 +32,7 @@ CSV_DIALECT = {
 EXPORTS = Layout(
     columns=", ".join(map(" ".join, {**CSV_FIELDS, "file_name": "string"}.items())),
     partition_by=("file_name",),
+    sort_by=("sensor_id",),
     file_format="csv",
     options={**CSV_DIALECT, "header": "true", "multiLine": "true", "lineSep": "\n"},
 )
@@ -61,16 +61,18 @@ def export_reports(report: DataFrame, exports: Table) -> int:
     A report is the folder ``file_name=traffic_report_<date>.csv``. It holds a single file unless it
     is too large for one task; its parts then follow each other in name order, by ascending sensor.
     """
-    return exports.replace_partitions(label_report(report).orderBy("file_name", "sensor_id"))
+    in_ranges = label_report(report).repartitionByRange("report_date", "sensor_id")
+    return exports.replace_partitions(in_ranges)
 
 
 def read_exports(exports: Table) -> DataFrame:
     """The exported rows. CSV does not tell empty text from null, and these texts are never null."""
-    return exports.read().select("file_name", *CSV_FIELDS).fillna("", ["sensor_id", "junction_name"])
+    rows = exports.read().select("file_name", *CSV_FIELDS)
+    return rows.fillna("", ["sensor_id", "junction_name"])
 
 
 def report_csv_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Export the newest stored row of every date and sensor, and read the reports back."""
-    exports = Table(spark, f"{out or work_folder(spark, 'export')}/exports", EXPORTS)
+    exports = output_table(spark, out, "exports", EXPORTS)
     export_reports(newest_reports(read_input(spark, data_dir, "nightly_report")), exports)
     return read_exports(exports)

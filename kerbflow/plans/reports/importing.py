@@ -1,19 +1,24 @@
-"""Loads archived CSV reports back into typed rows, setting damaged lines aside."""
+"""Loads archived CSV reports back into typed rows, and checks them against the report table."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions.labels import parse_hour_label, parse_yes_no, report_file_date
 from kerbflow.functions.times import parse_iso_date
-from kerbflow.plans.reports.building import REPORT_FIELDS
+from kerbflow.operators.ranking import first_per_key
+from kerbflow.plans.reports.building import REPORT_FIELDS, REPORT_KEY, REPORT_VALUES, newest_reports
 from kerbflow.plans.reports.exporting import CSV_DIALECT, CSV_FIELDS
 from kerbflow.plans.reports.retention import ARCHIVE
-from kerbflow.session import cached, work_folder
+from kerbflow.session import cached, materialize, work_folder
 from kerbflow.sources.inputs import read_input
 from kerbflow.sources.schemas import MEAN_COUNT, REPORT_COLUMNS, SPEED
-from kerbflow.sources.tables import Layout, Table
+from kerbflow.sources.tables import Layout, Table, output_table
 
-IMPORTED_REPORTS = Layout(f"file_name string, line_no bigint, {REPORT_COLUMNS}", ("report_date",))
+LINE_KEY = ["file_name", "line_no"]
+
+IMPORTED_REPORTS = Layout(
+    f"file_name string, line_no bigint, {REPORT_COLUMNS}", ("report_date",), gather=True
+)
 
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD}){{{len(CSV_FIELDS) - 1}}}\z"
@@ -56,17 +61,48 @@ def parse_report_lines(lines: DataFrame) -> DataFrame:
 
 
 def import_reports(lines: DataFrame, reports: Table, damaged: Table) -> None:
-    """Append the good lines of an archive to ``reports`` and the others to ``damaged``."""
+    """Add the good lines of an archive to ``reports`` and the others to ``damaged``, once each."""
     with cached(parse_report_lines(lines)) as parsed:
-        reports.append(parsed.where("is_good").hint("rebalance", "report_date"))
-        bad = parsed.where(~F.col("is_good"))
-        damaged.append(bad.withColumn("file_date", report_file_date(F.col("file_name"))))
+        reports.insert_missing(parsed.where("is_good"), LINE_KEY)
+        dated = parsed.withColumn("file_date", report_file_date(F.col("file_name")))
+        damaged.insert_missing(dated.where(~F.col("is_good")), LINE_KEY)
+
+
+def reconcile_exports(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """Where the archived reports and the report table disagree, on the dates that both have.
+
+    A sensor is represented by its last good line in the date's own file, and by its newest stored
+    row. ``finding`` is ``not_exported``, ``not_stored`` or ``differs``, in the named ``fields``.
+    """
+    in_own_file = F.col("report_date") == report_file_date(F.col("file_name"))
+    good = parse_report_lines(lines).where(F.col("is_good") & in_own_file)
+    last_lines = materialize(first_per_key(good, REPORT_KEY, [F.desc("line_no")]), "exported")
+
+    def side(name: str, rows: DataFrame, other: DataFrame) -> DataFrame:
+        shared = rows.join(other.select("report_date").distinct(), "report_date", "left_semi")
+        return shared.select(*REPORT_KEY, F.struct(*REPORT_VALUES).alias(name))
+
+    line, row = F.col("line"), F.col("row")
+    finding = F.when(line.isNull(), "not_exported").when(row.isNull(), "not_stored")
+    fields = F.concat_ws(",", *[F.when(line[name] != row[name], name) for name in REPORT_VALUES])
+    return (
+        side("line", last_lines, stored)
+        .join(side("row", newest_reports(stored), last_lines), REPORT_KEY, "full")
+        .where(~line.eqNullSafe(row))
+        .select(*REPORT_KEY, finding.otherwise("differs").alias("finding"), fields.alias("fields"))
+    )
 
 
 def report_csv_import(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Import the report archive into new tables, and return the rows that were good."""
     out = out or work_folder(spark, "import")
-    reports = Table(spark, f"{out}/imported_reports", IMPORTED_REPORTS)
-    damaged = Table(spark, f"{out}/damaged_lines", ARCHIVE)
+    reports = output_table(spark, out, "imported_reports", IMPORTED_REPORTS)
+    damaged = output_table(spark, out, "damaged_lines", ARCHIVE)
     import_reports(read_input(spark, data_dir, "report_lines"), reports, damaged)
-    return reports.read().select("file_name", "line_no", *REPORT_FIELDS)
+    return reports.read().select(*LINE_KEY, *REPORT_FIELDS)
+
+
+def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the reports that went out to the police say what the report table says."""
+    lines = read_input(spark, data_dir, "report_lines")
+    return reconcile_exports(lines, read_input(spark, data_dir, "nightly_report"))

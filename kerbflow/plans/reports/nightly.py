@@ -22,7 +22,7 @@ from kerbflow.plans.reports.retention import expire_exports
 from kerbflow.rules import DEFAULT_RULES, Rules
 from kerbflow.session import work_folder
 from kerbflow.sources import layouts
-from kerbflow.sources.inputs import read_input
+from kerbflow.sources.inputs import input_path, read_dates, read_input
 from kerbflow.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -43,7 +43,7 @@ class ReportStore:
     def at(cls, spark: SparkSession, folder: str) -> "ReportStore":
         """The store in ``folder``."""
         return cls(
-            Table(spark, f"{folder}/reports", layouts.REPORTS),
+            Table(spark, input_path(folder, "nightly_report"), layouts.REPORTS),
             Table(spark, f"{folder}/exports", EXPORTS),
         )
 
@@ -72,20 +72,13 @@ def run_nightly(
     stored = newest_reports(store.reports.read_partitions([run_date]))
     export_reports(stored, store.exports)
     expire_exports(store.exports, today, rules.retention_days)
-    return stored.select(*REPORT_FIELDS)
+    return stored
 
 
 def backfill(
-    readings: DataFrame,
-    alerts: DataFrame,
-    reports: Table,
-    first: date | None = None,
-    last: date | None = None,
-    rules: Rules = DEFAULT_RULES,
+    readings: DataFrame, alerts: DataFrame, reports: Table, rules: Rules = DEFAULT_RULES
 ) -> int:
-    """Rebuild the report of every date in a range in one job, leaving the other dates alone."""
-    readings = between_dates(readings, "event_time", first, last)
-    alerts = between_dates(alerts, "alert_time", first, last)
+    """Rebuild the report of every date of ``readings`` in one job, leaving other dates alone."""
     return reports.replace_partitions(build_report(readings, alerts, rules))
 
 
@@ -141,9 +134,12 @@ def restate(
     )
 
 
-def _readings_and_alerts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    readings = read_input(spark, data_dir, "traffic_raw")
-    return readings, read_input(spark, data_dir, "critical_traffic")
+def readings_and_alerts(
+    spark: SparkSession, data_dir: str, first: date | None = None, last: date | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """What a report on a range of dates is made from."""
+    readings = read_dates(spark, data_dir, "traffic_raw", first, last)
+    return readings, read_dates(spark, data_dir, "critical_traffic", first, last)
 
 
 def nightly_report_job(
@@ -155,7 +151,8 @@ def nightly_report_job(
 ) -> DataFrame:
     """Run the whole nightly job for one date, and return that date's report."""
     store = ReportStore.at(spark, out or work_folder(spark, "nightly"))
-    return run_nightly(*_readings_and_alerts(spark, data_dir), store, run_date, today)
+    readings, alerts = readings_and_alerts(spark, data_dir, run_date, run_date)
+    return run_nightly(readings, alerts, store, run_date, today).select(*REPORT_FIELDS)
 
 
 def nightly_report_backfill(
@@ -167,7 +164,7 @@ def nightly_report_backfill(
 ) -> DataFrame:
     """Build the report for a range of dates, by default all, and return the report table."""
     reports = ReportStore.at(spark, out or work_folder(spark, "backfill")).reports
-    backfill(*_readings_and_alerts(spark, data_dir), reports, first, last)
+    backfill(*readings_and_alerts(spark, data_dir, first, last), reports)
     return reports.read().select(*REPORT_FIELDS)
 
 
@@ -176,7 +173,7 @@ def report_insert_new(spark: SparkSession, data_dir: str, out: str | None = None
     reports = ReportStore.at(spark, out or work_folder(spark, "insert")).reports
     if reports.is_empty():
         reports.append(read_input(spark, data_dir, "nightly_report"))
-    reports.insert_missing(build_report(*_readings_and_alerts(spark, data_dir)), REPORT_KEY)
+    reports.insert_missing(build_report(*readings_and_alerts(spark, data_dir)), REPORT_KEY)
     return reports.read().select(*REPORT_FIELDS, F.col("id").alias("stored_id"))
 
 
@@ -184,5 +181,5 @@ def report_restate_late(spark: SparkSession, data_dir: str, out: str | None = No
     """Write the report table with its stale rows recomputed, and return it."""
     reports = ReportStore.at(spark, out or work_folder(spark, "restate")).reports
     stored = read_input(spark, data_dir, "nightly_report")
-    reports.replace_partitions(restate(stored, *_readings_and_alerts(spark, data_dir)))
+    reports.replace_partitions(restate(stored, *readings_and_alerts(spark, data_dir)))
     return reports.read().select(*REPORT_FIELDS, F.isnull("id").alias("restated"))

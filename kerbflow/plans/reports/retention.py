@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from kerbflow import presets
 from kerbflow.functions.labels import report_file_date
 from kerbflow.rules import DEFAULT_RULES
-from kerbflow.session import work_folder
 from kerbflow.sources import layouts
 from kerbflow.sources.inputs import read_input
 from kerbflow.sources.schemas import INPUTS
-from kerbflow.sources.tables import Layout, Table
+from kerbflow.sources.tables import Layout, Table, output_table
 
 log = logging.getLogger(__name__)
 
@@ -40,8 +39,9 @@ def expire_report_dates(reports: Table, today: date, keep_days: int = KEEP_DAYS)
 
 
 def expire_exports(exports: Table, today: date, keep_days: int = KEEP_DAYS) -> list[str]:
-    """Take the CSV reports whose name holds an expired date out of the exports; return the names."""
-    return _retire_where(exports, is_expired(report_file_date(F.col("file_name")), today, keep_days))
+    """Take the CSV reports with an expired date in their name out of the exports, and name them."""
+    file_date = report_file_date(F.col("file_name"))
+    return _retire_where(exports, is_expired(file_date, today, keep_days))
 
 
 def keep_recent_files(
@@ -69,7 +69,7 @@ def report_retention(
     out: str | None = None,
 ) -> DataFrame:
     """Write an archive without the expired CSV reports, and list what stayed and what went."""
-    archive = Table(spark, f"{out or work_folder(spark, 'archive')}/archive-{today}", ARCHIVE)
+    archive = output_table(spark, out, f"archive-{today}-{keep_days}", ARCHIVE)
     return keep_recent_files(read_input(spark, data_dir, "report_lines"), archive, today, keep_days)
 
 
@@ -82,7 +82,7 @@ def report_table_retention(
 ) -> DataFrame:
     """Drop the expired dates from a copy of the report table, and return what is left."""
     stored = read_input(spark, data_dir, "nightly_report")
-    reports = Table(spark, f"{out or work_folder(spark, 'retention')}/reports", layouts.REPORTS)
+    reports = output_table(spark, out, "reports", layouts.REPORTS)
     if reports.is_empty():
         reports.append(stored)
     expire_report_dates(reports, today, keep_days)

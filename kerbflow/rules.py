@@ -39,8 +39,8 @@ class Rules:
     retention_days: int = 30
 
     def __post_init__(self) -> None:
-        if self.free_speed <= 0 or self.full_volume <= 0:
-            raise ValueError("free_speed and full_volume must be positive")
+        if min(self.free_speed, self.full_volume, self.critical_speed) <= 0:
+            raise ValueError("free_speed, full_volume and critical_speed must be positive")
         if not self.moderate_index <= self.high_index <= self.critical_index:
             raise ValueError("the level cuts must ascend from moderate to critical")
         if self.window_minutes <= 0 or MINUTES_PER_DAY % self.window_minutes:

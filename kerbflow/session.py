@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -40,9 +41,18 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/kerbflow/{purpose}-{uuid.uuid4().hex}"
 
 
+def no_rows(spark: SparkSession, columns: str) -> DataFrame:
+    """A table that the planner knows to be empty, so that it drops joins and unions with it."""
+    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(columns)]
+    return spark.range(1).select(nulls).limit(0)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the length of a block that reads them more than once."""
+    """Keep ``rows`` for the length of a block that reads them more than once.
+
+    The block must not write to a folder that ``rows`` come from: Spark would compute them anew.
+    """
     rows.persist()
     try:
         yield rows

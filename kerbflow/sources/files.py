@@ -17,18 +17,27 @@ class Folder:
     """A folder on shared storage. All methods take paths relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path.rstrip("/")
+        self.path = str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._file_system = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._root = self._hadoop_path(self.path)
+        self._file_system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def create(self) -> None:
         """Make the folder unless it exists."""
-        self._file_system.mkdirs(self._hadoop_path(self.path))
+        self._file_system.mkdirs(self._root)
+
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._file_system.getContentSummary(self._root).getLength()
 
     def holds(self, pattern: str) -> bool:
         """Whether anything matches the glob ``pattern``."""
         return len(self._matches(pattern)) > 0
 
+    def names(self, pattern: str) -> list[str]:
+        """The names of the entries that match the glob ``pattern``."""
+        return sorted(status.getPath().getName() for status in self._matches(pattern))
+
     def folders_with(self, marker: str, pattern: str = "*") -> list[str]:
         """The names of the subfolders that match ``pattern`` and hold the file ``marker``."""
         found = self._matches(f"{pattern}/{marker}")

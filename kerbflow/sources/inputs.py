@@ -1,28 +1,93 @@
-"""Reads the input tables of a data folder, each a Parquet file or folder ``<name>.parquet``."""
+"""Reads the input tables of a data folder, each a Parquet file or folder ``<name>.parquet``.
+
+The live job and the nightly job write their tables under the same names, so their output folder is
+a data folder too.
+"""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbflow.sources.files import escape_glob
-from kerbflow.sources.schemas import INPUTS
+from kerbflow.operators.dates import between_dates
+from kerbflow.session import no_rows
+from kerbflow.sources.files import Folder, escape_glob
+from kerbflow.sources.schemas import INPUTS, column_names
+
+# The time that dates the rows of a table, and the partition column in which jobs store that date.
+_DATED_BY = {
+    "traffic_raw": ("event_time", "event_date"),
+    "critical_traffic": ("alert_time", "alert_date"),
+}
+
+# Stored bytes of messages that are worth a decoding task, and the fewest that Spark gives a task.
+_BYTES_WORTH_A_TASK = 256 * 1024
+_SMALLEST_SPLIT = 4 * 1024 * 1024
+
+
+def input_path(data_dir: str, name: str) -> str:
+    """Where the table ``name`` of a data folder lies."""
+    return f"{data_dir}/{name}.parquet"
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table ``name``."""
-    return spark.read.schema(INPUTS[name]).parquet(f"{data_dir}/{name}.parquet")
+    rows = spark.read.schema(INPUTS[name]).parquet(input_path(data_dir, name))
+    return rows.select(column_names(INPUTS[name]))
+
+
+def read_dates(
+    spark: SparkSession, data_dir: str, name: str, first: date | None, last: date | None
+) -> DataFrame:
+    """The readings or alerts of the UTC dates ``first`` to ``last``; None is unbounded.
+
+    Of a table that is partitioned by date, the folders of other dates are not even listed.
+    """
+    time, partition = _DATED_BY[name]
+    table = Folder(spark, input_path(data_dir, name))
+    folders = table.names(f"{partition}=*")
+    if not folders:
+        return between_dates(read_input(spark, data_dir, name), time, first, last)
+    lowest, highest = (f"{partition}={day}" for day in (first or date.min, last or date.max))
+    wanted = [f"{table.path}/{folder}" for folder in folders if lowest <= folder <= highest]
+    if not wanted:
+        return no_rows(spark, INPUTS[name])
+    return spark.read.schema(INPUTS[name]).parquet(*wanted, recursiveFileLookup=True)
 
 
 def stream_input(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The input table ``name`` as a stream that picks up files as they are added."""
-    reader = spark.readStream.schema(INPUTS[name])
+    reader = spark.readStream.schema(INPUTS[name]).option("recursiveFileLookup", True)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but takes a glob that matches it.
     return reader.parquet(f"{escape_glob(str(data_dir))}/{{{name}.parquet}}")
 
 
-def register_views(spark: SparkSession, data_dir: str) -> None:
-    """Make every input table available to ``spark.sql`` under its name."""
-    for name in INPUTS:
+def _spread_if_small(messages: DataFrame, data_dir: str) -> DataFrame:
+    """Deal out a recording that is so small that a few tasks would decode it while cores idle."""
+    spark = messages.sparkSession
+    size = Folder(spark, input_path(data_dir, "sensor_messages")).size()
+    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    splits = 1 + size // _SMALLEST_SPLIT
+    return messages.repartition(tasks, "msg_offset") if tasks > 2 * splits else messages
+
+
+def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recorded topic, ready to be decoded."""
+    return _spread_if_small(read_input(spark, data_dir, "sensor_messages"), data_dir)
+
+
+def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recorded topic as a stream, ready to be decoded."""
+    return _spread_if_small(stream_input(spark, data_dir, "sensor_messages"), data_dir)
+
+
+def register_views(spark: SparkSession, data_dir: str) -> list[str]:
+    """Make the tables that a data folder holds available to ``spark.sql``; return their names."""
+    folder = Folder(spark, data_dir)
+    present = [name for name in INPUTS if folder.holds(f"{name}.parquet")]
+    for name in present:
         read_input(spark, data_dir, name).createOrReplaceTempView(name)
+    return present

@@ -59,8 +59,13 @@ class KafkaTopic:
         }
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The topic as a stream of messages."""
-        return from_records(spark.readStream.load(format="kafka", **self.read_options()))
+        """The topic as a stream of messages.
+
+        A topic has few partitions and a busy sensor fills one of them, so each batch is cut into
+        one range of offsets per core.
+        """
+        options = {"minPartitions": spark.sparkContext.defaultParallelism, **self.read_options()}
+        return from_records(spark.readStream.load(format="kafka", **options))
 
     def publish(self, messages: DataFrame) -> None:
         """Send ``msg_key`` and ``msg_value`` of every row to the topic, at least once."""

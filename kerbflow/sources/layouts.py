@@ -6,7 +6,7 @@ stream appends to are partitioned by micro-batch as well, which makes a replay h
 
 from dataclasses import replace
 
-from kerbflow.sources.schemas import INDEX, INPUTS, JUNCTION, SPEED, WINDOW_COLUMNS
+from kerbflow.sources.schemas import INDEX, INPUTS, WINDOW_COLUMNS
 from kerbflow.sources.tables import Layout
 
 
@@ -27,38 +27,37 @@ def per_batch(layout: Layout) -> Layout:
     )
 
 
-def _serial_id_optional(layout: Layout) -> Layout:
-    """Rows brought over from a database keep their ``id``; new rows go by their natural key."""
-    return replace(layout, derived={**layout.derived, "id": "null"})
+def _optional(layout: Layout, *names: str) -> Layout:
+    """``layout`` with nulls in the columns ``names`` where the rows do not bring them along."""
+    return replace(layout, derived={**layout.derived, **dict.fromkeys(names, "null")})
 
 
-READINGS = _serial_id_optional(
-    by_date(INPUTS["traffic_raw"], "event_date", "event_time", "ingest_time")
+READINGS = _optional(
+    by_date(INPUTS["traffic_raw"], "event_date", "event_time", stamp="ingest_time"), "id"
 )
 
 QUARANTINE = by_date(
     f"{INPUTS['sensor_messages']}, reject_reason string, quarantined_at timestamp_ntz",
     "arrival_date",
     "broker_time",
-    "quarantined_at",
+    stamp="quarantined_at",
 )
 
 WINDOWS = by_date(
     f"{WINDOW_COLUMNS}, readings bigint, processed_at timestamp_ntz",
     "window_date",
     "window_start",
-    "processed_at",
+    stamp="processed_at",
 )
 
-ALERTS = by_date(
-    f"{JUNCTION}, alert_time timestamp_ntz, vehicle_count int, avg_speed {SPEED}, "
-    f"congestion_index {INDEX}, alert_message string, received_at timestamp_ntz, "
-    "created_at timestamp_ntz",
-    "alert_date",
-    "alert_time",
-    "created_at",
+_ALERT_COLUMNS = (
+    f"{INPUTS['critical_traffic']}, congestion_index {INDEX}, alert_message string, "
+    "received_at timestamp_ntz"
+)
+ALERTS = _optional(
+    by_date(_ALERT_COLUMNS, "alert_date", "alert_time", stamp="created_at"), "id", "received_at"
 )
 
-REPORTS = _serial_id_optional(
-    Layout(INPUTS["nightly_report"], ("report_date",), stamp="generated_at")
+REPORTS = _optional(
+    Layout(INPUTS["nightly_report"], ("report_date",), stamp="generated_at", gather=True), "id"
 )

@@ -1,5 +1,7 @@
 """The fixed schemas of sensor messages and of the input tables. Nothing is ever inferred."""
 
+from pyspark.sql.types import StructType
+
 # Column widths and number formats of the stored tables.
 SENSOR_ID_LENGTH = 20
 JUNCTION_NAME_LENGTH = 50
@@ -49,3 +51,8 @@ INPUTS = {
         "link_id bigint, from_sensor string, to_sensor string, length_m int, speed_limit_kmh int"
     ),
 }
+
+
+def column_names(columns: str) -> list[str]:
+    """The names in a schema that is written as ``name type, name type``."""
+    return StructType.fromDDL(columns).names

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbflow.functions.times import utc_now
-from kerbflow.session import cached
+from kerbflow.session import cached, no_rows, work_folder
 from kerbflow.sources.files import Folder
 
 RETIRED_MARKER = "_RETIRED"
 
+# How Spark spells a null in the name of a partition.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -21,13 +24,16 @@ class Layout:
 
     ``columns`` lists every column, those in ``partition_by`` included. ``derived`` gives SQL
     expressions for columns that follow from the others. ``stamp`` names the column that takes the
-    time of writing where the rows do not bring it along.
+    time of writing where the rows do not bring it along. With ``gather``, a shuffle brings the rows
+    of a partition together in files of a good size; ``sort_by`` orders the rows within each file.
     """
 
     columns: str
     partition_by: tuple[str, ...]
     derived: Mapping[str, str] = field(default_factory=dict)
     stamp: str | None = None
+    gather: bool = False
+    sort_by: tuple[str, ...] = ()
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -43,7 +49,7 @@ class Table:
         self.spark = spark
         self.layout = layout
         self.schema = StructType.fromDDL(layout.columns)
-        self._folder = Folder(spark, str(path))
+        self._folder = Folder(spark, path)
         self._folder.create()
         self._partition = layout.partition_by[0]
 
@@ -58,16 +64,17 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows that the table holds now, without those of retired partitions."""
-        rows = self.spark.read.load(
-            self.path, self.layout.file_format, self.schema, **self.layout.options
-        )
+        rows = self._load([self.path])
         if retired := self.retired():
-            rows = rows.where(~F.col(self._partition).cast("string").isin(retired))
+            value = F.col(self._partition).cast("string")
+            rows = rows.where(value.isNull() | ~value.isin(retired))
         return rows
 
     def read_partitions(self, values: Iterable) -> DataFrame:
-        """The rows of the given top-level partitions; no other file is opened."""
-        return self.read().where(F.col(self._partition).isin(list(values)))
+        """The rows of the given top-level partitions, retired or not. No other one is listed."""
+        names = (self._folder_name(value) for value in values)
+        paths = [f"{self.path}/{name}" for name in names if self._folder.holds(name)]
+        return self._load(paths) if paths else no_rows(self.spark, self.layout.columns)
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The top-level partitions into which ``rows`` fall: a list of dates or buckets."""
@@ -109,18 +116,18 @@ class Table:
         so the merged rows are staged first; the replay of a batch that crashed halfway finishes
         from the staged copy.
         """
-        rows = self._conform(rows)
+        rows = self.conform(rows)
         staging = Folder(self.spark, f"{self.path}/_staged")
         if complete := staging.folders_with("_SUCCESS", f"{batch_id}-*"):
             return self._replace_from(f"{staging.path}/{complete[0]}")
         if self.is_empty():
-            return self.replace_partitions(merge(self.read().limit(0), rows))
+            return self.replace_partitions(merge(self.read_partitions([]), rows))
         with cached(rows):
             touched = self.partitions_of(rows)
             if not touched:
                 return 0
             with staging.scratch(str(batch_id)) as staged:
-                self._conform(merge(self.read_partitions(touched), rows)).write.parquet(staged)
+                self.conform(merge(self.read_partitions(touched), rows)).write.parquet(staged)
                 return self._replace_from(staged)
 
     def retire(self, values: Iterable) -> None:
@@ -130,17 +137,15 @@ class Table:
         owner of the storage purges the marked folders, so a wrong date can still be undone.
         """
         for value in values:
-            self._folder.touch(f"{self._partition}={value}/{RETIRED_MARKER}")
+            self._folder.touch(f"{self._folder_name(value)}/{RETIRED_MARKER}")
 
     def retired(self) -> list[str]:
         """The retired partitions that have not been purged yet."""
         folders = self._folder.folders_with(RETIRED_MARKER)
         return [unquote(name.partition("=")[2]) for name in folders]
 
-    def _replace_from(self, staged: str) -> int:
-        return self.replace_partitions(self.spark.read.schema(self.schema).parquet(staged))
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with exactly the table's columns, filling in derived ones and the stamp."""
         present = set(rows.columns)
 
         def source(name: str) -> Column:
@@ -152,14 +157,30 @@ class Table:
 
         return rows.select([source(f.name).cast(f.dataType).alias(f.name) for f in self.schema])
 
+    def _folder_name(self, value: object) -> str:
+        return f"{self._partition}={_NULL_PARTITION if value is None else value}"
+
+    def _load(self, paths: list[str]) -> DataFrame:
+        options = {"basePath": self.path, **self.layout.options}
+        return self.spark.read.load(paths, self.layout.file_format, self.schema, **options)
+
+    def _replace_from(self, staged: str) -> int:
+        return self.replace_partitions(self.spark.read.schema(self.schema).parquet(staged))
+
     def _write(self, rows: DataFrame, mode: str) -> int:
+        layout = self.layout
+        rows = self.conform(rows)
+        if layout.gather:
+            rows = rows.hint("rebalance", *layout.partition_by)
         written = Observation()
-        self._conform(rows).observe(written, F.count("*").alias("rows")).write.save(
-            self.path,
-            self.layout.file_format,
-            mode,
-            list(self.layout.partition_by),
-            partitionOverwriteMode="dynamic",
-            **self.layout.options,
-        )
+        rows = rows.observe(written, F.count("*").alias("rows"))
+        if layout.sort_by:
+            rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
+        options = {"partitionOverwriteMode": "dynamic", **layout.options}
+        rows.write.save(self.path, layout.file_format, mode, list(layout.partition_by), **options)
         return written.get["rows"]
+
+
+def output_table(spark: SparkSession, out: str | None, name: str, layout: Layout) -> Table:
+    """The table ``name`` in the folder ``out``, by default in a new folder on shared storage."""
+    return Table(spark, f"{out or work_folder(spark, 'output')}/{name}", layout)

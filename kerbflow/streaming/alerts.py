@@ -8,16 +8,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbflow.functions.times import day_of, minutes
 from kerbflow.operators.cooldown import notify_with_pause
-from kerbflow.operators.messages import slow_messages, valid_messages
+from kerbflow.operators.joins import join_skewed
+from kerbflow.operators.messages import slow_messages
 from kerbflow.operators.ranking import first_per_key, top_per_key
-from kerbflow.operators.roads import directed_pairs
+from kerbflow.operators.roads import directed_pairs, join_roads
 from kerbflow.operators.sequences import chain_spans
 from kerbflow.plans.reports.building import REPORT_KEY
 from kerbflow.rules import DEFAULT_RULES, Rules
-from kerbflow.session import cached, work_folder
+from kerbflow.session import cached
 from kerbflow.sources import layouts
-from kerbflow.sources.inputs import read_input, stream_input
-from kerbflow.sources.tables import Layout, Table
+from kerbflow.sources.inputs import read_input, stream_messages
+from kerbflow.sources.tables import Layout, Table, output_table
 from kerbflow.streaming.running import start_stream
 from kerbflow.streaming.state import CarriedRows, by_live_window, upsert_batch
 
@@ -48,10 +49,6 @@ SPILLBACKS = layouts.by_date(
 )
 
 
-def _alerts(messages: DataFrame, rules: Rules) -> DataFrame:
-    return slow_messages(valid_messages(messages), rules)
-
-
 def start_incidents(
     messages: DataFrame,
     table: Table,
@@ -67,7 +64,7 @@ def start_incidents(
     are marked ``absorbed``. An alert is too late once it trails the newest alert of earlier batches
     by more than the allowed lateness.
     """
-    open_incidents = CarriedRows(table, _INCIDENT_COLUMNS)
+    recent_incidents = CarriedRows(table, _INCIDENT_COLUMNS)
     key = ["sensor_id", "first_time"]
     merged = [
         F.sum("alerts").alias("alerts"),
@@ -76,21 +73,19 @@ def start_incidents(
     ]
 
     def within(spans: DataFrame, reach_minutes: int, of: DataFrame) -> DataFrame:
-        newest = of.agg(F.max("last_time")).scalar()
-        return spans.where(F.col("last_time") + minutes(reach_minutes) >= F.nvl(newest, "last_time"))
+        newest = F.coalesce(of.agg(F.max("last_time")).scalar(), "last_time")
+        return spans.where(F.col("last_time") + minutes(reach_minutes) >= newest)
 
     def write(batch: DataFrame, batch_id: int) -> int:
-        before = open_incidents.before(batch_id)
-        spans = before.unionByName(within(batch, rules.lateness_minutes, of=before))
-        with cached(chain_spans(spans, gap_minutes, *merged)) as incidents:
-            absorbed = before.join(incidents, key, "left_anti").withColumn("absorbed", F.lit(True))
-            changes = incidents.withColumn("absorbed", F.lit(False)).unionByName(absorbed)
-            written = upsert_batch(table, changes, batch_id, key)
-            reachable = within(incidents, rules.lateness_minutes + gap_minutes, of=incidents)
-            open_incidents.save(reachable, batch_id)
-            return written
-
-    single_alerts = _alerts(messages, rules).select(
+        recent = recent_incidents.before(batch_id)
+        still_open = within(recent, rules.lateness_minutes + gap_minutes, of=recent)
+        spans = still_open.unionByName(within(batch, rules.lateness_minutes, of=recent))
+        incidents = recent_incidents.save(chain_spans(spans, gap_minutes, *merged), batch_id)
+        absorbed = still_open.join(incidents, key, "left_anti").withColumn("absorbed", F.lit(True))
+        changes = incidents.withColumn("absorbed", F.lit(False)).unionByName(absorbed)
+        return upsert_batch(table, changes, batch_id, key)
+
+    single_alerts = slow_messages(messages, rules).select(
         "sensor_id",
         F.col("event_time").alias("first_time"),
         F.col("event_time").alias("last_time"),
@@ -119,24 +114,25 @@ def start_notifications(
     A notification cannot be taken back. An alert that arrives after a later one has notified is
     therefore counted as held back by that one, so that every alert is still accounted for.
     """
-    last_notifications = CarriedRows(table, _NOTIFICATION_COLUMNS)
+    recent_notifications = CarriedRows(table, _NOTIFICATION_COLUMNS)
     key = ["sensor_id", "event_time"]
+    time, paused_since = F.col("event_time"), F.col("paused_since")
+    counts_at = F.when(time < paused_since + minutes(pause_minutes), paused_since).otherwise(time)
 
     def write(batch: DataFrame, batch_id: int) -> int:
-        before = last_notifications.before(batch_id)
-        paused_since = before.select("sensor_id", F.col("event_time").alias("paused_since"))
-        arrived = batch.join(paused_since, "sensor_id", "left").select(
-            "sensor_id", F.greatest("event_time", "paused_since").alias("event_time"), "alerts"
+        last = first_per_key(recent_notifications.before(batch_id), ["sensor_id"], [time.desc()])
+        pauses = last.select("sensor_id", time.alias("paused_since"))
+        arrived = join_skewed(batch, pauses, ["sensor_id"], "left").select(
+            "sensor_id", counts_at.alias("event_time"), "alerts"
         )
-        instants = before.unionByName(arrived).groupBy(*key).agg(F.sum("alerts").alias("alerts"))
-        with cached(instants), cached(notify_with_pause(instants, pause_minutes)) as notified:
-            changed = notified.join(before, [*key, "alerts"], "left_anti")
-            written = upsert_batch(table, changed, batch_id, key)
-            newest = first_per_key(notified, ["sensor_id"], [F.desc("event_time")])
-            last_notifications.save(newest, batch_id)
-            return written
-
-    alerts = _alerts(messages, rules).select(*key, F.lit(1).alias("alerts"))
+        instants = last.unionByName(arrived).groupBy(*key).agg(F.sum("alerts").alias("alerts"))
+        with cached(instants):
+            notified = notify_with_pause(instants, pause_minutes)
+            notified = recent_notifications.save(notified, batch_id)
+        changed = notified.join(last, [*key, "alerts"], "left_anti")
+        return upsert_batch(table, changed, batch_id, key)
+
+    alerts = slow_messages(messages, rules).select(*key, F.lit(1).alias("alerts"))
     return start_stream(alerts, table, write, live=live)
 
 
@@ -185,7 +181,7 @@ def start_call_outs(
             parts = counts.unionByName(earliest).withColumn("batch_id", F.lit(batch_id))
             return table.merge_batch(parts, batch_id, add_up)
 
-    alerts = _alerts(messages, rules).select(
+    alerts = slow_messages(messages, rules).select(
         day_of("event_time").alias("report_date"), "sensor_id", "event_time"
     )
     return start_stream(alerts, table, write, live=live)
@@ -216,7 +212,8 @@ def match_spillbacks(
         (start + step).alias("window_start"),
         F.col("alerts").alias("to_alerts"),
     )
-    return behind.join(directed_pairs(links), "from_sensor").join(ahead, ["to_sensor", "window_start"])
+    roads_out = join_roads(behind, directed_pairs(links), "from_sensor")
+    return roads_out.join(ahead, ["window_start", "to_sensor"])
 
 
 def start_spillbacks(
@@ -244,22 +241,22 @@ def start_spillbacks(
             key = ["from_sensor", "to_sensor", "window_start"]
             return upsert_batch(table, warnings, batch_id, key)
 
-    windows = by_live_window(_alerts(messages, rules), ["sensor_id"], rules)
+    windows = by_live_window(slow_messages(messages, rules), ["sensor_id"], rules)
     changes = windows.agg(F.count("*").alias("alerts")).drop("window")
     return start_stream(changes, table, write, live=live, mode="update")
 
 
 def stream_alert_incidents(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The streamed alerts grouped into incidents, one per continuous jam at a junction."""
-    table = Table(spark, f"{out or work_folder(spark, 'stream')}/incidents", INCIDENTS)
-    start_incidents(stream_input(spark, data_dir, "sensor_messages"), table).awaitTermination()
+    table = output_table(spark, out, "incidents", INCIDENTS)
+    start_incidents(stream_messages(spark, data_dir), table).awaitTermination()
     return current_incidents(table.read())
 
 
 def stream_alert_cooldown(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The control room's notifications: at most one in 15 minutes per junction."""
-    table = Table(spark, f"{out or work_folder(spark, 'stream')}/notifications", NOTIFICATIONS)
-    start_notifications(stream_input(spark, data_dir, "sensor_messages"), table).awaitTermination()
+    table = output_table(spark, out, "notifications", NOTIFICATIONS)
+    start_notifications(stream_messages(spark, data_dir), table).awaitTermination()
     return sent_notifications(table.read())
 
 
@@ -267,8 +264,8 @@ def stream_intervention_trigger(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
     """The police call-outs, raised at a junction's fifth alert of the day and not at night."""
-    table = Table(spark, f"{out or work_folder(spark, 'stream')}/alert_tallies", ALERT_TALLIES)
-    start_call_outs(stream_input(spark, data_dir, "sensor_messages"), table).awaitTermination()
+    table = output_table(spark, out, "alert_tallies", ALERT_TALLIES)
+    start_call_outs(stream_messages(spark, data_dir), table).awaitTermination()
     return triggered_call_outs(table.read())
 
 
@@ -276,7 +273,7 @@ def stream_spillback_alerts(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
     """Warnings that a junction alerted just after the one ahead of it did."""
-    table = Table(spark, f"{out or work_folder(spark, 'stream')}/spillbacks", SPILLBACKS)
-    messages = stream_input(spark, data_dir, "sensor_messages")
+    table = output_table(spark, out, "spillbacks", SPILLBACKS)
+    messages = stream_messages(spark, data_dir)
     start_spillbacks(messages, read_input(spark, data_dir, "road_links"), table).awaitTermination()
     return table.read().drop("window_date")

@@ -6,18 +6,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbflow.functions.congestion import congestion_level, index_cents
 from kerbflow.functions.times import minutes
-from kerbflow.operators.messages import exact_speed_cents, valid_messages
+from kerbflow.operators.messages import (
+    MESSAGE_KEY,
+    READING_FIELDS,
+    exact_speed_cents,
+    valid_messages,
+)
 from kerbflow.operators.totals import mean_speed, totals
 from kerbflow.rules import DEFAULT_RULES, Rules
-from kerbflow.session import materialize, work_folder
+from kerbflow.session import materialize
 from kerbflow.sources import layouts
-from kerbflow.sources.inputs import read_input, stream_input
+from kerbflow.sources.inputs import read_input, stream_input, stream_messages
 from kerbflow.sources.schemas import JUNCTION
-from kerbflow.sources.tables import Layout, Table
+from kerbflow.sources.tables import Layout, Table, output_table
 from kerbflow.streaming.running import WINDOW_TRIGGER_SECONDS, start_stream
 from kerbflow.streaming.state import keep_first_in_batch, with_clock
 
-_READING = ["sensor_id", "junction_name", "event_time", "vehicle_count", "avg_speed"]
 _READING_COLUMNS = f"{JUNCTION}, event_time timestamp_ntz, vehicle_count int, avg_speed double"
 
 FIRST_COPIES = layouts.per_batch(layouts.by_date(_READING_COLUMNS, "event_date", "event_time"))
@@ -32,7 +36,8 @@ SLOWDOWNS = layouts.per_batch(
 )
 
 STATUS = Layout(
-    f"{_READING_COLUMNS}, congestion_level string, msg_partition int, msg_offset bigint, bucket int",
+    f"{_READING_COLUMNS}, congestion_level string, msg_partition int, msg_offset bigint, "
+    "bucket int",
     ("bucket",),
     {"bucket": "pmod(hash(sensor_id), 4)"},
 )
@@ -51,10 +56,10 @@ def start_deduplication(
     ``dropDuplicates`` would shuffle every copy to the task that holds its key. An aggregate merges
     copies beforehand, and a reading is new if it was first and last seen by the same batch.
     """
-    seen = valid_messages(messages).select(*_READING, F.current_timestamp().alias("batch_time"))
+    seen = valid_messages(messages).withColumn("batch_time", F.current_timestamp())
     first_copies = (
         with_clock(seen, F.col("event_time"), rules.lateness_minutes)
-        .groupBy(*_READING, "clock")
+        .groupBy(*READING_FIELDS, "clock")
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .where("is_new")
     )
@@ -78,7 +83,7 @@ def start_slowdowns(
         slow = batch.join(usual, ["sensor_id", "hour"]).where(below_half)
         return table.append_batch(slow.withColumn("usual_speed", mean_speed()), batch_id)
 
-    needed = ["msg_partition", "msg_offset", "sensor_id", "event_time", "avg_speed", "exact_speed"]
+    needed = [*MESSAGE_KEY, "sensor_id", "event_time", "avg_speed", "exact_speed"]
     return start_stream(valid_messages(messages).select(*needed, hour), table, write, live=live)
 
 
@@ -93,7 +98,7 @@ def start_status(
     def write(batch: DataFrame, batch_id: int) -> int:
         return keep_first_in_batch(table, batch, batch_id, ["sensor_id"], newest_first)
 
-    rows = valid_messages(messages).select(*_READING, level, "msg_partition", "msg_offset")
+    rows = valid_messages(messages).select(*READING_FIELDS, level, *MESSAGE_KEY)
     return start_stream(rows, table, write, live=live)
 
 
@@ -129,7 +134,7 @@ def start_sender_counts(
 
 
 def heavy_senders(sender_counts: DataFrame, share: float = 0.01) -> DataFrame:
-    """The keys with ``share`` of all messages. The bar is set a quarter lower, so none is missed."""
+    """The keys with ``share`` of all messages. The bar is a quarter lower, so none is missed."""
     latest = sender_counts.orderBy(F.desc("batch_id")).limit(1)
     return (
         latest.select(F.inline("senders"), "total_messages")
@@ -142,30 +147,30 @@ def stream_deduplicated_readings(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
     """The streamed readings without the copies that sender retries put on the topic."""
-    table = Table(spark, f"{out or work_folder(spark, 'stream')}/first_copies", FIRST_COPIES)
-    start_deduplication(stream_input(spark, data_dir, "sensor_messages"), table).awaitTermination()
-    return table.read().select(*_READING)
+    table = output_table(spark, out, "first_copies", FIRST_COPIES)
+    start_deduplication(stream_messages(spark, data_dir), table).awaitTermination()
+    return table.read().select(*READING_FIELDS)
 
 
 def stream_slowdown_vs_history(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
     """The streamed readings that are far slower than their junction's history for the hour."""
-    table = Table(spark, f"{out or work_folder(spark, 'stream')}/slowdowns", SLOWDOWNS)
-    messages = stream_input(spark, data_dir, "sensor_messages")
+    table = output_table(spark, out, "slowdowns", SLOWDOWNS)
+    messages = stream_messages(spark, data_dir)
     start_slowdowns(messages, read_input(spark, data_dir, "traffic_raw"), table).awaitTermination()
     return table.read().drop("event_date", "batch_id")
 
 
 def stream_junction_status(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The live board: each junction's newest reading and level, and whether it has gone silent."""
-    table = Table(spark, f"{out or work_folder(spark, 'stream')}/status", STATUS)
-    start_status(stream_input(spark, data_dir, "sensor_messages"), table).awaitTermination()
+    table = output_table(spark, out, "status", STATUS)
+    start_status(stream_messages(spark, data_dir), table).awaitTermination()
     return status_board(table.read())
 
 
 def approx_heavy_senders(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The sensors that flood the topic with one percent of its messages or more."""
-    table = Table(spark, f"{out or work_folder(spark, 'stream')}/sender_counts", SENDER_COUNTS)
+    table = output_table(spark, out, "sender_counts", SENDER_COUNTS)
     start_sender_counts(stream_input(spark, data_dir, "sensor_messages"), table).awaitTermination()
     return heavy_senders(table.read())

@@ -24,7 +24,7 @@ def with_clock(rows: DataFrame, time: Column, delay_minutes: int) -> DataFrame:
 
 
 def by_live_window(messages: DataFrame, keys: Sequence[str], rules: Rules) -> GroupedData:
-    """Group a stream by ``keys`` and ``window_start``, closing windows after the allowed lateness."""
+    """Group a stream by ``keys`` and ``window_start``; windows close after the allowed lateness."""
     windowed = messages.withColumn("window_start", window_start("event_time", rules.window_minutes))
     return with_clock(windowed, F.col("event_time"), rules.lateness_minutes).groupBy(
         *keys, "window_start", F.window("clock", f"{rules.window_minutes} minutes")
@@ -59,15 +59,19 @@ class CarriedRows:
     """
 
     def __init__(self, table: Table, columns: str) -> None:
-        layout = Layout(f"{columns}, batch_id bigint, slot int", ("slot",), {"slot": "batch_id % 2"})
+        columns = f"{columns}, batch_id bigint, slot int"
+        layout = Layout(columns, ("slot",), {"slot": "batch_id % 2"})
         self._slots = Table(table.spark, f"{table.path}/_carried", layout)
 
     def before(self, batch_id: int) -> DataFrame:
         """The rows that the batch before ``batch_id`` saved."""
-        previous = batch_id - 1
-        slot = self._slots.read_partitions([previous % 2])
-        return slot.where(F.col("batch_id") == previous).drop("batch_id", "slot")
+        return self._saved_by(batch_id - 1)
 
-    def save(self, rows: DataFrame, batch_id: int) -> None:
-        """Leave ``rows`` for the batch after ``batch_id``."""
+    def save(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Leave ``rows`` for the batch after ``batch_id``, and return the stored copy."""
         self._slots.append_batch(rows, batch_id)
+        return self._saved_by(batch_id)
+
+    def _saved_by(self, batch_id: int) -> DataFrame:
+        slot = self._slots.read_partitions([batch_id % 2])
+        return slot.where(F.col("batch_id") == batch_id).drop("batch_id", "slot")

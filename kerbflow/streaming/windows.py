@@ -8,14 +8,13 @@ from kerbflow.functions.congestion import congestion_level, is_too_slow, unround
 from kerbflow.operators.districts import district_or_unknown
 from kerbflow.operators.joins import join_salted
 from kerbflow.operators.messages import exact_speed_cents, valid_messages
-from kerbflow.operators.totals import mean_index_cents, mean_speed, mean_vehicles, totals
+from kerbflow.operators.totals import mean_index_cents, totals
 from kerbflow.plans.congestion.windows import WINDOW_FIELDS, latest_versions
 from kerbflow.rules import DEFAULT_RULES, Rules
-from kerbflow.session import cached, work_folder
 from kerbflow.sources import layouts
-from kerbflow.sources.inputs import read_input, stream_input
+from kerbflow.sources.inputs import read_input, stream_input, stream_messages
 from kerbflow.sources.schemas import INPUTS
-from kerbflow.sources.tables import Table
+from kerbflow.sources.tables import Table, output_table
 from kerbflow.streaming.live_job import live_windows
 from kerbflow.streaming.running import WINDOW_TRIGGER_SECONDS, start_stream
 from kerbflow.streaming.state import CarriedRows, by_live_window, upsert_batch, with_clock
@@ -31,14 +30,11 @@ DISTRICT_WINDOWS = layouts.by_date(
     "window_start",
 )
 
-LEVEL_CHANGES = layouts.per_batch(
-    layouts.by_date(
-        "sensor_id string, window_start timestamp_ntz, previous_level string, "
-        "congestion_level string, congestion_index double",
-        "window_date",
-        "window_start",
-    )
+_LEVEL_COLUMNS = (
+    "sensor_id string, window_start timestamp_ntz, previous_level string, "
+    "congestion_level string, congestion_index double"
 )
+LEVEL_CHANGES = layouts.per_batch(layouts.by_date(_LEVEL_COLUMNS, "window_date", "window_start"))
 
 
 def start_closed_windows(
@@ -70,7 +66,7 @@ def start_district_windows(
 ) -> StreamingQuery:
     """Keep the latest congestion of each district in spans that slide by one window."""
     located = join_salted(
-        valid_messages(messages),
+        valid_messages(messages).withColumn("is_alert", is_too_slow(F.col("exact_speed"), rules)),
         sites.select("sensor_id", "district"),
         ["sensor_id"],
         spread_by=F.col("msg_offset"),
@@ -80,21 +76,18 @@ def start_district_windows(
     spans = located.withColumn("span", span).withColumns(
         {"window_start": F.col("span.start"), "window_end": F.col("span.end")}
     )
+    index = unrounded_index(F.col("avg_speed"), F.col("avg_vehicles"), rules)
     # The newest span ends one span ahead of the newest window, so the delay is longer by as much.
     districts = (
         with_clock(spans, F.col("window_end"), rules.lateness_minutes + span_minutes)
         .groupBy(district_or_unknown().alias("district"), "window_start", "window_end", "clock")
         .agg(
-            *totals(exact_speed_cents()),
-            F.count_if(is_too_slow(F.col("exact_speed"), rules)).alias("alerts"),
-        )
-        .withColumns(
-            {
-                "avg_vehicles": mean_vehicles(),
-                "avg_speed": mean_speed(),
-                "congestion_index": unrounded_index(mean_speed(), mean_vehicles(), rules),
-            }
+            F.count("*").alias("readings"),
+            F.count_if("is_alert").alias("alerts"),
+            F.avg("vehicle_count").alias("avg_vehicles"),
+            F.avg("avg_speed").alias("avg_speed"),
         )
+        .withColumn("congestion_index", index)
     )
 
     def write(batch: DataFrame, batch_id: int) -> int:
@@ -112,13 +105,12 @@ def start_level_changes(
 
     Windows close in time order, so each sensor's last level is all that has to be carried along.
     """
-    last_levels = CarriedRows(
-        table, "sensor_id string, window_start timestamp_ntz, congestion_level string"
-    )
+    recent_levels = CarriedRows(table, f"{_LEVEL_COLUMNS}, is_last boolean")
+    index = (mean_index_cents(rules) / 100).alias("congestion_index")
     closed = (
         by_live_window(valid_messages(messages), ["sensor_id"], rules)
         .agg(*totals(exact_speed_cents()))
-        .select("sensor_id", "window_start", (mean_index_cents(rules) / 100).alias("congestion_index"))
+        .select("sensor_id", "window_start", index)
         .withColumn("congestion_level", congestion_level(F.col("congestion_index"), rules))
     )
     in_time = Window.partitionBy("sensor_id").orderBy("window_start")
@@ -130,24 +122,26 @@ def start_level_changes(
     is_change = is_new & ~F.col("congestion_level").eqNullSafe(F.col("previous_level"))
 
     def write(batch: DataFrame, batch_id: int) -> int:
-        known = last_levels.before(batch_id).unionByName(batch, allowMissingColumns=True)
-        with cached(known.withColumns(neighbours)) as timeline:
-            last_levels.save(timeline.where("is_last"), batch_id)
-            return table.append_batch(timeline.where(is_change), batch_id)
+        last = recent_levels.before(batch_id).where("is_last")
+        timeline = batch.unionByName(
+            last.select("sensor_id", "window_start", "congestion_level"), allowMissingColumns=True
+        )
+        notable = timeline.withColumns(neighbours).where(is_change | F.col("is_last"))
+        return table.append_batch(recent_levels.save(notable, batch_id).where(is_change), batch_id)
 
     return start_stream(closed, table, write, live=live, every_seconds=WINDOW_TRIGGER_SECONDS)
 
 
 def stream_closed_windows(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The congestion windows that have closed, each published exactly once."""
-    table = Table(spark, f"{out or work_folder(spark, 'stream')}/closed_windows", CLOSED_WINDOWS)
-    start_closed_windows(stream_input(spark, data_dir, "sensor_messages"), table).awaitTermination()
+    table = output_table(spark, out, "closed_windows", CLOSED_WINDOWS)
+    start_closed_windows(stream_messages(spark, data_dir), table).awaitTermination()
     return table.read().select(*WINDOW_FIELDS)
 
 
 def current_windows(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The log of window versions, upserted into a table with the latest version of each window."""
-    table = Table(spark, f"{out or work_folder(spark, 'stream')}/current_windows", CURRENT_WINDOWS)
+    table = output_table(spark, out, "current_windows", CURRENT_WINDOWS)
     versions = stream_input(spark, data_dir, "congestion_windows")
     start_current_windows(versions, table).awaitTermination()
     return table.read().drop("window_date")
@@ -157,8 +151,8 @@ def stream_district_congestion(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
     """Each district's congestion over 15 minutes, every 5 minutes."""
-    table = Table(spark, f"{out or work_folder(spark, 'stream')}/districts", DISTRICT_WINDOWS)
-    messages = stream_input(spark, data_dir, "sensor_messages")
+    table = output_table(spark, out, "districts", DISTRICT_WINDOWS)
+    messages = stream_messages(spark, data_dir)
     sites = read_input(spark, data_dir, "sensor_sites")
     start_district_windows(messages, sites, table).awaitTermination()
     return table.read().drop("window_date")
@@ -166,6 +160,6 @@ def stream_district_congestion(
 
 def stream_level_changes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """An event for each change of a junction's congestion level, to drive signs and signals."""
-    table = Table(spark, f"{out or work_folder(spark, 'stream')}/level_changes", LEVEL_CHANGES)
-    start_level_changes(stream_input(spark, data_dir, "sensor_messages"), table).awaitTermination()
+    table = output_table(spark, out, "level_changes", LEVEL_CHANGES)
+    start_level_changes(stream_messages(spark, data_dir), table).awaitTermination()
     return table.read().drop("window_date", "batch_id")
