@@ -63,16 +63,18 @@ def with_payload(messages: DataFrame) -> DataFrame:
     A field that is absent or of the wrong JSON kind is null. The speed stays text, so that none of
     its digits is lost.
     """
-    text, values, is_usual = F.col("msg_value"), F.col("json_values"), F.col("is_usual")
-    # from_json ignores whatever follows the first value; inside brackets that is an error.
-    bracketed = F.concat(F.lit("["), text, F.lit(",null]"))
-    parsed = F.from_json(bracketed, f"array<struct<{PAYLOAD}>>", _STRICT_JSON)
-    first, second = F.get(values, 0), F.get(values, 1)
-    is_object = (F.array_size(values) == 2) & first.isNotNull() & second.isNull()
-    payload = F.when(is_usual, _cut_fields(text)).when(is_object, _parsed_fields(first))
+    text, is_usual = F.col("msg_value"), F.col("is_usual")
+    # from_json ignores what follows the first value and reads on after a broken string. Only text
+    # that is exactly one value fits into both an object and an array of length one.
+    in_object = F.concat(F.lit('{"value":'), text, F.lit("}"))
+    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    parsed = F.from_json(in_object, f"value struct<{PAYLOAD}>", _STRICT_JSON)["value"]
+    payload = F.when(is_usual, _cut_fields(text)).when(
+        F.isnotnull("parsed"), _parsed_fields(F.col("parsed"))
+    )
     return (
         messages.withColumn("is_usual", text.rlike(_USUAL_FORM))
-        .withColumn("json_values", F.when(~is_usual, parsed))
+        .withColumn("parsed", F.when(~is_usual & is_one_value, parsed))
         .select(*messages.columns, payload.alias("payload"))
     )
 

@@ -31,7 +31,7 @@ def value_runs(
     ``run_start``, ``run_end``, ``readings`` and the values, for runs of at least ``min_length``.
     """
     value = F.struct(*values)
-    in_block = Window.partitionBy("sensor_id", "block").orderBy("event_time")
+    in_block = Window.partitionBy("block", "sensor_id").orderBy("event_time")
     before, after = F.col("value_before"), F.col("value_after")
     marked = (
         readings.withColumn("block", window_start("event_time", block_minutes))
@@ -91,7 +91,7 @@ def with_position_and_next(
             F.lead("first_time").over(across).alias("next_block_time"),
         )
     )
-    in_block = Window.partitionBy("sensor_id", "block").orderBy(time)
+    in_block = Window.partitionBy("block", "sensor_id").orderBy(time)
     return join_skewed(blocked, blocks, ["sensor_id", "block"]).select(
         *rows.columns,
         (F.col("rows_before") + F.row_number().over(in_block)).alias("position"),

@@ -13,7 +13,7 @@ from kerbflow.operators.joins import join_skewed
 from kerbflow.operators.sequences import BLOCK_MINUTES
 from kerbflow.operators.totals import TOTALS, merged_totals, totals
 
-_BLOCK = ["sensor_id", "block"]
+_BLOCK = ["block", "sensor_id"]
 
 
 def _distinct_points(probes: DataFrame, time: str, block_minutes: int) -> DataFrame:

@@ -49,9 +49,13 @@ def mean_speed() -> Column:
     return F.col("speed_cents").cast("double") / (F.col("readings") * 100)
 
 
-def busyness() -> Column:
-    """A value that orders rows of totals by their exact mean vehicle count."""
-    return quotient_sort_key(F.col("vehicles"), F.col("readings"))
+def busiest(*ties: str) -> Column:
+    """An aggregate that picks the totals with the highest exact mean vehicle count.
+
+    It gives a struct of those totals and the columns ``ties``, whose lowest values win a tie.
+    """
+    quietness = quotient_sort_key(-F.col("vehicles"), F.col("readings"))
+    return F.min(F.struct(quietness.alias("quietness"), *ties, *TOTALS))
 
 
 def mean_index_cents(rules: Rules = DEFAULT_RULES) -> Column:

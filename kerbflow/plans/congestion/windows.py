@@ -1,6 +1,7 @@
 """Congestion windows at the live job's resolution and at coarser ones."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from kerbflow.operators.totals import (
 )
 from kerbflow.rules import DEFAULT_RULES, Rules
 from kerbflow.sources import layouts
-from kerbflow.sources.inputs import read_input
+from kerbflow.sources.inputs import read_dates, read_input
 from kerbflow.sources.tables import output_table
 
 # The time leads because Spark sorts by a key's first bytes, in which sensor ids hardly differ.
@@ -106,11 +107,15 @@ def fill_gaps(
 
 
 def rebuild_congestion_windows(
-    spark: SparkSession, data_dir: str, out: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    first: date | None = None,
+    last: date | None = None,
+    out: str | None = None,
 ) -> DataFrame:
     """Rebuild the window table from stored readings, including those the live job found late."""
     table = output_table(spark, out, "rebuilt_windows", layouts.WINDOWS)
-    table.replace_partitions(build_windows(read_input(spark, data_dir, "traffic_raw")))
+    table.replace_partitions(build_windows(read_dates(spark, data_dir, "traffic_raw", first, last)))
     return table.read().select(*WINDOW_FIELDS)
 
 

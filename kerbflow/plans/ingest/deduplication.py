@@ -1,10 +1,12 @@
 """Removes the repeats that sender retries and replayed batches leave in stored readings."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.sources import layouts
-from kerbflow.sources.inputs import read_input
+from kerbflow.sources.inputs import read_dates
 from kerbflow.sources.schemas import INPUTS
 from kerbflow.sources.tables import output_table
 
@@ -18,21 +20,24 @@ def collapse_repeats(readings: DataFrame) -> DataFrame:
 
     ``copies`` counts the rows that it stands for, and ``conflicting`` says whether they disagree.
     """
-    values = F.struct("vehicle_count", "avg_speed", "junction_name")
-    kept = F.struct("id", "ingest_time", "vehicle_count", "avg_speed", "junction_name")
-    return (
-        readings.groupBy("event_time", "sensor_id")
-        .agg(
-            F.min(kept).alias("first"),
-            F.count("*").alias("copies"),
-            (F.min(values) != F.max(values)).alias("conflicting"),
-        )
-        .select("sensor_id", "event_time", "first.*", "copies", "conflicting")
+    values = ["junction_name", "vehicle_count", "avg_speed"]
+    return readings.groupBy("event_time", "sensor_id").agg(
+        F.min("id").alias("id"),
+        *[F.min_by(name, "id").alias(name) for name in ("ingest_time", *values)],
+        F.count("*").alias("copies"),
+        F.greatest(*[F.min(name) != F.max(name) for name in values]).alias("conflicting"),
     )
 
 
-def dedupe_stored_readings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Rewrite the readings by event date without their repeats, and return the new table."""
-    table = output_table(spark, out, "readings", DISTINCT_READINGS)
-    table.replace_partitions(collapse_repeats(read_input(spark, data_dir, "traffic_raw")))
+def dedupe_stored_readings(
+    spark: SparkSession,
+    data_dir: str,
+    first: date | None = None,
+    last: date | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """Rewrite the readings of a range of dates, by default all, without their repeats."""
+    table = output_table(spark, out, "distinct_readings", DISTINCT_READINGS)
+    readings = read_dates(spark, data_dir, "traffic_raw", first, last)
+    table.replace_partitions(collapse_repeats(readings))
     return table.read().drop("event_date")

@@ -7,10 +7,9 @@ from kerbflow.functions.arithmetic import to_cents
 from kerbflow.functions.congestion import has_plausible_count, is_too_slow
 from kerbflow.functions.times import day_of, minutes, window_start
 from kerbflow.operators.districts import with_district
-from kerbflow.operators.ranking import first_per_key
 from kerbflow.operators.totals import (
     TOTALS,
-    busyness,
+    busiest,
     mean_speed,
     mean_vehicles,
     merged_totals,
@@ -140,7 +139,8 @@ def find_busiest_spans(
         .withColumns({name: F.sum(name).over(so_far) for name in TOTALS})
         .where(F.col("readings") > 0)
     )
-    return first_per_key(spans, ["day", "sensor_id"], [busyness().desc(), "peak_start"]).select(
+    peaks = spans.groupBy("day", "sensor_id").agg(busiest("peak_start").alias("peak"))
+    return peaks.select("day", "sensor_id", "peak.*").select(
         "sensor_id",
         day_of("day").alias("report_date"),
         "peak_start",

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow import presets
-from kerbflow.functions.arithmetic import divide_half_even, from_cents, quotient_sort_key
+from kerbflow.functions.arithmetic import divide_half_even, from_cents
 from kerbflow.functions.times import day_of, in_zone
 from kerbflow.operators.ranking import first_per_key
-from kerbflow.operators.totals import TOTALS, mean_speed, mean_vehicles, window_totals
+from kerbflow.operators.totals import TOTALS, busiest, mean_speed, mean_vehicles, window_totals
 from kerbflow.rules import DEFAULT_RULES, Rules
 from kerbflow.sources.inputs import read_input
 from kerbflow.sources.schemas import MEAN_COUNT, SPEED
@@ -45,16 +45,11 @@ def daily_peaks(readings: DataFrame, zone: str = "UTC") -> DataFrame:
     The hour and junction name with the highest exact mean count win; ties go to the lower hour and
     then the lower name. The winner's means are rounded half to even.
     """
-    candidate = F.struct(
-        quotient_sort_key(-F.col("vehicles"), F.col("readings")).alias("quietness"),
-        "hour_of_day",
-        "junction_name",
-        *TOTALS,
-    )
+    peak = busiest("hour_of_day", "junction_name").alias("peak")
     days = (
         hourly_totals(readings, zone)
         .groupBy(*REPORT_KEY)
-        .agg(F.min(candidate).alias("peak"), F.sum("vehicles").alias("total_vehicles_day"))
+        .agg(peak, F.sum("vehicles").alias("total_vehicles_day"))
     )
     count = F.col("peak.readings")
     vehicles = divide_half_even(F.col("peak.vehicles") * 100, count)

@@ -75,8 +75,9 @@ def reconcile_exports(lines: DataFrame, stored: DataFrame) -> DataFrame:
     row. ``finding`` is ``not_exported``, ``not_stored`` or ``differs``, in the named ``fields``.
     """
     in_own_file = F.col("report_date") == report_file_date(F.col("file_name"))
-    good = parse_report_lines(lines).where(F.col("is_good") & in_own_file)
-    last_lines = materialize(first_per_key(good, REPORT_KEY, [F.desc("line_no")]), "exported")
+    parsed = materialize(parse_report_lines(lines).drop("line_text"), "parsed-lines")
+    good = parsed.where(F.col("is_good") & in_own_file)
+    last_lines = first_per_key(good, REPORT_KEY, [F.desc("line_no")])
 
     def side(name: str, rows: DataFrame, other: DataFrame) -> DataFrame:
         shared = rows.join(other.select("report_date").distinct(), "report_date", "left_semi")

@@ -14,8 +14,8 @@ typed AS (
            TRY_CAST(f[7] AS BIGINT) AS total_vehicles_day,
            TRY_CAST(f[8] AS INTEGER) AS alert_count_day, f[9] = 'YES' AS intervention_needed
     FROM split
-    WHERE f[1] ~ '\d{4}-\d\d-\d\d' AND f[2] <> '' AND f[3] <> '' AND f[4] ~ '\d\d:00 - \d\d:00'
-      AND f[5] ~ '[+-]?\d+(\.\d\d?)?' AND f[6] ~ '[+-]?\d+(\.\d\d?)?'
-      AND f[7] ~ '[+-]?\d+' AND f[8] ~ '[+-]?\d+' AND f[9] IN ('YES', 'NO')
+    WHERE f[1] ~ '^\d{4}-\d\d-\d\d$' AND f[2] <> '' AND f[3] <> '' AND f[4] ~ '^\d\d:00 - \d\d:00$'
+      AND f[5] ~ '^[+-]?\d+(\.\d\d?)?$' AND f[6] ~ '^[+-]?\d+(\.\d\d?)?$'
+      AND f[7] ~ '^[+-]?\d+$' AND f[8] ~ '^[+-]?\d+$' AND f[9] IN ('YES', 'NO')
 )
 SELECT * FROM typed WHERE COLUMNS(*) IS NOT NULL

@@ -12,6 +12,7 @@ from kerbflow.operators.dates import between_dates
 from kerbflow.session import no_rows
 from kerbflow.sources.files import Folder, escape_glob
 from kerbflow.sources.schemas import INPUTS, column_names
+from kerbflow.sources.tables import without_retired
 
 # The time that dates the rows of a table, and the partition column in which jobs store that date.
 _DATED_BY = {
@@ -31,8 +32,9 @@ def input_path(data_dir: str, name: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table ``name``."""
-    rows = spark.read.schema(INPUTS[name]).parquet(input_path(data_dir, name))
-    return rows.select(column_names(INPUTS[name]))
+    table = Folder(spark, input_path(data_dir, name))
+    rows = spark.read.schema(INPUTS[name]).parquet(table.path)
+    return without_retired(rows, table).select(column_names(INPUTS[name]))
 
 
 def read_dates(

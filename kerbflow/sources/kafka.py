@@ -10,13 +10,13 @@ from kerbflow.functions.times import from_instant
 
 
 def from_records(records: DataFrame) -> DataFrame:
-    """Kafka records in the shape of the ``sensor_messages`` table."""
+    """Kafka records in the shape of the ``sensor_messages`` table; bad bytes become U+FFFD."""
     return records.select(
         F.col("offset").alias("msg_offset"),
         F.col("partition").alias("msg_partition"),
         from_instant(F.col("timestamp")).alias("broker_time"),
-        F.col("key").cast("string").alias("msg_key"),
-        F.col("value").cast("string").alias("msg_value"),
+        F.make_valid_utf8(F.col("key").cast("string")).alias("msg_key"),
+        F.make_valid_utf8(F.col("value").cast("string")).alias("msg_value"),
     )
 
 

@@ -13,6 +13,7 @@ from kerbflow.session import cached, no_rows, work_folder
 from kerbflow.sources.files import Folder
 
 RETIRED_MARKER = "_RETIRED"
+_PROGRESS_FOLDER = "_progress"
 
 # How Spark spells a null in the name of a partition.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -38,6 +39,20 @@ class Layout:
     options: Mapping[str, str] = field(default_factory=dict)
 
 
+def _retired_partitions(folder: Folder) -> list[list[str]]:
+    return [unquote(name).split("=", 1) for name in folder.folders_with(RETIRED_MARKER, "*=*")]
+
+
+def without_retired(rows: DataFrame, folder: Folder) -> DataFrame:
+    """The ``rows`` of the table in ``folder``, less the partitions that have been retired."""
+    retired = _retired_partitions(folder)
+    if not retired:
+        return rows
+    columns, values = zip(*retired)
+    partition = F.col(columns[0]).cast("string")
+    return rows.where(partition.isNull() | ~partition.isin(*values))
+
+
 class Table:
     """A folder of Hive-style partitions that any Spark job can read.
 
@@ -58,17 +73,22 @@ class Table:
         """The table's folder."""
         return self._folder.path
 
+    @property
+    def progress_path(self) -> str:
+        """Where the stream that feeds the table saves its progress."""
+        return f"{self.path}/{_PROGRESS_FOLDER}"
+
+    def has_stream_progress(self) -> bool:
+        """Whether a stream has ever been started on the table."""
+        return self._folder.holds(_PROGRESS_FOLDER)
+
     def is_empty(self) -> bool:
         """Whether nothing has been written yet. Runs no Spark job."""
         return not self._folder.holds(f"{self._partition}=*")
 
     def read(self) -> DataFrame:
         """The rows that the table holds now, without those of retired partitions."""
-        rows = self._load([self.path])
-        if retired := self.retired():
-            value = F.col(self._partition).cast("string")
-            rows = rows.where(value.isNull() | ~value.isin(retired))
-        return rows
+        return without_retired(self._load([self.path]), self._folder)
 
     def read_partitions(self, values: Iterable) -> DataFrame:
         """The rows of the given top-level partitions, retired or not. No other one is listed."""
@@ -141,8 +161,7 @@ class Table:
 
     def retired(self) -> list[str]:
         """The retired partitions that have not been purged yet."""
-        folders = self._folder.folders_with(RETIRED_MARKER)
-        return [unquote(name.partition("=")[2]) for name in folders]
+        return [value for _, value in _retired_partitions(self._folder)]
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` with exactly the table's columns, filling in derived ones and the stamp."""

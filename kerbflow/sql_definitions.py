@@ -23,3 +23,8 @@ def expand(statement: str) -> str:
 def definition(name: str) -> str:
     """The complete SQL statement that defines ``name``."""
     return expand(_files()[name].read_text(encoding="utf-8"))
+
+
+def has_definition(name: str) -> bool:
+    """Whether SQL states ``name``. It cannot for estimates, models and results with open ties."""
+    return name in _files()

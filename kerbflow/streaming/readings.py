@@ -54,11 +54,13 @@ def start_deduplication(
     """Append the first copy of each reading, remembering it for the allowed lateness.
 
     ``dropDuplicates`` would shuffle every copy to the task that holds its key. An aggregate merges
-    copies beforehand, and a reading is new if it was first and last seen by the same batch.
+    copies beforehand, and a reading is new if it was first and last seen by the same batch. A
+    message that is too old to be told from a copy is left out; the live job still stores it.
     """
     seen = valid_messages(messages).withColumn("batch_time", F.current_timestamp())
+    # Spark forgets a reading that lies exactly on the watermark, hence the further minute.
     first_copies = (
-        with_clock(seen, F.col("event_time"), rules.lateness_minutes)
+        with_clock(seen, F.col("event_time"), rules.lateness_minutes + 1)
         .groupBy(*READING_FIELDS, "clock")
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .where("is_new")

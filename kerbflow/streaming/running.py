@@ -63,7 +63,7 @@ def start_stream(
         return (
             rows.writeStream.foreachBatch(write_and_report)
             .outputMode(mode)
-            .option("checkpointLocation", f"{table.path}/_progress")
+            .option("checkpointLocation", table.progress_path)
             .trigger(**trigger)
             .start()
         )
