@@ -20,7 +20,7 @@ from kerbflow.plans.reports.building import (
 from kerbflow.plans.reports.exporting import EXPORTS, export_reports
 from kerbflow.plans.reports.retention import expire_exports
 from kerbflow.rules import DEFAULT_RULES, Rules
-from kerbflow.session import work_folder
+from kerbflow.session import cached, work_folder
 from kerbflow.sources import layouts
 from kerbflow.sources.inputs import input_path, read_dates, read_input
 from kerbflow.sources.tables import Table
@@ -62,12 +62,13 @@ def run_nightly(
     retried from the start after a failure in any step. Returns the date's stored rows.
     """
     readings = between_dates(readings, "event_time", run_date, run_date)
-    found = readings.count()
-    if not found:
-        raise NoReadingsError(f"there are no readings for {run_date}")
-    report = build_report(readings, between_dates(alerts, "alert_time", run_date, run_date), rules)
-    inserted = store.reports.insert_missing(report, REPORT_KEY)
-    log.info("%s: %d readings gave %d new report rows", run_date, found, inserted)
+    alerts = between_dates(alerts, "alert_time", run_date, run_date)
+    with cached(build_report(readings, alerts, rules)) as report:
+        sensors = report.count()
+        if not sensors:
+            raise NoReadingsError(f"there are no readings for {run_date}")
+        inserted = store.reports.insert_missing(report, REPORT_KEY)
+    log.info("%s: %d sensors have readings, %d of them are new", run_date, sensors, inserted)
 
     stored = newest_reports(store.reports.read_partitions([run_date]))
     export_reports(stored, store.exports)

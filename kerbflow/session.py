@@ -21,6 +21,12 @@ def build_session(app_name: str = "kerbflow") -> SparkSession:
     )
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs without a cluster."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -29,8 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    master = spark.sparkContext.master
-    if master != "local" and not master.startswith("local["):
+    if not is_single_machine(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kerbflow-"))
     return spark.sparkContext.getCheckpointDir()

@@ -1,12 +1,10 @@
 """Streams that turn the flood of alerts into incidents, notifications, call-outs and warnings."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbflow.functions.times import day_of, minutes
+from kerbflow.functions.times import day_of, minutes, window_start
 from kerbflow.operators.cooldown import notify_with_pause
 from kerbflow.operators.joins import join_skewed
 from kerbflow.operators.messages import slow_messages
@@ -20,7 +18,7 @@ from kerbflow.sources import layouts
 from kerbflow.sources.inputs import read_input, stream_messages
 from kerbflow.sources.tables import Layout, Table, output_table
 from kerbflow.streaming.running import start_stream
-from kerbflow.streaming.state import CarriedRows, by_live_window, upsert_batch
+from kerbflow.streaming.state import CarriedRows, upsert_batch, within_reach
 
 _INCIDENT_COLUMNS = (
     "sensor_id string, first_time timestamp_ntz, last_time timestamp_ntz, alerts bigint, "
@@ -38,9 +36,7 @@ ALERT_TALLIES = Layout(
     {"triggered_at": "null"},
 )
 
-WINDOW_ALERTS = layouts.by_date(
-    "sensor_id string, window_start timestamp_ntz, alerts bigint", "window_date", "window_start"
-)
+_WINDOW_COUNT_COLUMNS = "sensor_id string, window_start timestamp_ntz, alerts bigint"
 SPILLBACKS = layouts.by_date(
     "from_sensor string, to_sensor string, window_start timestamp_ntz, from_alerts bigint, "
     "to_alerts bigint",
@@ -66,20 +62,17 @@ def start_incidents(
     """
     recent_incidents = CarriedRows(table, _INCIDENT_COLUMNS)
     key = ["sensor_id", "first_time"]
+    lateness = rules.lateness_minutes
     merged = [
         F.sum("alerts").alias("alerts"),
         F.min("lowest_speed").alias("lowest_speed"),
         F.max("most_vehicles").alias("most_vehicles"),
     ]
 
-    def within(spans: DataFrame, reach_minutes: int, of: DataFrame) -> DataFrame:
-        newest = F.coalesce(of.agg(F.max("last_time")).scalar(), "last_time")
-        return spans.where(F.col("last_time") + minutes(reach_minutes) >= newest)
-
     def write(batch: DataFrame, batch_id: int) -> int:
         recent = recent_incidents.before(batch_id)
-        still_open = within(recent, rules.lateness_minutes + gap_minutes, of=recent)
-        spans = still_open.unionByName(within(batch, rules.lateness_minutes, of=recent))
+        still_open = within_reach(recent, "last_time", lateness + gap_minutes, of=recent)
+        spans = still_open.unionByName(within_reach(batch, "last_time", lateness, of=recent))
         incidents = recent_incidents.save(chain_spans(spans, gap_minutes, *merged), batch_id)
         absorbed = still_open.join(incidents, key, "left_anti").withColumn("absorbed", F.lit(True))
         changes = incidents.withColumn("absorbed", F.lit(False)).unionByName(absorbed)
@@ -197,19 +190,15 @@ def triggered_call_outs(tallies: DataFrame) -> DataFrame:
     )
 
 
-def match_spillbacks(
-    counts: DataFrame, changed: DataFrame, links: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """The roads whose start alerted one window after their end, around the ``changed`` windows."""
-    step = minutes(rules.window_minutes)
+def match_spillbacks(counts: DataFrame, links: DataFrame, window_minutes: int) -> DataFrame:
+    """The roads whose start alerted one window after their end, from ``alerts`` per window."""
     start = F.col("window_start")
-    affected = changed.select(F.explode(F.array(start, start + step)).alias("window_start"))
-    behind = counts.join(affected.distinct(), "window_start", "left_semi").select(
+    behind = counts.select(
         F.col("sensor_id").alias("from_sensor"), start, F.col("alerts").alias("from_alerts")
     )
     ahead = counts.select(
         F.col("sensor_id").alias("to_sensor"),
-        (start + step).alias("window_start"),
+        (start + minutes(window_minutes)).alias("window_start"),
         F.col("alerts").alias("to_alerts"),
     )
     roads_out = join_roads(behind, directed_pairs(links), "from_sensor")
@@ -226,24 +215,26 @@ def start_spillbacks(
     """Keep a table of warnings that a queue has reached back along a road.
 
     Alerts are counted per sensor and window before any join, so a road meets two counts instead of
-    every pair of alerts at its ends.
+    every pair of alerts at its ends. The counts of the last few windows are carried along.
     """
-    counts = Table(table.spark, f"{table.path}/_window_alerts", WINDOW_ALERTS)
+    recent_counts = CarriedRows(table, _WINDOW_COUNT_COLUMNS)
+    length = rules.window_minutes
+    lateness = rules.lateness_minutes + length
 
     def write(batch: DataFrame, batch_id: int) -> int:
-        with cached(batch):
-            dates = counts.partitions_of(batch)
-            if not dates:
-                return 0
-            upsert_batch(counts, batch, batch_id, ["sensor_id", "window_start"])
-            nearby = {day + timedelta(days=shift) for day in dates for shift in (-1, 0, 1)}
-            warnings = match_spillbacks(counts.read_partitions(nearby), batch, links, rules)
-            key = ["from_sensor", "to_sensor", "window_start"]
-            return upsert_batch(table, warnings, batch_id, key)
-
-    windows = by_live_window(slow_messages(messages, rules), ["sensor_id"], rules)
-    changes = windows.agg(F.count("*").alias("alerts")).drop("window")
-    return start_stream(changes, table, write, live=live, mode="update")
+        recent = recent_counts.before(batch_id)
+        counts = (
+            within_reach(recent, "window_start", lateness + length, of=recent)
+            .unionByName(within_reach(batch, "window_start", lateness, of=recent))
+            .groupBy("sensor_id", "window_start")
+            .agg(F.sum("alerts").alias("alerts"))
+        )
+        warnings = match_spillbacks(recent_counts.save(counts, batch_id), links, length)
+        return upsert_batch(table, warnings, batch_id, ["window_start", "from_sensor", "to_sensor"])
+
+    start = window_start("event_time", length).alias("window_start")
+    alerts = slow_messages(messages, rules).select("sensor_id", start, F.lit(1).alias("alerts"))
+    return start_stream(alerts, table, write, live=live)
 
 
 def stream_alert_incidents(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbflow.session import is_single_machine
 from kerbflow.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -15,27 +16,37 @@ log = logging.getLogger(__name__)
 ROW_TRIGGER_SECONDS = 5
 WINDOW_TRIGGER_SECONDS = 30
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Keeps state in RocksDB, so that the number of open windows is not limited by the executors' heaps.
+OFF_HEAP_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _POLL_SECONDS = 0.2
 
 BatchWriter = Callable[[DataFrame, int], int]
 
 
 @contextmanager
-def _state_sized_to_cluster(spark: SparkSession) -> Iterator[None]:
-    """Give a new stream one state partition per core, unless the session has chosen a number.
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fit the state of a new stream to the cluster, wherever the session has made no choice.
 
-    A stream keeps the number that it first started with and gets no adaptive coalescing, so Spark's
-    default of 200 would be too few for a large cluster and too many for a small one.
+    A stream keeps the settings that it first started with and gets no adaptive coalescing. Spark's
+    200 state partitions would be too few for a large cluster and too many for a small one.
     """
-    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is not None:
-        yield
-        return
-    spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    defaults = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    if not is_single_machine(spark):
+        defaults |= OFF_HEAP_STATE
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
-        spark.conf.unset(_SHUFFLE_PARTITIONS)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def start_stream(
@@ -59,7 +70,7 @@ def start_stream(
             log.info("batch %d wrote %d rows to %s", batch_id, written, table.path)
 
     trigger = {"processingTime": f"{every_seconds} seconds"} if live else {"availableNow": True}
-    with _state_sized_to_cluster(rows.sparkSession):
+    with _state_defaults(rows.sparkSession):
         return (
             rows.writeStream.foreachBatch(write_and_report)
             .outputMode(mode)

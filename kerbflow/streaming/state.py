@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
-from kerbflow.functions.times import to_instant, window_start
+from kerbflow.functions.times import minutes, to_instant, window_start
 from kerbflow.operators.ranking import first_per_key
 from kerbflow.rules import Rules
 from kerbflow.sources.tables import Layout, Table
@@ -31,6 +31,15 @@ def by_live_window(messages: DataFrame, keys: Sequence[str], rules: Rules) -> Gr
     )
 
 
+def within_reach(rows: DataFrame, time: str, reach_minutes: int, of: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``time`` trails the newest in ``of`` by at most the reach; all if none.
+
+    With ``of`` the rows that earlier batches carried along, this is a watermark.
+    """
+    newest = F.coalesce(of.agg(F.max(time)).scalar(), time)
+    return rows.where(F.col(time) + minutes(reach_minutes) >= newest)
+
+
 def upsert_batch(table: Table, rows: DataFrame, batch_id: int, key: Sequence[str]) -> int:
     """Insert a micro-batch into ``table``, replacing the stored rows that have the same ``key``."""
 

@@ -14,14 +14,20 @@ from kerbflow.rules import DEFAULT_RULES, Rules
 from kerbflow.sources import layouts
 from kerbflow.sources.inputs import read_input, stream_input, stream_messages
 from kerbflow.sources.schemas import INPUTS
-from kerbflow.sources.tables import Table, output_table
+from kerbflow.sources.tables import Layout, Table, output_table
 from kerbflow.streaming.live_job import live_windows
 from kerbflow.streaming.running import WINDOW_TRIGGER_SECONDS, start_stream
 from kerbflow.streaming.state import CarriedRows, by_live_window, upsert_batch, with_clock
 
 CLOSED_WINDOWS = layouts.per_batch(layouts.WINDOWS)
 
-CURRENT_WINDOWS = layouts.by_date(INPUTS["congestion_windows"], "window_date", "window_start")
+# A batch rewrites the partitions that it touches, so this large table is cut into hours.
+CURRENT_WINDOWS = Layout(
+    f"{INPUTS['congestion_windows']}, window_hour string",
+    ("window_hour",),
+    {"window_hour": "concat(to_date(window_start), 'T', lpad(hour(window_start), 2, '0'))"},
+    gather=True,
+)
 
 DISTRICT_WINDOWS = layouts.by_date(
     "district string, window_start timestamp_ntz, window_end timestamp_ntz, readings bigint, "
@@ -144,7 +150,7 @@ def current_windows(spark: SparkSession, data_dir: str, out: str | None = None)
     table = output_table(spark, out, "current_windows", CURRENT_WINDOWS)
     versions = stream_input(spark, data_dir, "congestion_windows")
     start_current_windows(versions, table).awaitTermination()
-    return table.read().drop("window_date")
+    return table.read().select(*versions.columns)
 
 
 def stream_district_congestion(

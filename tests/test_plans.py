@@ -11,6 +11,9 @@ from kerbflow.operators.joins import join_salted, join_skewed
 from kerbflow.operators.messages import slow_messages, valid_messages
 from kerbflow.operators.roads import join_roads
 from kerbflow.sources.inputs import read_input
+from kerbflow.sources.tables import Layout, Table
+from kerbflow.streaming.running import start_stream
+from tests.support.rows import Feed, message
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -36,7 +39,7 @@ def hot_rows(spark) -> DataFrame:
     return spark.range(40_000, numPartitions=8).withColumn("key", F.col("id") * (F.col("id") % 2))
 
 
-def test_a_date_filter_reaches_the_parquet_scan(query_plan):
+def test_a_date_filter_becomes_a_range_on_the_scan(query_plan):
     pushed = re.search(r"PushedFilters: \[(.*?)\]", query_plan("alerts_today")).group(1)
     assert "GreaterThanOrEqual(alert_time" in pushed and "LessThan(alert_time" in pushed
 
@@ -92,6 +95,19 @@ def test_a_hot_key_is_split_when_joined_to_an_aggregate(hot_rows, settings):
     assert "skew=true" in plan_of(joined)
 
 
+def test_the_batches_of_a_stateless_stream_run_adaptively(spark, tmp_path):
+    plans = []
+
+    def write(batch: DataFrame, batch_id: int) -> int:
+        plans.append(plan_of(batch.groupBy("msg_key").count()))
+        return 0
+
+    messages = Feed(spark, tmp_path).deliver(message("08:00"))
+    table = Table(spark, f"{tmp_path}/out", Layout("day date", ("day",)))
+    start_stream(messages, table, write, live=False).awaitTermination()
+    assert plans[0].startswith("AdaptiveSparkPlan")
+
+
 def test_hot_keys_are_split_without_adaptive_execution(spark, hot_rows, settings):
     settings({**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"})
     settings({"spark.sql.shuffle.partitions": "32"})

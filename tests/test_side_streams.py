@@ -67,7 +67,7 @@ def test_police_are_called_in_the_batch_with_the_fifth_alert(spark, tmp_path):
     assert call_outs("01:00") == [(DAY, "A", at("01:00"), at("10:00"), 6)]
 
 
-def test_spillbacks_match_whichever_end_arrives_last(spark, tmp_path, data_batches_only):
+def test_spillbacks_match_whichever_end_arrives_last(spark, tmp_path):
     links = frame(spark, "road_links", [link("A", "B"), link("A", "B"), link("C", "B")])
     run = Run(spark, tmp_path, alerts.start_spillbacks, alerts.SPILLBACKS, links)
     assert run.after(slow("00:01", "A")).count() == 0
