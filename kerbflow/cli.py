@@ -31,7 +31,8 @@ _OPTIONS = {
     "kafka-option": {**_PAIRS, "help": "a setting of Spark's Kafka connector"},
     "files-per-batch": {"type": int, "help": "the most files of a recorded topic in one batch"},
     "drain": {"action": "store_true", "help": "process what has arrived, then end"},
-    "jdbc-url": {"metavar": "URL", "help": "a database that gets the rows as well"},
+    "jdbc-url": {"metavar": "URL", "help": "a database to copy rows to (migrate: from)"},
+    "reports": {"metavar": "FOLDER", "help": "a folder of CSV report files"},
     "rule": {**_PAIRS, "help": "a changed threshold, such as critical_speed=12"},
     "date": {**_DATE, "help": "the UTC date to work on (nightly: yesterday unless given)"},
     "today": {**_DATE, "help": "the date from which retention counts (default: today in UTC)"},
@@ -53,6 +54,7 @@ _COMMANDS = {
     commands.nightly: (("data", "out"), ("date", "today", "rule", "jdbc-url")),
     commands.backfill: (("data", "out"), ("first", "last", "rule")),
     commands.archive: (("data", "out", "date"), ()),
+    commands.migrate: (("out",), ("jdbc-url", "reports")),
     commands.replay: (("data", "kafka"), ("topic", "kafka-option", "first", "last")),
     commands.query: (("data",), ("set", *_RESULT)),
     commands.sql: (("data",), _RESULT),

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.catalog import SIDE_STREAMS, ready_made_queries
 from kerbflow.operators.messages import encode
+from kerbflow.plans.ingest.migration import copy_database, read_report_folder
 from kerbflow.plans.reports import nightly as reports
 from kerbflow.rules import Rules
 from kerbflow.sources import relations
 from kerbflow.sources.database import Database, DatabaseTable
-from kerbflow.sources.inputs import read_dates, read_input, register_views, stream_input
+from kerbflow.sources.inputs import input_path, read_dates, read_input, register_views, stream_input
 from kerbflow.sources.kafka import KafkaTopic
 from kerbflow.sources.tables import output_table
 from kerbflow.streaming.archiving import archive_date
@@ -124,6 +125,18 @@ def archive(spark: SparkSession, args: Namespace) -> None:
         print(f"{name}: {rows} rows")
 
 
+def migrate(spark: SparkSession, args: Namespace) -> None:
+    """Bring existing database tables or a folder of CSV reports into a data folder."""
+    database = _database(args)
+    if not (database or args.reports):
+        raise UsageError("name the history with --jdbc-url or --reports")
+    if database:
+        for name, rows in copy_database(spark, database, args.out).items():
+            print(f"{name}: {rows} rows")
+    if args.reports:
+        read_report_folder(spark, args.reports).write.parquet(input_path(args.out, "report_lines"))
+
+
 def replay(spark: SparkSession, args: Namespace) -> None:
     """Publish stored readings to Kafka as sensor messages."""
     readings = read_dates(spark, args.data, "traffic_raw", args.first, args.last)

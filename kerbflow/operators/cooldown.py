@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kerbflow.functions.times import minutes
 from kerbflow.operators.graphs import follow_to_root
 from kerbflow.operators.timelines import with_last_event_until
-from kerbflow.session import materialize_counting
+from kerbflow.session import materialize
 
 # The most distinct alert times of one sensor that are walked through in a single task.
 MAX_WALK = 20_000
@@ -49,9 +49,7 @@ def _jump(alerts: DataFrame, pause_minutes: int) -> DataFrame:
     probes = alerts.withColumn("pause_start", F.col("event_time") - minutes(pause_minutes))
     parent = F.struct("sensor_id", F.col("earlier").alias("event_time"))
     depths = follow_to_root(
-        with_last_event_until(probes.drop("event_time"), "pause_start", alerts, "earlier")
-        .withColumn("event_time", F.col("pause_start") + minutes(pause_minutes))
-        .select(
+        with_last_event_until(probes, "pause_start", alerts, "earlier").select(
             F.struct("sensor_id", "event_time").alias("node"),
             F.when(F.isnotnull("earlier"), parent).alias("parent"),
         )
@@ -71,8 +69,8 @@ def notify_with_pause(alerts: DataFrame, pause_minutes: int, max_walk: int = MAX
     that instant. It is read several times, so it should be cached or stored.
     """
     busy = alerts.groupBy("sensor_id").count().where(F.col("count") > max_walk)
-    busy, busy_count = materialize_counting(busy, "busy-sensors", F.lit(True))
-    if not busy_count:
+    if busy.isEmpty():
         return _walk(alerts, pause_minutes)
+    busy = materialize(busy, "busy-sensors")
     ordinary = _walk(alerts.join(busy, "sensor_id", "left_anti"), pause_minutes)
     return ordinary.unionByName(_jump(alerts.join(busy, "sensor_id", "left_semi"), pause_minutes))

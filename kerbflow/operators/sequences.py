@@ -10,9 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kerbflow.functions.times import minutes, window_start
-from kerbflow.operators.joins import join_skewed
-
-BLOCK_MINUTES = 60
+from kerbflow.operators.blocks import BLOCK_KEY, Blocks
 
 
 def _count_so_far(flag: Column, ordered: WindowSpec) -> Column:
@@ -20,10 +18,7 @@ def _count_so_far(flag: Column, ordered: WindowSpec) -> Column:
 
 
 def value_runs(
-    readings: DataFrame,
-    values: Sequence[str],
-    min_length: int = 1,
-    block_minutes: int = BLOCK_MINUTES,
+    readings: DataFrame, values: Sequence[str], blocks: Blocks, min_length: int = 1
 ) -> DataFrame:
     """The longest stretches of a sensor's consecutive readings that agree in ``values``.
 
@@ -31,10 +26,10 @@ def value_runs(
     ``run_start``, ``run_end``, ``readings`` and the values, for runs of at least ``min_length``.
     """
     value = F.struct(*values)
-    in_block = Window.partitionBy("block", "sensor_id").orderBy("event_time")
+    in_block = Window.partitionBy(*BLOCK_KEY).orderBy("event_time")
     before, after = F.col("value_before"), F.col("value_after")
     marked = (
-        readings.withColumn("block", window_start("event_time", block_minutes))
+        blocks.assign(readings)
         .withColumn("value_before", F.lag(value).over(in_block))
         .withColumn("value_after", F.lead(value).over(in_block))
     )
@@ -44,7 +39,7 @@ def value_runs(
 
     pieces = (
         marked.withColumn("piece", _count_so_far(~before.eqNullSafe(value), in_block))
-        .groupBy("sensor_id", "block", "piece", *values)
+        .groupBy(*BLOCK_KEY, "piece", *values)
         .agg(
             F.min("event_time").alias("run_start"),
             F.max("event_time").alias("run_end"),
@@ -72,27 +67,24 @@ def value_runs(
     )
 
 
-def with_position_and_next(
-    rows: DataFrame, time: str, block_minutes: int = BLOCK_MINUTES
-) -> DataFrame:
+def with_position_and_next(rows: DataFrame, time: str, blocks: Blocks) -> DataFrame:
     """Add each row's ``position`` among its sensor's rows, from 1, and the ``next_time``.
 
     ``rows`` has one row per ``sensor_id`` and ``time``, and is read twice.
     """
-    blocked = rows.withColumn("block", window_start(time, block_minutes))
+    blocked = blocks.assign(rows, time)
     across = Window.partitionBy("sensor_id").orderBy("block")
-    blocks = (
-        blocked.groupBy("sensor_id", "block")
+    summaries = (
+        blocked.groupBy(*BLOCK_KEY)
         .agg(F.count("*").alias("size"), F.min(time).alias("first_time"))
         .select(
-            "sensor_id",
-            "block",
+            *BLOCK_KEY,
             (F.sum("size").over(across) - F.col("size")).alias("rows_before"),
             F.lead("first_time").over(across).alias("next_block_time"),
         )
     )
-    in_block = Window.partitionBy("block", "sensor_id").orderBy(time)
-    return join_skewed(blocked, blocks, ["sensor_id", "block"]).select(
+    in_block = Window.partitionBy(*BLOCK_KEY).orderBy(time)
+    return blocked.join(summaries, BLOCK_KEY).select(
         *rows.columns,
         (F.col("rows_before") + F.row_number().over(in_block)).alias("position"),
         F.coalesce(F.lead(time).over(in_block), "next_block_time").alias("next_time"),

@@ -5,77 +5,86 @@ are sorted together within blocks of time and one running aggregate answers all
 is linear even for the busiest sensor. Repeated probes and readings are merged before that sort.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.functions.times import minutes, window_start
+from kerbflow.operators.blocks import BLOCK_KEY, Blocks
 from kerbflow.operators.joins import join_skewed
-from kerbflow.operators.sequences import BLOCK_MINUTES
-from kerbflow.operators.totals import TOTALS, merged_totals, totals
-
-_BLOCK = ["block", "sensor_id"]
+from kerbflow.operators.totals import TOTALS, totals
+
+_INSTANT = ["sensor_id", "event_time"]
+_AS_OF_BLOCK_MINUTES = 60
+
+
+@dataclass(frozen=True)
+class _Sweep:
+    """Merges the ``values`` of all events that lie before each point, or ``ahead`` of it."""
+
+    values: Sequence[str]
+    merge: Callable[[str], Column]
+    ahead: bool = False
+    inclusive: bool = False
+
+    def answer(self, points: DataFrame, events: DataFrame, nearby: DataFrame) -> DataFrame:
+        """Add the merged values to ``points``. ``nearby`` are the ``events`` in their blocks."""
+        per_block = events.groupBy(*BLOCK_KEY).agg(*[self.merge(v).alias(v) for v in self.values])
+        probed = points.select(*BLOCK_KEY).distinct()
+        beyond = self._run(probed, per_block, ["sensor_id"], "block", inclusive=False)
+        # What lies beyond a block has no time of its own, which puts it first in that block.
+        known = nearby.unionByName(beyond, allowMissingColumns=True)
+        return self._run(points, known, BLOCK_KEY, "event_time", self.inclusive)
+
+    def _run(
+        self, points: DataFrame, known: DataFrame, key: list[str], position: str, inclusive: bool
+    ) -> DataFrame:
+        far_to_near = F.desc_nulls_first if self.ahead else F.asc_nulls_first
+        tie = F.isnotnull("is_point") if inclusive else F.isnull("is_point")
+        ordered = Window.partitionBy(*key).orderBy(far_to_near(position), tie)
+        so_far = ordered.rowsBetween(Window.unboundedPreceding, 0)
+        return (
+            points.withColumn("is_point", F.lit(True))
+            .unionByName(known, allowMissingColumns=True)
+            .withColumns({name: self.merge(name).over(so_far) for name in self.values})
+            .where("is_point")
+            .drop("is_point")
+        )
 
 
-def _distinct_points(probes: DataFrame, time: str, block_minutes: int) -> DataFrame:
-    points = probes.select("sensor_id", time).distinct()
-    return points.withColumn("block", window_start(time, block_minutes))
+def _near(events: DataFrame, points: DataFrame, length_minutes: int) -> DataFrame:
+    """The events in the same window as a point. A hash collision merely keeps some more."""
+    code = F.xxhash64("sensor_id", window_start("event_time", length_minutes))
+    wanted = points.select(code.alias("code")).distinct()
+    return join_skewed(events.withColumn("code", code), wanted, ["code"], "left_semi").drop("code")
 
 
-def _within_blocks(events: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Leave out the events that no probe can see. A hash collision merely keeps some more."""
-    code = F.xxhash64(*_BLOCK).alias("block_code")
-    wanted = blocks.select(*_BLOCK).distinct().select(code)
-    return events.select("*", code).join(wanted, "block_code", "left_semi").drop("block_code")
+def _blocks_for(events: DataFrame, probes: DataFrame, time: str, usual_minutes: int) -> Blocks:
+    both = events.select(*_INSTANT).union(probes.select("sensor_id", time))
+    return Blocks.fitted_to(both, usual_minutes)
 
 
-def _nearest_event(
-    probes: DataFrame, time: str, events: DataFrame, name: str, forward: bool, block_minutes: int
-) -> DataFrame:
-    nearest, far_to_near = (F.min, F.desc) if forward else (F.max, F.asc)
-    points = _distinct_points(probes, time, block_minutes)
-    events = events.select(
-        "sensor_id", window_start("event_time", block_minutes).alias("block"), "event_time"
-    )
-    so_far = (Window.unboundedPreceding, 0)
-
-    # A probe with no match in its own block gets the nearest event of the blocks beyond.
-    across = Window.partitionBy("sensor_id").orderBy(far_to_near("block"), F.desc("probed"))
-    beyond = (
-        events.groupBy(*_BLOCK)
-        .agg(nearest("event_time").alias("event_time"), F.lit(False).alias("probed"))
-        .unionByName(
-            points.select(*_BLOCK, F.lit(True).alias("probed")).distinct(), allowMissingColumns=True
-        )
-        .withColumn("event_time", nearest("event_time").over(across.rowsBetween(*so_far)))
-        .where(F.col("probed") & F.isnotnull("event_time"))
-        .drop("probed")
-    )
-
-    candidates = _within_blocks(events, points).distinct().unionByName(beyond)
-    # At equal times, a forward probe comes before the event and a backward probe after it.
-    tie = F.isnotnull("event_time") if forward else F.isnull("event_time")
-    in_block = Window.partitionBy(*_BLOCK).orderBy(far_to_near(F.coalesce("event_time", time)), tie)
-    answers = (
-        candidates.unionByName(points, allowMissingColumns=True)
-        .withColumn(name, nearest("event_time").over(in_block.rowsBetween(*so_far)))
-        .where(F.isnotnull(time))
-        .select("sensor_id", time, name)
-    )
+def _nearest_event(probes: DataFrame, time: str, events: DataFrame, sweep: _Sweep) -> DataFrame:
+    [name] = sweep.values
+    blocks = _blocks_for(events, probes, time, _AS_OF_BLOCK_MINUTES)
+    points = probes.select("sensor_id", time).toDF(*_INSTANT).distinct()
+    events = events.select(*_INSTANT, F.col("event_time").alias(name))
+    nearby = _near(events, points, _AS_OF_BLOCK_MINUTES).distinct()
+    answers = sweep.answer(blocks.assign(points), blocks.assign(events), blocks.assign(nearby))
+    answers = answers.select("sensor_id", F.col("event_time").alias(time), name)
     return join_skewed(probes, answers, ["sensor_id", time], "left")
 
 
-def with_first_event_after(
-    probes: DataFrame, time: str, events: DataFrame, name: str, block_minutes: int = BLOCK_MINUTES
-) -> DataFrame:
+def with_first_event_after(probes: DataFrame, time: str, events: DataFrame, name: str) -> DataFrame:
     """Add ``name``: the sensor's earliest ``event_time`` strictly after ``time``, or null."""
-    return _nearest_event(probes, time, events, name, True, block_minutes)
+    return _nearest_event(probes, time, events, _Sweep([name], F.min, ahead=True))
 
 
-def with_last_event_until(
-    probes: DataFrame, time: str, events: DataFrame, name: str, block_minutes: int = BLOCK_MINUTES
-) -> DataFrame:
+def with_last_event_until(probes: DataFrame, time: str, events: DataFrame, name: str) -> DataFrame:
     """Add ``name``: the sensor's latest ``event_time`` at or before ``time``, or null."""
-    return _nearest_event(probes, time, events, name, False, block_minutes)
+    return _nearest_event(probes, time, events, _Sweep([name], F.max, inclusive=True))
 
 
 def with_trailing_totals(
@@ -83,39 +92,21 @@ def with_trailing_totals(
 ) -> DataFrame:
     """Add the totals of the sensor's readings in the span before ``time``; null if it has none.
 
-    The span includes its start and excludes ``time``. With blocks as long as the span, it is the
-    tail of one block plus the head of the next.
+    The span includes its start, excludes ``time`` and must divide a day. Its totals are the running
+    totals at its end less those at its start, so readings outside every span can be left out.
     """
-    span = minutes(span_minutes)
-    head = F.struct(F.col("block"), F.col(time).alias("cut"), F.lit(True).alias("is_head"))
-    tail = F.struct(
-        (F.col("block") - span).alias("block"),
-        (F.col(time) - span).alias("cut"),
-        F.lit(False).alias("is_head"),
-    )
-    cuts = _distinct_points(probes, time, span_minutes).select(
-        "sensor_id", time, F.inline(F.array(head, tail))
+    end = F.struct(F.col(time).alias("event_time"), F.lit(1).alias("sign"))
+    start = F.struct(
+        (F.col(time) - minutes(span_minutes)).alias("event_time"), F.lit(-1).alias("sign")
     )
-    instants = (
-        _within_blocks(readings.withColumn("block", window_start("event_time", span_minutes)), cuts)
-        .groupBy(*_BLOCK, F.col("event_time").alias("cut"))
-        .agg(*totals())
-    )
-
-    block = Window.partitionBy(*_BLOCK).orderBy("cut", F.isnull("is_head"))
-    before_cut = block.rowsBetween(Window.unboundedPreceding, 0)
-    whole_block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def share(name: str):
-        before = F.coalesce(F.sum(name).over(before_cut), F.lit(0))
-        return F.when(F.col("is_head"), before).otherwise(F.sum(name).over(whole_block) - before)
-
+    points = probes.select("sensor_id", time).distinct().select("*", F.inline(F.array(start, end)))
+    blocks = _blocks_for(readings, probes, time, span_minutes)
+    nearby = blocks.assign(_near(readings, points, span_minutes).groupBy(*_INSTANT).agg(*totals()))
     answers = (
-        instants.unionByName(cuts, allowMissingColumns=True)
-        .select("sensor_id", time, *[share(name).alias(name) for name in TOTALS])
-        .where(F.isnotnull(time))
+        _Sweep(TOTALS, F.sum)
+        .answer(blocks.assign(points), nearby, nearby)
         .groupBy("sensor_id", time)
-        .agg(*merged_totals())
+        .agg(*[F.sum(F.col("sign") * F.col(name)).alias(name) for name in TOTALS])
         .where(F.col("readings") > 0)
     )
     return join_skewed(probes, answers, ["sensor_id", time], "left")

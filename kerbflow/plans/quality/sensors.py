@@ -12,8 +12,9 @@ from kerbflow.functions.times import (
     whole_seconds_between,
     window_start,
 )
+from kerbflow.operators.blocks import Blocks
 from kerbflow.operators.sequences import value_runs, with_position_and_next
-from kerbflow.rules import DEFAULT_RULES, Rules
+from kerbflow.rules import DEFAULT_RULES, MINUTES_PER_DAY, Rules
 from kerbflow.session import materialize
 from kerbflow.sources.inputs import read_input
 
@@ -76,13 +77,15 @@ def _first_copies(readings: DataFrame, *values: str) -> DataFrame:
 def find_stuck_runs(readings: DataFrame, min_readings: int = 10) -> DataFrame:
     """Stretches in which a sensor kept sending one count and speed. Repeats count once."""
     measures = ["vehicle_count", "avg_speed"]
-    return value_runs(_first_copies(readings, *measures), measures, min_readings)
+    blocks = Blocks.fitted_to(readings, MINUTES_PER_DAY)
+    return value_runs(_first_copies(readings, *measures), measures, blocks, min_readings)
 
 
 def trace_names(readings: DataFrame) -> DataFrame:
     """The numbered periods in which each sensor carried one junction name. Repeats count once."""
-    runs = value_runs(_first_copies(readings, "junction_name"), ["junction_name"])
-    return with_position_and_next(materialize(runs, "names"), "run_start").select(
+    blocks = Blocks.fitted_to(readings, MINUTES_PER_DAY)
+    runs = value_runs(_first_copies(readings, "junction_name"), ["junction_name"], blocks)
+    return with_position_and_next(materialize(runs, "names"), "run_start", blocks).select(
         "sensor_id",
         F.col("position").cast("int").alias("version"),
         "junction_name",

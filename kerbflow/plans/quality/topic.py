@@ -13,7 +13,7 @@ from kerbflow.session import materialize
 from kerbflow.sources.inputs import read_input, read_messages
 
 
-def find_offset_gaps(messages: DataFrame, block_bits: int = 18) -> DataFrame:
+def find_offset_gaps(messages: DataFrame, block_bits: int = 16) -> DataFrame:
     """The runs of offsets that are missing between two messages of a topic partition.
 
     A topic has few partitions, so they are cut into blocks of ``2 ** block_bits`` offsets. Only the

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,6 +11,12 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A short-lived cache is not worth compressing, and should be coalesced like any other shuffle.
+_CACHE_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 def build_session(app_name: str = "kerbflow") -> SparkSession:
     """A session for the command line; the master and all sizing come from ``spark-submit``."""
@@ -21,6 +27,19 @@ def build_session(app_name: str = "kerbflow") -> SparkSession:
     )
 
 
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply ``defaults`` for the length of a block, wherever the session has made no choice."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session runs without a cluster."""
     master = spark.sparkContext.master
@@ -58,7 +77,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
     The block must not write to a folder that ``rows`` come from: Spark would compute them anew.
     """
-    rows.persist()
+    with default_settings(rows.sparkSession, _CACHE_SETTINGS):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -1,13 +1,12 @@
 """Starts streams that write to tables, and waits for them."""
 
 import logging
-from collections.abc import Callable, Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbflow.session import is_single_machine
+from kerbflow.session import default_settings, is_single_machine
 from kerbflow.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -29,24 +28,14 @@ _POLL_SECONDS = 0.2
 BatchWriter = Callable[[DataFrame, int], int]
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fit the state of a new stream to the cluster, wherever the session has made no choice.
+def _state_settings(spark: SparkSession) -> dict[str, str | int]:
+    """Settings that fit the state of a new stream to the cluster.
 
     A stream keeps the settings that it first started with and gets no adaptive coalescing. Spark's
     200 state partitions would be too few for a large cluster and too many for a small one.
     """
-    defaults = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
-    if not is_single_machine(spark):
-        defaults |= OFF_HEAP_STATE
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    return per_core if is_single_machine(spark) else per_core | OFF_HEAP_STATE
 
 
 def start_stream(
@@ -70,7 +59,7 @@ def start_stream(
             log.info("batch %d wrote %d rows to %s", batch_id, written, table.path)
 
     trigger = {"processingTime": f"{every_seconds} seconds"} if live else {"availableNow": True}
-    with _state_defaults(rows.sparkSession):
+    with default_settings(rows.sparkSession, _state_settings(rows.sparkSession)):
         return (
             rows.writeStream.foreachBatch(write_and_report)
             .outputMode(mode)

@@ -7,11 +7,14 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from kerbflow.plans.ingest.delivery import deliver_alerts
+from kerbflow.plans.ingest.migration import copy_database
 from kerbflow.sources import relations
 from kerbflow.sources.database import Database, DatabaseTable
+from kerbflow.sources.inputs import read_input
+from kerbflow.sources.schemas import INPUTS
 from kerbflow.streaming.live_job import LiveTables, run_live_job
 from tests.support.results import fetch, lose_last_commit
-from tests.support.rows import Feed, alert, at, frame, message, report_row
+from tests.support.rows import Feed, alert, at, frame, message, reading, report_row
 
 
 @pytest.fixture
@@ -70,6 +73,23 @@ def test_the_live_job_mirrors_its_tables_also_through_a_replay(spark, tmp_path):
         assert copied == fetch(table.read(), "sensor_id", "avg_speed")
 
 
+def test_a_live_job_carries_on_from_a_copied_database(spark, tmp_path):
+    database, out = Database.embedded(), f"{tmp_path}/out"
+    for name in ("traffic_raw", "critical_traffic", "congestion_windows", "nightly_report"):
+        derived = ", congestion_index decimal(5,2), alert_message string"
+        columns = INPUTS[name] + (derived if name == "critical_traffic" else "")
+        in_sql = columns.replace("string", "varchar(99)").replace("timestamp_ntz", "timestamp")
+        database.execute(spark, f"CREATE TABLE {name} ({in_sql})")
+    history = frame(spark, "traffic_raw", [reading("07:00"), reading("2025-03-01 07:00")])
+    database.append(history, "traffic_raw")
+
+    assert list(copy_database(spark, database, out).values()) == [2, 0, 0, 0]
+    run_live_job(Feed(spark, tmp_path).deliver(message("08:00")), LiveTables.at(spark, out))
+    copy_database(spark, database, out)
+    stored = fetch(read_input(spark, out, "traffic_raw"))
+    assert len(stored) == 3 and set(fetch(history)) < set(stored)
+
+
 def test_the_login_is_not_shown():
     # The password is made up for the test.
     assert "open-sesame" not in repr(Database("jdbc:example", {"password": "open-sesame"}))

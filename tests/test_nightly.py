@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from kerbflow.plans.ingest.migration import read_report_folder
 from kerbflow.plans.reports.building import REPORT_FIELDS, build_report
 from kerbflow.plans.reports.exporting import CSV_FIELDS, export_reports
 from kerbflow.plans.reports.importing import report_csv_import
@@ -109,6 +110,15 @@ def test_an_export_is_imported_as_it_was_and_only_once(spark, store, tmp_path):
     assert fetch(damaged, "file_name", "line_no", "line_text") == [lines[-1]]
 
 
+def test_report_files_keep_their_line_order_when_read_in_pieces(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "300"})
+    texts = [f"line {number}" if number % 7 else "" for number in range(1, 200)]
+    (tmp_path / "report.csv").write_text("\r\n".join(texts))
+    lines = fetch(read_report_folder(spark, str(tmp_path)))
+    assert lines[0] == ("report.csv", 1, "line 1")
+    assert [text for _, _, text in lines] == texts
+
+
 def test_a_backfill_replaces_only_its_own_dates(spark, store, tmp_path):
     days = [DAY - timedelta(days=2), DAY - timedelta(days=1), DAY]
     store.reports.append(frame(spark, "nightly_report", [report_row(day, "OLD") for day in days]))

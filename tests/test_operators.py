@@ -2,20 +2,26 @@
 
 from collections import Counter
 from datetime import timedelta
-from itertools import groupby
+from itertools import groupby, pairwise
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from kerbflow.functions.times import midnight
+from kerbflow.operators.blocks import Blocks
 from kerbflow.operators.cooldown import notify_with_pause
 from kerbflow.operators.graphs import connected_components, follow_to_root, nearest_sources
 from kerbflow.operators.ranking import number_rows
 from kerbflow.operators.roads import join_roads
 from kerbflow.operators.sequences import value_runs
-from kerbflow.operators.timelines import with_first_event_after, with_last_event_until
+from kerbflow.operators.timelines import (
+    with_first_event_after,
+    with_last_event_until,
+    with_trailing_totals,
+)
 from tests.support.results import fetch
-from tests.support.rows import at, frame
+from tests.support.rows import DAY, at, frame, reading
 
 EVENTS = "sensor_id string, event_time timestamp_ntz"
 
@@ -28,25 +34,41 @@ def random_events(seed: int, count: int) -> list[tuple]:
     ]
 
 
-@pytest.mark.parametrize(("min_length", "block_minutes"), [(1, 7), (2, 1), (4, 5), (4, 1440)])
-def test_runs_do_not_depend_on_blocks(spark, min_length, block_minutes):
+@pytest.fixture
+def crowded_days(monkeypatch):
+    """Makes all but the emptiest sensor days of these tests count as crowded."""
+    monkeypatch.setattr("kerbflow.operators.blocks.CROWDED_DAY", 40)
+
+
+def test_a_burst_is_cut_into_small_blocks_in_time_order(spark):
+    burst = spark.range(200_000).select(
+        F.lit("A").alias("sensor_id"),
+        F.timestamp_add("MILLISECOND", F.col("id") * 18, midnight(DAY)).alias("event_time"),
+    )
+    blocks = Blocks.fitted_to(burst, 60).assign(burst).groupBy("block")
+    found = fetch(blocks.agg(F.min("event_time"), F.max("event_time"), F.count("*")))
+    assert max(size for *_, size in found) < 15_000
+    assert all(earlier[2] < later[1] for earlier, later in pairwise(found))
+
+
+@pytest.mark.parametrize(("min_length", "block_minutes"), [(1, 8), (2, 1), (4, 5), (4, 1440)])
+def test_runs_do_not_depend_on_blocks(spark, crowded_days, min_length, block_minutes):
     random = Random(1)
     rows = [(*event, int(random.random() < 0.3)) for event in sorted(set(random_events(1, 500)))]
     runs = [list(run) for _, run in groupby(rows, lambda row: (row[0], row[2]))]
     expected = [(*run[0][:2], run[-1][1], len(run), run[0][2]) for run in runs]
     readings = frame(spark, f"{EVENTS}, value int", rows)
-    found = value_runs(readings, ["value"], min_length, block_minutes)
+    found = value_runs(readings, ["value"], Blocks.fitted_to(readings, block_minutes), min_length)
     assert fetch(found) == [run for run in expected if run[3] >= min_length]
 
 
-@pytest.mark.parametrize("block_minutes", [3, 60])
-def test_nearest_events_are_found_in_any_block(spark, block_minutes):
+def test_nearest_events_are_found_in_any_block(spark, crowded_days):
     events = random_events(2, 60)
-    probes = [*random_events(3, 200), *events[:20], ("UNHEARD", at("23:00"))]
+    probes = [*random_events(3, 8000), *events[:20], ("UNHEARD", at("23:00"))]
     event_rows = frame(spark, EVENTS, events)
     found = frame(spark, "sensor_id string, time timestamp_ntz", probes)
-    after = with_first_event_after(found, "time", event_rows, "match", block_minutes)
-    until = with_last_event_until(found, "time", event_rows, "match", block_minutes)
+    after = with_first_event_after(found, "time", event_rows, "match")
+    until = with_last_event_until(found, "time", event_rows, "match")
 
     def times_of(sensor: str) -> list:
         return [time for other, time in events if other == sensor]
@@ -61,6 +83,23 @@ def test_nearest_events_are_found_in_any_block(spark, block_minutes):
     ]
 
 
+def test_trailing_totals_span_the_parts_of_a_block(spark, crowded_days):
+    events, probes = random_events(7, 6000), [*random_events(8, 100), ("A", at("22:00"))]
+    readings = [reading(time, time.minute, sensor=sensor) for sensor, time in events]
+    found = with_trailing_totals(
+        frame(spark, "sensor_id string, time timestamp_ntz", probes),
+        "time",
+        frame(spark, "traffic_raw", readings),
+        span_minutes=120,
+    )
+    expected = []
+    for sensor, end in sorted(probes):
+        start = end - timedelta(hours=2)
+        counts = [time.minute for other, time in events if other == sensor and start <= time < end]
+        expected.append((sensor, end, *((len(counts), sum(counts)) if counts else (None, None))))
+    assert fetch(found, "sensor_id", "time", "readings", "vehicles") == expected
+
+
 @pytest.mark.parametrize("max_walk", [100, 10_000])
 def test_busy_and_ordinary_sensors_get_the_same_notifications(spark, max_walk):
     instants = sorted(Counter(random_events(4, 300)).items())
@@ -84,7 +123,7 @@ def test_components_are_found_along_long_paths_and_kept_within_their_scope(spark
     path = Random(5).sample(range(120), 120)
     pieces = [(0, path), (1, path[:50]), (1, path[50:])]
     edges = [
-        (scope, max(ends), min(ends)) for scope, nodes in pieces for ends in zip(nodes, nodes[1:])
+        (scope, max(ends), min(ends)) for scope, nodes in pieces for ends in pairwise(nodes)
     ]
     found = connected_components(frame(spark, "scope int, high int, low int", edges), "scope")
     labels = [(scope, node, min(nodes)) for scope, nodes in pieces for node in nodes]

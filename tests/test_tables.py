@@ -46,6 +46,14 @@ def test_inserting_skips_stored_keys_also_in_the_null_partition(spark, table):
     assert fetch(table.read(), "name", "amount") == [("a", 1), ("b", 2), ("c", 3), ("e", 5)]
 
 
+def test_a_small_insert_makes_one_file_however_wide_the_shuffle(spark, table, settings):
+    settings({"spark.sql.shuffle.partitions": "50"})
+    before = data_files(table)
+    rows = frame(spark, COLUMNS, [(f"n{number}", 1, MONDAY) for number in range(200)])
+    table.insert_missing(rows.distinct(), ["name"])
+    assert len(data_files(table) - before) == 1
+
+
 def test_a_merge_that_crashed_while_replacing_is_finished_by_its_replay(spark, table, monkeypatch):
     def crash_with_the_partition_gone(rows):
         for path in Path(table.path).glob(f"day={MONDAY}/part-*"):
