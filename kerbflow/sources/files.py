@@ -7,6 +7,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The file that Spark puts into a folder once it has written all of it.
+SUCCESS_MARKER = "_SUCCESS"
+
 
 def escape_glob(path: str) -> str:
     """``path`` as a Hadoop glob that matches only itself."""
@@ -49,9 +52,13 @@ class Folder:
 
     @contextmanager
     def scratch(self, prefix: str) -> Iterator[str]:
-        """The path of a new subfolder, which is removed again if the block succeeds."""
+        """The path of a new subfolder, which is removed again if the block succeeds.
+
+        Its success marker goes first, so that a half-removed folder never looks complete.
+        """
         path = f"{self.path}/{prefix}-{uuid.uuid4().hex}"
         yield path
+        self._file_system.delete(self._hadoop_path(f"{path}/{SUCCESS_MARKER}"), False)
         self._file_system.delete(self._hadoop_path(path), True)
 
     def _matches(self, pattern: str):

@@ -4,13 +4,13 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbflow.functions.times import utc_now
 from kerbflow.session import cached, no_rows, work_folder
-from kerbflow.sources.files import Folder
+from kerbflow.sources.files import SUCCESS_MARKER, Folder
 
 RETIRED_MARKER = "_RETIRED"
 _PROGRESS_FOLDER = "_progress"
@@ -138,7 +138,7 @@ class Table:
         """
         rows = self.conform(rows)
         staging = Folder(self.spark, f"{self.path}/_staged")
-        if complete := staging.folders_with("_SUCCESS", f"{batch_id}-*"):
+        if complete := staging.folders_with(SUCCESS_MARKER, f"{batch_id}-*"):
             return self._replace_from(f"{staging.path}/{complete[0]}")
         if self.is_empty():
             return self.replace_partitions(merge(self.read_partitions([]), rows))
@@ -165,16 +165,16 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` with exactly the table's columns, filling in derived ones and the stamp."""
-        present = set(rows.columns)
-
-        def source(name: str) -> Column:
-            if name not in present and name in self.layout.derived:
-                return F.expr(self.layout.derived[name])
-            if name not in present and name == self.layout.stamp:
-                return utc_now()
-            return F.col(name)
-
-        return rows.select([source(f.name).cast(f.dataType).alias(f.name) for f in self.schema])
+        present, stamp = set(rows.columns), self.layout.stamp
+        if stamp and stamp not in present:
+            rows = rows.withColumn(stamp, utc_now())
+        missing = {name: sql for name, sql in self.layout.derived.items() if name not in present}
+        return rows.selectExpr(
+            *[
+                f"cast({missing.get(f.name, f.name)} AS {f.dataType.simpleString()}) AS {f.name}"
+                for f in self.schema
+            ]
+        )
 
     def _folder_name(self, value: object) -> str:
         return f"{self._partition}={_NULL_PARTITION if value is None else value}"

@@ -19,13 +19,14 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-# With so few rows the time goes into compiling code and into the processes that Hadoop starts for
-# each local file. These settings cut both and change no result.
+# With so few rows the time goes into planning and compiling, and into the processes that Hadoop
+# starts for each local file. These settings cut both and change no result.
 QUICK_SETTINGS = {
     "spark.driver.extraJavaOptions": (
         "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     ),
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.leafNodeDefaultParallelism": "2",
@@ -65,9 +66,12 @@ def settings(spark) -> Iterator[Callable[[dict[str, str]], None]]:
 
     def change(values: dict[str, str]) -> None:
         for name, value in values.items():
-            earlier.setdefault(name, spark.conf.get(name))
+            earlier.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
     for name, value in earlier.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

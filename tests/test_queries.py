@@ -64,3 +64,23 @@ def test_query_finds_rows_without_pairing_all_rows_or_leaving_the_jvm(outcomes,
     assert outcome.rows
     for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas"):
         assert operator not in outcome.plan
+
+
+RERUNNABLE = [
+    "message_quarantine",
+    "messages_to_daily_report",
+    "rebuild_congestion_windows",
+    "report_insert_new",
+    "report_retention",
+    "restore_missing_alerts",
+]
+
+
+def test_a_second_run_on_the_same_tables_doubles_nothing(spark, folders, tmp_path):
+    def run_twice(name: str) -> None:
+        for _ in range(2):
+            result = QUERIES[name](spark, folders["awkward"], out=f"{tmp_path}/{name}")
+        assert_matches_sql(result.columns, in_order(result), folders["awkward"], definition(name))
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(run_twice, RERUNNABLE))
