@@ -53,6 +53,8 @@ _COMMANDS = {
     commands.batches: (("data",), _RESULT),
     commands.nightly: (("data", "out"), ("date", "today", "rule", "jdbc-url")),
     commands.backfill: (("data", "out"), ("first", "last", "rule")),
+    commands.restate: (("data", "out"), ("first", "last", "rule")),
+    commands.expire: (("out",), ("today", "rule")),
     commands.archive: (("data", "out", "date"), ()),
     commands.migrate: (("out",), ("jdbc-url", "reports")),
     commands.replay: (("data", "kafka"), ("topic", "kafka-option", "first", "last")),

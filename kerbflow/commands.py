@@ -1,4 +1,4 @@
-"""What each command of the command line does. The first docstring line is its help text."""
+"""What each command of the command line does. Its docstring is its help text."""
 
 import inspect
 import os
@@ -13,6 +13,7 @@ from kerbflow.catalog import SIDE_STREAMS, ready_made_queries
 from kerbflow.operators.messages import encode
 from kerbflow.plans.ingest.migration import copy_database, read_report_folder
 from kerbflow.plans.reports import nightly as reports
+from kerbflow.plans.reports.retention import expire_report_dates
 from kerbflow.rules import Rules
 from kerbflow.sources import relations
 from kerbflow.sources.database import Database, DatabaseTable
@@ -40,6 +41,10 @@ def _rules(args: Namespace) -> Rules:
         raise UsageError(f"bad --rule: {error}") from error
 
 
+def _today(args: Namespace) -> date:
+    return args.today or datetime.now(UTC).date()
+
+
 def _database(args: Namespace) -> Database | None:
     if not args.jdbc_url:
         return None
@@ -103,7 +108,7 @@ def batches(spark: SparkSession, args: Namespace) -> None:
 
 def nightly(spark: SparkSession, args: Namespace) -> None:
     """Report on one date: store it, export it and expire old exports."""
-    today = args.today or datetime.now(UTC).date()
+    today = _today(args)
     run_date = args.date or today - timedelta(days=1)
     readings, alerts = reports.readings_and_alerts(spark, args.data, run_date, run_date)
     store = reports.ReportStore.at(spark, args.out)
@@ -119,6 +124,21 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     reports.backfill(readings, alerts, store.reports, _rules(args))
 
 
+def restate(spark: SparkSession, args: Namespace) -> None:
+    """Correct the stored and exported reports that were made before all their data had arrived."""
+    readings, alerts = reports.readings_and_alerts(spark, args.data, args.first, args.last)
+    store = reports.ReportStore.at(spark, args.out)
+    for day in reports.restate_store(readings, alerts, store, _rules(args)):
+        print(f"restated {day}")
+
+
+def expire(spark: SparkSession, args: Namespace) -> None:
+    """Take the dates beyond the retention period out of the report table."""
+    table = reports.ReportStore.at(spark, args.out).reports
+    for day in expire_report_dates(table, _today(args), _rules(args).retention_days):
+        print(f"expired {day}")
+
+
 def archive(spark: SparkSession, args: Namespace) -> None:
     """Compact one date of a live job's tables into another data folder."""
     for name, rows in archive_date(LiveTables.at(spark, args.data), args.out, args.date).items():

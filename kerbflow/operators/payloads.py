@@ -40,20 +40,28 @@ def _cut_fields(text: Column) -> Column:
     )
 
 
-def _text_if(value: Column, *kinds: str) -> Column:
-    """A JSON value as text, if it is of one of the ``kinds``."""
-    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return F.when(kind.isin(*kinds), value.cast("string"))
+def _kind(value: Column) -> Column:
+    return F.substring_index(F.schema_of_variant(value), "(", 1)
 
 
-def _parsed_fields(parsed: Column) -> Column:
+def _parsed_fields(parsed: Column, text: Column) -> Column:
     """The fields of a payload that went through the JSON parser."""
+
+    def if_string(name: str) -> Column:
+        # A string field takes in any JSON value, so text that may have been something else gets a
+        # second look. It cannot come from the variant, which decodes it in the JVM's own charset.
+        is_doubtful = parsed[name].rlike(r'^(?:[\[{"0-9-]|true\z|false\z)')
+        kind = _kind(F.from_json(text, f"{name} variant")[name])
+        return F.when(~is_doubtful | (kind == "STRING"), parsed[name]).alias(name)
+
+    speed = parsed["avg_speed"]
+    is_number = _kind(speed).isin("DECIMAL", "BIGINT", "DOUBLE")
     return F.struct(
-        _text_if(parsed["sensor_id"], "STRING").alias("sensor_id"),
-        _text_if(parsed["junction_name"], "STRING").alias("junction_name"),
+        if_string("sensor_id"),
+        if_string("junction_name"),
         parsed["timestamp"].alias("timestamp"),
         parsed["vehicle_count"].alias("vehicle_count"),
-        _text_if(parsed["avg_speed"], "DECIMAL", "BIGINT", "DOUBLE").alias("avg_speed"),
+        F.when(is_number, speed.cast("string")).alias("avg_speed"),
     )
 
 
@@ -70,7 +78,7 @@ def with_payload(messages: DataFrame) -> DataFrame:
     is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     parsed = F.from_json(in_object, f"value struct<{PAYLOAD}>", _STRICT_JSON)["value"]
     payload = F.when(is_usual, _cut_fields(text)).when(
-        F.isnotnull("parsed"), _parsed_fields(F.col("parsed"))
+        F.isnotnull("parsed"), _parsed_fields(F.col("parsed"), text)
     )
     return (
         messages.withColumn("is_usual", text.rlike(_USUAL_FORM))

@@ -20,7 +20,7 @@ from kerbflow.plans.reports.building import (
 from kerbflow.plans.reports.exporting import EXPORTS, export_reports
 from kerbflow.plans.reports.retention import expire_exports
 from kerbflow.rules import DEFAULT_RULES, Rules
-from kerbflow.session import cached, work_folder
+from kerbflow.session import cached, materialize, work_folder
 from kerbflow.sources import layouts
 from kerbflow.sources.inputs import input_path, read_dates, read_input
 from kerbflow.sources.tables import Table
@@ -135,6 +135,21 @@ def restate(
     )
 
 
+def restate_store(
+    readings: DataFrame, alerts: DataFrame, store: ReportStore, rules: Rules = DEFAULT_RULES
+) -> list[date]:
+    """Rewrite and export again just those dates of ``store`` that have stale rows; return them.
+
+    The export comes first, so that a retry after any failure still finds the rows stale.
+    """
+    checked = materialize(restate(store.reports.read(), readings, alerts, rules), "restated")
+    dates = sorted(store.reports.partitions_of(checked.where("restated")))
+    corrected = checked.where(F.col("report_date").isin(dates))
+    export_reports(corrected, store.exports)
+    store.reports.replace_partitions(corrected)
+    return dates
+
+
 def readings_and_alerts(
     spark: SparkSession, data_dir: str, first: date | None = None, last: date | None = None
 ) -> tuple[DataFrame, DataFrame]:

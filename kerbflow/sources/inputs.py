@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbflow.operators.dates import between_dates
 from kerbflow.session import no_rows
 from kerbflow.sources.files import Folder, escape_glob
-from kerbflow.sources.schemas import INPUTS, column_names
+from kerbflow.sources.schemas import INPUTS, LIVE_OUTPUTS, column_names
 from kerbflow.sources.tables import without_retired
 
 # The time that dates the rows of a table, and the partition column in which jobs store that date.
@@ -30,11 +30,15 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def _read(spark: SparkSession, data_dir: str, name: str, columns: str) -> DataFrame:
+    table = Folder(spark, input_path(data_dir, name))
+    rows = spark.read.schema(columns).parquet(table.path)
+    return without_retired(rows, table).select(column_names(columns))
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table ``name``."""
-    table = Folder(spark, input_path(data_dir, name))
-    rows = spark.read.schema(INPUTS[name]).parquet(table.path)
-    return without_retired(rows, table).select(column_names(INPUTS[name]))
+    return _read(spark, data_dir, name, INPUTS[name])
 
 
 def read_dates(
@@ -86,10 +90,9 @@ def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _spread_if_small(stream_input(spark, data_dir, "sensor_messages"), data_dir)
 
 
-def register_views(spark: SparkSession, data_dir: str) -> list[str]:
-    """Make the tables that a data folder holds available to ``spark.sql``; return their names."""
+def register_views(spark: SparkSession, data_dir: str) -> None:
+    """Make the tables that a data folder holds available to ``spark.sql`` under their names."""
     folder = Folder(spark, data_dir)
-    present = [name for name in INPUTS if folder.holds(f"{name}.parquet")]
-    for name in present:
-        read_input(spark, data_dir, name).createOrReplaceTempView(name)
-    return present
+    for name, columns in (INPUTS | LIVE_OUTPUTS).items():
+        if folder.holds(f"{name}.parquet"):
+            _read(spark, data_dir, name, columns).createOrReplaceTempView(name)

@@ -6,7 +6,7 @@ stream appends to are partitioned by micro-batch as well, which makes a replay h
 
 from dataclasses import replace
 
-from kerbflow.sources.schemas import INDEX, INPUTS, WINDOW_COLUMNS
+from kerbflow.sources.schemas import INPUTS, LIVE_OUTPUTS, WINDOW_COLUMNS
 from kerbflow.sources.tables import Layout
 
 
@@ -37,10 +37,7 @@ READINGS = _optional(
 )
 
 QUARANTINE = by_date(
-    f"{INPUTS['sensor_messages']}, reject_reason string, quarantined_at timestamp_ntz",
-    "arrival_date",
-    "broker_time",
-    stamp="quarantined_at",
+    LIVE_OUTPUTS["quarantine"], "arrival_date", "broker_time", stamp="quarantined_at"
 )
 
 WINDOWS = by_date(
@@ -50,12 +47,9 @@ WINDOWS = by_date(
     stamp="processed_at",
 )
 
-_ALERT_COLUMNS = (
-    f"{INPUTS['critical_traffic']}, congestion_index {INDEX}, alert_message string, "
-    "received_at timestamp_ntz"
-)
 ALERTS = _optional(
-    by_date(_ALERT_COLUMNS, "alert_date", "alert_time", stamp="created_at"), "id", "received_at"
+    by_date(LIVE_OUTPUTS["critical_traffic"], "alert_date", "alert_time", stamp="created_at"),
+    "received_at",
 )
 
 REPORTS = _optional(

@@ -9,11 +9,9 @@ SPEED = "decimal(5,2)"
 INDEX = "decimal(5,2)"
 MEAN_COUNT = "decimal(8,2)"
 
-# The JSON object that a sensor sends. A variant keeps a value's JSON kind and digits, whereas a
-# string field would take in any value and a double would lose the exact decimal.
+# The JSON object that a sensor sends. As a variant the speed keeps its JSON kind and its digits.
 PAYLOAD = (
-    "sensor_id variant, junction_name variant, timestamp string, vehicle_count int, "
-    "avg_speed variant"
+    "sensor_id string, junction_name string, timestamp string, vehicle_count int, avg_speed variant"
 )
 
 JUNCTION = "sensor_id string, junction_name string"
@@ -52,6 +50,17 @@ INPUTS = {
     ),
 }
 
+# The tables to which the live job writes more than the queries need as input.
+LIVE_OUTPUTS = {
+    "critical_traffic": (
+        f"{INPUTS['critical_traffic']}, congestion_index {INDEX}, alert_message string, "
+        "received_at timestamp_ntz"
+    ),
+    "quarantine": (
+        f"{INPUTS['sensor_messages']}, reject_reason string, quarantined_at timestamp_ntz"
+    ),
+}
+
 
 def column_names(columns: str) -> list[str]:
     """The names in a schema that is written as ``name type, name type``."""

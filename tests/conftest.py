@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.shuffle.partitions": "2",
     # This zone changes its clocks within the dates of the data, and no result may notice.
     "spark.sql.session.timeZone": "America/New_York",
+    # Cluster machines often have no UTF-8 locale, and no text may suffer from that.
+    "spark.driver.defaultJavaOptions": "-Dfile.encoding=US-ASCII",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -1,8 +1,12 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from kerbflow import cli
+from kerbflow.catalog import ready_made_queries
 from tests.support.results import fetch
 from tests.support.rows import DAY, Feed, message
 
@@ -45,6 +49,11 @@ def test_queries_are_listed_with_their_purpose(run, capsys):
     assert "latest_readings: The newest stored readings.\n" in capsys.readouterr().out
 
 
+def test_the_guide_describes_every_query():
+    guide = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^### (\w+)$", guide, re.MULTILINE)) == set(ready_made_queries())
+
+
 def test_a_night_without_readings_exits_with_an_error(run, folders, tmp_path, capsys):
     assert run(f"nightly --data {folders['empty']} --out {tmp_path} --date {DAY}") == 1
     assert f"no readings for {DAY}" in capsys.readouterr().err

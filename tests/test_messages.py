@@ -91,6 +91,8 @@ def test_each_broken_constraint_is_named(spark):
         changed(avg_speed=float("nan")): "payload is not a JSON object",
         USUAL.replace("sensor_id", "Sensor_Id"): "sensor_id is missing or not a string",
         changed(sensor_id=17): "sensor_id is missing or not a string",
+        changed(sensor_id=True): "sensor_id is missing or not a string",
+        USUAL.replace('"A"', "1e999"): "sensor_id is missing or not a string",
         changed(junction_name=["x"]): "junction_name is missing or not a string",
         changed(timestamp=1742284800): "timestamp is missing or not an ISO-8601 date and time",
         changed(vehicle_count=2**31): "vehicle_count is missing or not a 32-bit integer",
@@ -106,6 +108,15 @@ def test_each_broken_constraint_is_named(spark):
     assert dict(in_order(checked.select("msg_value", "reject_reason"))) == reasons
 
 
+@pytest.mark.parametrize("escaped", [True, False])
+def test_text_survives_a_jvm_without_utf_8(spark, escaped):
+    assert spark._jvm.java.lang.System.getProperty("file.encoding") == "US-ASCII"
+    names = ["Café 交差 \U0001f6a6", "7 Øst", "true", '"é"', "[é]"]
+    texts = [json.dumps(payload(sensor=name, name=name), ensure_ascii=escaped) for name in names]
+    decoded = codec.decode(as_messages(spark, texts)).select("sensor_id", "junction_name")
+    assert in_order(decoded) == [(name, name) for name in names]
+
+
 def test_alerts_quote_the_unrounded_speed_and_store_the_rounded_one(spark):
     rows = [message("08:00", 150, speed) for speed in (5, 7.25, 9.996, 0.00001, -0.005, 10.0)]
     alerts = codec.to_alerts(codec.slow_messages(frame(spark, "sensor_messages", rows)))

@@ -16,11 +16,12 @@ from kerbflow.plans.reports.nightly import (
     ReportStore,
     nightly_report_backfill,
     restate,
+    restate_store,
     run_nightly,
 )
 from kerbflow.plans.reports.retention import expire_report_dates
 from kerbflow.sources.inputs import read_input
-from tests.support.results import fetch
+from tests.support.results import data_files, fetch
 from tests.support.rows import DAY, alert, at, frame, reading, report_row, write_folder
 
 TODAY = DAY + timedelta(days=1)
@@ -139,6 +140,17 @@ def test_restating_twice_changes_nothing_more(spark):
     ]
 
 
+def test_only_dates_with_stale_rows_are_rewritten_and_exported(spark, store):
+    rows = [report_row(day, generated_at=at("12:00")) for day in (DAY - timedelta(days=1), DAY)]
+    store.reports.append(frame(spark, "nightly_report", rows))
+    before = data_files(store.reports)
+    sources = inputs(spark, [reading("2025-03-17 08:00"), reading("13:00")])
+    assert [restate_store(*sources, store) for _ in range(2)] == [[DAY], []]
+    assert len(before & data_files(store.reports)) == 1
+    assert fetch(store.reports.read(), "total_vehicles_day") == [(50,), (9000,)]
+    assert fetch(store.exports.read(), "report_date", "total_vehicles_day") == [(DAY, 50)]
+
+
 def test_expired_dates_leave_the_report_table_for_every_reader(spark, store, tmp_path):
     days = [TODAY - timedelta(days=age) for age in (31, 30, -5)]
     store.reports.append(frame(spark, "nightly_report", map(report_row, days)))

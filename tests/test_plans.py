@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from kerbflow.catalog import ready_made_queries
 from kerbflow.operators.joins import join_salted, join_skewed
 from kerbflow.operators.messages import slow_messages, valid_messages
+from kerbflow.operators.payloads import with_payload
 from kerbflow.operators.roads import join_roads
 from kerbflow.sources.inputs import read_input
 from kerbflow.sources.tables import Layout, Table
@@ -76,9 +77,10 @@ def test_readings_are_aggregated_before_their_first_shuffle(query_plan, name):
 
 
 @pytest.mark.parametrize("choose", [valid_messages, slow_messages])
-def test_a_payload_is_parsed_once_however_many_fields_are_tested(spark, folders, choose):
-    chosen = choose(read_input(spark, folders["small"], "sensor_messages"))
-    assert plan_of(chosen).count("from_json") == 1
+def test_filters_on_decoded_fields_add_no_parsing(spark, folders, choose):
+    messages = read_input(spark, folders["small"], "sensor_messages")
+    unfiltered = plan_of(with_payload(messages))
+    assert plan_of(choose(messages)).count("from_json") == unfiltered.count("from_json") > 0
 
 
 def test_a_hot_key_is_split_when_joined_to_an_aggregate(hot_rows, settings):

@@ -118,13 +118,13 @@ def test_a_late_message_never_replaces_a_newer_status(spark, tmp_path):
 
 def test_heavy_senders_stand_out_among_more_keys_than_are_tracked(spark, tmp_path):
     run = Run(spark, tmp_path, readings.start_sender_counts, readings.SENDER_COUNTS)
-    counts = {"HUB": 3000, "EDGE": 100, "LIGHT": 49}
+    counts = {"HÜB": 3000, "EDGE": 100, "LIGHT": 49}
     for batch in range(2):
         keys = [f"S{batch}-{number}" for number in range(10_000 - sum(counts.values()))]
         keys += [key for key, count in counts.items() for _ in range(count)]
         table = run.after(*[raw_message(None, key) for key in [*keys, None]])
     found = fetch(readings.heavy_senders(table))
-    assert [(key, total) for key, _, total in found] == [("EDGE", 20_000), ("HUB", 20_000)]
+    assert [(key, total) for key, _, total in found] == [("EDGE", 20_000), ("HÜB", 20_000)]
     assert all(abs(estimate - 2 * counts[key]) <= 100 for key, estimate, _ in found)
 
 
