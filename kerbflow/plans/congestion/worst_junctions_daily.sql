@@ -4,7 +4,7 @@ WITH days AS (
            max(rounded_index)::DOUBLE AS peak_index
     FROM (${sensor_windows}) LEFT JOIN sensor_sites USING (sensor_id) GROUP BY ALL
 )
-SELECT *, (row_number() OVER (
+SELECT report_date, district, (row_number() OVER (
     PARTITION BY report_date, district ORDER BY congested_windows DESC, peak_index DESC, sensor_id
-))::INTEGER AS place
+))::INTEGER AS place, sensor_id, congested_windows, peak_index
 FROM days WHERE congested_windows > 0 QUALIFY place <= 3

@@ -8,7 +8,7 @@ WITH moments AS (
         WHERE vehicle_count BETWEEN 0 AND 1000 AND avg_speed BETWEEN 0 AND 200
     ) GROUP BY sensor_id
 )
-SELECT sensor_id, readings, xy / nullif(xx, 0) / 100 AS slope, mean_y / 100 - slope * mean_x AS free_speed,
-       xy * xy / nullif(xx * yy, 0) AS r_squared,
+SELECT sensor_id, readings, (mean_y - xy / nullif(xx, 0) * mean_x) / 100 AS free_speed,
+       xy / nullif(xx, 0) / 100 AS slope, xy * xy / nullif(xx * yy, 0) AS r_squared,
        CASE WHEN slope < 0 THEN (10 - free_speed) / slope END AS critical_count
 FROM moments

@@ -12,6 +12,7 @@ raised AS (
     SELECT alert_time::DATE AS report_date, sensor_id, count(*) AS n, count(DISTINCT alert_time) AS times
     FROM critical_traffic GROUP BY ALL
 )
-SELECT * EXCLUDE (n, times), coalesce(n, 0) AS alerts, coalesce(times, 0) AS distinct_alerts,
+SELECT report_date, sensor_id, readings, distinct_readings, total_vehicles, distinct_vehicles,
+       coalesce(n, 0) AS alerts, coalesce(times, 0) AS distinct_alerts,
        alerts >= 5 AND distinct_alerts < 5 AS false_intervention
 FROM stored JOIN once USING (report_date, sensor_id) LEFT JOIN raised USING (report_date, sensor_id)

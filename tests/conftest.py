@@ -42,8 +42,8 @@ QUICK_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """The session of all tests."""
-    builder = SparkSession.builder.master("local[*]").config(map=SETTINGS | QUICK_SETTINGS)
+    """The session of all tests. As on a cluster, a failed task is tried again."""
+    builder = SparkSession.builder.master("local[*,2]").config(map=SETTINGS | QUICK_SETTINGS)
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     return session

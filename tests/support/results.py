@@ -55,10 +55,10 @@ def assert_same_rows(found: Iterable[tuple], expected: Iterable[tuple]) -> None:
 def assert_matches_sql(
     columns: Sequence[str], rows: Iterable[tuple], data_dir: str, statement: str
 ) -> None:
-    """``rows`` are what DuckDB gets from ``statement``, and have the same columns."""
+    """``rows`` are what DuckDB gets from ``statement``, with the same columns in the same order."""
     expected = run_sql(data_dir, statement)
-    assert not expected or set(expected[0]) == set(columns), f"expected {list(expected[0])}"
-    assert_same_rows(rows, [tuple(row[name] for name in columns) for row in expected])
+    assert not expected or list(expected[0]) == list(columns), f"expected {list(expected[0])}"
+    assert_same_rows(rows, [tuple(row.values()) for row in expected])
 
 
 def data_files(table: Table) -> set[Path]:
