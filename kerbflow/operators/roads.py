@@ -34,22 +34,28 @@ def neighbours(links: DataFrame) -> DataFrame:
     return undirected_pairs(links).select(F.inline(both_ways))
 
 
-def join_roads(
-    rows: DataFrame, pairs: DataFrame, end: str, roads_per_bundle: int = ROADS_PER_BUNDLE
-) -> DataFrame:
-    """Each of ``rows`` with each of the ``pairs`` that have its sensor in the column ``end``.
+class RoadsAt:
+    """Sensor ``pairs``, prepared for being joined to rows of the sensor in their column ``end``.
 
-    At a hub this yields its rows times its roads from little input, a skew that Spark cannot see
-    coming. A hub's roads are therefore dealt into bundles, each with its own copy of the rows.
+    At a hub such a join yields its rows times its roads from little input, a skew that Spark cannot
+    see coming. A hub's roads are therefore dealt into bundles, each with its own copy of the rows.
     """
-    bundles = F.ceil(F.count("*") / roads_per_bundle).alias("bundles")
-    hubs = pairs.groupBy(end).agg(bundles).where(F.col("bundles") > 1)
-    if hubs.isEmpty():
-        return rows.join(pairs, end)
-    hubs = materialize(hubs, "hubs")
-    count = F.coalesce("bundles", F.lit(1))
-    bundle = F.pmod(F.xxhash64(*pairs.columns), count).alias("bundle")
-    every_bundle = F.explode(F.sequence(F.lit(0), count - 1)).alias("bundle")
-    dealt = pairs.join(hubs, end, "left").select(*pairs.columns, bundle)
-    copied = rows.join(hubs, end, "left").select(*rows.columns, every_bundle)
-    return copied.join(dealt, [end, "bundle"]).drop("bundle")
+
+    def __init__(self, pairs: DataFrame, end: str, per_bundle: int = ROADS_PER_BUNDLE) -> None:
+        bundles = F.ceil(F.count("*") / per_bundle).alias("bundles")
+        hubs = pairs.groupBy(end).agg(bundles).where(F.col("bundles") > 1)
+        self._hubs = None if hubs.isEmpty() else materialize(hubs, "hubs")
+        self._pairs = pairs
+        self._end = end
+
+    def join(self, rows: DataFrame) -> DataFrame:
+        """Each of ``rows`` with each pair that has the same sensor in the column ``end``."""
+        pairs, end = self._pairs, self._end
+        if self._hubs is None:
+            return rows.join(pairs, end)
+        count = F.coalesce("bundles", F.lit(1))
+        bundle = F.pmod(F.xxhash64(*pairs.columns), count).alias("bundle")
+        every_bundle = F.explode(F.sequence(F.lit(0), count - 1)).alias("bundle")
+        dealt = pairs.join(self._hubs, end, "left").select(*pairs.columns, bundle)
+        copied = rows.join(self._hubs, end, "left").select(*rows.columns, every_bundle)
+        return copied.join(dealt, [end, "bundle"]).drop("bundle")

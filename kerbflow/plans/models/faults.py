@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbflow.functions.arithmetic import to_cents
 from kerbflow.functions.congestion import is_plausible
 from kerbflow.functions.times import day_of, minutes, window_start
-from kerbflow.operators.roads import join_roads, neighbours
+from kerbflow.operators.roads import RoadsAt, neighbours
 from kerbflow.rules import MINUTES_PER_DAY
 from kerbflow.session import materialize
 from kerbflow.sources.inputs import read_input
@@ -92,7 +92,8 @@ def score_faults(readings: DataFrame, links: DataFrame) -> DataFrame:
     dropout = F.greatest(F.lit(0.0), 1 - F.col("hours") / _usual(F.col("hours")))
     days = materialize(_sensor_days(readings).withColumns({**shifts, "dropout": dropout}), "days")
     nearby = (
-        join_roads(days.withColumnRenamed("sensor_id", "neighbour"), neighbours(links), "neighbour")
+        RoadsAt(neighbours(links), "neighbour")
+        .join(days.withColumnRenamed("sensor_id", "neighbour"))
         .groupBy(*_DAY)
         .agg(*[F.percentile_approx(name, 0.5).alias(f"nearby_{name}") for name in shifts])
     )

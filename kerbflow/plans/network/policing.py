@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbflow.operators.graphs import nearest_sources
 from kerbflow.operators.joins import join_skewed
 from kerbflow.operators.ranking import first_per_key
-from kerbflow.operators.roads import join_roads, neighbours
+from kerbflow.operators.roads import RoadsAt, neighbours
 from kerbflow.operators.totals import mean_speed, totals
 from kerbflow.plans.reports.building import daily_alert_counts
 from kerbflow.rules import DEFAULT_RULES, Rules
@@ -60,8 +60,10 @@ def place_patrols(
     needy = daily_alert_counts(alerts).where(F.col("alerts") >= rules.intervention_alerts)
     needy = materialize(needy, "call-outs")
     stands = needy.select("report_date", F.col("sensor_id").alias("stand"))
-    next_door = join_roads(needy, neighbours(links).toDF("sensor_id", "stand"), "sensor_id").join(
-        stands, ["report_date", "stand"], "left_semi"
+    next_door = (
+        RoadsAt(neighbours(links).toDF("sensor_id", "stand"), "sensor_id")
+        .join(needy)
+        .join(stands, ["report_date", "stand"], "left_semi")
     )
     coverage = materialize(
         needy.withColumn("stand", F.col("sensor_id")).unionByName(next_door), "coverage"

@@ -9,7 +9,7 @@ from kerbflow.functions.times import minutes, window_number, window_start
 from kerbflow.operators.graphs import connected_components, follow_to_root
 from kerbflow.operators.joins import join_skewed
 from kerbflow.operators.ranking import first_per_key
-from kerbflow.operators.roads import directed_pairs, join_roads, undirected_pairs
+from kerbflow.operators.roads import RoadsAt, directed_pairs, undirected_pairs
 from kerbflow.operators.sequences import chain_spans
 from kerbflow.operators.totals import mean_speed, window_totals
 from kerbflow.plans.congestion.episodes import congested_windows
@@ -48,7 +48,8 @@ def correlate_neighbours(
     )
     ends = blocks.toDF("block", "to_sensor", "speeds_ahead")
     pairs = (
-        join_roads(ends, directed_pairs(links), "to_sensor")
+        RoadsAt(directed_pairs(links), "to_sensor")
+        .join(ends)
         .join(blocks.toDF("block", "from_sensor", "speeds_behind"), ["block", "from_sensor"])
         .select("*", F.explode("speeds_ahead").alias("slot", "ahead"))
         .where(home == F.col("block"))
@@ -80,8 +81,10 @@ def find_gridlock(
         "congested",
     )
     low_ends, high_ends = (congested.toDF("window_start", end) for end in ("low", "high"))
-    blocked_roads = join_roads(low_ends, undirected_pairs(links), "low").join(
-        high_ends, ["window_start", "high"], "left_semi"
+    blocked_roads = (
+        RoadsAt(undirected_pairs(links), "low")
+        .join(low_ends)
+        .join(high_ends, ["window_start", "high"], "left_semi")
     )
     members = connected_components(blocked_roads, "window_start").toDF(
         "window_start", "sensor_id", "area_id"
@@ -118,7 +121,8 @@ def trace_jams(alerts: DataFrame, links: DataFrame, reach_minutes: int = 15) ->
     )
     start, cause_start = F.col("jam_start"), F.col("cause_start")
     candidates = (
-        join_roads(blocked, directed_pairs(links).toDF("sensor_id", "to_sensor"), "sensor_id")
+        RoadsAt(directed_pairs(links).toDF("sensor_id", "to_sensor"), "sensor_id")
+        .join(blocked)
         .join(ahead, ["block", "to_sensor"])
         .where((cause_start < start) & (start <= cause_start + reach))
     )

@@ -9,11 +9,11 @@ from kerbflow.operators.cooldown import notify_with_pause
 from kerbflow.operators.joins import join_skewed
 from kerbflow.operators.messages import slow_messages
 from kerbflow.operators.ranking import first_per_key, top_per_key
-from kerbflow.operators.roads import directed_pairs, join_roads
+from kerbflow.operators.roads import RoadsAt, directed_pairs
 from kerbflow.operators.sequences import chain_spans
 from kerbflow.plans.reports.building import REPORT_KEY
 from kerbflow.rules import DEFAULT_RULES, Rules
-from kerbflow.session import cached
+from kerbflow.session import cached, materialize
 from kerbflow.sources import layouts
 from kerbflow.sources.inputs import read_input, stream_messages
 from kerbflow.sources.tables import Layout, Table, output_table
@@ -190,7 +190,7 @@ def triggered_call_outs(tallies: DataFrame) -> DataFrame:
     )
 
 
-def match_spillbacks(counts: DataFrame, links: DataFrame, window_minutes: int) -> DataFrame:
+def match_spillbacks(counts: DataFrame, roads_out: RoadsAt, window_minutes: int) -> DataFrame:
     """The roads whose start alerted one window after their end, from ``alerts`` per window."""
     start = F.col("window_start")
     behind = counts.select(
@@ -201,8 +201,7 @@ def match_spillbacks(counts: DataFrame, links: DataFrame, window_minutes: int) -
         (start + minutes(window_minutes)).alias("window_start"),
         F.col("alerts").alias("to_alerts"),
     )
-    roads_out = join_roads(behind, directed_pairs(links), "from_sensor")
-    return roads_out.join(ahead, ["window_start", "to_sensor"])
+    return roads_out.join(behind).join(ahead, ["window_start", "to_sensor"])
 
 
 def start_spillbacks(
@@ -218,6 +217,7 @@ def start_spillbacks(
     every pair of alerts at its ends. The counts of the last few windows are carried along.
     """
     recent_counts = CarriedRows(table, _WINDOW_COUNT_COLUMNS)
+    roads_out = RoadsAt(materialize(directed_pairs(links), "roads"), "from_sensor")
     length = rules.window_minutes
     lateness = rules.lateness_minutes + length
 
@@ -229,7 +229,7 @@ def start_spillbacks(
             .groupBy("sensor_id", "window_start")
             .agg(F.sum("alerts").alias("alerts"))
         )
-        warnings = match_spillbacks(recent_counts.save(counts, batch_id), links, length)
+        warnings = match_spillbacks(recent_counts.save(counts, batch_id), roads_out, length)
         return upsert_batch(table, warnings, batch_id, ["window_start", "from_sensor", "to_sensor"])
 
     start = window_start("event_time", length).alias("window_start")

@@ -18,8 +18,8 @@ EVERY_ID = [(number,) for number in range(COUNT)]
 def flaky_ids(spark) -> DataFrame:
     """Ids from two tasks, each of which fails near its end on its first attempt."""
 
-    @F.udf("bigint")
-    def fail_once(number: int) -> int:
+    @F.udf("bigint", useArrow=False)
+    def fail_once(number):
         if number % 2000 == 1900 and TaskContext.get().attemptNumber() == 0:
             raise OSError("executor lost")
         return number

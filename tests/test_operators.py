@@ -13,7 +13,7 @@ from kerbflow.operators.blocks import Blocks
 from kerbflow.operators.cooldown import notify_with_pause
 from kerbflow.operators.graphs import connected_components, follow_to_root, nearest_sources
 from kerbflow.operators.ranking import number_rows
-from kerbflow.operators.roads import join_roads
+from kerbflow.operators.roads import RoadsAt
 from kerbflow.operators.sequences import value_runs
 from kerbflow.operators.timelines import (
     with_first_event_after,
@@ -149,5 +149,5 @@ def test_a_hub_meets_each_of_its_roads_once(spark):
     roads = [("A", f"S{number}") for number in range(40)] + [("B", "A"), ("C", "A")]
     pairs = frame(spark, "sensor_id string, neighbour string", roads)
     rows = frame(spark, EVENTS, random_events(6, 30))
-    bundled = join_roads(rows, pairs, "sensor_id", roads_per_bundle=6)
+    bundled = RoadsAt(pairs, "sensor_id", per_bundle=6).join(rows)
     assert fetch(bundled) == fetch(rows.join(pairs, "sensor_id"))

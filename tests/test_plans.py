@@ -10,7 +10,7 @@ from kerbflow.catalog import ready_made_queries
 from kerbflow.operators.joins import join_salted, join_skewed
 from kerbflow.operators.messages import slow_messages, valid_messages
 from kerbflow.operators.payloads import with_payload
-from kerbflow.operators.roads import join_roads
+from kerbflow.operators.roads import RoadsAt
 from kerbflow.sources.inputs import read_input
 from kerbflow.sources.tables import Layout, Table
 from kerbflow.streaming.running import start_stream
@@ -116,4 +116,4 @@ def test_hot_keys_are_split_without_adaptive_execution(spark, hot_rows, settings
     keys = spark.range(40_000).toDF("key")
     assert largest_share(hot_rows.join(keys, "key")) > 0.5
     assert largest_share(join_salted(hot_rows, keys, ["key"], F.col("id"))) < 0.2
-    assert largest_share(join_roads(keys, hot_rows, "key")) < 0.2
+    assert largest_share(RoadsAt(hot_rows, "key").join(keys)) < 0.2
