@@ -29,7 +29,7 @@ _OPTIONS = {
     "kafka": {"metavar": "SERVERS", "help": "the Kafka bootstrap servers"},
     "topic": {"default": KafkaTopic.name, "help": "the Kafka topic (default: %(default)s)"},
     "kafka-option": {**_PAIRS, "help": "a setting of Spark's Kafka connector"},
-    "files-per-batch": {"type": int, "help": "the most files of a recorded topic in one batch"},
+    "bytes-per-batch": {"type": int, "help": "the most bytes of a recorded topic in one batch"},
     "drain": {"action": "store_true", "help": "process what has arrived, then end"},
     "jdbc-url": {"metavar": "URL", "help": "a database to copy rows to (migrate: from)"},
     "reports": {"metavar": "FOLDER", "help": "a folder of CSV report files"},
@@ -43,7 +43,7 @@ _OPTIONS = {
     "rows": {"type": int, "default": 20, "help": "the rows to show (default: %(default)s)"},
 }
 
-_STREAMING = ("data", "kafka", "topic", "kafka-option", "files-per-batch", "drain", "rule")
+_STREAMING = ("data", "kafka", "topic", "kafka-option", "bytes-per-batch", "drain", "rule")
 _RESULT = ("save", "rows")
 
 # Each command with its required and its optional options.

@@ -56,7 +56,7 @@ def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.kafka:
         return KafkaTopic(args.kafka, args.topic, dict(args.kafka_option)).stream(spark)
     if args.data:
-        return stream_input(spark, args.data, "sensor_messages", args.files_per_batch)
+        return stream_input(spark, args.data, "sensor_messages", args.bytes_per_batch)
     raise UsageError("name the messages with --kafka or --data")
 
 

@@ -23,6 +23,8 @@ _DATED_BY = {
 # Stored bytes of messages that are worth a decoding task, and the fewest that Spark gives a task.
 _BYTES_WORTH_A_TASK = 256 * 1024
 _SMALLEST_SPLIT = 4 * 1024 * 1024
+# Stored bytes of messages that a core can keep in memory once they are decoded.
+_PORTION_PER_CORE = 128 * 1024 * 1024
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -61,12 +63,12 @@ def read_dates(
 
 
 def stream_input(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int | None = None
 ) -> DataFrame:
     """The input table ``name`` as a stream that picks up files as they are added."""
     reader = spark.readStream.schema(INPUTS[name]).option("recursiveFileLookup", True)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch is not None:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     # A file stream refuses the path of a single file, but takes a glob that matches it.
     return reader.parquet(f"{escape_glob(str(data_dir))}/{{{name}.parquet}}")
 
@@ -85,9 +87,14 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _spread_if_small(read_input(spark, data_dir, "sensor_messages"), data_dir)
 
 
-def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recorded topic as a stream, ready to be decoded."""
-    return _spread_if_small(stream_input(spark, data_dir, "sensor_messages"), data_dir)
+def stream_messages(spark: SparkSession, data_dir: str, in_portions: bool = False) -> DataFrame:
+    """The recorded topic as a stream, ready to be decoded.
+
+    It comes as one batch, so that no message is late. A job that takes messages however late they
+    are should ask for it ``in_portions``, which bounds its batches and saves progress on the way.
+    """
+    portion = _PORTION_PER_CORE * spark.sparkContext.defaultParallelism if in_portions else None
+    return _spread_if_small(stream_input(spark, data_dir, "sensor_messages", portion), data_dir)
 
 
 def register_views(spark: SparkSession, data_dir: str) -> None:

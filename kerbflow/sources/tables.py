@@ -138,12 +138,14 @@ class Table:
         """
         rows = self.conform(rows)
         staging = Folder(self.spark, f"{self.path}/_staged")
-        if complete := staging.folders_with(SUCCESS_MARKER, f"{batch_id}-*"):
-            return self._replace_from(f"{staging.path}/{complete[0]}")
-        if self.is_empty():
+        complete = staging.folders_with(SUCCESS_MARKER, f"{batch_id}-*")
+        if self.is_empty() and not complete:
             return self.replace_partitions(merge(self.read_partitions([]), rows))
         with cached(rows):
+            # This computes the batch even if it is staged, as a stream with state insists on.
             touched = self.partitions_of(rows)
+            if complete:
+                return self._replace_from(f"{staging.path}/{complete[0]}")
             if not touched:
                 return 0
             with staging.scratch(str(batch_id)) as staged:

@@ -256,7 +256,7 @@ def stream_intervention_trigger(
 ) -> DataFrame:
     """The police call-outs, raised at a junction's fifth alert of the day and not at night."""
     table = output_table(spark, out, "alert_tallies", ALERT_TALLIES)
-    start_call_outs(stream_messages(spark, data_dir), table).awaitTermination()
+    start_call_outs(stream_messages(spark, data_dir, in_portions=True), table).awaitTermination()
     return triggered_call_outs(table.read())
 
 

@@ -159,7 +159,7 @@ def stream_slowdown_vs_history(
 ) -> DataFrame:
     """The streamed readings that are far slower than their junction's history for the hour."""
     table = output_table(spark, out, "slowdowns", SLOWDOWNS)
-    messages = stream_messages(spark, data_dir)
+    messages = stream_messages(spark, data_dir, in_portions=True)
     start_slowdowns(messages, read_input(spark, data_dir, "traffic_raw"), table).awaitTermination()
     return table.read().drop("event_date", "batch_id")
 
@@ -167,7 +167,7 @@ def stream_slowdown_vs_history(
 def stream_junction_status(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The live board: each junction's newest reading and level, and whether it has gone silent."""
     table = output_table(spark, out, "status", STATUS)
-    start_status(stream_messages(spark, data_dir), table).awaitTermination()
+    start_status(stream_messages(spark, data_dir, in_portions=True), table).awaitTermination()
     return status_board(table.read())
 
 

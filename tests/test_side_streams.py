@@ -1,6 +1,7 @@
 """What the streams beside the live job carry from batch to batch."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from kerbflow.sources.tables import Table
 from kerbflow.streaming import alerts, readings, windows
@@ -160,6 +161,24 @@ def test_a_district_span_is_forgotten_ten_minutes_after_its_end(spark, tmp_path)
     ]
 
 
+def test_a_stateful_stream_recovers_from_a_crash_within_an_upsert(spark, tmp_path, monkeypatch):
+    topic, table = Feed(spark, tmp_path), Table(spark, f"{tmp_path}/out", windows.DISTRICT_WINDOWS)
+    sites = frame(spark, "sensor_sites", [site("A")])
+
+    def drain(*rows: dict) -> None:
+        windows.start_district_windows(topic.deliver(*rows), sites, table).awaitTermination()
+
+    def crash(rows):
+        raise OSError("power cut")
+
+    drain(message("08:01"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(table, "replace_partitions", crash)
+        drain(message("08:02"))
+    drain(message("08:03"))
+    assert fetch(table.read(), "readings") == [(3,), (3,), (3,)]
+
+
 def test_the_last_level_is_remembered_however_long_ago(spark, tmp_path):
     run = Run(spark, tmp_path, windows.start_level_changes, windows.LEVEL_CHANGES)
     run.after(slow("08:00"), message("09:00", sensor="B"))
