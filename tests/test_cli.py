@@ -7,8 +7,10 @@ import pytest
 
 from kerbflow import cli
 from kerbflow.catalog import ready_made_queries
+from kerbflow.plans.reports.importing import report_csv_import
+from kerbflow.plans.reports.nightly import ReportStore
 from tests.support.results import fetch
-from tests.support.rows import DAY, Feed, message
+from tests.support.rows import DAY, Feed, at, frame, message, reading, report_row, write_folder
 
 
 @pytest.fixture
@@ -33,6 +35,18 @@ def test_a_day_goes_from_the_topic_to_the_report(spark, run, tmp_path, capsys):
     assert "traffic_raw: 2 rows" in printed and "123400" in printed and "|windows" in printed
 
 
+def test_reports_are_restated_migrated_and_expired(spark, run, tmp_path, capsys):
+    data_dir, out = write_folder(tmp_path, traffic_raw=[reading("13:00")]), f"{tmp_path}/out"
+    made_too_early = frame(spark, "nightly_report", [report_row(generated_at=at("12:00"))])
+    ReportStore.at(spark, out).reports.append(made_too_early)
+    report = f"{out}/exports/file_name=traffic_report_{DAY}.csv"
+    assert run(f"restate --data {data_dir} --out {out}") == 0
+    assert run(f"migrate --reports {report} --out {out}") == 0
+    assert run(f"expire --out {out} --today 2025-03-21 --rule retention_days=2") == 0
+    assert capsys.readouterr().out == f"restated {DAY}\nexpired {DAY}\n"
+    assert fetch(report_csv_import(spark, out), "line_no", "peak_hour") == [(2, 13)]
+
+
 def test_a_side_stream_gets_its_lookups_from_the_data_folder(spark, run, folders, tmp_path):
     assert run(f"stream districts --data {folders['small']} --out {tmp_path} --drain") == 0
     assert spark.read.parquet(f"{tmp_path}/districts").count() > 0
@@ -63,6 +77,7 @@ def test_a_night_without_readings_exits_with_an_error(run, folders, tmp_path, ca
     ("line", "complaint"),
     [
         ("live --out unused", "--kafka or --data"),
+        ("migrate --out unused", "--jdbc-url or --reports"),
         ("stream districts --kafka broker --out unused", "needs --data"),
         ("query alerts_today --data unused --set colour=red", "no setting colour"),
         ("query alerts_today --data unused --set today=soon", "bad value for today"),
