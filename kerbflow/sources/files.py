@@ -17,13 +17,14 @@ def escape_glob(path: str) -> str:
 
 
 class Folder:
-    """A folder on shared storage. All methods take paths relative to it."""
+    """A folder on shared storage. Names and patterns are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._hadoop_path(self.path)
         self._file_system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own: set[str] = set()
 
     def create(self) -> None:
         """Make the folder unless it exists."""
@@ -50,16 +51,28 @@ class Folder:
         """Make an empty file unless it exists."""
         self._file_system.createNewFile(self._hadoop_path(f"{self.path}/{name}"))
 
-    @contextmanager
-    def scratch(self, prefix: str) -> Iterator[str]:
-        """The path of a new subfolder, which is removed again if the block succeeds.
+    def new_path(self, prefix: str) -> str:
+        """The path of a subfolder that nobody else uses, and that :meth:`discard` may remove."""
+        path = f"{self.path}/{prefix}-{uuid.uuid4().hex}"
+        self._own.add(path)
+        return path
+
+    def discard(self, path: str) -> None:
+        """Remove a subfolder if :meth:`new_path` of this object named it, and leave any other.
 
         Its success marker goes first, so that a half-removed folder never looks complete.
         """
-        path = f"{self.path}/{prefix}-{uuid.uuid4().hex}"
+        if path in self._own:
+            self._own.remove(path)
+            self._file_system.delete(self._hadoop_path(f"{path}/{SUCCESS_MARKER}"), False)
+            self._file_system.delete(self._hadoop_path(path), True)
+
+    @contextmanager
+    def scratch(self, prefix: str) -> Iterator[str]:
+        """The path of a new subfolder, which is removed again if the block succeeds."""
+        path = self.new_path(prefix)
         yield path
-        self._file_system.delete(self._hadoop_path(f"{path}/{SUCCESS_MARKER}"), False)
-        self._file_system.delete(self._hadoop_path(path), True)
+        self.discard(path)
 
     def _matches(self, pattern: str):
         glob = self._hadoop_path(f"{escape_glob(self.path)}/{pattern}")
