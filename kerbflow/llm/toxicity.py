@@ -23,7 +23,9 @@ _STEM_LENGTHS = (4, 5)
 # Sentences tile the text: each takes its closing marks and the whitespace after them along.
 _SENTENCE = r"[^.!?\n。！？]++[.!?。！？\s]*+|[.!?。！？\s]++"
 _WORD = r"[\p{L}\p{M}\p{N}]+"
-_LOWEST_BIAS = -16.0
+_LOWEST_BIAS = -12.0
+_FIRST_LEAK = -5.0
+_PENALISED_WEIGHT = 4.0
 _VERDICT = "score double, offending array<struct<start: bigint, end: bigint, score: double>>"
 
 
@@ -91,7 +93,12 @@ def _telling_features(bags: _Bags, is_toxic: np.ndarray) -> np.ndarray:
 def _fit(
     bags: _Bags, is_toxic: np.ndarray, clean_weight: float, penalty: float, steps: int
 ) -> ToxicityModel:
-    """Minimise the log loss of the labels plus ``penalty`` times the weights, by projected Adam."""
+    """Minimise the log loss of the labels and a ``penalty`` on the weights, by projected Adam.
+
+    Two choices keep the bias low, and with it the score of a long clean text. The penalty levels
+    off, so it selects features without holding them down. And each document has a *leak*, which
+    takes the blame for the labels that no sentence explains and is no part of the model.
+    """
     known = _telling_features(bags, is_toxic)
     is_known = np.isin(bags.features, known, kind="table")
     owners = np.searchsorted(np.cumsum(bags.per_sentence), np.flatnonzero(is_known), side="right")
@@ -100,22 +107,27 @@ def _fit(
         np.bincount(owners, minlength=len(bags.per_sentence)),
         bags.per_document,
     )
-    lowest = np.append(np.zeros(len(known)), _LOWEST_BIAS)
-    parameters = np.append(np.zeros(len(known)), np.log(is_toxic.sum() / len(bags.per_sentence)))
+    first_bias = np.log(is_toxic.sum() / len(bags.per_sentence))
+    parameters = np.append([_FIRST_LEAK, first_bias], np.zeros(len(known)))
+    lowest = np.append([_LOWEST_BIAS, _LOWEST_BIAS], np.zeros(len(known)))
     mean, square = np.zeros((2, len(parameters)))
     for step in range(steps):
-        hazards = bags.hazards(parameters[:-1], parameters[-1])
-        totals = sums_of(hazards, bags.per_document)
+        leak, bias, weights = np.logaddexp(0, parameters[0]), parameters[1], parameters[2:]
+        hazards = bags.hazards(weights, bias)
+        totals = leak + sums_of(hazards, bags.per_document)
         by_document = np.where(is_toxic, -np.exp(-totals) / _chance(totals), clean_weight)
         by_sentence = np.repeat(by_document, bags.per_document) * _chance(hazards)
-        by_feature = np.bincount(bags.features, by_sentence[owners], len(known)) + penalty
-        gradient = np.append(by_feature, by_sentence.sum())
+        by_weight = np.bincount(bags.features, by_sentence[owners], len(known))
+        gradient = np.append(
+            [by_document.sum() * _chance(leak), by_sentence.sum()],
+            by_weight + penalty * np.exp(-weights / _PENALISED_WEIGHT),
+        )
         mean += 0.2 * (gradient - mean)
         square += 0.05 * (gradient**2 - square)
         rate = 0.4 * (1 - step / steps)
         parameters = np.maximum(parameters - rate * mean / np.sqrt(square + 1e-12), lowest)
-    is_used = parameters[:-1] > 0
-    return ToxicityModel(known[is_used], parameters[:-1][is_used], float(parameters[-1]))
+    bias, weights = parameters[1], parameters[2:]
+    return ToxicityModel(known[weights > 0], weights[weights > 0], float(bias))
 
 
 def train_toxicity(
@@ -123,7 +135,7 @@ def train_toxicity(
     labels: DataFrame,
     max_documents: int = 4000,
     max_chars: int = 8_000_000,
-    penalty: float = 1.0,
+    penalty: float = 0.3,
     steps: int = 300,
 ) -> ToxicityModel:
     """Learn from the ``docs`` whose id has a ``toxic`` value of 0 or 1 in ``labels``.
