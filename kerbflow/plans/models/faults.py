@@ -13,16 +13,14 @@ from kerbflow.sources.inputs import read_input
 
 _DAY = ["sensor_id", "reading_date"]
 
-# A sensor needs this many days before any of them can be called unusual.
-MIN_HISTORY_DAYS = 4
-# A day's levels are compared only if it has this many hours with sound readings.
-MIN_HOURS = 12
 # An hour is frozen if it has at least this many readings, over half an hour, and all are equal.
 MIN_FROZEN_READINGS = 3
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 MAD_TO_SIGMA = 1.4826
 # No sensor's daily level counts as steadier than this, in natural-log units.
 MIN_SIGMA = 0.05
+# How far the levels of neighbouring sensors usually lie apart, in the same units.
+NEIGHBOUR_SIGMA = {"speed": 0.15, "volume": 0.3}
 
 # How much of each symptom makes a fault as likely as not.
 EVEN_ODDS = {
@@ -35,7 +33,7 @@ EVEN_ODDS = {
 }
 
 
-def _sensor_days(readings: DataFrame) -> DataFrame:
+def _sensor_days(readings: DataFrame, min_hours: int) -> DataFrame:
     """The symptoms and levels of each sensor day. Hours weigh the same, so jams do not dominate."""
     sent, stored = F.col("event_time"), F.col("ingest_time")
     misdated = (sent > stored + minutes(1)) | (sent < stored - minutes(7 * MINUTES_PER_DAY))
@@ -53,7 +51,7 @@ def _sensor_days(readings: DataFrame) -> DataFrame:
         F.avg(F.when(is_plausible(), to_cents(F.col("avg_speed")))).alias("speed_cents"),
         F.avg(F.when(is_plausible(), F.col("vehicle_count"))).alias("vehicles"),
     )
-    comparable = F.count("vehicles") >= MIN_HOURS
+    comparable = F.count("vehicles") >= min_hours
     return hours.groupBy("sensor_id", day_of("hour").alias("reading_date")).agg(
         F.sum("readings").alias("readings"),
         F.count("*").alias("hours"),
@@ -65,54 +63,74 @@ def _sensor_days(readings: DataFrame) -> DataFrame:
     )
 
 
-def _usual(value: Column) -> Column:
+def _usual(value: Column, min_days: int) -> Column:
     """The median of ``value`` over the sensor's days; null while its history is too short."""
     history = Window.partitionBy("sensor_id")
-    return F.when(F.count(value).over(history) >= MIN_HISTORY_DAYS, F.median(value).over(history))
+    return F.when(F.count(value).over(history) >= min_days, F.median(value).over(history))
 
 
-def _drift(level: str) -> Column:
-    """The part of a sensor's shift that its neighbours do not share, in robust deviations."""
+def _drift(level: str, min_days: int) -> Column:
+    """The part of a sensor's shift that its neighbours do not share, in robust deviations.
+
+    Without enough history for a shift, the level itself is held against the neighbours'.
+    """
     own = F.col(f"{level}_shift")
     beyond_neighbours = own - F.coalesce(f"nearby_{level}_shift", F.lit(0.0))
-    sigma = F.greatest(MAD_TO_SIGMA * _usual(F.abs(beyond_neighbours)), F.lit(MIN_SIGMA))
-    return F.least(F.abs(own), F.abs(beyond_neighbours)) / sigma
+    sigma = F.greatest(MAD_TO_SIGMA * _usual(F.abs(beyond_neighbours), min_days), F.lit(MIN_SIGMA))
+    return F.coalesce(
+        F.least(F.abs(own), F.abs(beyond_neighbours)) / sigma,
+        F.abs(F.col(level) - F.col(f"nearby_{level}")) / NEIGHBOUR_SIGMA[level],
+    )
 
 
-def score_faults(readings: DataFrame, links: DataFrame) -> DataFrame:
-    """A ``fault_score`` from 0 to 1 for every sensor day, with its symptoms.
+def score_faults(
+    readings: DataFrame, links: DataFrame, min_days: int = 4, min_hours: int = 12
+) -> DataFrame:
+    """A ``fault_score`` from 0 to 1 and a ``verdict`` for every sensor day, with its symptoms.
 
     The symptoms are the shares of readings with ``fault_codes`` or a ``wrong_clock``, the share of
     hours that were ``frozen``, the ``dropout`` from the sensor's usual hours, and the drift of
     speed and volume from its usual levels. Real traffic moves the neighbours too, so a shift that
     they share is no drift. From a score of 0.5, ``likely_fault`` names the strongest symptom.
+
+    Until a sensor has ``min_days`` of history, its neighbours tell what is usual. A day has levels
+    only with ``min_hours`` of sound readings. A symptom that cannot be measured is null and adds
+    nothing to the score, and such a day is ``faulty`` or ``unknown``, but never ``healthy``.
     """
-    levels = ("speed", "volume")
-    shifts = {f"{level}_shift": F.col(level) - _usual(F.col(level)) for level in levels}
-    dropout = F.greatest(F.lit(0.0), 1 - F.col("hours") / _usual(F.col("hours")))
-    days = materialize(_sensor_days(readings).withColumns({**shifts, "dropout": dropout}), "days")
+    shifts = {
+        f"{level}_shift": F.col(level) - _usual(F.col(level), min_days) for level in NEIGHBOUR_SIGMA
+    }
+    habits = {**shifts, "usual_hours": _usual(F.col("hours"), min_days)}
+    days = materialize(_sensor_days(readings, min_hours).withColumns(habits), "days")
+    compared = [*shifts, *NEIGHBOUR_SIGMA, "hours"]
     nearby = (
         RoadsAt(neighbours(links), "neighbour")
         .join(days.withColumnRenamed("sensor_id", "neighbour"))
         .groupBy(*_DAY)
-        .agg(*[F.percentile_approx(name, 0.5).alias(f"nearby_{name}") for name in shifts])
+        .agg(*[F.percentile_approx(name, 0.5).alias(f"nearby_{name}") for name in compared])
     )
 
-    evidence = {name: F.pow(F.col(name) / even, 2) for name, even in EVEN_ODDS.items()}
+    missing = 1 - F.col("hours") / F.coalesce("usual_hours", "nearby_hours")
+    evidence = {name: F.pow(F.zeroifnull(name) / even, 2) for name, even in EVEN_ODDS.items()}
     strongest = F.greatest(
         *[F.struct(e.alias("size"), F.lit(name).alias("name")) for name, e in evidence.items()]
     )
+    is_faulty = F.col("fault_score") >= 0.5
+    is_measured = F.size(F.array_compact(F.array(*EVEN_ODDS))) == len(EVEN_ODDS)
+    verdict = F.when(is_faulty, "faulty").when(is_measured, "healthy").otherwise("unknown")
     return (
         days.join(nearby, _DAY, "left")
-        .withColumns({f"{level}_drift": _drift(level) for level in levels})
-        .fillna(0.0, list(EVEN_ODDS))
+        .withColumn("dropout", F.when(missing < 0, 0.0).otherwise(missing))
+        .withColumns({f"{level}_drift": _drift(level, min_days) for level in NEIGHBOUR_SIGMA})
         .withColumn("fault_score", 1 - F.pow(0.5, sum(evidence.values())))
-        .withColumn("likely_fault", F.when(F.col("fault_score") >= 0.5, strongest["name"]))
-        .select(*_DAY, "readings", "fault_score", "likely_fault", *EVEN_ODDS)
+        .withColumns({"verdict": verdict, "likely_fault": F.when(is_faulty, strongest["name"])})
+        .select(*_DAY, "readings", "fault_score", "verdict", "likely_fault", *EVEN_ODDS)
     )
 
 
-def sensor_fault_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_fault_scores(
+    spark: SparkSession, data_dir: str, min_days: int = 4, min_hours: int = 12
+) -> DataFrame:
     """Each sensor day scored for device faults, against its own history and its neighbours."""
     readings = read_input(spark, data_dir, "traffic_raw")
-    return score_faults(readings, read_input(spark, data_dir, "road_links"))
+    return score_faults(readings, read_input(spark, data_dir, "road_links"), min_days, min_hours)

@@ -1,5 +1,6 @@
 """Models of each junction's daily rhythm: groups of similar junctions, and a volume forecast."""
 
+import logging
 from datetime import date
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -13,6 +14,8 @@ from kerbflow.functions.times import is_weekend, midnight, minutes, window_start
 from kerbflow.session import materialize
 from kerbflow.sources.inputs import read_input
 
+log = logging.getLogger(__name__)
+
 HOURS = range(24)
 
 
@@ -45,6 +48,8 @@ def _best_k_means(points: DataFrame, groups: int, starts: int) -> KMeansModel:
     runs: list[tuple[int, float, int, KMeansModel]] = []
     for seed in range(10 * starts):
         model = KMeans(k=groups, seed=seed, maxIter=200, tol=1e-7).fit(points)
+        if model.summary.numIter >= model.getMaxIter():
+            log.warning("k-means run %d has not converged", seed)
         unused = groups - sum(size > 0 for size in model.summary.clusterSizes)
         runs.append((unused, model.summary.trainingCost, seed, model))
         if sum(run[0] == 0 for run in runs) == starts:

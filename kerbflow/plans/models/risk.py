@@ -1,9 +1,13 @@
 """Predicts alerts in the coming hour and call-outs on the coming day.
 
-Both models are logistic regressions. Every feature of a row is built from what was known before
-the thing it predicts, for training rows and scored rows alike.
+Both models are logistic regressions that start from a rule of thumb and leave it only as far as the
+training rows give reason to. Every feature of a row is built from what was known before the thing
+it predicts, for training rows and scored rows alike.
 """
 
+import logging
+import math
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -19,19 +23,45 @@ from kerbflow.rules import DEFAULT_RULES, PLAUSIBLE_SPEED, Rules
 from kerbflow.session import materialize
 from kerbflow.sources.inputs import read_input
 
-# With fewer examples of either outcome, the overall rate is a better guess than a fitted model.
-MIN_EXAMPLES = 10
-
-
-def learn_risk(training: DataFrame, outcome: str) -> Column:
-    """Fit the boolean ``outcome`` on the array ``features``; return the risk as an expression."""
-    rows, positives = training.agg(F.count("*"), F.count_if(outcome)).first()
-    if min(positives, rows - positives) < MIN_EXAMPLES:
-        return F.lit(positives / rows if rows else 0.5)
-    examples = training.select(
-        array_to_vector("features").alias("features"), F.col(outcome).cast("double").alias("label")
+log = logging.getLogger(__name__)
+
+_MAX_ITERATIONS = 100
+# The rule of thumb for alerts: even odds at this lowest speed, and this share of hours overall.
+_EVEN_ODDS_SPEED = 12
+_USUAL_ALERT_RATE = 0.05
+# The logarithm of one more than the alerts of a usual sensor day.
+_USUAL_LOG_ALERTS = 1.5
+
+
+def _prior_examples(spark: SparkSession, expected: Sequence[float], trust: float) -> DataFrame:
+    """Weighted rows that the coefficients ``expected`` fit exactly, one step along each feature."""
+    rows = []
+    for at, coefficient in enumerate(expected):
+        for step in (-1.0, 1.0):
+            features = F.lit([step if n == at else 0.0 for n in range(len(expected))])
+            chance = 1 / (1 + math.exp(-step * coefficient))
+            rows.append(F.struct(features, F.lit(1.0), F.lit(trust * chance)))
+            rows.append(F.struct(features, F.lit(0.0), F.lit(trust * (1 - chance))))
+    prior = spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
+    return prior.toDF("features", "label", "weight")
+
+
+def learn_risk(
+    training: DataFrame, outcome: str, expected: Sequence[float], trust: float = 25
+) -> Column:
+    """Fit the boolean ``outcome`` on the array ``features``; return the risk as an expression.
+
+    ``expected`` holds the coefficients of a rule of thumb that gives even odds where all features
+    are 0. It enters the fit as ``trust`` rows on either side of each feature, so few training rows,
+    or none, leave the model close to that rule.
+    """
+    examples = _prior_examples(training.sparkSession, expected, trust).union(
+        training.select("features", F.col(outcome).cast("double"), F.lit(1.0))
     )
-    model = LogisticRegression(regParam=1 / rows, maxIter=30, tol=1e-4).fit(examples)
+    learner = LogisticRegression(weightCol="weight", maxIter=_MAX_ITERATIONS, tol=1e-4)
+    model = learner.fit(examples.withColumn("features", array_to_vector("features")))
+    if model.summary.totalIterations >= _MAX_ITERATIONS:
+        log.warning("the model of %s has not converged in %d steps", outcome, _MAX_ITERATIONS)
     terms = (float(weight) * F.get("features", at) for at, weight in enumerate(model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
@@ -46,13 +76,14 @@ def _mean_so_far(value: Column, earlier: WindowSpec, prior: Column | float, weig
     return (total + weight * prior) / (F.count("*").over(earlier) + weight)
 
 
-def _log_odds(rate: Column) -> Column:
-    return F.log(rate / (1 - rate))
+def _log_odds(rate: Column, usual: float = 0.5) -> Column:
+    return F.log(rate / (1 - rate)) - math.log(usual / (1 - usual))
 
 
 def _log_speed(name: str) -> Column:
     lowest, highest = PLAUSIBLE_SPEED
-    return F.log(5 + F.least(F.greatest(name, F.lit(lowest)), F.lit(highest)))
+    speed = F.least(F.greatest(name, F.lit(lowest)), F.lit(highest))
+    return F.log(5 + speed) - math.log(5 + _EVEN_ODDS_SPEED)
 
 
 def _as_features(*features: Column) -> Column:
@@ -90,7 +121,8 @@ def predict_alerts(
         .join(outcomes.withColumn("alerted_next_hour", F.lit(True)), outcomes.columns, "left")
         .fillna(False)
         .withColumn("closing_speed", F.coalesce("closing_speed", "highest_speed"))
-        .withColumn("sensor_rate", _mean_so_far(alerted, ever, 0.05, 24))
+        .withColumn("sensor_rate", _mean_so_far(alerted, ever, _USUAL_ALERT_RATE, 24))
+        .withColumn("hour_rate", _mean_so_far(alerted, at_this_hour, F.col("sensor_rate"), 6))
         .select(
             "sensor_id",
             "hour_start",
@@ -101,8 +133,8 @@ def predict_alerts(
                 _log_speed("highest_speed"),
                 _log_speed("closing_speed"),
                 F.coalesce(is_too_slow(F.col("final_speed"), rules), F.lit(False)),
-                _log_odds(F.col("sensor_rate")),
-                _log_odds(_mean_so_far(alerted, at_this_hour, F.col("sensor_rate"), 6)),
+                _log_odds(F.col("sensor_rate"), _USUAL_ALERT_RATE),
+                _log_odds(F.col("hour_rate"), _USUAL_ALERT_RATE),
                 is_weekend("hour_start"),
             ),
         ),
@@ -110,35 +142,47 @@ def predict_alerts(
     )
     training = examples.where(F.col("hour_start") < start - minutes(60))
     scored = examples.where(F.col("hour_start") >= start)
-    return scored.withColumn("risk", learn_risk(training, "alerted_next_hour")).drop("features")
+    risk = learn_risk(training, "alerted_next_hour", expected=(-4, 0, 0, 0, 0, 0, 0))
+    return scored.withColumn("risk", risk).drop("features")
 
 
 def predict_interventions(reports: DataFrame, first_day: date) -> DataFrame:
     """For each report row from ``first_day`` on, the risk that it would call for police.
 
-    The model weighs the kind of day against the sensor's earlier call-outs and alert counts.
+    The model weighs the kind of day against the sensor's earlier call-outs and alert counts. The
+    risk lies between the sensor's plain share of call-outs in training and the model's answer, as
+    near to the latter as would have paid off on the training days.
     """
     flag, weekend = F.col("intervention_needed"), is_weekend("report_date")
-    log_alerts = F.log1p(F.greatest("alert_count_day", F.lit(0)))
+    log_alerts = F.log1p(F.greatest("alert_count_day", F.lit(0))) - _USUAL_LOG_ALERTS
     ever = _earlier("report_date", "sensor_id")
     on_such_days = _earlier("report_date", "sensor_id", weekend)
+    is_training = F.col("report_date") < first_day
     examples = materialize(
         newest_reports(reports)
         .withColumn("sensor_rate", _mean_so_far(flag, ever, 0.5, 2))
         .select(
             *REPORT_KEY,
             flag,
+            F.avg(F.when(is_training, flag.cast("double"))).over(ever).alias("share"),
             _as_features(
                 _log_odds(_mean_so_far(flag, on_such_days, F.col("sensor_rate"), 8)),
-                _mean_so_far(log_alerts, ever, 1.5, 3),
+                _mean_so_far(log_alerts, ever, 0.0, 3),
                 weekend,
             ),
         ),
         "intervention-risk",
     )
-    risk = learn_risk(examples.where(F.col("report_date") < first_day), "intervention_needed")
-    scored = examples.where(F.col("report_date") >= first_day)
-    return scored.withColumn("risk", risk).drop("features")
+    training, share = examples.where(is_training), F.col("share")
+    modelled = learn_risk(training, "intervention_needed", expected=(1, 0, 0), trust=1)
+    miss, correction = flag.cast("double") - share, modelled - share
+    overall, pay_off = training.agg(
+        F.coalesce(F.avg(flag.cast("double")), F.lit(0.5)),
+        F.zeroifnull(F.try_divide(F.sum(miss * correction), F.sum(correction * correction))),
+    ).first()
+    plain = F.coalesce(share, F.lit(overall))
+    risk = plain + min(max(pay_off, 0.0), 1.0) * (modelled - plain)
+    return examples.where(~is_training).withColumn("risk", risk).drop("share", "features")
 
 
 def next_hour_alert_risk(
