@@ -51,7 +51,8 @@ SIDE_STREAMS = {
 def _is_query(function: Callable) -> bool:
     signature = inspect.signature(function)
     takes_folder = list(signature.parameters)[:2] == ["spark", "data_dir"]
-    return takes_folder and signature.return_annotation is DataFrame
+    is_public = not function.__name__.startswith("_")
+    return is_public and takes_folder and signature.return_annotation is DataFrame
 
 
 def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:

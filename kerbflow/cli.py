@@ -11,6 +11,7 @@ from kerbflow.catalog import SIDE_STREAMS, ready_made_queries
 from kerbflow.plans.reports.nightly import NoReadingsError
 from kerbflow.session import build_session
 from kerbflow.sources.kafka import KafkaTopic
+from kerbflow.sources.tables import RetiredPartitionError
 
 
 def _name_and_value(text: str) -> tuple[str, str]:
@@ -32,7 +33,9 @@ _OPTIONS = {
     "bytes-per-batch": {"type": int, "help": "the most bytes of a recorded topic in one batch"},
     "drain": {"action": "store_true", "help": "process what has arrived, then end"},
     "jdbc-url": {"metavar": "URL", "help": "a database to copy rows to (migrate: from)"},
-    "reports": {"metavar": "FOLDER", "help": "a folder of CSV report files"},
+    "reports": {"metavar": "FOLDER", "help": "a folder of CSV reports"},
+    "archive": {"metavar": "FOLDER", "help": "compact the date into this folder and read it there"},
+    "stream": {"choices": SIDE_STREAMS, "help": "the side stream whose table to work on"},
     "rule": {**_PAIRS, "help": "a changed threshold, such as critical_speed=12"},
     "date": {**_DATE, "help": "the UTC date to work on (nightly: yesterday unless given)"},
     "today": {**_DATE, "help": "the date from which retention counts (default: today in UTC)"},
@@ -51,11 +54,12 @@ _COMMANDS = {
     commands.live: (("out",), (*_STREAMING, "jdbc-url")),
     commands.stream: (("out",), _STREAMING),
     commands.batches: (("data",), _RESULT),
-    commands.nightly: (("data", "out"), ("date", "today", "rule", "jdbc-url")),
+    commands.nightly: (("data", "out"), ("date", "today", "rule", "jdbc-url", "archive")),
+    commands.catchup: (("data", "out"), ("today", "rule")),
     commands.backfill: (("data", "out"), ("first", "last", "rule")),
     commands.restate: (("data", "out"), ("first", "last", "rule")),
     commands.expire: (("out",), ("today", "rule")),
-    commands.archive: (("data", "out", "date"), ()),
+    commands.archive: (("data", "out"), ("date", "first", "last", "stream")),
     commands.migrate: (("out",), ("jdbc-url", "reports")),
     commands.replay: (("data", "kafka"), ("topic", "kafka-option", "first", "last")),
     commands.query: (("data",), ("set", *_RESULT)),
@@ -94,7 +98,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         args.run(build_session(f"kerbflow-{args.command}"), args)
     except commands.UsageError as error:
         parser.error(str(error))
-    except NoReadingsError as error:
+    except (NoReadingsError, RetiredPartitionError) as error:
         print(f"kerbflow: {error}", file=sys.stderr)
         return 1
     return 0

@@ -4,12 +4,13 @@ import inspect
 import os
 from argparse import Namespace
 from collections.abc import Callable
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, timedelta
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.catalog import SIDE_STREAMS, ready_made_queries
+from kerbflow.functions.times import utc_today
 from kerbflow.operators.messages import encode
 from kerbflow.plans.ingest.migration import copy_database, read_report_folder
 from kerbflow.plans.reports import nightly as reports
@@ -20,7 +21,7 @@ from kerbflow.sources.database import Database, DatabaseTable
 from kerbflow.sources.inputs import input_path, read_dates, read_input, register_views, stream_input
 from kerbflow.sources.kafka import KafkaTopic
 from kerbflow.sources.tables import output_table
-from kerbflow.streaming.archiving import archive_date
+from kerbflow.streaming.archiving import archive_dates, compact
 from kerbflow.streaming.live_job import LiveTables, run_live_job
 from kerbflow.streaming.metrics import BATCHES, batch_report
 
@@ -42,7 +43,7 @@ def _rules(args: Namespace) -> Rules:
 
 
 def _today(args: Namespace) -> date:
-    return args.today or datetime.now(UTC).date()
+    return args.today or utc_today()
 
 
 def _database(args: Namespace) -> Database | None:
@@ -110,13 +111,23 @@ def nightly(spark: SparkSession, args: Namespace) -> None:
     """Report on one date: store it, export it and expire old exports."""
     today = _today(args)
     run_date = args.date or today - timedelta(days=1)
-    readings, alerts = reports.readings_and_alerts(spark, args.data, run_date, run_date)
+    if args.archive:
+        archive_dates(LiveTables.at(spark, args.data), args.archive, run_date, run_date)
+    source = args.archive or args.data
+    readings, alerts = reports.readings_and_alerts(spark, source, run_date, run_date)
     store = reports.ReportStore.at(spark, args.out)
     stored = reports.run_nightly(readings, alerts, store, run_date, today, _rules(args))
     if database := _database(args):
         DatabaseTable(spark, database, relations.REPORTS).insert_missing(stored)
 
 
+def catchup(spark: SparkSession, args: Namespace) -> None:
+    """Make the reports of the nights that were missed, and expire old exports."""
+    store = reports.ReportStore.at(spark, args.out)
+    for name in reports.catch_up(args.data, store, args.today, _rules(args)):
+        print(f"made {name}")
+
+
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the report table for a range of dates."""
     readings, alerts = reports.readings_and_alerts(spark, args.data, args.first, args.last)
@@ -126,9 +137,8 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 def restate(spark: SparkSession, args: Namespace) -> None:
     """Correct the stored and exported reports that were made before all their data had arrived."""
-    readings, alerts = reports.readings_and_alerts(spark, args.data, args.first, args.last)
     store = reports.ReportStore.at(spark, args.out)
-    for day in reports.restate_store(readings, alerts, store, _rules(args)):
+    for day in reports.restate_store(args.data, store, args.first, args.last, _rules(args)):
         print(f"restated {day}")
 
 
@@ -140,8 +150,14 @@ def expire(spark: SparkSession, args: Namespace) -> None:
 
 
 def archive(spark: SparkSession, args: Namespace) -> None:
-    """Compact one date of a live job's tables into another data folder."""
-    for name, rows in archive_date(LiveTables.at(spark, args.data), args.out, args.date).items():
+    """Compact dates of the live job's tables, or of a side stream's, into another folder."""
+    dates = args.date or args.first, args.date or args.last
+    if args.stream:
+        table = output_table(spark, args.data, args.stream, SIDE_STREAMS[args.stream].layout)
+        written = {args.stream: compact(table, f"{args.out}/{args.stream}", *dates)}
+    else:
+        written = archive_dates(LiveTables.at(spark, args.data), args.out, *dates)
+    for name, rows in written.items():
         print(f"{name}: {rows} rows")
 
 

@@ -51,3 +51,11 @@ def to_cents(stored: Column) -> Column:
 def from_cents(cents: Column, decimal_type: str) -> Column:
     """Whole hundredths as ``decimal_type``; null if they do not fit."""
     return (cents * F.lit(Decimal("0.01"))).try_cast(decimal_type)
+
+
+def packed_id(high: Column, low: Column, low_bits: int) -> Column:
+    """One number for two, in their order. Parts that do not fit raise an error."""
+    fits = (F.shiftright(low, low_bits) == 0) & F.shiftright(high, 63 - low_bits).isin(0, -1)
+    problem = F.format_string("%s and %s do not fit into one id", high, low)
+    packed = F.shiftleft(high, low_bits).bitwiseOR(low)
+    return F.when(~fits, F.raise_error(problem)).otherwise(packed)

@@ -5,7 +5,7 @@ insists on them: when parsing an offset and in a watermark.
 """
 
 import re
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -77,6 +77,11 @@ def utc_now() -> Column:
     return from_instant(F.current_timestamp())
 
 
+def utc_today() -> date:
+    """The current date in UTC."""
+    return datetime.now(UTC).date()
+
+
 def in_zone(time: Column, zone: str) -> Column:
     """``time`` on the clocks of ``zone``: an offset such as ``+05:30`` or a region name."""
     if zone == "UTC":

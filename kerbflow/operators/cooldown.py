@@ -1,50 +1,22 @@
-"""Thins out each sensor's alerts to notifications that lie at least a pause apart.
+"""Thins out each sensor's alerts to notifications that lie at least a pause apart."""
 
-Whether an alert notifies depends on the last one that did, which suggests walking through them in
-order. That is right for an ordinary sensor. One with too many alerts for a single task gets the
-same answer from a method that is fully parallel.
-"""
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.times import minutes
 from kerbflow.operators.graphs import follow_to_root
 from kerbflow.operators.timelines import with_last_event_until
-from kerbflow.session import materialize
-
-# The most distinct alert times of one sensor that are walked through in a single task.
-MAX_WALK = 20_000
-
 
-def _walk(alerts: DataFrame, pause_minutes: int) -> DataFrame:
-    def with_alert(state: Column, alert: Column) -> Column:
-        done, last = state["done"], state["last"]
-        held = last.withField("alerts", last["alerts"] + alert["alerts"])
-        return F.when(
-            alert["event_time"] < last["event_time"] + minutes(pause_minutes),
-            state.withField("last", held),
-        ).otherwise(F.struct(F.array_append(done, last).alias("done"), alert.alias("last")))
-
-    in_order = F.col("in_order")
-    notifications = F.aggregate(
-        F.slice(in_order, 2, F.array_size(in_order)),
-        F.struct(F.slice(in_order, 1, 0).alias("done"), F.get(in_order, 0).alias("last")),
-        with_alert,
-        lambda state: F.array_append(state["done"], state["last"]),
-    )
-    return (
-        alerts.groupBy("sensor_id")
-        .agg(F.sort_array(F.collect_list(F.struct("event_time", "alerts"))).alias("in_order"))
-        .select("sensor_id", F.inline(notifications))
-    )
 
+def notify_with_pause(alerts: DataFrame, pause_minutes: int) -> DataFrame:
+    """The alerts that notify, each with the number of ``alerts`` that it stands for.
 
-def _jump(alerts: DataFrame, pause_minutes: int) -> DataFrame:
-    """Point each alert at the latest one that is a full pause earlier, and count the hops.
+    ``alerts`` has one row per ``sensor_id`` and ``event_time`` with the number of ``alerts`` at
+    that instant. It is read several times, so it should be cached or stored.
 
-    Choosing greedily backwards finds as many well-spaced alerts as choosing forwards. The alerts
-    with ``n`` hops are therefore exactly notification ``n + 1`` and those that it holds back.
+    No task walks through a sensor's alerts. Each alert points at the latest one that is a full
+    pause earlier. Choosing greedily backwards finds as many well-spaced alerts as choosing
+    forwards, so the alerts with ``n`` hops are notification ``n + 1`` and those that it holds back.
     """
     probes = alerts.withColumn("pause_start", F.col("event_time") - minutes(pause_minutes))
     parent = F.struct("sensor_id", F.col("earlier").alias("event_time"))
@@ -60,17 +32,3 @@ def _jump(alerts: DataFrame, pause_minutes: int) -> DataFrame:
         .agg(F.min("event_time").alias("event_time"), F.sum("alerts").alias("alerts"))
         .drop("hops")
     )
-
-
-def notify_with_pause(alerts: DataFrame, pause_minutes: int, max_walk: int = MAX_WALK) -> DataFrame:
-    """The alerts that notify, each with the number of ``alerts`` that it stands for.
-
-    ``alerts`` has one row per ``sensor_id`` and ``event_time`` with the number of ``alerts`` at
-    that instant. It is read several times, so it should be cached or stored.
-    """
-    busy = alerts.groupBy("sensor_id").count().where(F.col("count") > max_walk)
-    if busy.isEmpty():
-        return _walk(alerts, pause_minutes)
-    busy = materialize(busy, "busy-sensors")
-    ordinary = _walk(alerts.join(busy, "sensor_id", "left_anti"), pause_minutes)
-    return ordinary.unionByName(_jump(alerts.join(busy, "sensor_id", "left_semi"), pause_minutes))

@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.operators.joins import join_skewed
-from kerbflow.session import materialize, materialize_counting
+from kerbflow.operators.roads import RoadsAt
+from kerbflow.session import materialize, materialize_counting, release
 
 # Writing a pass out costs more than one further join, so each pass takes several steps.
 STEPS_PER_PASS = 3
+# The improvements of this many passes are read side by side before they are merged.
+_PASSES_PER_MERGE = 16
 
 
 def follow_to_root(parents: DataFrame) -> DataFrame:
@@ -81,7 +84,9 @@ def connected_components(edges: DataFrame, scope: str) -> DataFrame:
             )
             .agg(F.bool_or(F.col("moved") | is_detour).alias("moved"))
         )
+        finished = edges
         edges, moved = materialize_counting(small_star, "edges", F.col("moved"))
+        release(finished)
         if not moved:
             return edges.select(scope, F.col("high").alias("node"), F.col("low").alias("component"))
 
@@ -90,7 +95,8 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """For every ``node`` that can be reached, the least ``cost`` from any ``source``, and which.
 
     ``edges`` has ``node``, ``next_node`` and a positive ``step_cost``; ``sources`` has ``node``.
-    This is the Bellman-Ford method, moving on only from the nodes that the last pass improved.
+    This is the Bellman-Ford method, moving on only from the nodes that the last pass improved. A
+    pass writes just those nodes, and its files are released once they have been merged.
     """
     # A free step from each node to itself lets one chain of joins find the shorter routes as well.
     stay = edges.withColumns({"node": F.col("next_node"), "step_cost": F.lit(0.0)})
@@ -100,29 +106,30 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
         .agg(F.min("step_cost").alias("step_cost")),
         "steps",
     )
-    best = sources.select(
-        "node",
-        F.lit(0.0).alias("cost"),
-        F.lit(True).alias("improved"),
-        F.col("node").alias("source"),
-    )
-    while True:
-        reached = best.where("improved")
-        for step in range(STEPS_PER_PASS):
-            reached = (_cheapest(reached) if step else reached).join(steps, "node")
-            reached = reached.select(
-                F.col("next_node").alias("node"),
-                (F.col("cost") + F.col("step_cost")).alias("cost"),
-                "improved",
-                "source",
-            )
-        merged = _cheapest(best.withColumn("improved", F.lit(False)).unionByName(reached))
-        best, improved = materialize_counting(merged, "routes", F.col("improved"))
-        if not improved:
-            return best.drop("improved")
+    roads_out = RoadsAt(steps, "node")
+    start = sources.select("node", F.lit(0.0).alias("cost"), F.col("node").alias("source"))
+    passes, improved = [materialize(start, "routes")], True
+    while improved:
+        reached = passes[-1]
+        for _ in range(STEPS_PER_PASS):
+            onward = {"node": F.col("next_node"), "cost": F.col("cost") + F.col("step_cost")}
+            reached = _cheapest(roads_out.join(reached).withColumns(onward))
+        known = reduce(DataFrame.unionByName, passes).toDF("known_node", "known_cost", "origin")
+        better = reached.join(known, F.expr("node = known_node AND cost >= known_cost"), "anti")
+        better, improved = materialize_counting(better, "routes", F.lit(True))
+        if len(passes) == _PASSES_PER_MERGE:
+            passes = [_merged(passes)]
+        passes.append(better)
+    release(steps)
+    return _merged(passes)
 
 
 def _cheapest(routes: DataFrame) -> DataFrame:
-    """The cheapest route to each node; at equal cost, the one that was known before."""
-    route = F.min(F.struct("cost", "improved", "source")).alias("route")
+    route = F.min(F.struct("cost", "source")).alias("route")
     return routes.groupBy("node").agg(route).select("node", "route.*")
+
+
+def _merged(passes: list[DataFrame]) -> DataFrame:
+    merged = materialize(_cheapest(reduce(DataFrame.unionByName, passes)), "routes")
+    release(*passes)
+    return merged

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.functions.arithmetic import from_cents
+from kerbflow.functions.arithmetic import from_cents, packed_id
 from kerbflow.functions.congestion import index_cents, is_too_slow
 from kerbflow.functions.labels import alert_message
 from kerbflow.functions.times import format_iso_time, parse_iso_time
@@ -64,13 +64,19 @@ def stored_speed() -> Column:
 def row_id() -> Column:
     """A number for the row that a message becomes, the same however often it is read.
 
-    Like a serial key, it rises with each sensor's messages.
+    Like a serial key, it rises with each sensor's messages. A topic with more than 4096 partitions
+    or offsets beyond 2**51 is an error, since its numbers would collide.
     """
-    return F.shiftleft("msg_offset", _PARTITION_BITS).bitwiseOR(F.col("msg_partition"))
+    return packed_id(F.col("msg_offset"), F.col("msg_partition"), _PARTITION_BITS)
 
 
 def validate(messages: DataFrame) -> DataFrame:
-    """Decode ``messages`` and add ``reject_reason``: the first table constraint that one breaks."""
+    """Decode ``messages`` and add their :func:`reject_reason`."""
+    return decode(messages).withColumn("reject_reason", reject_reason())
+
+
+def reject_reason() -> Column:
+    """The first table constraint that a decoded message breaks; null if it is valid."""
     constraints = [
         (~F.col("is_object"), "payload is not a JSON object"),
         (F.isnull("sensor_id"), "sensor_id is missing or not a string"),
@@ -82,8 +88,7 @@ def validate(messages: DataFrame) -> DataFrame:
         (F.char_length("junction_name") > JUNCTION_NAME_LENGTH, "junction_name is too long"),
         (stored_speed().isNull(), "avg_speed is out of range"),
     ]
-    reason = F.coalesce(*[F.when(broken, text) for broken, text in constraints])
-    return decode(messages).withColumn("reject_reason", reason)
+    return F.coalesce(*[F.when(broken, text) for broken, text in constraints])
 
 
 def for_storage(checked: DataFrame) -> DataFrame:

@@ -87,6 +87,13 @@ def with_payload(messages: DataFrame) -> DataFrame:
     )
 
 
+def quoted_count() -> Column:
+    """The ``vehicle_count`` of ``msg_value`` if it is a string of digits that fit 32 bits."""
+    count = F.from_json("msg_value", "vehicle_count variant")["vehicle_count"]
+    digits = F.when(_kind(count) == "STRING", count.cast("string"))
+    return F.when(digits.rlike(r"^[0-9]+\z"), digits.try_cast("int"))
+
+
 def possibly_slower_than(speed: int) -> Column:
     """A cheap test of ``msg_value`` that every message below a positive ``speed`` passes.
 

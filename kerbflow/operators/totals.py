@@ -5,6 +5,8 @@ sensor and span of time. Spark adds these up before the shuffle, so afterwards t
 has no more rows than the calendar has spans.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,10 +35,17 @@ def merged_totals() -> list[Column]:
     return [F.sum(name).alias(name) for name in TOTALS]
 
 
-def window_totals(readings: DataFrame, length_minutes: int, *also_by: str) -> DataFrame:
+def maxima(names: Sequence[str]) -> list[Column]:
+    """Aggregates that keep the greatest value of each named column under its name."""
+    return [F.max(name).alias(name) for name in names]
+
+
+def window_totals(
+    readings: DataFrame, length_minutes: int, *also_by: str, greatest: Sequence[str] = ()
+) -> DataFrame:
     """Totals of stored readings per ``sensor_id``, ``also_by`` and tumbling ``window_start``."""
     start = window_start("event_time", length_minutes).alias("window_start")
-    return readings.groupBy("sensor_id", *also_by, start).agg(*totals())
+    return readings.groupBy("sensor_id", *also_by, start).agg(*totals(), *maxima(greatest))
 
 
 def mean_vehicles() -> Column:
@@ -63,7 +72,7 @@ def mean_index_cents(rules: Rules = DEFAULT_RULES) -> Column:
     return index_cents(F.col("speed_cents"), F.col("vehicles"), F.col("readings"), rules)
 
 
-def score_windows(windows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def score_windows(windows: DataFrame, rules: Rules = DEFAULT_RULES, *also: str) -> DataFrame:
     """Totals per junction and window as rows of a window table, plus their ``readings``.
 
     The index is taken from the exact means, and the level from the rounded index.
@@ -80,4 +89,5 @@ def score_windows(windows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
         from_cents(speed, SPEED).alias("avg_speed"),
         from_cents(mean_index_cents(rules), INDEX).alias("congestion_index"),
         "readings",
+        *also,
     ).withColumn("congestion_level", congestion_level(F.col("congestion_index"), rules))

@@ -31,5 +31,5 @@ def restore_missing_alerts(spark: SparkSession, data_dir: str, out: str | None =
     table = output_table(spark, out, "restored_alerts", layouts.ALERTS)
     readings = read_input(spark, data_dir, "traffic_raw")
     restored = rebuild_lost_alerts(readings, read_input(spark, data_dir, "critical_traffic"))
-    table.replace_partitions(restored)
+    table.replace_all(restored)
     return table.read().select(*restored.columns).withColumnRenamed("id", "reading_id")

@@ -1,22 +1,23 @@
 """Brings the history of an installation that ran on a database and CSV files into a data folder."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kerbflow.functions.arithmetic import packed_id
+from kerbflow.plans.reports.exporting import ReportFolder
 from kerbflow.sources import layouts
 from kerbflow.sources.database import Database
+from kerbflow.sources.files import Folder, escape_glob
 from kerbflow.sources.inputs import input_path
-from kerbflow.sources.schemas import INPUTS
 from kerbflow.sources.tables import Table
 
-_WINDOW_VERSIONS = layouts.by_date(INPUTS["congestion_windows"], "window_date", "window_start")
+# A line's number holds its place within its part in this many bits, and the part above them.
+_PLACE_BITS = 40
 
 _HISTORY = {
     "traffic_raw": layouts.per_batch(layouts.READINGS),
     "critical_traffic": layouts.per_batch(layouts.ALERTS),
-    "congestion_windows": layouts.per_batch(_WINDOW_VERSIONS),
+    "congestion_windows": layouts.per_batch(layouts.WINDOW_VERSIONS),
     "nightly_report": layouts.REPORTS,
 }
 
@@ -29,25 +30,35 @@ def copy_database(spark: SparkSession, database: Database, out: str) -> dict[str
     """
     copied = {}
     for name, layout in _HISTORY.items():
-        table = Table(spark, input_path(out, name), replace(layout, gather=True))
+        table = Table(spark, input_path(out, name), layout)
         copied[name] = table.replace_partitions(database.read(spark, name, split_by="id"))
     return copied
 
 
 def read_report_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder of CSV reports as rows of a ``report_lines`` table.
+    """The CSV reports of a folder as rows of a ``report_lines`` table.
 
-    A large file is read in pieces. Lines are numbered within their piece, starting from its byte
-    position, so the numbers ascend through the file but may have gaps.
+    A report is a file, or a subfolder of numbered parts that each repeat its header. A large file
+    is read in pieces. Lines are numbered within their piece, starting from its byte position, so
+    the numbers ascend through the report but may have gaps.
     """
-    in_piece = Window.partitionBy("file_name", "file_block_start").orderBy("read_order")
+    lines = spark.read.text(escape_glob(folder), recursiveFileLookup=True)
+    part = F.regexp_extract("_metadata.file_name", "^part-([0-9]+)-", 1).try_cast("bigint")
+    in_piece = Window.partitionBy("file_name", "part", "file_block_start").orderBy("read_order")
     return (
-        spark.read.text(folder)
-        .select("value", "_metadata.file_name", "_metadata.file_block_start")
-        .withColumn("read_order", F.monotonically_increasing_id())
+        lines.select(
+            Folder(spark, folder).entry_of_row().alias("file_name"),
+            F.zeroifnull(part).alias("part"),
+            "_metadata.file_block_start",
+            F.monotonically_increasing_id().alias("read_order"),
+            "value",
+        )
+        .where(F.col("file_name").isin(ReportFolder(spark, folder).names()))
+        .withColumn("place", F.col("file_block_start") + F.row_number().over(in_piece))
+        .where("part = 0 OR place > 1")
         .select(
             "file_name",
-            (F.col("file_block_start") + F.row_number().over(in_piece)).alias("line_no"),
+            packed_id(F.col("part"), F.col("place"), _PLACE_BITS).alias("line_no"),
             F.col("value").alias("line_text"),
         )
     )

@@ -1,9 +1,10 @@
 """How reliable each junction's speed is, and which hours were unusually slow."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions.times import is_weekend
+from kerbflow.operators.percentiles import sensor_percentiles
 from kerbflow.operators.totals import mean_speed, window_totals
 from kerbflow.sources.inputs import read_input
 
@@ -14,23 +15,11 @@ def exact_speed_percentiles(readings: DataFrame) -> DataFrame:
     They are read off a histogram. Speeds have two decimals, so its size is bounded however many
     readings a sensor has.
     """
-    ascending = Window.partitionBy("sensor_id").orderBy("avg_speed")
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    up_to = ascending.rowsBetween(Window.unboundedPreceding, 0)
-
-    def percentile(percent: int) -> Column:
-        reached = 100 * F.col("up_to") >= percent * F.col("readings")
-        return F.min(F.when(reached, F.col("avg_speed"))).alias(f"speed_p{percent:02d}")
-
+    histogram = readings.groupBy("sensor_id", "avg_speed").count()
+    percents = {"speed_p05": 5, "speed_p50": 50, "speed_p85": 85}
     slow, free = F.col("speed_p05").cast("double"), F.col("speed_p85").cast("double")
-    return (
-        readings.groupBy("sensor_id", "avg_speed")
-        .count()
-        .withColumns({"up_to": F.sum("count").over(up_to), "readings": F.sum("count").over(whole)})
-        .groupBy("sensor_id", "readings")
-        .agg(percentile(5), percentile(50), percentile(85))
-        .withColumn("delay_factor", F.when(slow > 0, free / slow))
-    )
+    percentiles = sensor_percentiles(histogram, "avg_speed", percents)
+    return percentiles.withColumn("delay_factor", F.when(slow > 0, free / slow))
 
 
 def find_slow_hours(readings: DataFrame, min_peers: int = 3) -> DataFrame:

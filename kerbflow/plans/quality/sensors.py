@@ -26,12 +26,12 @@ def find_outages(readings: DataFrame, silence_minutes: int = 60) -> DataFrame:
     a block of that length, so only each block's first and last time go through the shuffle.
     """
     block = window_start("event_time", silence_minutes).alias("block")
-    table_end = readings.agg(F.max("event_time")).scalar()
+    edges = F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen")
+    blocks = materialize(readings.groupBy("sensor_id", block).agg(*edges), "blocks")
+    table_end = blocks.agg(F.max("last_seen")).scalar()
     until = F.col("until")
     return (
-        readings.groupBy("sensor_id", block)
-        .agg(F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen"))
-        .withColumn(
+        blocks.withColumn(
             "back_at", F.lead("first_seen").over(Window.partitionBy("sensor_id").orderBy("block"))
         )
         .withColumn("until", F.coalesce("back_at", table_end))
@@ -61,14 +61,15 @@ def check_health(readings: DataFrame, sites: DataFrame, rules: Rules = DEFAULT_R
         F.sum("implausible").alias("implausible"),
         F.sum("late_readings").alias("late_readings"),
     )
-    dates = readings.select(day_of("event_time").alias("day")).distinct()
+    observed = materialize(observed, "sensor-days")
     expected = sites.select(
-        "sensor_id", dates.agg(F.collect_list("day")).scalar().alias("calendar")
+        "sensor_id", observed.agg(F.collect_set("reading_date")).scalar().alias("calendar")
     ).select("sensor_id", F.explode("calendar").alias("reading_date"), F.lit(True).alias("listed"))
     return expected.join(observed, ["sensor_id", "reading_date"], "full").fillna(0).fillna(False)
 
 
-def _first_copies(readings: DataFrame, *values: str) -> DataFrame:
+def first_copies(readings: DataFrame, *values: str) -> DataFrame:
+    """The ``values`` of the row with the lowest id of each sensor and instant."""
     return readings.groupBy("event_time", "sensor_id").agg(
         *[F.min_by(name, "id").alias(name) for name in values]
     )
@@ -78,13 +79,13 @@ def find_stuck_runs(readings: DataFrame, min_readings: int = 10) -> DataFrame:
     """Stretches in which a sensor kept sending one count and speed. Repeats count once."""
     measures = ["vehicle_count", "avg_speed"]
     blocks = Blocks.fitted_to(readings, MINUTES_PER_DAY)
-    return value_runs(_first_copies(readings, *measures), measures, blocks, min_readings)
+    return value_runs(first_copies(readings, *measures), measures, blocks, min_readings)
 
 
 def trace_names(readings: DataFrame) -> DataFrame:
     """The numbered periods in which each sensor carried one junction name. Repeats count once."""
     blocks = Blocks.fitted_to(readings, MINUTES_PER_DAY)
-    runs = value_runs(_first_copies(readings, "junction_name"), ["junction_name"], blocks)
+    runs = value_runs(first_copies(readings, "junction_name"), ["junction_name"], blocks)
     return with_position_and_next(materialize(runs, "names"), "run_start", blocks).select(
         "sensor_id",
         F.col("position").cast("int").alias("version"),

@@ -1,5 +1,6 @@
 """Builds the nightly report: each sensor's peak hour, daily totals and need for police."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,14 @@ from kerbflow import presets
 from kerbflow.functions.arithmetic import divide_half_even, from_cents
 from kerbflow.functions.times import day_of, in_zone
 from kerbflow.operators.ranking import first_per_key
-from kerbflow.operators.totals import TOTALS, busiest, mean_speed, mean_vehicles, window_totals
+from kerbflow.operators.totals import (
+    TOTALS,
+    busiest,
+    maxima,
+    mean_speed,
+    mean_vehicles,
+    window_totals,
+)
 from kerbflow.rules import DEFAULT_RULES, Rules
 from kerbflow.sources.inputs import read_input
 from kerbflow.sources.schemas import MEAN_COUNT, SPEED
@@ -27,19 +35,22 @@ REPORT_VALUES = [
 REPORT_FIELDS = [*REPORT_KEY, *REPORT_VALUES]
 
 
-def hourly_totals(readings: DataFrame, zone: str = "UTC") -> DataFrame:
+def hourly_totals(
+    readings: DataFrame, zone: str = "UTC", greatest: Sequence[str] = ()
+) -> DataFrame:
     """Totals per sensor, junction name, ``report_date`` and ``hour_of_day`` in ``zone``."""
     local = readings.withColumn("event_time", in_zone(F.col("event_time"), zone))
-    return window_totals(local, 60, "junction_name").select(
+    return window_totals(local, 60, "junction_name", greatest=greatest).select(
         day_of("window_start").alias("report_date"),
         "sensor_id",
         "junction_name",
         F.hour("window_start").alias("hour_of_day"),
         *TOTALS,
+        *greatest,
     )
 
 
-def daily_peaks(readings: DataFrame, zone: str = "UTC") -> DataFrame:
+def daily_peaks(readings: DataFrame, zone: str = "UTC", greatest: Sequence[str] = ()) -> DataFrame:
     """Each sensor's busiest hour and total volume per day, from a single scan of the readings.
 
     The hour and junction name with the highest exact mean count win; ties go to the lower hour and
@@ -47,9 +58,9 @@ def daily_peaks(readings: DataFrame, zone: str = "UTC") -> DataFrame:
     """
     peak = busiest("hour_of_day", "junction_name").alias("peak")
     days = (
-        hourly_totals(readings, zone)
+        hourly_totals(readings, zone, greatest)
         .groupBy(*REPORT_KEY)
-        .agg(peak, F.sum("vehicles").alias("total_vehicles_day"))
+        .agg(peak, F.sum("vehicles").alias("total_vehicles_day"), *maxima(greatest))
     )
     count = F.col("peak.readings")
     vehicles = divide_half_even(F.col("peak.vehicles") * 100, count)
@@ -62,29 +73,36 @@ def daily_peaks(readings: DataFrame, zone: str = "UTC") -> DataFrame:
         from_cents(speed, SPEED).alias("peak_avg_speed"),
         count.alias("peak_readings"),
         "total_vehicles_day",
+        *greatest,
     )
 
 
-def daily_alert_counts(alerts: DataFrame, zone: str = "UTC") -> DataFrame:
+def daily_alert_counts(
+    alerts: DataFrame, zone: str = "UTC", greatest: Sequence[str] = ()
+) -> DataFrame:
     """The number of ``alerts`` per sensor and ``report_date`` in ``zone``."""
     day = day_of(in_zone(F.col("alert_time"), zone)).alias("report_date")
-    return alerts.groupBy(day, "sensor_id").agg(F.count("*").alias("alerts"))
+    return alerts.groupBy(day, "sensor_id").agg(F.count("*").alias("alerts"), *maxima(greatest))
 
 
-def build_report(
-    readings: DataFrame, alerts: DataFrame, rules: Rules = DEFAULT_RULES, zone: str = "UTC"
-) -> DataFrame:
-    """The report row of every sensor and day that has readings."""
+def flag_interventions(peaks: DataFrame, alert_counts: DataFrame, rules: Rules) -> DataFrame:
+    """Daily ``peaks`` with their day's alerts, and whether those call for police."""
     alert_count = F.coalesce("alerts", F.lit(0))
     return (
-        daily_peaks(readings, zone)
-        .join(daily_alert_counts(alerts, zone), REPORT_KEY, "left")
+        peaks.join(alert_counts, REPORT_KEY, "left")
         .withColumn("alert_count_day", alert_count.try_cast("int"))
         .withColumn("intervention_needed", alert_count >= rules.intervention_alerts)
-        .select(*REPORT_FIELDS)
     )
 
 
+def build_report(
+    readings: DataFrame, alerts: DataFrame, rules: Rules = DEFAULT_RULES, zone: str = "UTC"
+) -> DataFrame:
+    """The report row of every sensor and day that has readings."""
+    peaks, alert_counts = daily_peaks(readings, zone), daily_alert_counts(alerts, zone)
+    return flag_interventions(peaks, alert_counts, rules).select(*REPORT_FIELDS)
+
+
 def newest_reports(stored: DataFrame) -> DataFrame:
     """The last stored row of each date and sensor. A row without an id is newer than any with."""
     return first_per_key(stored, REPORT_KEY, [F.desc_nulls_first("id")])

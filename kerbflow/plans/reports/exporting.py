@@ -1,12 +1,17 @@
 """Exports reports as CSV, one report per date."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions import labels
 from kerbflow.plans.reports.building import newest_reports
+from kerbflow.session import materialize, no_rows, temporary_tables, work_folder
+from kerbflow.sources.files import RETIRED_MARKER, Folder, escape_glob
 from kerbflow.sources.inputs import read_input
-from kerbflow.sources.tables import Layout, Table, output_table
 
 # The header of an exported report, with the type of each field.
 CSV_FIELDS = {
@@ -29,13 +34,11 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-EXPORTS = Layout(
-    columns=", ".join(map(" ".join, {**CSV_FIELDS, "file_name": "string"}.items())),
-    partition_by=("file_name",),
-    sort_by=("sensor_id",),
-    file_format="csv",
-    options={**CSV_DIALECT, "header": "true", "multiLine": "true", "lineSep": "\n"},
-)
+_CSV_COLUMNS = ", ".join(map(" ".join, CSV_FIELDS.items()))
+_CSV_OPTIONS = {**CSV_DIALECT, "header": "true", "multiLine": "true", "lineSep": "\n"}
+
+_LONGEST_NAME_BYTES = 255
+_REPORTS_AT_ONCE = 16
 
 
 def label_report(report: DataFrame) -> DataFrame:
@@ -55,24 +58,83 @@ def label_report(report: DataFrame) -> DataFrame:
     )
 
 
-def export_reports(report: DataFrame, exports: Table) -> int:
-    """Write one CSV report for each date of ``report``, replacing an earlier one of that date.
+class ReportFolder:
+    """A folder in which every report lies directly under its name.
 
-    A report is the folder ``file_name=traffic_report_<date>.csv``. It holds a single file unless it
-    is too large for one task; its parts then follow each other in name order, by ascending sensor.
+    A report is a subfolder of parts that follow each other in name order. It has one part for every
+    ``rows_per_part`` rows, so only a very large report has several.
     """
-    in_ranges = label_report(report).repartitionByRange("report_date", "sensor_id")
-    return exports.replace_partitions(in_ranges)
 
+    def __init__(self, spark: SparkSession, path: str, rows_per_part: int = 1_000_000) -> None:
+        self.spark = spark
+        self._folder = Folder(spark, path)
+        self._folder.create()
+        self._rows_per_part = rows_per_part
+
+    @property
+    def path(self) -> str:
+        """The folder."""
+        return self._folder.path
+
+    def names(self) -> list[str]:
+        """The reports in the folder, however they are named, less the retired ones."""
+        folder = self._folder
+        return [name for name in folder.entries() if not folder.has(name, RETIRED_MARKER)]
+
+    def export(self, report: DataFrame) -> list[str]:
+        """Write or replace the report of each date of ``report``, and return their names."""
+
+        def as_csv(rows: DataFrame) -> DataFrameWriter:
+            return rows.select(*CSV_FIELDS).write.format("csv").options(**_CSV_OPTIONS)
+
+        return self._write_each(label_report(report), "sensor_id", as_csv)
+
+    def restore(self, lines: DataFrame) -> list[str]:
+        """Write the reports of a ``report_lines`` table, but for names that no file can have."""
+
+        def as_text(rows: DataFrame) -> DataFrameWriter:
+            return rows.select(F.coalesce("line_text", F.lit(""))).write.format("text")
+
+        fits = F.octet_length("file_name") <= _LONGEST_NAME_BYTES
+        is_possible = fits & ~F.col("file_name").rlike(r"[/\x00]|^\.{0,2}\z")
+        return self._write_each(lines.where(is_possible), "line_no", as_text)
+
+    def read(self, names: Iterable[str] | None = None) -> DataFrame:
+        """The rows of the named reports, by default all, led by their ``file_name``."""
+        wanted = self.names() if names is None else names
+        paths = [escape_glob(f"{self.path}/{name}") for name in wanted]
+        if not paths:
+            return no_rows(self.spark, f"file_name string, {_CSV_COLUMNS}")
+        rows = self.spark.read.load(paths, "csv", _CSV_COLUMNS, **_CSV_OPTIONS)
+        rows = rows.select(self._folder.entry_of_row().alias("file_name"), *CSV_FIELDS)
+        # CSV does not tell empty text from null, and these texts are never null.
+        return rows.fillna("", ["sensor_id", "junction_name"])
+
+    def retire(self, names: Iterable[str]) -> None:
+        """Remove the named reports if this object wrote them, and mark them for purging if not."""
+        for name in names:
+            self._folder.retire(name)
+
+    def _write_each(
+        self, rows: DataFrame, order: str, writer: Callable[[DataFrame], DataFrameWriter]
+    ) -> list[str]:
+        """Run a small job per report. Rows are stored by name first, so each reads only its own."""
+
+        def write(name: str, size: int) -> str:
+            own = by_name.where(F.col("file_name") == name)
+            parts = own.repartitionByRange(math.ceil(size / self._rows_per_part), order)
+            writer(parts.sortWithinPartitions(order)).save(f"{self.path}/{name}", mode="overwrite")
+            return name
 
-def read_exports(exports: Table) -> DataFrame:
-    """The exported rows. CSV does not tell empty text from null, and these texts are never null."""
-    rows = exports.read().select("file_name", *CSV_FIELDS)
-    return rows.fillna("", ["sensor_id", "junction_name"])
+        with temporary_tables(), self._folder.adding():
+            by_name = materialize(rows.orderBy("file_name", order), "reports")
+            sizes = by_name.groupBy("file_name").count().collect()
+            with ThreadPoolExecutor(_REPORTS_AT_ONCE) as pool:
+                return sorted(pool.map(lambda report: write(*report), sizes))
 
 
 def report_csv_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Export the newest stored row of every date and sensor, and read the reports back."""
-    exports = output_table(spark, out, "exports", EXPORTS)
-    export_reports(newest_reports(read_input(spark, data_dir, "nightly_report")), exports)
-    return read_exports(exports)
+    exports = ReportFolder(spark, f"{out or work_folder(spark, 'output')}/exports")
+    exports.export(newest_reports(read_input(spark, data_dir, "nightly_report")))
+    return exports.read()

@@ -1,28 +1,32 @@
-"""The jobs that keep the report table: the nightly run, backfills and restatements."""
+"""The jobs that keep the report table: the nightly run, catching up, backfills and restatements."""
 
 import logging
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow import presets
-from kerbflow.functions.times import day_of, utc_now
-from kerbflow.operators.dates import between_dates
+from kerbflow.functions.labels import REPORT_FILE_NAME
+from kerbflow.functions.times import midnight, utc_now, utc_today
+from kerbflow.operators.dates import between_dates, dates_between
 from kerbflow.plans.reports.building import (
     REPORT_FIELDS,
     REPORT_KEY,
     REPORT_VALUES,
     build_report,
+    daily_alert_counts,
+    daily_peaks,
+    flag_interventions,
     newest_reports,
 )
-from kerbflow.plans.reports.exporting import EXPORTS, export_reports
+from kerbflow.plans.reports.exporting import ReportFolder
 from kerbflow.plans.reports.retention import expire_exports
 from kerbflow.rules import DEFAULT_RULES, Rules
-from kerbflow.session import cached, materialize, work_folder
+from kerbflow.session import cached, materialize, temporary_tables, work_folder
 from kerbflow.sources import layouts
-from kerbflow.sources.inputs import input_path, read_dates, read_input
+from kerbflow.sources.inputs import input_path, read_dates, read_days, read_input
 from kerbflow.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -37,14 +41,14 @@ class ReportStore:
     """The report table and the CSV exports under one folder."""
 
     reports: Table
-    exports: Table
+    exports: ReportFolder
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> "ReportStore":
         """The store in ``folder``."""
         return cls(
             Table(spark, input_path(folder, "nightly_report"), layouts.REPORTS),
-            Table(spark, f"{folder}/exports", EXPORTS),
+            ReportFolder(spark, f"{folder}/exports"),
         )
 
 
@@ -71,11 +75,30 @@ def run_nightly(
     log.info("%s: %d sensors have readings, %d of them are new", run_date, sensors, inserted)
 
     stored = newest_reports(store.reports.read_partitions([run_date]))
-    export_reports(stored, store.exports)
+    store.exports.export(stored)
     expire_exports(store.exports, today, rules.retention_days)
     return stored
 
 
+def catch_up(
+    data_dir: str, store: ReportStore, today: date | None = None, rules: Rules = DEFAULT_RULES
+) -> list[str]:
+    """Make the reports that the exports lack, expire old ones, and return the new names.
+
+    A night was missed if its date lies in the retention period before ``today``, by default the
+    current date, and has readings but no report. All such nights are made in one job.
+    """
+    today, present = today or utc_today(), set(store.exports.names())
+    nights = (str(today - timedelta(days=age)) for age in range(1, rules.retention_days + 1))
+    missing = [day for day in nights if REPORT_FILE_NAME % day not in present]
+    with cached(build_report(*_of_days(store.reports.spark, data_dir, missing), rules)) as report:
+        missed = store.reports.partitions_of(report)
+        store.reports.insert_missing(report, REPORT_KEY)
+    made = store.exports.export(newest_reports(store.reports.read_partitions(missed)))
+    expire_exports(store.exports, today, rules.retention_days)
+    return made
+
+
 def backfill(
     readings: DataFrame, alerts: DataFrame, reports: Table, rules: Rules = DEFAULT_RULES
 ) -> int:
@@ -83,21 +106,6 @@ def backfill(
     return reports.replace_partitions(build_report(readings, alerts, rules))
 
 
-def _last_writes(readings: DataFrame, alerts: DataFrame) -> DataFrame:
-    """When each sensor day last gained a row, and whether any of its write times is unknown."""
-    writes = readings.select(day_of("event_time"), "sensor_id", "ingest_time").union(
-        alerts.select(day_of("alert_time"), "sensor_id", "created_at")
-    )
-    return (
-        writes.toDF(*REPORT_KEY, "written_at")
-        .groupBy(*REPORT_KEY)
-        .agg(
-            F.max("written_at").alias("last_written"),
-            F.bool_or(F.isnull("written_at")).alias("time_unknown"),
-        )
-    )
-
-
 def restate(
     stored: DataFrame, readings: DataFrame, alerts: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -106,19 +114,18 @@ def restate(
     An unknown write time counts as late. Recomputed rows are marked ``restated``, lose their id and
     get a new ``generated_at``.
     """
-    dates = [row.report_date for row in stored.select("report_date").distinct().collect()]
-    readings = readings.where(day_of("event_time").isin(dates))
-    alerts = alerts.where(day_of("alert_time").isin(dates))
-    recomputed = (
-        build_report(readings, alerts, rules)
-        .select(*REPORT_KEY, F.struct(*REPORT_VALUES).alias("fresh"))
-        .join(_last_writes(readings, alerts), REPORT_KEY)
-    )
-    stale = F.isnotnull("fresh") & (
-        F.col("time_unknown")
-        | F.isnull("generated_at")
-        | (F.col("last_written") > F.col("generated_at"))
+    unknown = midnight(date.max)
+    readings = readings.withColumn("ingest_time", F.coalesce("ingest_time", unknown))
+    alerts = alerts.withColumn("created_at", F.coalesce("created_at", unknown))
+    peaks = daily_peaks(readings, greatest=["ingest_time"])
+    alert_counts = daily_alert_counts(alerts, greatest=["created_at"])
+    recomputed = flag_interventions(peaks, alert_counts, rules).select(
+        *REPORT_KEY,
+        F.struct(*REPORT_VALUES).alias("fresh"),
+        F.greatest("ingest_time", "created_at").alias("last_written"),
     )
+    is_late = F.isnull("generated_at") | (F.col("last_written") > F.col("generated_at"))
+    stale = F.isnotnull("fresh") & is_late
     replacements = {name: F.col("fresh")[name] for name in REPORT_VALUES}
     replacements |= {"id": F.lit(None), "generated_at": utc_now()}
     return (
@@ -136,18 +143,31 @@ def restate(
 
 
 def restate_store(
-    readings: DataFrame, alerts: DataFrame, store: ReportStore, rules: Rules = DEFAULT_RULES
-) -> list[date]:
+    data_dir: str,
+    store: ReportStore,
+    first: date | None = None,
+    last: date | None = None,
+    rules: Rules = DEFAULT_RULES,
+) -> list[str]:
     """Rewrite and export again just those dates of ``store`` that have stale rows; return them.
 
-    The export comes first, so that a retry after any failure still finds the rows stale.
+    Only the stored dates from ``first`` to ``last`` are read. The export comes first, so that a
+    retry after any failure still finds the rows stale.
     """
-    checked = materialize(restate(store.reports.read(), readings, alerts, rules), "restated")
-    dates = sorted(store.reports.partitions_of(checked.where("restated")))
-    corrected = checked.where(F.col("report_date").isin(dates))
-    export_reports(corrected, store.exports)
-    store.reports.replace_partitions(corrected)
-    return dates
+    days = dates_between(store.reports.partitions(), first, last)
+    sources = _of_days(store.reports.spark, data_dir, days)
+    with temporary_tables():
+        checked = restate(store.reports.read_partitions(days), *sources, rules)
+        checked = materialize(checked, "restated")
+        stale = sorted(store.reports.partitions_of(checked.where("restated")))
+        corrected = checked.where(F.col("report_date").isin(stale))
+        store.exports.export(corrected)
+        store.reports.replace_partitions(corrected)
+    return stale
+
+
+def _of_days(spark: SparkSession, data_dir: str, days: list[str]) -> list[DataFrame]:
+    return [read_days(spark, data_dir, name, days) for name in ("traffic_raw", "critical_traffic")]
 
 
 def readings_and_alerts(
@@ -197,5 +217,6 @@ def report_restate_late(spark: SparkSession, data_dir: str, out: str | None = No
     """Write the report table with its stale rows recomputed, and return it."""
     reports = ReportStore.at(spark, out or work_folder(spark, "restate")).reports
     stored = read_input(spark, data_dir, "nightly_report")
-    reports.replace_partitions(restate(stored, *readings_and_alerts(spark, data_dir)))
+    sources = _of_days(spark, data_dir, reports.partitions_of(stored))
+    reports.replace_partitions(restate(stored, *sources))
     return reports.read().select(*REPORT_FIELDS, F.isnull("id").alias("restated"))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from kerbflow import presets
 from kerbflow.functions.labels import report_file_date
+from kerbflow.operators.dates import dates_between
+from kerbflow.plans.reports.exporting import ReportFolder
 from kerbflow.rules import DEFAULT_RULES
 from kerbflow.sources import layouts
 from kerbflow.sources.inputs import read_input
@@ -26,22 +28,22 @@ def is_expired(day: Column, today: date, keep_days: int) -> Column:
     return day.isNotNull() & (day < today - timedelta(days=keep_days))
 
 
-def _retire_where(table: Table, expired: Column) -> list:
-    partitions = sorted(table.partitions_of(table.read().where(expired)))
-    table.retire(partitions)
-    log.info("retired %d expired reports in %s", len(partitions), table.path)
-    return partitions
+def expire_report_dates(reports: Table, today: date, keep_days: int = KEEP_DAYS) -> list[str]:
+    """Take the expired dates out of a report table, reading and rewriting nothing; return them."""
+    expired = dates_between(reports.partitions(), None, today - timedelta(days=keep_days + 1))
+    reports.retire(expired)
+    log.info("%d dates have expired in %s", len(expired), reports.path)
+    return expired
 
 
-def expire_report_dates(reports: Table, today: date, keep_days: int = KEEP_DAYS) -> list[date]:
-    """Take the expired dates out of a report table, rewriting nothing, and return them."""
-    return _retire_where(reports, is_expired(F.col("report_date"), today, keep_days))
-
-
-def expire_exports(exports: Table, today: date, keep_days: int = KEEP_DAYS) -> list[str]:
+def expire_exports(exports: ReportFolder, today: date, keep_days: int = KEEP_DAYS) -> list[str]:
     """Take the CSV reports with an expired date in their name out of the exports, and name them."""
-    file_date = report_file_date(F.col("file_name"))
-    return _retire_where(exports, is_expired(file_date, today, keep_days))
+    names = F.lit(exports.names()).cast("array<string>")
+    too_old = F.filter(names, lambda name: is_expired(report_file_date(name), today, keep_days))
+    expired = exports.spark.range(1, numPartitions=1).select(too_old).first()[0]
+    exports.retire(expired)
+    log.info("%d reports have expired in %s", len(expired), exports.path)
+    return expired
 
 
 def keep_recent_files(

@@ -4,11 +4,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kerbflow.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # A short-lived cache is not worth compressing, and should be coalesced like any other shuffle.
@@ -17,6 +21,10 @@ _CACHE_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+# Where each materialized table lies, and those that the current block of temporary tables has made.
+_LOCATIONS: WeakKeyDictionary[DataFrame, tuple[Folder, str]] = WeakKeyDictionary()
+_TEMPORARY: ContextVar[list[DataFrame]] = ContextVar("temporary tables")
+
 
 def build_session(app_name: str = "kerbflow") -> SparkSession:
     """A session for the command line; the master and all sizing come from ``spark-submit``."""
@@ -92,9 +100,13 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     planner the true size, so later joins broadcast only what really is small.
     """
     spark = rows.sparkSession
-    path = work_folder(spark, purpose)
+    folder = Folder(spark, f"{shared_folder(spark)}/kerbflow")
+    path = folder.new_path(purpose)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _LOCATIONS[stored] = folder, path
+    _TEMPORARY.get([]).append(stored)
+    return stored
 
 
 def materialize_counting(rows: DataFrame, purpose: str, where: Column) -> tuple[DataFrame, int]:
@@ -102,3 +114,22 @@ def materialize_counting(rows: DataFrame, purpose: str, where: Column) -> tuple[
     seen = Observation()
     stored = materialize(rows.observe(seen, F.count_if(where).alias("rows")), purpose)
     return stored, seen.get["rows"]
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that :func:`materialize` returned and nothing will read again."""
+    for table in tables:
+        folder, path = _LOCATIONS[table]
+        folder.discard(path)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Release whatever a block materializes when it ends."""
+    token = _TEMPORARY.set([])
+    try:
+        yield
+    finally:
+        made = _TEMPORARY.get()
+        _TEMPORARY.reset(token)
+        release(*made)

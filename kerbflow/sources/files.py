@@ -1,12 +1,17 @@
 """The few folder operations that tables need, on any file system that Hadoop can reach."""
 
+import logging
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
+RETIRED_MARKER = "_RETIRED"
 # The file that Spark puts into a folder once it has written all of it.
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -30,9 +35,20 @@ class Folder:
         """Make the folder unless it exists."""
         self._file_system.mkdirs(self._root)
 
-    def size(self) -> int:
-        """The bytes of all files at or below this path."""
-        return self._file_system.getContentSummary(self._root).getLength()
+    def entries(self) -> list[str]:
+        """The names of all that lies directly in the folder, which must exist."""
+        found = self._file_system.listStatus(self._root)
+        return sorted(status.getPath().getName() for status in found)
+
+    def entry_of_row(self) -> Column:
+        """For rows read from files below this folder, the name of the entry that they lie in."""
+        depth = self._file_system.makeQualified(self._root).toUri().getPath().count("/")
+        steps = F.split(F.parse_url(F.col("_metadata.file_path"), F.lit("PATH")), "/+")
+        return F.url_decode(F.replace(steps[depth + 1], F.lit("+"), F.lit("%2B")))
+
+    def has(self, *steps: str) -> bool:
+        """Whether the path that is made of exactly these names exists."""
+        return self._file_system.exists(self._hadoop_path("/".join([self.path, *steps])))
 
     def holds(self, pattern: str) -> bool:
         """Whether anything matches the glob ``pattern``."""
@@ -57,15 +73,37 @@ class Folder:
         self._own.add(path)
         return path
 
-    def discard(self, path: str) -> None:
-        """Remove a subfolder if :meth:`new_path` of this object named it, and leave any other.
+    @contextmanager
+    def adding(self) -> Iterator[None]:
+        """Note what the folder's only writer adds within a block, for :meth:`discard`."""
+        before = set(self.entries())
+        yield
+        self._own.update(f"{self.path}/{name}" for name in self.entries() if name not in before)
+
+    def discard(self, path: str) -> bool:
+        """Remove a subfolder that was made through this object, and tell whether it was one.
 
         Its success marker goes first, so that a half-removed folder never looks complete.
         """
-        if path in self._own:
-            self._own.remove(path)
-            self._file_system.delete(self._hadoop_path(f"{path}/{SUCCESS_MARKER}"), False)
-            self._file_system.delete(self._hadoop_path(path), True)
+        if path not in self._own:
+            return False
+        self._own.remove(path)
+        self._file_system.delete(self._hadoop_path(f"{path}/{SUCCESS_MARKER}"), False)
+        self._file_system.delete(self._hadoop_path(path), True)
+        return True
+
+    def retire(self, name: str) -> None:
+        """Take an entry out of use.
+
+        One that this run made is removed. A subfolder of an earlier run is never deleted: it gets a
+        marker that tells readers to skip it and the owner of the storage to purge it.
+        """
+        path = f"{self.path}/{name}"
+        if self.discard(path):
+            return
+        if self._file_system.getFileStatus(self._hadoop_path(path)).isDirectory():
+            self.touch(f"{name}/{RETIRED_MARKER}")
+        log.warning("%s has expired and can be purged", path)
 
     @contextmanager
     def scratch(self, prefix: str) -> Iterator[str]:

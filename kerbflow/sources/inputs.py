@@ -4,13 +4,15 @@ The live job and the nightly job write their tables under the same names, so the
 a data folder too.
 """
 
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kerbflow.operators.dates import between_dates
+from kerbflow.operators.dates import between_dates, date_order, dates_between, on_dates
 from kerbflow.session import no_rows
-from kerbflow.sources.files import Folder, escape_glob
+from kerbflow.sources.files import RETIRED_MARKER, Folder, escape_glob
 from kerbflow.sources.schemas import INPUTS, LIVE_OUTPUTS, column_names
 from kerbflow.sources.tables import without_retired
 
@@ -18,11 +20,10 @@ from kerbflow.sources.tables import without_retired
 _DATED_BY = {
     "traffic_raw": ("event_time", "event_date"),
     "critical_traffic": ("alert_time", "alert_date"),
+    "congestion_windows": ("window_start", "window_date"),
+    "quarantine": ("broker_time", "arrival_date"),
 }
 
-# Stored bytes of messages that are worth a decoding task, and the fewest that Spark gives a task.
-_BYTES_WORTH_A_TASK = 256 * 1024
-_SMALLEST_SPLIT = 4 * 1024 * 1024
 # Stored bytes of messages that a core can keep in memory once they are decoded.
 _PORTION_PER_CORE = 128 * 1024 * 1024
 
@@ -34,32 +35,65 @@ def input_path(data_dir: str, name: str) -> str:
 
 def _read(spark: SparkSession, data_dir: str, name: str, columns: str) -> DataFrame:
     table = Folder(spark, input_path(data_dir, name))
-    rows = spark.read.schema(columns).parquet(table.path)
-    return without_retired(rows, table).select(column_names(columns))
+    return without_retired(spark.read.schema(columns).parquet(table.path), table)
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table ``name``."""
-    return _read(spark, data_dir, name, INPUTS[name])
+    return _read(spark, data_dir, name, INPUTS[name]).select(column_names(INPUTS[name]))
+
+
+def _date_folders(spark: SparkSession, data_dir: str, name: str) -> dict[str, str]:
+    """The folder of each date of a table, newest first; none if it is not partitioned by date."""
+    table, pattern = Folder(spark, input_path(data_dir, name)), f"{_DATED_BY[name][1]}=*-??-??"
+    folders = set(table.names(pattern)) - set(table.folders_with(RETIRED_MARKER, pattern))
+    paths = {folder.partition("=")[2]: f"{table.path}/{folder}" for folder in folders}
+    return {day: paths[day] for day in sorted(paths, key=date_order, reverse=True)}
+
+
+def _read_folders(spark: SparkSession, columns: str, paths: list[str]) -> DataFrame:
+    if not paths:
+        return no_rows(spark, columns)
+    return spark.read.schema(columns).parquet(*paths, recursiveFileLookup=True)
 
 
 def read_dates(
-    spark: SparkSession, data_dir: str, name: str, first: date | None, last: date | None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    first: date | None,
+    last: date | None,
+    schemas: Mapping[str, str] = INPUTS,
 ) -> DataFrame:
-    """The readings or alerts of the UTC dates ``first`` to ``last``; None is unbounded.
+    """The readings, windows or alerts of the UTC dates ``first`` to ``last``; None is unbounded.
 
     Of a table that is partitioned by date, the folders of other dates are not even listed.
     """
-    time, partition = _DATED_BY[name]
-    table = Folder(spark, input_path(data_dir, name))
-    folders = table.names(f"{partition}=*")
-    if not folders:
-        return between_dates(read_input(spark, data_dir, name), time, first, last)
-    lowest, highest = (f"{partition}={day}" for day in (first or date.min, last or date.max))
-    wanted = [f"{table.path}/{folder}" for folder in folders if lowest <= folder <= highest]
-    if not wanted:
-        return no_rows(spark, INPUTS[name])
-    return spark.read.schema(INPUTS[name]).parquet(*wanted, recursiveFileLookup=True)
+    if folders := _date_folders(spark, data_dir, name):
+        wanted = dates_between(folders, first, last)
+        return _read_folders(spark, schemas[name], [folders[day] for day in wanted])
+    rows = _read(spark, data_dir, name, schemas[name]).select(column_names(schemas[name]))
+    return between_dates(rows, _DATED_BY[name][0], first, last)
+
+
+def read_days(spark: SparkSession, data_dir: str, name: str, days: Collection[str]) -> DataFrame:
+    """Like :func:`read_dates`, for single dates that are given as text."""
+    if folders := _date_folders(spark, data_dir, name):
+        return _read_folders(spark, INPUTS[name], [folders[day] for day in folders if day in days])
+    return on_dates(read_input(spark, data_dir, name), _DATED_BY[name][0], days)
+
+
+def read_newest(
+    spark: SparkSession, data_dir: str, name: str, suffices: Callable[[DataFrame], bool]
+) -> DataFrame:
+    """The newest 1, 2, 4 or more dates of a table: as few as ``suffices``, or else all."""
+    paths = list(_date_folders(spark, data_dir, name).values())
+    days = 1
+    while days < len(paths):
+        if suffices(rows := _read_folders(spark, INPUTS[name], paths[:days])):
+            return rows
+        days *= 2
+    return read_input(spark, data_dir, name)
 
 
 def stream_input(
@@ -73,33 +107,32 @@ def stream_input(
     return reader.parquet(f"{escape_glob(str(data_dir))}/{{{name}.parquet}}")
 
 
-def _spread_if_small(messages: DataFrame, data_dir: str) -> DataFrame:
-    """Deal out a recording that is so small that a few tasks would decode it while cores idle."""
-    spark = messages.sparkSession
-    size = Folder(spark, input_path(data_dir, "sensor_messages")).size()
-    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
-    splits = 1 + size // _SMALLEST_SPLIT
-    return messages.repartition(tasks, "msg_offset") if tasks > 2 * splits else messages
-
-
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recorded topic, ready to be decoded."""
-    return _spread_if_small(read_input(spark, data_dir, "sensor_messages"), data_dir)
+    """The recorded topic."""
+    return read_input(spark, data_dir, "sensor_messages")
 
 
 def stream_messages(spark: SparkSession, data_dir: str, in_portions: bool = False) -> DataFrame:
-    """The recorded topic as a stream, ready to be decoded.
+    """The recorded topic as a stream.
 
     It comes as one batch, so that no message is late. A job that takes messages however late they
     are should ask for it ``in_portions``, which bounds its batches and saves progress on the way.
     """
     portion = _PORTION_PER_CORE * spark.sparkContext.defaultParallelism if in_portions else None
-    return _spread_if_small(stream_input(spark, data_dir, "sensor_messages", portion), data_dir)
+    return stream_input(spark, data_dir, "sensor_messages", portion)
 
 
 def register_views(spark: SparkSession, data_dir: str) -> None:
-    """Make the tables that a data folder holds available to ``spark.sql`` under their names."""
+    """Make the tables that a data folder holds available to ``spark.sql`` under their names.
+
+    Tables of events also have their date, such as ``event_date``. A filter on that column opens
+    only the folders of its dates.
+    """
     folder = Folder(spark, data_dir)
     for name, columns in (INPUTS | LIVE_OUTPUTS).items():
         if folder.holds(f"{name}.parquet"):
-            _read(spark, data_dir, name, columns).createOrReplaceTempView(name)
+            rows, shown = _read(spark, data_dir, name, columns), column_names(columns)
+            if name in _DATED_BY:
+                time, day = _DATED_BY[name]
+                shown = [*shown, day if day in rows.columns else F.to_date(time).alias(day)]
+            rows.select(shown).createOrReplaceTempView(name)

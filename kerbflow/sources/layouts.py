@@ -12,9 +12,8 @@ from kerbflow.sources.tables import Layout
 
 def by_date(columns: str, date_column: str, time: str, stamp: str | None = None) -> Layout:
     """A table of ``columns`` that is partitioned by the date of the column ``time``."""
-    return Layout(
-        f"{columns}, {date_column} date", (date_column,), {date_column: f"to_date({time})"}, stamp
-    )
+    derived = {date_column: f"to_date({time})"}
+    return Layout(f"{columns}, {date_column} date", (date_column,), derived, stamp, gather=True)
 
 
 def per_batch(layout: Layout) -> Layout:
@@ -27,6 +26,11 @@ def per_batch(layout: Layout) -> Layout:
     )
 
 
+def change_log(layout: Layout, *key: str) -> Layout:
+    """``layout`` for a table to which each micro-batch adds just the rows that it has changed."""
+    return replace(per_batch(layout), key=(*layout.partition_by, *key))
+
+
 def _optional(layout: Layout, *names: str) -> Layout:
     """``layout`` with nulls in the columns ``names`` where the rows do not bring them along."""
     return replace(layout, derived={**layout.derived, **dict.fromkeys(names, "null")})
@@ -47,6 +51,8 @@ WINDOWS = by_date(
     stamp="processed_at",
 )
 
+WINDOW_VERSIONS = _optional(replace(WINDOWS, columns=f"id bigint, {WINDOWS.columns}"), "readings")
+
 ALERTS = _optional(
     by_date(LIVE_OUTPUTS["critical_traffic"], "alert_date", "alert_time", stamp="created_at"),
     "received_at",

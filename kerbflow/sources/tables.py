@@ -1,6 +1,7 @@
 """Partitioned output tables, and the ways of writing to them that are safe to repeat."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
@@ -9,16 +10,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbflow.functions.times import utc_now
-from kerbflow.session import cached, no_rows, work_folder
-from kerbflow.sources.files import SUCCESS_MARKER, Folder
+from kerbflow.operators.ranking import first_per_key
+from kerbflow.session import cached, materialize, no_rows, temporary_tables, work_folder
+from kerbflow.sources.files import RETIRED_MARKER, SUCCESS_MARKER, Folder
 
-RETIRED_MARKER = "_RETIRED"
 _PROGRESS_FOLDER = "_progress"
 
 # How Spark spells a null in the name of a partition.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class RetiredPartitionError(RuntimeError):
+    """Rows were to be added to a partition that has expired but has not been purged yet."""
+
+
 @dataclass(frozen=True)
 class Layout:
     """How a table is stored.
@@ -26,7 +31,10 @@ class Layout:
     ``columns`` lists every column, those in ``partition_by`` included. ``derived`` gives SQL
     expressions for columns that follow from the others. ``stamp`` names the column that takes the
     time of writing where the rows do not bring it along. With ``gather``, a shuffle brings the rows
-    of a partition together in files of a good size; ``sort_by`` orders the rows within each file.
+    of a partition together in files of a good size.
+
+    A table with a ``key`` is a log of changes. Writers only add rows, and readers get the one of
+    each key that is greatest in ``newest_by``.
     """
 
     columns: str
@@ -34,9 +42,8 @@ class Layout:
     derived: Mapping[str, str] = field(default_factory=dict)
     stamp: str | None = None
     gather: bool = False
-    sort_by: tuple[str, ...] = ()
-    file_format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
+    key: tuple[str, ...] = ()
+    newest_by: tuple[str, ...] = ("batch_id",)
 
 
 def _retired_partitions(folder: Folder) -> list[list[str]]:
@@ -87,28 +94,53 @@ class Table:
         return not self._folder.holds(f"{self._partition}=*")
 
     def read(self) -> DataFrame:
-        """The rows that the table holds now, without those of retired partitions."""
-        return without_retired(self._load([self.path]), self._folder)
+        """The rows that the table holds now. No reader gets those of retired partitions."""
+        return self._newest(without_retired(self._load([self.path]), self._folder))
 
     def read_partitions(self, values: Iterable) -> DataFrame:
-        """The rows of the given top-level partitions, retired or not. No other one is listed."""
-        names = (self._folder_name(value) for value in values)
-        paths = [f"{self.path}/{name}" for name in names if self._folder.holds(name)]
-        return self._load(paths) if paths else no_rows(self.spark, self.layout.columns)
+        """The rows of the given top-level partitions. No other one is listed."""
+        return self._newest(self._load_partitions(values))
+
+    def read_before(self, batch_id: int, values: Iterable) -> DataFrame:
+        """What the given top-level partitions held before a micro-batch, even in its replay."""
+        return self._newest(self._load_partitions(values).where(F.col("batch_id") < batch_id))
+
+    def partitions(self) -> list[str | None]:
+        """The top-level partitions that are in use. Runs no Spark job."""
+        names = self._folder.names(f"{self._partition}=*")
+        values = sorted({unquote(name).partition("=")[2] for name in names} - set(self.retired()))
+        return [None if value == _NULL_PARTITION else value for value in values]
+
+    def partitions_of(self, rows: DataFrame) -> list[str | None]:
+        """The top-level partitions into which ``rows`` fall.
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The top-level partitions into which ``rows`` fall: a list of dates or buckets."""
+        They are text, because a sensor can send dates that Python's own type cannot hold.
+        """
         value = F.expr(self.layout.derived.get(self._partition, self._partition))
-        return [row[0] for row in rows.select(value).distinct().collect()]
+        return [row[0] for row in rows.select(value.cast("string")).distinct().collect()]
 
     def append(self, rows: DataFrame) -> int:
         """Add ``rows``. This is the only write that doubles rows when it is repeated."""
+        retired = set(self.retired())
+        if retired and (closed := retired.intersection(self.partitions_of(rows))):
+            raise RetiredPartitionError(f"{', '.join(sorted(closed))} has expired in {self.path}")
         return self._write(rows, "append")
 
     def replace_partitions(self, rows: DataFrame) -> int:
         """Make ``rows`` the content of the partitions they fall into, leaving all others."""
         return self._write(rows, "overwrite")
 
+    def replace_all(self, rows: DataFrame) -> int:
+        """Make ``rows`` the content of all partitions; one that gets none is rewritten empty."""
+        if self.is_empty():
+            return self.replace_partitions(rows)
+        with temporary_tables():
+            rows = materialize(rows, "replacement")
+            nothing = no_rows(self.spark, self.layout.columns).drop(self._partition)
+            for value in set(self.partitions()) - set(self.partitions_of(rows)):
+                nothing.write.parquet(f"{self.path}/{self._folder_name(value)}", "overwrite")
+            return self.replace_partitions(rows)
+
     def append_batch(self, rows: DataFrame, batch_id: int) -> int:
         """Add a micro-batch to a table partitioned by ``batch_id``; a replay takes its place."""
         return self.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
@@ -120,7 +152,8 @@ class Table:
         """
         if self.is_empty():
             return self.append(rows)
-        with cached(rows):
+        with temporary_tables():
+            rows = materialize(rows, "to-insert")
             stored = self.read_partitions(self.partitions_of(rows)).select(*key).distinct()
             return self.append(rows.join(stored, list(key), "left_anti"))
 
@@ -155,11 +188,11 @@ class Table:
     def retire(self, values: Iterable) -> None:
         """Take whole top-level partitions out of the table.
 
-        Each one gets a marker file that hides it from :meth:`read`. Its bytes stay until the
-        owner of the storage purges the marked folders, so a wrong date can still be undone.
+        Those that were written through this object are removed. Those of earlier runs are marked,
+        which closes them to all readers and to new rows until the owner of the storage purges them.
         """
         for value in values:
-            self._folder.touch(f"{self._folder_name(value)}/{RETIRED_MARKER}")
+            self._folder.retire(self._folder_name(value))
 
     def retired(self) -> list[str]:
         """The retired partitions that have not been purged yet."""
@@ -182,8 +215,19 @@ class Table:
         return f"{self._partition}={_NULL_PARTITION if value is None else value}"
 
     def _load(self, paths: list[str]) -> DataFrame:
-        options = {"basePath": self.path, **self.layout.options}
-        return self.spark.read.load(paths, self.layout.file_format, self.schema, **options)
+        return self.spark.read.load(paths, "parquet", self.schema, basePath=self.path)
+
+    def _load_partitions(self, values: Iterable) -> DataFrame:
+        paths = [
+            f"{self.path}/{name}"
+            for name in map(self._folder_name, values)
+            if self._folder.holds(name) and not self._folder.holds(f"{name}/{RETIRED_MARKER}")
+        ]
+        return self._load(paths) if paths else no_rows(self.spark, self.layout.columns)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        key, order = self.layout.key, [F.desc(name) for name in self.layout.newest_by]
+        return first_per_key(rows, key, order).drop("batch_id") if key else rows
 
     def _replace_from(self, staged: str) -> int:
         return self.replace_partitions(self.spark.read.schema(self.schema).parquet(staged))
@@ -195,10 +239,10 @@ class Table:
             rows = rows.hint("rebalance", *layout.partition_by)
         written = Observation()
         rows = rows.observe(written, F.count("*").alias("rows"))
-        if layout.sort_by:
-            rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
-        options = {"partitionOverwriteMode": "dynamic", **layout.options}
-        rows.write.save(self.path, layout.file_format, mode, list(layout.partition_by), **options)
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        # A stream never retires anything, so its batches are spared the listings.
+        with nullcontext() if "batch_id" in self.schema.names else self._folder.adding():
+            writer.parquet(self.path, mode, list(layout.partition_by))
         return written.get["rows"]
 
 

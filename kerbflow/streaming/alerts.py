@@ -1,6 +1,11 @@
-"""Streams that turn the flood of alerts into incidents, notifications, call-outs and warnings."""
+"""Streams that turn the flood of alerts into incidents, notifications, call-outs and warnings.
 
-from pyspark.sql import DataFrame, SparkSession
+Their tables are logs of changes: a batch adds only the rows that it has changed.
+"""
+
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,7 +13,7 @@ from kerbflow.functions.times import day_of, minutes, window_start
 from kerbflow.operators.cooldown import notify_with_pause
 from kerbflow.operators.joins import join_skewed
 from kerbflow.operators.messages import slow_messages
-from kerbflow.operators.ranking import first_per_key, top_per_key
+from kerbflow.operators.ranking import top_per_key
 from kerbflow.operators.roads import RoadsAt, directed_pairs
 from kerbflow.operators.sequences import chain_spans
 from kerbflow.plans.reports.building import REPORT_KEY
@@ -16,33 +21,74 @@ from kerbflow.rules import DEFAULT_RULES, Rules
 from kerbflow.session import cached, materialize
 from kerbflow.sources import layouts
 from kerbflow.sources.inputs import read_input, stream_messages
+from kerbflow.sources.schemas import column_names
 from kerbflow.sources.tables import Layout, Table, output_table
 from kerbflow.streaming.running import start_stream
-from kerbflow.streaming.state import CarriedRows, upsert_batch, within_reach
+from kerbflow.streaming.state import CarriedRows, StreamClock
+
+log = logging.getLogger(__name__)
 
 _INCIDENT_COLUMNS = (
     "sensor_id string, first_time timestamp_ntz, last_time timestamp_ntz, alerts bigint, "
     "lowest_speed double, most_vehicles int"
 )
-INCIDENTS = layouts.by_date(f"{_INCIDENT_COLUMNS}, absorbed boolean", "start_date", "first_time")
+_INCIDENT_KEY = ["sensor_id", "first_time"]
+INCIDENTS = layouts.change_log(
+    layouts.by_date(f"{_INCIDENT_COLUMNS}, absorbed boolean", "start_date", "first_time"),
+    *_INCIDENT_KEY,
+)
 
 _NOTIFICATION_COLUMNS = "sensor_id string, event_time timestamp_ntz, alerts bigint"
-NOTIFICATIONS = layouts.by_date(_NOTIFICATION_COLUMNS, "event_date", "event_time")
+_INSTANT = ["sensor_id", "event_time"]
+NOTIFICATIONS = layouts.change_log(
+    layouts.by_date(_NOTIFICATION_COLUMNS, "event_date", "event_time"), *_INSTANT
+)
 
-ALERT_TALLIES = Layout(
+_TALLY_COLUMNS = (
     "sensor_id string, alerts bigint, earliest array<timestamp_ntz>, triggered_at timestamp_ntz, "
-    "batch_id bigint, report_date date",
-    ("report_date",),
-    {"triggered_at": "null"},
+    "report_date date"
 )
+ALERT_TALLIES = layouts.change_log(Layout(_TALLY_COLUMNS, ("report_date",)), "sensor_id")
 
-_WINDOW_COUNT_COLUMNS = "sensor_id string, window_start timestamp_ntz, alerts bigint"
-SPILLBACKS = layouts.by_date(
+_WINDOW_COUNT_COLUMNS = "sensor_id string, window_start timestamp_ntz, alerts bigint, grew boolean"
+_SPILLBACK_COLUMNS = (
     "from_sensor string, to_sensor string, window_start timestamp_ntz, from_alerts bigint, "
-    "to_alerts bigint",
-    "window_date",
+    "to_alerts bigint"
+)
+SPILLBACKS = layouts.change_log(
+    layouts.by_date(_SPILLBACK_COLUMNS, "window_date", "window_start"),
     "window_start",
+    "from_sensor",
+    "to_sensor",
+)
+
+_ALERT_COLUMNS = (
+    "msg_partition int, msg_offset bigint, broker_time timestamp_ntz, sensor_id string, "
+    "event_time timestamp_ntz, vehicle_count int, avg_speed double"
 )
+_LATE_ALERTS = layouts.per_batch(layouts.by_date(_ALERT_COLUMNS, "arrival_date", "broker_time"))
+
+
+def late_alerts(table: Table) -> Table:
+    """The alerts that came too late for the stream of ``table``, which keeps them beside it."""
+    return Table(table.spark, f"{table.path}_late", _LATE_ALERTS)
+
+
+def _alerts_of(messages: DataFrame, rules: Rules) -> DataFrame:
+    return slow_messages(messages, rules).select(column_names(_ALERT_COLUMNS))
+
+
+def _not_before(time: str, limit: Column) -> Column:
+    return F.coalesce(F.col(time) >= limit, F.lit(True))
+
+
+def _admit(batch: DataFrame, batch_id: int, table: Table, rules: Rules) -> tuple[DataFrame, Column]:
+    """The alerts within the allowed lateness, and its limit. The others go to the late alerts."""
+    batch = materialize(batch, "alerts")
+    limit = StreamClock(table).advance(batch, batch_id) - minutes(rules.lateness_minutes)
+    if late := late_alerts(table).append_batch(batch.where(F.col("event_time") < limit), batch_id):
+        log.warning("batch %d had %d alerts that were too late for %s", batch_id, late, table.path)
+    return batch.where(_not_before("event_time", limit)), limit
 
 
 def start_incidents(
@@ -57,12 +103,9 @@ def start_incidents(
     Spark's session windows show a session only once it is over, but an incident matters most while
     it lasts. So the incidents that an alert can still reach are carried from batch to batch. When a
     late alert moves an incident's start or joins two, the rows that no longer stand for an incident
-    are marked ``absorbed``. An alert is too late once it trails the newest alert of earlier batches
-    by more than the allowed lateness.
+    are marked ``absorbed``. Alerts beyond the allowed lateness go to :func:`late_alerts`.
     """
     recent_incidents = CarriedRows(table, _INCIDENT_COLUMNS)
-    key = ["sensor_id", "first_time"]
-    lateness = rules.lateness_minutes
     merged = [
         F.sum("alerts").alias("alerts"),
         F.min("lowest_speed").alias("lowest_speed"),
@@ -70,23 +113,25 @@ def start_incidents(
     ]
 
     def write(batch: DataFrame, batch_id: int) -> int:
+        alerts, limit = _admit(batch, batch_id, table, rules)
+        single_alerts = alerts.select(
+            "sensor_id",
+            F.col("event_time").alias("first_time"),
+            F.col("event_time").alias("last_time"),
+            F.lit(1).alias("alerts"),
+            F.col("avg_speed").alias("lowest_speed"),
+            F.col("vehicle_count").alias("most_vehicles"),
+        )
         recent = recent_incidents.before(batch_id)
-        still_open = within_reach(recent, "last_time", lateness + gap_minutes, of=recent)
-        spans = still_open.unionByName(within_reach(batch, "last_time", lateness, of=recent))
-        incidents = recent_incidents.save(chain_spans(spans, gap_minutes, *merged), batch_id)
-        absorbed = still_open.join(incidents, key, "left_anti").withColumn("absorbed", F.lit(True))
-        changes = incidents.withColumn("absorbed", F.lit(False)).unionByName(absorbed)
-        return upsert_batch(table, changes, batch_id, key)
-
-    single_alerts = slow_messages(messages, rules).select(
-        "sensor_id",
-        F.col("event_time").alias("first_time"),
-        F.col("event_time").alias("last_time"),
-        F.lit(1).alias("alerts"),
-        F.col("avg_speed").alias("lowest_speed"),
-        F.col("vehicle_count").alias("most_vehicles"),
-    )
-    return start_stream(single_alerts, table, write, live=live)
+        still_open = recent.where(_not_before("last_time", limit - minutes(gap_minutes)))
+        chains = chain_spans(still_open.unionByName(single_alerts), gap_minutes, *merged)
+        incidents = recent_incidents.save(chains, batch_id)
+        absorbed = still_open.join(incidents, _INCIDENT_KEY, "left_anti")
+        changed = incidents.subtract(still_open).withColumn("absorbed", F.lit(False))
+        changes = changed.unionByName(absorbed.withColumn("absorbed", F.lit(True)))
+        return table.append_batch(changes, batch_id)
+
+    return start_stream(_alerts_of(messages, rules), table, write, live=live)
 
 
 def current_incidents(incidents: DataFrame) -> DataFrame:
@@ -95,38 +140,55 @@ def current_incidents(incidents: DataFrame) -> DataFrame:
     return renamed.where(~F.col("absorbed")).drop("absorbed", "start_date")
 
 
+def _held_back_by(pause_minutes: int) -> Column:
+    """The one of the notifications ``sent`` that an alert counts for; null if it may notify."""
+    time, pause = F.col("event_time"), minutes(pause_minutes)
+    previous = F.array_max(F.filter("sent", lambda sent: sent <= time))
+    following = F.array_min(F.filter("sent", lambda sent: sent > time))
+    is_close = (time < previous + pause) | (following < time + pause)
+    return F.when(is_close | (time < F.col("memory_start")), F.coalesce(previous, following))
+
+
 def start_notifications(
     messages: DataFrame,
     table: Table,
     pause_minutes: int = 15,
+    remembered: int = 4,
     rules: Rules = DEFAULT_RULES,
     live: bool = False,
 ) -> StreamingQuery:
     """Keep a table of notifications, at most one per sensor and pause.
 
-    A notification cannot be taken back. An alert that arrives after a later one has notified is
-    therefore counted as held back by that one, so that every alert is still accounted for.
+    A notification cannot be taken back, so a late alert notifies only if it is a full pause away
+    from those on both sides. Otherwise it counts for the one before it, or else the one after it.
+    Each sensor's last ``remembered`` notifications are carried along, and those dated in the future
+    apart from them. An even older alert counts for the oldest, so every alert is accounted for.
     """
-    recent_notifications = CarriedRows(table, _NOTIFICATION_COLUMNS)
-    key = ["sensor_id", "event_time"]
-    time, paused_since = F.col("event_time"), F.col("paused_since")
-    counts_at = F.when(time < paused_since + minutes(pause_minutes), paused_since).otherwise(time)
+    recent_notifications, clock = CarriedRows(table, _NOTIFICATION_COLUMNS), StreamClock(table)
+    time, total = F.col("event_time"), F.sum("alerts").alias("alerts")
+    is_oldest = ~F.col("is_ahead") & (F.col("place") == remembered)
 
     def write(batch: DataFrame, batch_id: int) -> int:
-        last = first_per_key(recent_notifications.before(batch_id), ["sensor_id"], [time.desc()])
-        pauses = last.select("sensor_id", time.alias("paused_since"))
-        arrived = join_skewed(batch, pauses, ["sensor_id"], "left").select(
-            "sensor_id", counts_at.alias("event_time"), "alerts"
+        counts = F.count("*").alias("alerts"), F.max("broker_time").alias("broker_time")
+        instants = materialize(batch.groupBy(*_INSTANT).agg(*counts), "alerts")
+        recent = recent_notifications.before(batch_id)
+        recent = recent.withColumn("is_ahead", time > clock.advance(instants, batch_id))
+        known = top_per_key(recent, ["sensor_id", "is_ahead"], [time.desc()], remembered)
+        memory = known.groupBy("sensor_id").agg(
+            F.collect_list(time).alias("sent"), F.max(F.when(is_oldest, time)).alias("memory_start")
         )
-        instants = last.unionByName(arrived).groupBy(*key).agg(F.sum("alerts").alias("alerts"))
-        with cached(instants):
-            notified = notify_with_pause(instants, pause_minutes)
-            notified = recent_notifications.save(notified, batch_id)
-        changed = notified.join(last, [*key, "alerts"], "left_anti")
-        return upsert_batch(table, changed, batch_id, key)
-
-    alerts = slow_messages(messages, rules).select(*key, F.lit(1).alias("alerts"))
-    return start_stream(alerts, table, write, live=live)
+        judged = join_skewed(instants, memory, ["sensor_id"], "left").select(
+            *_INSTANT, "alerts", _held_back_by(pause_minutes).alias("holder")
+        )
+        judged = materialize(judged, "alerts")
+        held = judged.select("sensor_id", F.col("holder").alias("event_time"), "alerts").dropna()
+        new = notify_with_pause(judged.where(F.isnull("holder")).drop("holder"), pause_minutes)
+        known = known.select(held.columns)
+        notified = known.unionByName(held).unionByName(new).groupBy(*_INSTANT).agg(total)
+        notified = recent_notifications.save(notified, batch_id)
+        return table.append_batch(notified.subtract(known), batch_id)
+
+    return start_stream(_alerts_of(messages, rules), table, write, live=live)
 
 
 def sent_notifications(notifications: DataFrame) -> DataFrame:
@@ -144,24 +206,11 @@ def start_call_outs(
     """Tally each sensor's alerts per day, setting ``triggered_at`` once they call for police.
 
     Like the nightly report, the tally counts an alert however late it is. It keeps only the few
-    earliest times, and the number of the last batch it took in, so that a replay adds nothing.
+    earliest times.
     """
     needed = rules.intervention_alerts
     no_times = F.array().cast("array<timestamp_ntz>")
-
-    def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
-        unseen = new.join(stored, [*REPORT_KEY, "batch_id"], "left_anti")
-        times = F.sort_array(F.flatten(F.collect_list("earliest")))
-        return (
-            stored.unionByName(unseen)
-            .groupBy(*REPORT_KEY)
-            .agg(
-                F.sum("alerts").alias("alerts"),
-                F.slice(times, 1, needed).alias("earliest"),
-                F.max("batch_id").alias("batch_id"),
-            )
-            .withColumn("triggered_at", F.get("earliest", needed - 1))
-        )
+    times = F.slice(F.sort_array(F.flatten(F.collect_list("earliest"))), 1, needed)
 
     def write(batch: DataFrame, batch_id: int) -> int:
         with cached(batch):
@@ -171,8 +220,16 @@ def start_call_outs(
             earliest = top_per_key(batch, REPORT_KEY, ["event_time"], needed).select(
                 *REPORT_KEY, F.lit(0).alias("alerts"), F.array("event_time").alias("earliest")
             )
-            parts = counts.unionByName(earliest).withColumn("batch_id", F.lit(batch_id))
-            return table.merge_batch(parts, batch_id, add_up)
+            stored = table.read_before(batch_id, table.partitions_of(batch))
+            touched = stored.join(counts, REPORT_KEY, "left_semi").drop("triggered_at")
+            tallies = (
+                counts.unionByName(earliest)
+                .unionByName(touched)
+                .groupBy(*REPORT_KEY)
+                .agg(F.sum("alerts").alias("alerts"), times.alias("earliest"))
+                .withColumn("triggered_at", F.get("earliest", needed - 1))
+            )
+            return table.append_batch(tallies, batch_id)
 
     alerts = slow_messages(messages, rules).select(
         day_of("event_time").alias("report_date"), "sensor_id", "event_time"
@@ -191,17 +248,13 @@ def triggered_call_outs(tallies: DataFrame) -> DataFrame:
 
 
 def match_spillbacks(counts: DataFrame, roads_out: RoadsAt, window_minutes: int) -> DataFrame:
-    """The roads whose start alerted one window after their end, from ``alerts`` per window."""
-    start = F.col("window_start")
-    behind = counts.select(
-        F.col("sensor_id").alias("from_sensor"), start, F.col("alerts").alias("from_alerts")
-    )
-    ahead = counts.select(
-        F.col("sensor_id").alias("to_sensor"),
-        (start + minutes(window_minutes)).alias("window_start"),
-        F.col("alerts").alias("to_alerts"),
-    )
-    return roads_out.join(behind).join(ahead, ["window_start", "to_sensor"])
+    """The roads whose start alerted one window after their end, if either count ``grew``."""
+    counts = counts.select("sensor_id", "window_start", "alerts", "grew")
+    behind = counts.toDF("from_sensor", "window_start", "from_alerts", "from_grew")
+    ahead = counts.toDF("to_sensor", "window_start", "to_alerts", "to_grew")
+    ahead = ahead.withColumn("window_start", F.col("window_start") + minutes(window_minutes))
+    matches = roads_out.join(behind).join(ahead, ["window_start", "to_sensor"])
+    return matches.where(F.col("from_grew") | F.col("to_grew"))
 
 
 def start_spillbacks(
@@ -214,27 +267,28 @@ def start_spillbacks(
     """Keep a table of warnings that a queue has reached back along a road.
 
     Alerts are counted per sensor and window before any join, so a road meets two counts instead of
-    every pair of alerts at its ends. The counts of the last few windows are carried along.
+    every pair of alerts at its ends. The counts of the last few windows are carried along. Alerts
+    beyond the allowed lateness go to :func:`late_alerts`.
     """
     recent_counts = CarriedRows(table, _WINDOW_COUNT_COLUMNS)
     roads_out = RoadsAt(materialize(directed_pairs(links), "roads"), "from_sensor")
     length = rules.window_minutes
-    lateness = rules.lateness_minutes + length
 
     def write(batch: DataFrame, batch_id: int) -> int:
-        recent = recent_counts.before(batch_id)
+        alerts, limit = _admit(batch, batch_id, table, rules)
+        new = alerts.select("sensor_id", window_start("event_time", length), F.lit(1), F.lit(True))
         counts = (
-            within_reach(recent, "window_start", lateness + length, of=recent)
-            .unionByName(within_reach(batch, "window_start", lateness, of=recent))
+            recent_counts.before(batch_id)
+            .where(_not_before("window_start", limit - minutes(2 * length)))
+            .withColumn("grew", F.lit(False))
+            .union(new)
             .groupBy("sensor_id", "window_start")
-            .agg(F.sum("alerts").alias("alerts"))
+            .agg(F.sum("alerts").alias("alerts"), F.bool_or("grew").alias("grew"))
         )
         warnings = match_spillbacks(recent_counts.save(counts, batch_id), roads_out, length)
-        return upsert_batch(table, warnings, batch_id, ["window_start", "from_sensor", "to_sensor"])
+        return table.append_batch(warnings, batch_id)
 
-    start = window_start("event_time", length).alias("window_start")
-    alerts = slow_messages(messages, rules).select("sensor_id", start, F.lit(1).alias("alerts"))
-    return start_stream(alerts, table, write, live=live)
+    return start_stream(_alerts_of(messages, rules), table, write, live=live)
 
 
 def stream_alert_incidents(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -1,29 +1,97 @@
-"""Compacts the live job's tables, which gain a few small files with every micro-batch."""
+"""Compacts the tables of streams, which gain a few small files with every micro-batch."""
 
 from dataclasses import replace
 from datetime import date
 
-from kerbflow.sources import layouts
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kerbflow.operators.dates import dates_between
+from kerbflow.plans.congestion.windows import latest_versions
+from kerbflow.session import work_folder
 from kerbflow.sources.inputs import input_path
 from kerbflow.sources.tables import Table
-from kerbflow.streaming.live_job import LiveTables
+from kerbflow.streaming.live_job import OUTPUTS, LiveTables, drain
+
+
+def archive_of(table: Table, path: str) -> Table:
+    """The table in ``path`` that holds the rows of a stream's ``table`` by date alone."""
+    if table.layout.partition_by[1:] != ("batch_id",):
+        raise ValueError(f"{table.path} is not kept by date and batch")
+    columns = table.layout.columns.removesuffix(", batch_id bigint")
+    by_date = table.layout.partition_by[:1]
+    layout = replace(table.layout, columns=columns, partition_by=by_date, key=(), gather=True)
+    archive = Table(table.spark, path, layout)
+    if archive.has_stream_progress():
+        raise ValueError(f"{archive.path} belongs to a live job and cannot be an archive")
+    return archive
+
+
+def compact(table: Table, path: str, first: date | None = None, last: date | None = None) -> int:
+    """Copy a range of dates, by default all, to the archive in ``path``, and count their rows.
+
+    A date gets as many files as its size calls for, and a log of changes only its newest rows. The
+    table stays as it is, so running this again picks up what has arrived late.
+    """
+    rows = table.read_partitions(dates_between(table.partitions(), first, last))
+    return archive_of(table, path).replace_partitions(rows)
 
 
-def archive_date(tables: LiveTables, archive_dir: str, day: date) -> dict[str, int]:
-    """Copy one date of the live tables into large files in the data folder ``archive_dir``.
+def _by_name(tables: LiveTables) -> dict[str, Table]:
+    return {
+        "traffic_raw": tables.readings,
+        "congestion_windows": tables.windows,
+        "critical_traffic": tables.alerts,
+    }
+
 
-    Queries over long periods should read the archive. The live tables stay as they are, so running
-    this again picks up what has arrived late. Returns the number of rows per table.
+def archive_dates(
+    tables: LiveTables, archive_dir: str, first: date | None = None, last: date | None = None
+) -> dict[str, int]:
+    """Compact dates of the live tables into the data folder ``archive_dir``; count rows by table.
+
+    The nightly job and queries over long periods should read that folder.
     """
-    sources = {
-        "traffic_raw": (tables.readings, layouts.READINGS),
-        "congestion_windows": (tables.windows, layouts.WINDOWS),
-        "critical_traffic": (tables.alerts, layouts.ALERTS),
+    return {
+        name: compact(table, input_path(archive_dir, name), first, last)
+        for name, table in _by_name(tables).items()
     }
-    written = {}
-    for name, (live, layout) in sources.items():
-        archive = Table(live.spark, input_path(archive_dir, name), replace(layout, gather=True))
-        if archive.has_stream_progress():
-            raise ValueError(f"{archive.path} belongs to a live job and cannot be an archive")
-        written[name] = archive.replace_partitions(live.read_partitions([day]))
-    return written
+
+
+def summarise_archive(tables: LiveTables, archive_dir: str) -> DataFrame:
+    """What the archive of the live tables holds for each date and sensor."""
+    key = ["archive_date", "sensor_id"]
+    readings, versions, alerts = (
+        archive_of(table, input_path(archive_dir, name))
+        .read()
+        .withColumnRenamed(table.layout.partition_by[0], "archive_date")
+        for name, table in _by_name(tables).items()
+    )
+    readings = readings.groupBy(key).agg(
+        F.count("*").alias("readings"),
+        F.sum("vehicle_count").alias("total_vehicles"),
+        F.sum(F.col("avg_speed").cast("decimal(8,2)")).alias("speed_sum"),
+        F.max("event_time").alias("last_event_time"),
+    )
+    is_critical = F.col("congestion_level") == "CRITICAL"
+    windows = (
+        latest_versions(versions)
+        .groupBy(key)
+        .agg(F.count("*").alias("window_count"), F.count_if(is_critical).alias("critical_windows"))
+    )
+    alerts = alerts.groupBy(key).agg(F.count("*").alias("alerts"))
+    return readings.join(windows, key, "left").join(alerts, key, "left").fillna(0)
+
+
+def archive_live_tables(
+    spark: SparkSession,
+    data_dir: str,
+    first: date | None = None,
+    last: date | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """Run the live job, compact its tables into an archive by date, and sum up what that holds."""
+    out = out or work_folder(spark, "live")
+    tables = drain(spark, data_dir, out, *OUTPUTS)
+    archive_dates(tables, f"{out}/archive", first, last)
+    return summarise_archive(tables, f"{out}/archive")

@@ -12,6 +12,7 @@ from kerbflow.operators.messages import (
     exact_speed_cents,
     valid_messages,
 )
+from kerbflow.operators.ranking import first_per_key
 from kerbflow.operators.totals import mean_speed, totals
 from kerbflow.rules import DEFAULT_RULES, Rules
 from kerbflow.session import materialize
@@ -20,7 +21,7 @@ from kerbflow.sources.inputs import read_input, stream_input, stream_messages
 from kerbflow.sources.schemas import JUNCTION
 from kerbflow.sources.tables import Layout, Table, output_table
 from kerbflow.streaming.running import WINDOW_TRIGGER_SECONDS, start_stream
-from kerbflow.streaming.state import keep_first_in_batch, with_clock
+from kerbflow.streaming.state import with_clock
 
 _READING_COLUMNS = f"{JUNCTION}, event_time timestamp_ntz, vehicle_count int, avg_speed double"
 
@@ -35,11 +36,14 @@ SLOWDOWNS = layouts.per_batch(
     )
 )
 
+# Batches write their changes to a ring of slots, and the whole board twice on each lap of it.
+_BATCHES_PER_BOARD = 32
 STATUS = Layout(
     f"{_READING_COLUMNS}, congestion_level string, msg_partition int, msg_offset bigint, "
-    "bucket int",
-    ("bucket",),
-    {"bucket": "pmod(hash(sensor_id), 4)"},
+    "batch_id bigint, slot int",
+    ("slot",),
+    key=("sensor_id",),
+    newest_by=("event_time", *MESSAGE_KEY),
 )
 
 SENDER_COUNTS = Layout(
@@ -92,13 +96,23 @@ def start_slowdowns(
 def start_status(
     messages: DataFrame, table: Table, rules: Rules = DEFAULT_RULES, live: bool = False
 ) -> StreamingQuery:
-    """Keep each sensor's newest message in ``table``. A late one never replaces a newer one."""
+    """Keep each sensor's newest message in ``table``. A late one never replaces a newer one.
+
+    A batch writes only the sensors that it heard from. Every so often one writes the whole board,
+    after which the slots before it can be used again, so the table does not grow with time.
+    """
     index = index_cents(exact_speed_cents(), F.col("vehicle_count"), rules=rules) / 100
     level = congestion_level(index, rules).alias("congestion_level")
-    newest_first = [F.desc("event_time"), F.desc("msg_partition"), F.desc("msg_offset")]
+    newest_first = [F.desc(name) for name in STATUS.newest_by]
+    slots = 2 * _BATCHES_PER_BOARD
 
     def write(batch: DataFrame, batch_id: int) -> int:
-        return keep_first_in_batch(table, batch, batch_id, ["sensor_id"], newest_first)
+        if batch_id % _BATCHES_PER_BOARD == 0:
+            since_last_board = range(max(batch_id - _BATCHES_PER_BOARD, 0), batch_id)
+            board = table.read_partitions(earlier % slots for earlier in since_last_board)
+            batch = batch.unionByName(board.drop("slot"))
+        newest = first_per_key(batch, STATUS.key, newest_first)
+        return table.append_batch(newest.withColumn("slot", F.lit(batch_id % slots)), batch_id)
 
     rows = valid_messages(messages).select(*READING_FIELDS, level, *MESSAGE_KEY)
     return start_stream(rows, table, write, live=live)

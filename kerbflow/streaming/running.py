@@ -6,7 +6,7 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbflow.session import default_settings, is_single_machine
+from kerbflow.session import default_settings, is_single_machine, temporary_tables
 from kerbflow.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -55,7 +55,9 @@ def start_stream(
     write = write or table.append_batch
 
     def write_and_report(batch: DataFrame, batch_id: int) -> None:
-        if written := write(batch, batch_id):
+        with temporary_tables():
+            written = write(batch, batch_id)
+        if written:
             log.info("batch %d wrote %d rows to %s", batch_id, written, table.path)
 
     trigger = {"processingTime": f"{every_seconds} seconds"} if live else {"availableNow": True}

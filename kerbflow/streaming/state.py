@@ -1,4 +1,4 @@
-"""What streams remember between micro-batches: watermarked windows, carried rows and keyed rows."""
+"""What streams remember between micro-batches: watermarked windows, carried rows and a clock."""
 
 from collections.abc import Sequence
 
@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
-from kerbflow.functions.times import minutes, to_instant, window_start
-from kerbflow.operators.ranking import first_per_key
+from kerbflow.functions.times import to_instant, window_start
 from kerbflow.rules import Rules
 from kerbflow.sources.tables import Layout, Table
 
@@ -31,33 +30,6 @@ def by_live_window(messages: DataFrame, keys: Sequence[str], rules: Rules) -> Gr
     )
 
 
-def within_reach(rows: DataFrame, time: str, reach_minutes: int, of: DataFrame) -> DataFrame:
-    """The ``rows`` whose ``time`` trails the newest in ``of`` by at most the reach; all if none.
-
-    With ``of`` the rows that earlier batches carried along, this is a watermark.
-    """
-    newest = F.coalesce(of.agg(F.max(time)).scalar(), time)
-    return rows.where(F.col(time) + minutes(reach_minutes) >= newest)
-
-
-def upsert_batch(table: Table, rows: DataFrame, batch_id: int, key: Sequence[str]) -> int:
-    """Insert a micro-batch into ``table``, replacing the stored rows that have the same ``key``."""
-
-    def new_rows_win(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return stored.join(new, list(key), "left_anti").unionByName(new)
-
-    return table.merge_batch(rows, batch_id, new_rows_win)
-
-
-def keep_first_in_batch(
-    table: Table, rows: DataFrame, batch_id: int, key: Sequence[str], order: Sequence[Column]
-) -> int:
-    """Merge a micro-batch into ``table`` so that each ``key`` keeps its first row by ``order``."""
-    return table.merge_batch(
-        rows, batch_id, lambda stored, new: first_per_key(stored.unionByName(new), key, order)
-    )
-
-
 class CarriedRows:
     """Rows that each micro-batch hands to the next, stored beside the table that they serve.
 
@@ -67,10 +39,10 @@ class CarriedRows:
     must save, even one without input.
     """
 
-    def __init__(self, table: Table, columns: str) -> None:
+    def __init__(self, table: Table, columns: str, name: str = "carried") -> None:
         columns = f"{columns}, batch_id bigint, slot int"
         layout = Layout(columns, ("slot",), {"slot": "batch_id % 2"})
-        self._slots = Table(table.spark, f"{table.path}/_carried", layout)
+        self._slots = Table(table.spark, f"{table.path}/_{name}", layout)
 
     def before(self, batch_id: int) -> DataFrame:
         """The rows that the batch before ``batch_id`` saved."""
@@ -84,3 +56,21 @@ class CarriedRows:
     def _saved_by(self, batch_id: int) -> DataFrame:
         slot = self._slots.read_partitions([batch_id % 2])
         return slot.where(F.col("batch_id") == batch_id).drop("batch_id", "slot")
+
+
+class StreamClock:
+    """How far event time has come in the stream that feeds a table.
+
+    No message counts as sent after it reached the broker. A sensor whose clock runs ahead therefore
+    cannot make the messages of all others look late.
+    """
+
+    def __init__(self, table: Table) -> None:
+        self._readings = CarriedRows(table, "reached timestamp_ntz", "clock")
+
+    def advance(self, messages: DataFrame, batch_id: int) -> Column:
+        """Take in a batch, and return the time reached before it; null at the very start."""
+        before = self._readings.before(batch_id)
+        times = before.union(messages.select(F.least("event_time", "broker_time")))
+        self._readings.save(times.agg(F.max("reached").alias("reached")), batch_id)
+        return before.agg(F.max("reached")).scalar()

@@ -17,7 +17,7 @@ from kerbflow.sources.schemas import INPUTS
 from kerbflow.sources.tables import Layout, Table, output_table
 from kerbflow.streaming.live_job import live_windows
 from kerbflow.streaming.running import WINDOW_TRIGGER_SECONDS, start_stream
-from kerbflow.streaming.state import CarriedRows, by_live_window, upsert_batch, with_clock
+from kerbflow.streaming.state import CarriedRows, by_live_window, with_clock
 
 CLOSED_WINDOWS = layouts.per_batch(layouts.WINDOWS)
 
@@ -29,11 +29,12 @@ CURRENT_WINDOWS = Layout(
     gather=True,
 )
 
-DISTRICT_WINDOWS = layouts.by_date(
+_DISTRICT_COLUMNS = (
     "district string, window_start timestamp_ntz, window_end timestamp_ntz, readings bigint, "
-    "alerts bigint, avg_vehicles double, avg_speed double, congestion_index double",
-    "window_date",
-    "window_start",
+    "alerts bigint, avg_vehicles double, avg_speed double, congestion_index double"
+)
+DISTRICT_WINDOWS = layouts.change_log(
+    layouts.by_date(_DISTRICT_COLUMNS, "window_date", "window_start"), "district", "window_start"
 )
 
 _LEVEL_COLUMNS = (
@@ -95,12 +96,8 @@ def start_district_windows(
         )
         .withColumn("congestion_index", index)
     )
-
-    def write(batch: DataFrame, batch_id: int) -> int:
-        return upsert_batch(table, batch, batch_id, ["district", "window_start"])
-
     return start_stream(
-        districts, table, write, live=live, every_seconds=WINDOW_TRIGGER_SECONDS, mode="update"
+        districts, table, live=live, every_seconds=WINDOW_TRIGGER_SECONDS, mode="update"
     )
 
 

@@ -23,28 +23,30 @@ def test_a_day_goes_from_the_topic_to_the_report(spark, run, tmp_path, capsys):
     Feed(spark, tmp_path).deliver(message("08:00", 10, 11.5), message("17:00", 90))
     out, archive = f"{tmp_path}/out", f"{tmp_path}/archive"
     assert run(f"live --data {tmp_path} --out {out} --drain --rule critical_speed=12") == 0
-    assert run(f"nightly --data {out} --out {out} --today 2025-03-19") == 0
-    exported = spark.read.csv(f"{out}/exports", header=True)
+    assert run(f"nightly --data {out} --out {out} --today 2025-03-19 --archive {archive}") == 0
+    exported = spark.read.csv(f"{out}/exports/traffic_report_{DAY}.csv", header=True)
     assert fetch(exported, "peak_hour_label", "critical_alerts_day") == [("17:00 - 18:00", "1")]
 
     assert run(f"archive --data {out} --out {archive} --date {DAY}") == 0
     assert run(f"backfill --data {archive} --out {archive} --first {DAY}") == 0
     assert run(f"sql --data {archive}", "SELECT total_vehicles_day * 1234 FROM nightly_report") == 0
     assert run(f"batches --data {out}") == 0
+    assert run(f"catchup --data {archive} --out {archive} --today 2025-03-25") == 0
     printed = capsys.readouterr().out
     assert "traffic_raw: 2 rows" in printed and "123400" in printed and "|windows" in printed
+    assert f"made traffic_report_{DAY}.csv" in printed
 
 
 def test_reports_are_restated_migrated_and_expired(spark, run, tmp_path, capsys):
     data_dir, out = write_folder(tmp_path, traffic_raw=[reading("13:00")]), f"{tmp_path}/out"
     made_too_early = frame(spark, "nightly_report", [report_row(generated_at=at("12:00"))])
     ReportStore.at(spark, out).reports.append(made_too_early)
-    report = f"{out}/exports/file_name=traffic_report_{DAY}.csv"
     assert run(f"restate --data {data_dir} --out {out}") == 0
-    assert run(f"migrate --reports {report} --out {out}") == 0
+    assert run(f"migrate --reports {out}/exports --out {out}") == 0
     assert run(f"expire --out {out} --today 2025-03-21 --rule retention_days=2") == 0
     assert capsys.readouterr().out == f"restated {DAY}\nexpired {DAY}\n"
-    assert fetch(report_csv_import(spark, out), "line_no", "peak_hour") == [(2, 13)]
+    imported = fetch(report_csv_import(spark, out), "file_name", "line_no", "peak_hour")
+    assert imported == [(f"traffic_report_{DAY}.csv", 2, 13)]
 
 
 def test_a_side_stream_gets_its_lookups_from_the_data_folder(spark, run, folders, tmp_path):

@@ -90,6 +90,17 @@ def test_a_live_job_carries_on_from_a_copied_database(spark, tmp_path):
     assert len(stored) == 3 and set(fetch(history)) < set(stored)
 
 
+def test_a_jvm_zone_with_daylight_saving_is_refused(spark, stored_alerts):
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Europe/Paris"))
+    try:
+        with pytest.raises(RuntimeError, match="daylight saving"):
+            stored_alerts.read()
+    finally:
+        zones.setDefault(usual)
+
+
 def test_the_login_is_not_shown():
     # The password is made up for the test.
     assert "open-sesame" not in repr(Database("jdbc:example", {"password": "open-sesame"}))

@@ -5,6 +5,7 @@ from datetime import date
 from fractions import Fraction
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from kerbflow.functions import labels, times
@@ -12,6 +13,7 @@ from kerbflow.functions.arithmetic import (
     divide_half_even,
     divide_half_up,
     from_cents,
+    packed_id,
     quotient_sort_key,
     to_cents,
 )
@@ -148,3 +150,14 @@ def test_only_exact_report_names_have_a_date(spark):
     others = [f"{name}.bak", f"{name}\n", f" {name}", name.upper(), name.replace("17", "30")]
     found = apply(spark, labels.report_file_date, "string", [name, *others])
     assert found == [date(2025, 2, 17), *[None] * len(others)]
+
+
+@pytest.mark.parametrize(("high", "low"), [(0, 4096), (0, -1), (2**51, 0)])
+def test_parts_that_do_not_fit_into_an_id_are_an_error(spark, high, low):
+    def pack(*parts: int) -> int:
+        columns = [F.lit(part).cast("long") for part in parts]
+        return spark.range(1).select(packed_id(*columns, 12)).first()[0]
+
+    assert pack(2**51 - 1, 4095) == 2**63 - 1
+    with pytest.raises(SparkRuntimeException, match="do not fit"):
+        pack(high, low)

@@ -9,18 +9,20 @@ import pytest
 
 from kerbflow.plans.ingest.migration import read_report_folder
 from kerbflow.plans.reports.building import REPORT_FIELDS, build_report
-from kerbflow.plans.reports.exporting import CSV_FIELDS, export_reports
+from kerbflow.plans.reports.exporting import CSV_FIELDS, ReportFolder
 from kerbflow.plans.reports.importing import report_csv_import
 from kerbflow.plans.reports.nightly import (
     NoReadingsError,
     ReportStore,
+    catch_up,
     nightly_report_backfill,
     restate,
     restate_store,
     run_nightly,
 )
-from kerbflow.plans.reports.retention import expire_report_dates
+from kerbflow.plans.reports.retention import expire_report_dates, report_table_retention
 from kerbflow.sources.inputs import read_input
+from kerbflow.sources.tables import RetiredPartitionError
 from tests.support.results import data_files, fetch
 from tests.support.rows import DAY, alert, at, frame, reading, report_row, write_folder
 
@@ -37,7 +39,7 @@ def inputs(spark, readings, alerts=()):
 
 
 def exported_parts(store: ReportStore, day: date) -> list[Path]:
-    return sorted(Path(store.exports.path).glob(f"file_name=traffic_report_{day}.csv/part-*"))
+    return sorted(Path(store.exports.path).glob(f"traffic_report_{day}.csv/part-*"))
 
 
 def test_the_peak_is_the_busiest_hour_and_name_with_means_rounded_half_even(spark):
@@ -60,7 +62,7 @@ def test_police_are_called_from_the_fifth_alert_of_the_day(spark):
 def test_a_date_without_readings_fails_before_any_output(spark, store):
     with pytest.raises(NoReadingsError):
         run_nightly(*inputs(spark, [reading("2025-03-17 23:59")]), store, DAY, TODAY)
-    assert store.reports.is_empty() and store.exports.is_empty()
+    assert store.reports.is_empty() and store.exports.names() == []
 
 
 def test_a_retry_keeps_stored_rows_and_exports_one_report(spark, store):
@@ -82,17 +84,58 @@ def test_a_retry_keeps_stored_rows_and_exports_one_report(spark, store):
 
 def test_exports_expire_after_thirty_days(spark, store):
     old = [report_row(TODAY - timedelta(days=age)) for age in (30, 31)]
-    export_reports(frame(spark, "nightly_report", old), store.exports)
+    store.exports.export(frame(spark, "nightly_report", old))
     run_nightly(*inputs(spark, [reading("08:00")]), store, DAY, TODAY)
     assert fetch(store.exports.read(), "report_date") == [(date(2025, 2, 17),), (DAY,)]
-    assert store.exports.retired() == ["traffic_report_2025-02-16.csv"]
+    assert sorted(path.name for path in Path(store.exports.path).iterdir()) == [
+        "traffic_report_2025-02-17.csv",
+        "traffic_report_2025-03-18.csv",
+    ]
+
+
+def test_expired_exports_of_an_earlier_run_are_marked_and_not_deleted(spark, store, tmp_path):
+    old = TODAY - timedelta(days=31)
+    store.exports.export(frame(spark, "nightly_report", [report_row(old)]))
+    later = ReportStore.at(spark, f"{tmp_path}/out")
+    run_nightly(*inputs(spark, [reading("08:00")]), later, DAY, TODAY)
+    assert later.exports.names() == ["traffic_report_2025-03-18.csv"]
+    assert read_report_folder(spark, later.exports.path).count() == 2
+    assert exported_parts(store, old)
 
 
-def test_a_large_report_ascends_by_sensor_across_its_parts(spark, store, settings):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_an_expired_date_is_neither_reported_nor_added_to(spark, store, tmp_path):
+    store.reports.append(frame(spark, "nightly_report", [report_row()]))
+    later = ReportStore.at(spark, f"{tmp_path}/out")
+    expire_report_dates(later.reports, DAY + timedelta(days=31))
+    with pytest.raises(RetiredPartitionError):
+        run_nightly(*inputs(spark, [reading("08:00", 7)]), later, DAY, TODAY)
+    assert later.exports.names() == []
+
+
+def test_missed_nights_are_made_once_and_other_reports_left_as_they_are(spark, store, tmp_path):
+    kept = [".hidden", "_a [b]*: 5%+.csv", "traffic_report_2025-03-17.csv"]
+    names = [*kept, "traffic_report_2025-02-16.csv", "..", "a/b", "x" * 256]
+    lines = [(name, *line) for name in names for line in [(7, "last"), (1, "first"), (2, None)]]
+    store.exports.restore(frame(spark, "report_lines", lines))
+    days = ["2025-02-16", "2025-02-17", "2025-03-17", "2025-03-18", "2025-03-19"]
+    data_dir = write_folder(tmp_path, traffic_raw=[reading(f"{day} 08:00") for day in days])
+
+    made = ["traffic_report_2025-02-17.csv", "traffic_report_2025-03-18.csv"]
+    assert [catch_up(data_dir, store, TODAY) for _ in range(2)] == [made, []]
+    entries = {path.name: path for path in Path(store.exports.path).iterdir()}
+    assert sorted(entries) == sorted(kept + made)
+    assert {next(entries[name].glob("part-*")).read_text() for name in kept} == {"first\n\nlast\n"}
+    assert store.reports.read().count() == store.exports.read(made).count() == 2
+
+
+def test_only_a_large_report_has_parts_and_they_ascend_by_sensor(spark, store):
     sensors = [f"S{number * 7919 % 500}" for number in range(500)]
     rows = [report_row(sensor=sensor) for sensor in sensors]
-    export_reports(frame(spark, "nightly_report", rows), store.exports)
+    rows += [report_row(TODAY, sensor) for sensor in sensors[:200]]
+    ReportFolder(spark, store.exports.path, 200).export(frame(spark, "nightly_report", rows))
+    assert len(exported_parts(store, TODAY)) == 1
+    lines = fetch(read_report_folder(spark, store.exports.path))[:501]
+    assert [text.split(",")[1] for _, _, text in lines] == ["sensor_id", *sorted(sensors)]
     parts = [csv.DictReader(part.read_text().splitlines()) for part in exported_parts(store, DAY)]
     assert len(parts) > 1
     assert [line["sensor_id"] for part in parts for line in part] == sorted(sensors)
@@ -100,9 +143,11 @@ def test_a_large_report_ascends_by_sensor_across_its_parts(spark, store, setting
 
 def test_an_export_is_imported_as_it_was_and_only_once(spark, store, tmp_path):
     rows = frame(spark, "nightly_report", [report_row(junction_name=' "Café", 交差 ')])
-    export_reports(rows, store.exports)
-    texts = [*exported_parts(store, DAY)[0].read_text().splitlines(), "", "cut,short"]
-    lines = [("report.csv", number, text) for number, text in enumerate(texts, 1)]
+    store.exports.export(rows)
+    name = f"traffic_report_{DAY}.csv"
+    lines = fetch(read_report_folder(spark, store.exports.path))
+    assert [line[:2] for line in lines] == [(name, 1), (name, 2)]
+    lines += [(name, 3, ""), (name, 4, "cut,short")]
     data_dir = write_folder(tmp_path, report_lines=lines)
     for _ in range(2):
         imported = report_csv_import(spark, data_dir, out=str(tmp_path))
@@ -140,12 +185,12 @@ def test_restating_twice_changes_nothing_more(spark):
     ]
 
 
-def test_only_dates_with_stale_rows_are_rewritten_and_exported(spark, store):
+def test_only_dates_with_stale_rows_are_rewritten_and_exported(spark, store, tmp_path):
     rows = [report_row(day, generated_at=at("12:00")) for day in (DAY - timedelta(days=1), DAY)]
     store.reports.append(frame(spark, "nightly_report", rows))
     before = data_files(store.reports)
-    sources = inputs(spark, [reading("2025-03-17 08:00"), reading("13:00")])
-    assert [restate_store(*sources, store) for _ in range(2)] == [[DAY], []]
+    data_dir = write_folder(tmp_path, traffic_raw=[reading("2025-03-17 08:00"), reading("13:00")])
+    assert [restate_store(data_dir, store) for _ in range(2)] == [[str(DAY)], []]
     assert len(before & data_files(store.reports)) == 1
     assert fetch(store.reports.read(), "total_vehicles_day") == [(50,), (9000,)]
     assert fetch(store.exports.read(), "report_date", "total_vehicles_day") == [(DAY, 50)]
@@ -154,7 +199,13 @@ def test_only_dates_with_stale_rows_are_rewritten_and_exported(spark, store):
 def test_expired_dates_leave_the_report_table_for_every_reader(spark, store, tmp_path):
     days = [TODAY - timedelta(days=age) for age in (31, 30, -5)]
     store.reports.append(frame(spark, "nightly_report", map(report_row, days)))
-    assert [expire_report_dates(store.reports, TODAY) for _ in range(2)] == [days[:1], []]
+    assert [expire_report_dates(store.reports, TODAY) for _ in range(2)] == [[str(days[0])], []]
     as_input = read_input(spark, f"{tmp_path}/out", "nightly_report")
     for reader in (store.reports.read(), as_input):
         assert fetch(reader, "report_date") == [(day,) for day in days[1:]]
+
+
+def test_expired_dates_are_gone_from_the_written_table(spark, folders, tmp_path):
+    left = report_table_retention(spark, folders["small"], out=str(tmp_path))
+    assert fetch(spark.read.parquet(f"{tmp_path}/reports"), *left.columns) == fetch(left)
+    assert 0 < left.count() < read_input(spark, folders["small"], "nightly_report").count()

@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import timedelta
 from itertools import groupby, pairwise
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -20,6 +21,7 @@ from kerbflow.operators.timelines import (
     with_last_event_until,
     with_trailing_totals,
 )
+from kerbflow.session import shared_folder
 from tests.support.results import fetch
 from tests.support.rows import DAY, at, frame, reading
 
@@ -100,8 +102,7 @@ def test_trailing_totals_span_the_parts_of_a_block(spark, crowded_days):
     assert fetch(found, "sensor_id", "time", "readings", "vehicles") == expected
 
 
-@pytest.mark.parametrize("max_walk", [100, 10_000])
-def test_busy_and_ordinary_sensors_get_the_same_notifications(spark, max_walk):
+def test_notifications_are_those_of_a_walk_through_the_alerts(spark):
     instants = sorted(Counter(random_events(4, 300)).items())
     expected, pause = [], timedelta(minutes=15)
     for (sensor, time), count in instants:
@@ -110,7 +111,7 @@ def test_busy_and_ordinary_sensors_get_the_same_notifications(spark, max_walk):
         else:
             expected.append([sensor, time, count])
     alerts = frame(spark, f"{EVENTS}, alerts bigint", [(*key, count) for key, count in instants])
-    assert fetch(notify_with_pause(alerts, 15, max_walk)) == list(map(tuple, expected))
+    assert fetch(notify_with_pause(alerts, 15)) == list(map(tuple, expected))
 
 
 def test_roots_are_found_at_any_depth(spark):
@@ -139,6 +140,17 @@ def test_many_short_steps_beat_one_long_one(spark):
     assert fetch(routes) == [(node, float(node), 0) for node in range(11)]
 
 
+def test_a_long_chain_is_followed_to_its_end_and_its_passes_are_freed(spark):
+    def stored() -> set[Path]:
+        return set(Path(shared_folder(spark).removeprefix("file:")).glob("kerbflow/routes-*"))
+
+    chain = [(a, b, 1.0 + (a > b)) for n in range(80) for a, b in ((n, n + 1), (n + 1, n))]
+    edges, before = frame(spark, "node int, next_node int, step_cost double", chain), stored()
+    routes = nearest_sources(edges, frame(spark, "node int", [(0,), (80,)]))
+    assert fetch(routes) == [(n, *min((n, 0), (2 * (80 - n), 80))) for n in range(81)]
+    assert len(stored() - before) == 1
+
+
 def test_rows_are_numbered_across_sort_ranges(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     numbered = number_rows(spark.range(1000), [F.desc("id")])

@@ -5,13 +5,17 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from kerbflow.catalog import ready_made_queries
+from kerbflow.session import materialize
 from kerbflow.sql_definitions import definition, has_definition
 from tests.support.results import assert_matches_sql, in_order
 
 QUERIES = ready_made_queries()
 DEFINED = sorted(filter(has_definition, QUERIES))
+# No recorded table has rows of today; these queries have tests of their own.
+OF_THE_CURRENT_DATE = ["alerts_today"]
 
 # The nightly job refuses a date without readings, as its own tests show.
 COMPARISONS = [
@@ -26,17 +30,37 @@ COMPARISONS = [
 class Outcome:
     types: dict[str, str]
     rows: list[tuple]
-    plan: str
+
+
+def check_plan(rows: DataFrame) -> None:
+    """No plan may pair all rows or leave the JVM."""
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas", "InArrow"):
+        assert operator not in plan
+
+
+@pytest.fixture(scope="module")
+def checked_writes() -> Iterator[None]:
+    """Checks the plan of every table that a query writes on its way, and not only of its result."""
+    start_writing = DataFrameWriter.__init__
+
+    def check_first(writer: DataFrameWriter, rows: DataFrame) -> None:
+        check_plan(rows)
+        start_writing(writer, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", check_first)
+        yield
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
+def outcomes(request, spark, folders, checked_writes) -> Iterator[dict[tuple[str, str], Future]]:
     """The runs that the selected tests need, several at a time since each one is mostly idle."""
 
     def run(name: str, folder: str) -> Outcome:
         result = QUERIES[name](spark, folders[folder])
-        rows = in_order(result)
-        return Outcome(dict(result.dtypes), rows, result._jdf.queryExecution().toString())
+        check_plan(result)
+        return Outcome(dict(result.dtypes), in_order(result))
 
     selected = [item for item in request.session.items if "outcomes" in item.fixturenames]
     cases = {(item.callspec.params["name"], item.callspec.params["folder"]) for item in selected}
@@ -58,18 +82,25 @@ def test_query_without_sql_finds_nothing_in_empty_tables(outcomes, name, folder)
 
 
 @pytest.mark.parametrize("folder", ["awkward"])
-@pytest.mark.parametrize("name", sorted(QUERIES))
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - set(OF_THE_CURRENT_DATE)))
 def test_query_finds_rows_without_pairing_all_rows_or_leaving_the_jvm(outcomes, name, folder):
-    outcome = outcomes[name, folder].result()
-    assert outcome.rows
-    for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas"):
-        assert operator not in outcome.plan
+    assert outcomes[name, folder].result().rows
+
+
+def test_the_plan_check_sees_what_is_written(spark, checked_writes):
+    with pytest.raises(AssertionError):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")), "pairs")
 
 
 RERUNNABLE = [
+    "archive_live_tables",
+    "clean_readings_job",
+    "clock_corrected_windows",
     "message_quarantine",
     "messages_to_daily_report",
+    "quarantine_repair",
     "rebuild_congestion_windows",
+    "report_csv_export",
     "report_insert_new",
     "report_retention",
     "restore_missing_alerts",

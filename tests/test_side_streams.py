@@ -3,8 +3,10 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from kerbflow.catalog import SIDE_STREAMS
 from kerbflow.sources.tables import Table
 from kerbflow.streaming import alerts, readings, windows
+from kerbflow.streaming.archiving import compact
 from tests.support.results import fetch, lose_last_commit
 from tests.support.rows import DAY, Feed, at, frame, link, message, raw_message, reading, site
 
@@ -18,14 +20,14 @@ class Run:
 
     def __init__(self, spark, folder, start, layout, *lookups, feed="sensor_messages"):
         self._feed = Feed(spark, folder, feed)
-        self._table = Table(spark, f"{folder}/out", layout)
-        self._start = lambda stream: start(stream, *lookups, self._table).awaitTermination()
+        self.table = Table(spark, f"{folder}/out", layout)
+        self._start = lambda stream: start(stream, *lookups, self.table).awaitTermination()
 
     def after(self, *rows: dict):
         self._start(self._feed.deliver(*rows))
-        lose_last_commit(self._table)
+        lose_last_commit(self.table)
         self._start(self._feed.deliver())
-        return self._table.read()
+        return self.table.read()
 
 
 @pytest.fixture
@@ -57,6 +59,49 @@ def test_the_pause_between_notifications_outlasts_a_quiet_batch(spark, tmp_path)
     ]
 
 
+def test_a_late_alert_counts_for_the_notification_before_it(spark, tmp_path):
+    run = Run(spark, tmp_path, alerts.start_notifications, alerts.NOTIFICATIONS)
+    run.after(slow("08:00"), slow("08:15"), slow("09:00"))
+    table = run.after(slow("08:14"), slow("08:30"))
+    found = fetch(alerts.sent_notifications(table), "notified_at", "held_back")
+    assert found == [(at("08:00"), 1), (at("08:15"), 0), (at("08:30"), 0), (at("09:00"), 0)]
+
+
+@pytest.mark.parametrize(
+    ("name", "changed"),
+    [
+        ("incidents", 1),
+        ("notifications", 1),
+        ("alert_tallies", 1),
+        ("spillbacks", 1),
+        ("status", 1),
+        ("districts", 3),
+    ],
+)
+def test_one_message_on_a_large_day_writes_only_its_own_rows(spark, tmp_path, name, changed):
+    sensors, stream = [f"S{number}" for number in range(300)], SIDE_STREAMS[name]
+    known = {
+        "sensor_sites": [site(sensor, district=sensor) for sensor in sensors],
+        "road_links": [link(sensor, "HUB") for sensor in sensors],
+    }
+    lookups = [frame(spark, lookup, known[lookup]) for lookup in stream.lookups]
+    run = Run(spark, tmp_path, stream.start, stream.layout, *lookups)
+    stored = run.after(slow("07:58", "HUB"), *[slow("08:01", sensor) for sensor in sensors]).count()
+    assert run.after(slow("08:02", "S7")).count() == stored >= len(sensors)
+    assert spark.read.parquet(run.table.path).count() == stored + changed
+    if name != "status":
+        assert compact(run.table, f"{tmp_path}/archive") == stored
+
+
+def test_the_status_table_stays_small_and_forgets_no_sensor(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(readings, "_BATCHES_PER_BOARD", 2)
+    run = Run(spark, tmp_path, readings.start_status, readings.STATUS)
+    for count, sensor in enumerate("ABCCCCC"):
+        board = run.after(message(f"08:0{count}", count, sensor=sensor))
+    assert fetch(board, "sensor_id", "vehicle_count") == [("A", 0), ("B", 1), ("C", 6)]
+    assert len(run.table.partitions()) == 4
+
+
 def test_police_are_called_in_the_batch_with_the_fifth_alert(spark, tmp_path):
     run = Run(spark, tmp_path, alerts.start_call_outs, alerts.ALERT_TALLIES)
 

@@ -3,16 +3,17 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from kerbflow.plans.ingest.deduplication import collapse_repeats, dedupe_stored_readings
 from kerbflow.plans.ingest.loading import merge_messages
-from kerbflow.session import materialize, shared_folder
+from kerbflow.session import materialize, shared_folder, temporary_tables
 from kerbflow.sources import layouts
 from kerbflow.sources.inputs import input_path, read_dates
-from kerbflow.sources.tables import Layout, Table
-from kerbflow.streaming.state import CarriedRows, upsert_batch
+from kerbflow.sources.tables import Layout, RetiredPartitionError, Table
+from kerbflow.streaming.state import CarriedRows
 from tests.support.results import data_files, fetch
 from tests.support.rows import DAY, at, frame, message, reading
 
@@ -27,6 +28,17 @@ def table(spark, tmp_path) -> Table:
     return table
 
 
+def upsert_batch(table: Table, rows, batch_id: int, key: list[str]) -> int:
+    return table.merge_batch(
+        rows, batch_id, lambda stored, new: stored.join(new, key, "left_anti").unionByName(new)
+    )
+
+
+def test_replacing_all_empties_the_partitions_that_get_no_rows(spark, table):
+    table.replace_all(frame(spark, COLUMNS, [("d", 4, TUESDAY)]))
+    assert fetch(spark.read.parquet(table.path), "name") == [("d",)]
+
+
 def test_replacing_touches_only_the_partitions_of_the_rows(spark, table):
     assert table.replace_partitions(frame(spark, COLUMNS, [("d", 4, TUESDAY)])) == 1
     assert fetch(table.read(), "name") == [("a",), ("c",), ("d",)]
@@ -68,11 +80,22 @@ def test_a_merge_that_crashed_while_replacing_is_finished_by_its_replay(spark, t
     assert fetch(table.read(), "name") == [("a",), ("b",), ("c",), ("e",)]
 
 
-def test_retired_partitions_are_hidden_but_their_files_stay(table):
-    before = data_files(table)
+def test_a_partition_of_the_same_run_is_removed(spark, table):
     table.retire([MONDAY])
-    assert fetch(table.read(), "name") == [("b",), ("c",)]
-    assert table.retired() == [str(MONDAY)]
+    assert fetch(spark.read.parquet(table.path), "name") == [("b",), ("c",)]
+    assert table.retired() == []
+
+
+def test_a_partition_of_an_earlier_run_is_closed_but_its_files_stay(spark, table):
+    later = Table(spark, table.path, table.layout)
+    later.append(frame(spark, COLUMNS, [("d", 4, MONDAY)]))
+    before = data_files(table)
+    later.retire([MONDAY])
+    assert fetch(later.read(), "name") == [("b",), ("c",)]
+    assert later.read_partitions([MONDAY]).isEmpty()
+    assert later.retired() == [str(MONDAY)]
+    with pytest.raises(RetiredPartitionError):
+        later.insert_missing(frame(spark, COLUMNS, [("a", 9, MONDAY)]), ["name"])
     assert data_files(table) == before
 
 
@@ -118,6 +141,13 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert files and all(folder in path for path in files)
 
 
+def test_a_block_of_temporary_tables_frees_only_its_own(spark):
+    lasting = materialize(spark.range(3), "numbers").inputFiles()
+    with temporary_tables():
+        passing = materialize(spark.range(3), "numbers").inputFiles()
+    assert [Path(urlparse(files[0]).path).exists() for files in (lasting, passing)] == [True, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///work/"}, sparkContext=context)
