@@ -88,7 +88,8 @@ def _scan(docs: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame:
     here = F.slice("words", F.col("at") + 1, F.col("length"))
     # Written as a plain equality, this would join the key and be built for every window.
     is_confirmed = F.array_contains(F.array("window"), F.concat_ws(" ", here))
-    hits = places.join(F.broadcast(windows), [F.xxhash64(here) == windows.window_hash, is_confirmed])
+    is_in_set = F.xxhash64(here) == F.col("window_hash")
+    hits = places.join(F.broadcast(windows), is_in_set & is_confirmed)
     start = F.col("segment") * _SEGMENT + F.col("at")
     return hits.select("doc", start.alias("start"), "length", "item_id")
 

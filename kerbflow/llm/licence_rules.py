@@ -24,7 +24,8 @@ _UNDER = (
     r"|provided|shared|modify it)(?: to you)? under(?: the terms(?: and conditions)? of)?"
     r"(?: the| an?)?|spdx license identifier|^license)"
 )
-_VERSION = r"(?: license)?(?: as published by the free software foundation)?(?: either)? ?(?:version |v ?)?"
+_PUBLISHER = "(?: as published by the free software foundation)?"
+_VERSION = f"(?: license)?{_PUBLISHER}(?: either)? ?(?:version |v ?)?"
 _GPL = r"(?:gnu general public|(?:gnu )?gpl)"
 _LGPL = r"(?:gnu (?:lesser|library) general public|(?:gnu )?lgpl)"
 _CC_BY = r"(?:cc by|creative commons attribution)"
@@ -40,7 +41,7 @@ SENTENCES = {
     "NoLiability": "in no event (?:shall|will) .{0,120}?liable",
     "MitGrant": "permission is hereby granted free of charge to any person obtaining a copy",
     "MitNotice": "the above copyright notice and this permission notice shall be included",
-    "IscGrant": "permission to use copy modify and (?:or )?distribute this software for any purpose",
+    "IscGrant": "permission to use copy modify and (?:or )?distribute this software for any",
     "BsdGrant": "redistribution and use in source and binary forms with or without modification",
     "BsdSource": "redistributions of source code must retain the above copyright",
     "BsdBinary": "redistributions in binary form must reproduce the above copyright",
@@ -106,12 +107,12 @@ RULES = (
     ("MIT-0", "permissive", "MitGrant AsIs NoLiability?"),
     ("ISC", "permissive", "IscGrant AsIs NoLiability?"),
     ("Zlib", "permissive", "AsIs? NoLiability? ZlibGrant ZlibOrigin ZlibAltered"),
-    *((f"{name}-or-later", terms, f"{sentence} OrLater") for name, terms, sentence in _GNU),
+    *((f"{name}-or-later", terms, f"{grant} OrLater") for name, terms, grant in _GNU),
     *_GNU,
     ("GPL", "copyleft", "Gpl OrLater?"),
     ("GFDL", "copyleft", "Gfdl"),
     ("MPL", "copyleft", "Mpl"),
-    *((f"{name}-4.0", terms, f"{sentence} Version4") for name, terms, sentence in _CREATIVE_COMMONS),
+    *((f"{name}-4.0", terms, f"{grant} Version4") for name, terms, grant in _CREATIVE_COMMONS),
     *_CREATIVE_COMMONS,
     ("Apache-2.0", "permissive", "Apache2"),
     ("BSD-3-Clause", "permissive", "Bsd3"),

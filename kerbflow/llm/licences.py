@@ -44,7 +44,7 @@ def _identifiers(sentence: Column) -> Column:
 
 
 def sentence_sequence(text: Column) -> Column:
-    """The known sentences of ``text`` in order, each as `` Identifier:n`` with its number from 0."""
+    """The known sentences of ``text`` in order, each as `` Identifier:n``, numbered from 0."""
 
     def entries(sentence: Column, number: Column) -> Column:
         is_legal = reduce(or_, [sentence.contains(keyword) for keyword in KEYWORDS])

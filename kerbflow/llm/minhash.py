@@ -11,7 +11,7 @@ import pyarrow as pa
 
 from kerbflow.llm.arrays import bounded_slices, nest, ranges, starts_of, sums_of, unnest
 
-# A signature has 16 bits of each of its MinHash values. Four of them make a band, which is one long.
+# A signature has 16 bits of each MinHash value. Four of them make a band, which is one long.
 HASHES = 128
 BANDS = HASHES // 4
 # The values that are compared between two looks at the posterior.

@@ -60,7 +60,7 @@ class SpanTagger:
         """The spans of each text, which do not depend on the other texts."""
         lengths = np.array([len(text) for text in texts])
         counts = np.maximum(-((OVERLAP - lengths) // _STRIDE), 1)
-        # Texts are laid out in rows of one stride. The last window of each reaches into a spare row.
+        # Texts lie in rows of one stride. The last window of each reaches into a spare row.
         first_rows = starts_of(counts + 1)
         padded = (text.ljust((count + 1) * _STRIDE) for text, count in zip(texts, counts))
         tags = self._path(_symbols("".join(padded)), ranges(first_rows, counts))

@@ -18,7 +18,7 @@ from kerbflow.llm.corpus import training_sample
 from kerbflow.llm.text import bind, whole_text, words_of
 
 FEATURES = 1 << 22
-# The beginnings of a word are features too, so that what is learned carries over to its other forms.
+# The beginnings of a word are features too, so what is learned carries over to its other forms.
 _STEM_LENGTHS = (4, 5)
 # Sentences tile the text: each takes its closing marks and the whitespace after them along.
 _SENTENCE = r"[^.!?\n。！？]++[.!?。！？\s]*+|[.!?。！？\s]++"

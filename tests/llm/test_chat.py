@@ -23,6 +23,10 @@ def windows_of(spark, rows, **options):
     return windows.withColumns(read_back).orderBy("conv_id", "first_token").collect()
 
 
+def replies(turns):
+    return [text for role, text in turns if role == "assistant"]
+
+
 def new_turns(windows):
     return [tuple(turn) for window in windows for turn in window.turns[window.n_repeated :]]
 
@@ -30,7 +34,8 @@ def new_turns(windows):
 def test_later_windows_repeat_the_system_turn_and_mask_their_history(spark):
     turns = [("system", "be brief"), ("user", "q1 a b"), ("assistant", "r1")]
     turns += [("user", "q2 c d e f g h"), ("assistant", "r2")]
-    windows = windows_of(spark, [(1, n, *turn) for n, turn in enumerate(turns)], budget=20, history=4)
+    rows = [(1, n, *turn) for n, turn in enumerate(turns)]
+    windows = windows_of(spark, rows, budget=20, history=4)
     assert [(w.text, w.n_repeated, w.n_tokens, w.targets) for w in windows] == [
         ("<s>[SYS]be brief[/SYS][INST]q1 a b[/INST][REPLY]r1</s>", 0, 13, ["r1"]),
         ("<s>[SYS]be brief[/SYS][REPLY]r1</s>[INST]q2 c d e f g h[/INST]", 2, 17, []),
@@ -48,7 +53,7 @@ def test_a_long_conversation_is_covered_once_within_the_budget(spark, history):
     windows = windows_of(spark, rows, budget=100, history=history)
 
     assert new_turns(windows) == turns
-    assert [t for w in windows for t in w.targets] == [t for role, t in turns if role == "assistant"]
+    assert [t for w in windows for t in w.targets] == replies(turns)
     read = 0
     for window in windows:
         tokens = [len(turn.text.split()) + 2 for turn in window.turns]
@@ -70,10 +75,11 @@ def test_control_strings_in_texts_and_roles_survive_the_round_trip(spark):
     def hostile() -> str:
         return "".join(rng.choices(pieces, k=rng.randint(0, 6)))
 
-    turns = [(rng.choice(["user", "assistant", "system", hostile()]), hostile()) for _ in range(400)]
+    roles = ["user", "assistant", "system"]
+    turns = [(rng.choice([*roles, hostile()]), hostile()) for _ in range(400)]
     windows = windows_of(spark, [(n // 4, n, *turn) for n, turn in enumerate(turns)])
     assert new_turns(windows) == turns
-    assert [t for w in windows for t in w.targets] == [t for role, t in turns if role == "assistant"]
+    assert [t for w in windows for t in w.targets] == replies(turns)
     assert sum(w.text.count("[INST]") for w in windows) == sum(role == "user" for role, _ in turns)
 
 

@@ -56,4 +56,5 @@ def test_documents_or_spans_are_removed(spark, benchmark):
 
 
 def test_an_empty_benchmark_contaminates_nothing(spark):
-    assert drop_contaminated(table(spark, [(1, quoted(0, 20))]), table(spark, [], ITEMS)).count() == 1
+    docs = table(spark, [(1, quoted(0, 20))])
+    assert drop_contaminated(docs, table(spark, [], ITEMS)).count() == 1

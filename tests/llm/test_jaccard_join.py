@@ -60,8 +60,9 @@ def test_the_recorded_corpus_matches_brute_force(spark, folders):
 
 def test_one_row_of_each_class_stays_even_if_rows_or_ids_repeat(spark):
     text = prose(1, 100)
-    rows = [(4, text), (4, text), (7, f"{text} more"), (4, "same id"), (None, "no id"), (8, "no id")]
-    assert fetch(drop_near_duplicates(table(spark, rows))) == fetch(table(spark, [rows[0], *rows[3:5]]))
+    staying = [(4, text), (4, "same id"), (None, "no id")]
+    docs = table(spark, [*staying, (4, text), (7, f"{text} more"), (8, "no id")])
+    assert fetch(drop_near_duplicates(docs)) == fetch(table(spark, staying))
 
 
 def test_the_posterior_is_the_tail_of_a_beta_distribution():

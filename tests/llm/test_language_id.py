@@ -18,7 +18,7 @@ LETTERS = {"aa": "abcdefg", "bb": "defghij", "cc": "абвгд𠀀"}
 
 @pytest.fixture(scope="module")
 def examples(spark):
-    rows = [(n, prose(n, 30, letters), lang) for lang, letters in LETTERS.items() for n in range(600)]
+    rows = [(n, prose(n, 30, LETTERS[lang]), lang) for lang in LETTERS for n in range(600)]
     return table(spark, [*rows, (1, "zzz", None), (2, "123", "digits"), (3, None, "aa")], LABELLED)
 
 
@@ -57,7 +57,7 @@ def test_probabilities_follow_the_recursion_and_add_up_to_one():
 
 
 def test_new_texts_are_identified_and_few_are_rejected(spark, models):
-    rows = [(n, prose(-n, 30, letters), lang) for lang, letters in LETTERS.items() for n in range(200)]
+    rows = [(n, prose(-n, 30, LETTERS[lang]), lang) for lang in LETTERS for n in range(200)]
     found = identify_languages(table(spark, rows, LABELLED), models).collect()
     assert list(models.models) == list(LETTERS)
     assert all(row.lang_pred == row.lang and 0.99 < row.score <= 1 for row in found)

@@ -47,7 +47,8 @@ def test_licences_are_told_by_their_sentences_and_the_order_of_those(spark):
 
 
 def test_the_evidence_names_sentences_and_where_a_licence_starts(spark):
-    found = scan_licences(table(spark, [(1, f"Hello. Second one! {MIT}{MIT_NOTICE}{AS_IS}")])).first()
+    docs = table(spark, [(1, f"Hello. Second one! {MIT}{MIT_NOTICE}{AS_IS}")])
+    found = scan_licences(docs).first()
     assert found.licence_sentences == ["MitGrant", "MitNotice", "AsIs"]
     assert [tuple(match) for match in found.licence_matches] == [("MIT", "permissive", 2)]
 

@@ -35,7 +35,8 @@ def test_a_line_in_three_documents_stays_in_the_last(spark, batches):
 
 def test_repeated_ids_count_once_and_null_is_the_smallest(spark):
     other = "another line that is long enough"
-    rows = [(1, SHARED)] * 3 + [(2, SHARED), (None, other), (5, other), (5, f"x\n{other}"), (6, other)]
+    rows = [(1, SHARED)] * 3 + [(2, SHARED)]
+    rows += [(None, other), (5, other), (5, f"x\n{other}"), (6, other)]
     found = fetch(dedup_lines(table(spark, rows), batches=2), "doc_id", "text")
     assert found == [(None, ""), *rows[:4], (5, ""), (5, "x"), (6, other)]
 
@@ -50,7 +51,7 @@ def test_runs_are_compacted_by_level_and_settled_lines_are_not_stored_again(spar
     assert fetch(index.repeated(table(spark, [(7, 7, 1), (8, 0, 1)], LINES))) == [(7, 7, 100)]
 
 
-def test_a_batch_meets_the_runs_in_merge_joins_that_leave_them_in_place(spark, tmp_path, monkeypatch):
+def test_a_batch_meets_the_runs_in_merge_joins_without_moving_them(spark, tmp_path, monkeypatch):
     index = LineIndex(spark, str(tmp_path), buckets=3)
     index.add(table(spark, [(1, 1, 1)], LINES), 0)
     plans = []

@@ -37,7 +37,7 @@ def plain_spans(text: str) -> list[tuple]:
             return 14 <= len(digits) <= 19 and passes_luhn(digits)
         return kind == "email" or 10 <= len(digits) <= 15
 
-    matches = ((kind, m) for kind, pattern in PLAIN_PATTERNS.items() for m in re.finditer(pattern, text))
+    matches = ((k, m) for k, pattern in PLAIN_PATTERNS.items() for m in re.finditer(pattern, text))
     return sorted(((k, *m.span()) for k, m in matches if is_valid(k, m[0])), key=lambda s: s[1])
 
 
@@ -60,7 +60,7 @@ def tagger(spark):
 
 def test_the_linear_patterns_match_the_plain_ones():
     rng = random.Random(0)
-    pieces = ["a", "_", "@", ".", ".", "-", " ", "+", "(", "0", "25", "256", "4242", "424242", "b.c", "é"]
+    pieces = [*"a_@..- +(0", "25", "256", "4242", "424242", "b.c", "é"]
     texts = ["".join(rng.choices(pieces, k=40)) for _ in range(5000)]
     texts += ["".join(rng.choices(pieces[3:14], k=30)) for _ in range(5000)]
     assert {span[0] for text in texts for span in plain_spans(text)} == set(PLAIN_PATTERNS)
@@ -90,7 +90,8 @@ def test_viterbi_finds_the_best_of_all_paths():
     scores, transitions = rng.normal(size=(6, 3, 4)), rng.normal(size=(3, 3))
     for window, found in enumerate(bilstm_crf.best_paths(scores.copy(), transitions).T):
         paths = np.array(list(itertools.product(range(3), repeat=6)))
-        totals = scores[range(6), paths, window].sum(1) + transitions[paths[:, :-1], paths[:, 1:]].sum(1)
+        totals = scores[range(6), paths, window].sum(1)
+        totals += transitions[paths[:, :-1], paths[:, 1:]].sum(1)
         assert found.tolist() == paths[totals.argmax()].tolist()
 
 

@@ -15,7 +15,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     texts |= {n: f"{QUOTE}\n{prose(n, 80)}" for n in (10, 11, 12)}
     texts |= {20: prose(20, 200), 21: f"{prose(20, 200)} and more"}
     texts |= {30: f"{prose(30, 60)} {QUESTION}", 31: f"{prose(31, 30_000)} {QUESTION}"}
-    texts |= {40: "too short", 41: None, 42: "", 43: "spam and eggs " * 30, None: prose("no id", 70)}
+    texts |= {40: "too short", 41: None, 42: "", 43: "spam and eggs " * 30}
+    texts[None] = prose("no id", 70)
     rows = [(doc_id, text, None, None, None) for doc_id, text in [*texts.items(), (0, texts[0])]]
     folder = write_corpus(tmp_path, documents=rows, benchmark=[(1, QUESTION)])
     clashing = dict.fromkeys(["kept", "n_lines", "class_id", "n_hit", "doc"], F.lit("mine"))

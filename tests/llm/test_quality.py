@@ -38,7 +38,8 @@ def test_a_hosts_common_lines_go_and_depleted_documents_with_them(spark):
 
 def test_copies_and_rare_lines_are_no_boilerplate(spark):
     rows = [(n // 2, prose("copy", 60), "https://a.example/x") for n in range(12)]
-    rows += [(n, f"{prose(n, 60)}\n{'footer' * (n < 14)}", "https://b.example/") for n in range(10, 30)]
+    footers = ["footer"] * 4 + [""] * 16
+    rows += [(n, f"{prose(n, 60)}\n{end}", "https://b.example/") for n, end in enumerate(footers)]
     host = F.parse_url("source", F.lit("HOST"))
     found = assess_quality(table(spark, rows, SOURCED), host, QualityRules(max_line_share=0.2))
     assert found.where("kept AND n_removed_lines = 0 AND clean_text = text").count() == len(rows)

@@ -37,5 +37,6 @@ def test_the_mix_comes_within_half_a_document_of_each_target(spark, folders):
     sources = plan.groupby("source")
     assert sources["target"].first().sum() == pytest.approx(1.5 * plan["size"].sum())
     assert (sources["source_size"].first() == sources["size"].sum()).all()
-    assert (abs(sources["taken"].sum() - sources["target"].first()) <= sources["size"].max() / 2).all()
+    missed_by = abs(sources["taken"].sum() - sources["target"].first())
+    assert (missed_by <= sources["size"].max() / 2).all()
     assert (plan["taken"] <= 2 * plan["size"]).all()
