@@ -15,6 +15,7 @@ from kerbflow.functions.times import minutes, window_start
 from kerbflow.operators.blocks import BLOCK_KEY, Blocks
 from kerbflow.operators.joins import join_skewed
 from kerbflow.operators.totals import TOTALS, totals
+from kerbflow.session import materialize
 
 _INSTANT = ["sensor_id", "event_time"]
 _AS_OF_BLOCK_MINUTES = 60
@@ -100,8 +101,10 @@ def with_trailing_totals(
         (F.col(time) - minutes(span_minutes)).alias("event_time"), F.lit(-1).alias("sign")
     )
     points = probes.select("sensor_id", time).distinct().select("*", F.inline(F.array(start, end)))
-    blocks = _blocks_for(readings, probes, time, span_minutes)
-    nearby = blocks.assign(_near(readings, points, span_minutes).groupBy(*_INSTANT).agg(*totals()))
+    nearby = _near(readings, points, span_minutes).groupBy(*_INSTANT).agg(*totals())
+    nearby = materialize(nearby, "nearby-readings")
+    blocks = _blocks_for(nearby, probes, time, span_minutes)
+    nearby = blocks.assign(nearby)
     answers = (
         _Sweep(TOTALS, F.sum)
         .answer(blocks.assign(points), nearby, nearby)
