@@ -1,7 +1,7 @@
 """Prepares text corpora for training language models: cleaning, deduplicating, tagging and mixing.
 
-Operators take a table of documents with ``doc_id`` and ``text`` and return it with their result
-columns added. These rules hold for all of them; each operator states what else it does.
+Operators take a table of documents with an integer ``doc_id`` and ``text``, and return it with
+their result columns added. These rules hold for all of them; each one states what else it does.
 
 * A null text counts as an empty one, and texts of any length are processed whole.
 * Rows that agree in ``doc_id`` and ``text`` get the same result. Ids may be null or repeat.

@@ -15,8 +15,9 @@ from kerbflow.operators.joins import join_skewed
 
 def document_key(*also: Column) -> Column:
     """What tells documents apart, as ``doc``: the id, the text and ``also``. It is never null."""
-    content = F.xxhash64(whole_text(), *also).alias("content")
-    return F.struct(F.col("doc_id").alias("doc_id"), content).alias("doc")
+    key = F.struct("doc_id", F.xxhash64(whole_text(), *also))
+    # This is the type of a stored key. With any other, a join would cast it and shuffle once more.
+    return key.cast("struct<doc_id: bigint, content: bigint>").alias("doc")
 
 
 class Annotation:

@@ -2,8 +2,8 @@
 
 1. Copies are folded into one *text*, which gets a MinHash signature.
 2. Texts that agree in a band of their signatures share a *bucket*.
-3. Each text joins the lowest text of its buckets in a *block* of bounded size, so near copies mostly
-   end up together. A block with itself, or two blocks that share a bucket, form a *tile*.
+3. Each text joins the lowest text of its buckets in a *block* of bounded size, so near copies
+   mostly end up together. A block with itself, or two blocks that share a bucket, form a *tile*.
 4. A task compares the signatures of a tile step by step and drops the pairs that have become
    unlikely. Only texts that are left with a partner have their words fetched and compared exactly.
 5. A tile reports a link count and one spanning edge per text, never its pairs.
@@ -146,7 +146,7 @@ def _links(docs: DataFrame, members: DataFrame, rules: JaccardRules) -> DataFram
         return found.filter(links > 0)
 
     suspects = materialize(members.groupBy(_TILE).applyInArrow(prune, members.schema), "suspects")
-    sources = docs.select(document_key(), whole_text().alias("text")).distinct()
+    sources = docs.select(document_key(), "text").dropDuplicates(["doc"])
     return (
         suspects.join(sources, "doc")
         .select(*_TILE, "block", "text_no", "copies", "bands", _word_hashes().alias("words"))
