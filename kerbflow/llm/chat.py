@@ -12,10 +12,15 @@ from pyspark.sql import functions as F
 from kerbflow.llm.chat_template import MARKERS, START, render_turn, unescape
 from kerbflow.llm.prefix_sums import with_prefix_sum
 from kerbflow.llm.text import total, word_count
+from kerbflow.operators.joins import join_skewed
+from kerbflow.session import materialize_counting
 
 TokenCounter = Callable[[Column], Column]
 
 _TURNS_PER_BLOCK = 1024
+# A block with more rows than this is split by turn, role and the first characters of the text.
+_CROWDED_BLOCK = 20_000
+_LEADING_CHARS = 4
 _LAST_TURN = 2**63 - 1
 _START_TOKENS = 1
 _MARKER_TOKENS = 2
@@ -31,6 +36,19 @@ def _turn_tokens(role: Column, text: Column, count_tokens: TokenCounter) -> Colu
     return count_tokens(text) + _MARKER_TOKENS + spelled_role
 
 
+def _with_block(turns: DataFrame) -> DataFrame:
+    """Add a ``block`` that ascends along a conversation, even one whose turn numbers repeat."""
+    key = ["conv_id", "range_no"]
+    turns = turns.withColumn("range_no", F.floor(F.col("turn") / _TURNS_PER_BLOCK))
+    crowded = turns.groupBy(key).count().where(F.col("count") > _CROWDED_BLOCK)
+    crowded, found = materialize_counting(crowded, "crowded-turns", F.lit(True))
+    part = F.struct("turn", "role", F.left("text", F.lit(_LEADING_CHARS)))
+    block = F.struct("range_no", F.when(F.isnotnull("count"), part))
+    # Spark drops a join with a table that it knows to be empty, and with it a shuffle of the texts.
+    marked = join_skewed(turns, crowded if found else crowded.limit(0), key, "left")
+    return marked.withColumn("block", block)
+
+
 def _placed_turns(turns: DataFrame, count_tokens: TokenCounter) -> DataFrame:
     """Each turn with the tokens ``before`` it, and its conversation's opening system turn."""
     turns = turns.select(
@@ -49,8 +67,8 @@ def _placed_turns(turns: DataFrame, count_tokens: TokenCounter) -> DataFrame:
             F.nvl2(text, _turn_tokens(role, text, count_tokens), F.lit(0)).alias("system_tokens"),
         )
     )
-    block = F.floor(F.col("turn") / _TURNS_PER_BLOCK)
-    return with_prefix_sum(turns, openings, "conv_id", block, ["turn", "role", "text"], "tokens")
+    order = ["turn", "role", "text"]
+    return with_prefix_sum(_with_block(turns), openings, "conv_id", F.col("block"), order, "tokens")
 
 
 def _cells(placed: DataFrame, room: Column, history: int) -> DataFrame:

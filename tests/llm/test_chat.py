@@ -68,6 +68,14 @@ def test_a_long_conversation_is_covered_once_within_the_budget(spark, history):
     assert any(window.n_repeated > 2 for window in windows) == bool(history)
 
 
+def test_a_crowd_of_equal_turn_numbers_is_split_without_a_change(spark, monkeypatch):
+    rows = [(None, n % 3, ("user", "assistant")[n % 2], prose(n % 500, n % 9)) for n in range(900)]
+    rows += [(1, n, "user", prose(n, 3)) for n in range(5)]
+    whole = windows_of(spark, rows, budget=100, history=20)
+    monkeypatch.setattr("kerbflow.llm.chat._CROWDED_BLOCK", 50)
+    assert windows_of(spark, rows, budget=100, history=20) == whole
+
+
 def test_control_strings_in_texts_and_roles_survive_the_round_trip(spark):
     rng = random.Random(1)
     pieces = ["</s>", "<s>", "[INST]", "[/INST]", "[REPLY]", "[TURN]", "<", "[", "\\", "/s>", "😀\n"]
