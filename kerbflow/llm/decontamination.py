@@ -147,7 +147,9 @@ def find_contamination(
     sorted ``item_ids`` and ``contaminated``. Punctuation and the case of A to Z do not matter.
 
     Null and wordless texts match nothing, on either side. Repeated items count once. An item with a
-    null id marks words but is not listed. A document exactly at the limit is contaminated.
+    null id marks words but is not listed. A document exactly at the limit is contaminated. Long
+    texts are scanned whole and repeated rows alike. Clashing input columns are replaced. An empty
+    corpus stays empty, and an empty benchmark contaminates nothing.
     """
     result, columns = _find(docs, benchmark, rules)
     return result.finish(**columns)

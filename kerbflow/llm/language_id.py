@@ -165,6 +165,9 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     ``score`` is its probability among the learned languages. A text is ``rejected`` if even that
     language finds it too surprising. Ties go to the first language by name. Null texts, texts
     without a letter, and all texts if nothing was learned are ``und`` with score 0 and rejected.
+
+    Long texts are scored whole and repeated rows alike. Clashing input columns are replaced, and an
+    empty table stays empty.
     """
     result = Annotation(docs)
     fit = result.compute(F.when(_has_letter(), _best_fit(models)))

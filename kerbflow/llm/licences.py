@@ -85,6 +85,9 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     each ``licence`` with its ``terms`` and the number of its first ``sentence``. A grant that fits
     no rule is ``Unknown``; merely naming a licence, or denying it, is no match. Null and empty
     texts, like all texts without a licence, have empty lists and the terms ``none``.
+
+    Long texts are scanned whole and repeated rows alike; of two rules that fit, the earlier wins.
+    Clashing input columns are replaced, and an empty table stays empty.
     """
     result = Annotation(docs)
     sequence = result.compute(sentence_sequence(whole_text()))

@@ -83,7 +83,8 @@ def dedup_lines(
     bounds the size of each shuffle and does not affect the result.
 
     Every row is returned, even if no line is left. A null text is one empty line and becomes empty.
-    Rows with the same id count as one document, and null is the smallest id.
+    Rows with the same id count as one document, and null is the smallest id. Lines of any length
+    are compared whole. Clashing input columns are replaced, and an empty table stays empty.
     """
     return _with_counts(docs, _dropped_in_corpus(docs, min_length, min_documents, batches))
 

@@ -77,7 +77,7 @@ def _copies(units: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     remainder = F.col("target") - epochs * F.col("source_size")
     is_drawn = F.col("before") + F.col("words") / 2 < remainder
-    copies = (epochs + is_drawn.cast("int")).cast("int")
+    copies = F.when(F.col("size") > 0, epochs + is_drawn.cast("int")).otherwise(0).cast("int")
     return ranked.select("doc", "size", "source_size", "target", copies.alias("copies"))
 
 
@@ -97,7 +97,8 @@ def plan_mix(
     the last, partial pass; it defaults to :func:`prose_quality`, and null counts as very low.
 
     The draw depends on ``seed``, id, text and source alone, which also break ties. Null is a source
-    of its own. Texts without words have size 0. Repeated rows all count, and are drawn as one.
+    of its own. Texts without words are not taken. Repeated rows all count, and are drawn as one.
+    Clashing input columns are replaced, and an empty table stays empty.
     """
     quality = prose_quality(whole_text()) if quality is None else quality.cast("double")
     key = document_key(F.col("source"))

@@ -84,7 +84,9 @@ def find_personal_data(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
 
     Spans are in code points, end exclusive, and sorted by start and then by kind. Base spans of
     different kinds may overlap; a span of the tagger that overlaps a base span gives way to it.
-    Null and empty texts have no spans.
+
+    Null and empty texts have no spans; long ones are read to their end. Repeated rows get the same
+    spans, clashing input columns are replaced, and an empty table stays empty.
     """
 
     @F.arrow_udf(f"base {SPANS}, combined {SPANS}")

@@ -155,7 +155,8 @@ def assess_quality(
 
     Copies of a text and repeated rows count as one document of their host, so being fetched often
     does not turn a page into boilerplate. Null is a host of its own. Null and empty texts measure 0
-    and fail. A value that equals a limit is within it.
+    and fail; long ones are measured whole. A value that equals a limit is within it. Clashing input
+    columns are replaced, and an empty table stays empty.
     """
     result, columns = _assess(docs, host, rules)
     return result.finish(**columns)

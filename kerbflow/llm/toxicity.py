@@ -170,7 +170,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
 
     Those have ``start`` and ``end`` in code points and their own ``score``. They are listed for the
     documents that reach ``threshold``: each sentence that does so alone or has at least half the
-    score of the worst one. A null or empty text has no sentence and scores 0.
+    score of the worst one. Ties at the threshold count as reaching it.
+
+    A null or empty text has no sentence and scores 0; a long one is scored to its end. Repeated
+    rows score alike, clashing input columns are replaced, and an empty table stays empty.
     """
 
     @F.arrow_udf(_VERDICT)
