@@ -1,4 +1,4 @@
-"""Ready-made reports: each applies one operator to a corpus folder and gives a row per document.
+"""Ready-made reports: each applies one operator to a corpus folder.
 
 Texts and long lists appear as SHA-256 digests, so that runs can be compared without storing them.
 """
@@ -6,6 +6,7 @@ Texts and long lists appear as SHA-256 digests, so that runs can be compared wit
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbflow.llm.chat import format_conversations
 from kerbflow.llm.corpus import is_held_out, read_table
 from kerbflow.llm.decontamination import find_contamination
 from kerbflow.llm.jaccard_join import similarity_classes
@@ -111,3 +112,22 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies, and the number of documents that it is linked to."""
     classes = similarity_classes(read_table(spark, data_dir, "documents"))
     return classes.select("doc_id", "class_id", "n_links", "class_size")
+
+
+def chat_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations as training windows with their loss masks."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))
+
+
+REPORTS = (
+    benchmark_overlap,
+    chat_windows,
+    deduplicated_lines,
+    language_predictions,
+    licence_findings,
+    near_duplicate_classes,
+    personal_data_spans,
+    quality_verdicts,
+    source_mix,
+    toxicity_scores,
+)

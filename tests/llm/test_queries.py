@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from kerbflow.llm import __main__ as command_line
 from kerbflow.llm import queries
 from kerbflow.sql_definitions import definition
 from tests.llm.support import corpus_sql, prose, write_corpus
@@ -40,3 +41,10 @@ def test_the_mix_comes_within_half_a_document_of_each_target(spark, folders):
     missed_by = abs(sources["taken"].sum() - sources["target"].first())
     assert (missed_by <= sources["size"].max() / 2).all()
     assert (plan["taken"] <= 2 * plan["size"]).all()
+
+
+def test_a_report_is_saved_from_the_command_line(spark, folders, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda name: spark)
+    command_line.main(["licence_findings", "--data", folders["small"], "--save", f"{tmp_path}/out"])
+    [(documents,)] = corpus_sql(folders["small"], "SELECT count(*) FROM documents")
+    assert spark.read.parquet(f"{tmp_path}/out").count() == documents
