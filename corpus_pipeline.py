@@ -13,7 +13,8 @@ from kerbflow.llm.line_dedup import strip_shared_lines
 from kerbflow.llm.mixing import mixed_corpus, plan_mix
 from kerbflow.llm.quality import filter_quality
 from kerbflow.llm.queries import SOURCE_WEIGHTS
-from kerbflow.session import materialize
+from kerbflow.session import temporary_tables, work_folder
+from kerbflow.sources.files import Folder
 
 
 def _remeasured(docs: DataFrame) -> DataFrame:
@@ -58,9 +59,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training mix of the folder's documents; an empty table gives an empty mix.
 
     Every stage is written as Parquet to the shared folder and read again, so a lost executor costs
-    only the tasks that it was running. Further columns of the documents pass through all stages.
+    only the tasks that it was running. A stage's working tables and its input are then freed.
+    Further columns of the documents pass through all stages, unless the last one adds their name.
     """
-    docs = read_table(spark, sf_dir, "documents")
+    folder = Folder(spark, work_folder(spark, "pipeline"))
+    docs, paths = read_table(spark, sf_dir, "documents"), []
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        paths.append(folder.new_path(name))
+        with temporary_tables():
+            stage(spark, docs, sf_dir).write.parquet(paths[-1])
+        docs = spark.read.parquet(paths[-1])
+        if len(paths) > 1:
+            folder.discard(paths[-2])
     return docs
