@@ -85,12 +85,16 @@ class ReportFolder:
         """Write or replace the report of each date of ``report``, and return their names."""
 
         def as_csv(rows: DataFrame) -> DataFrameWriter:
-            return rows.select(*CSV_FIELDS).write.format("csv").options(**_CSV_OPTIONS)
+            writer = rows.select(*CSV_FIELDS).write.mode("overwrite")
+            return writer.format("csv").options(**_CSV_OPTIONS)
 
         return self._write_each(label_report(report), "sensor_id", as_csv)
 
     def restore(self, lines: DataFrame) -> list[str]:
-        """Write the reports of a ``report_lines`` table, but for names that no file can have."""
+        """Write the reports of a ``report_lines`` table, but for names that no file can have.
+
+        A name that is taken already is an error, so that no line of data can replace a report.
+        """
 
         def as_text(rows: DataFrame) -> DataFrameWriter:
             return rows.select(F.coalesce("line_text", F.lit(""))).write.format("text")
@@ -123,7 +127,7 @@ class ReportFolder:
         def write(name: str, size: int) -> str:
             own = by_name.where(F.col("file_name") == name)
             parts = own.repartitionByRange(math.ceil(size / self._rows_per_part), order)
-            writer(parts.sortWithinPartitions(order)).save(f"{self.path}/{name}", mode="overwrite")
+            writer(parts.sortWithinPartitions(order)).save(f"{self.path}/{name}")
             return name
 
         with temporary_tables(), self._folder.adding():
