@@ -31,6 +31,11 @@ class Folder:
         self._file_system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
         self._own: set[str] = set()
 
+    @property
+    def uri(self) -> str:
+        """The path in full, with its file system."""
+        return self._file_system.makeQualified(self._root).toString()
+
     def create(self) -> None:
         """Make the folder unless it exists."""
         self._file_system.mkdirs(self._root)
