@@ -57,7 +57,8 @@ class LineIndex:
         if fan_in < 2:
             raise ValueError("compaction needs a fan_in of at least 2")
         self._spark = spark
-        self._folder = Folder(spark, path)
+        # The catalog would take a relative path to lie in the warehouse.
+        self._folder = Folder(spark, Folder(spark, path).uri)
         self._min_documents = min_documents
         self._fan_in = fan_in
         wanted = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,5 +1,6 @@
 """Line deduplication, and the runs that it keeps."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -64,7 +65,7 @@ def test_a_batch_meets_the_runs_in_merge_joins_without_moving_them(spark, tmp_pa
 
 def test_an_index_lasts_between_jobs_and_a_replayed_batch_counts_once(spark, tmp_path):
     def clean(doc_id: int, batch_no: int) -> str:
-        index = LineIndex(spark, str(tmp_path), fan_in=2)
+        index = LineIndex(spark, os.path.relpath(tmp_path), fan_in=2)
         return dedup_new_batch(table(spark, [(doc_id, SHARED)]), index, batch_no).first().text
 
     (tmp_path / "level0-batches0to0-buckets2-unfinished").mkdir()
