@@ -1,7 +1,8 @@
 """A small bidirectional LSTM with a CRF on top (Huang, Xu and Yu, 2015), in numpy.
 
 Windows of equal length are the columns of an array, so each step in time is one matrix product for
-all of them and for both directions. Gates are hard sigmoids, which cost a fraction of smooth ones.
+all of them and for both directions. Gates are hard sigmoids and states are squashed by softsign,
+which cost a fraction of the exponential functions.
 """
 
 from collections.abc import Callable, Iterator
@@ -48,6 +49,12 @@ def new_network(symbols: int, tags: int, size: int, rng: np.random.Generator) ->
     return Network(*(part.astype(_FLOAT) for part in parts))
 
 
+def _softsign(values: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    scale = np.abs(values)
+    scale += 1
+    return np.divide(values, scale, out=scale if out is None else out)
+
+
 def _steps(network: Network, windows: np.ndarray) -> Iterator[_Step]:
     """Run the LSTM. Each step overwrites the arrays of the one before, to stay in the cache."""
     size, count = network.output.shape[2], windows.shape[1]
@@ -61,10 +68,10 @@ def _steps(network: Network, windows: np.ndarray) -> Iterator[_Step]:
             network.embeddings.take(symbols[direction], 1, inputs[direction, size:-1], "clip")
         np.matmul(network.gates, inputs, out=gates.reshape(2, -1, count))
         np.clip(gates[:, :3], _FLOAT(0), _FLOAT(1), out=gates[:, :3])
-        np.tanh(candidate, out=candidate)
+        _softsign(candidate, out=candidate)
         cell *= forget
         cell += let_in * candidate
-        state = np.tanh(cell)
+        state = _softsign(cell)
         state *= let_out
         yield _Step(inputs, gates, cell, state)
         hidden[:] = state
@@ -128,15 +135,16 @@ def loss_and_gradient(
     loss, by_score, by_transition = _crf_loss(scores, network.transitions, tags)
     inputs, gates, cells, hidden = map(np.stack, zip(*steps))
     forget, let_in, let_out, candidate = np.moveaxis(gates, 2, 0)
-    size, squashed = hidden.shape[2], np.tanh(cells)
+    size, squashed = hidden.shape[2], _softsign(cells)
     by_score = np.stack([by_score, by_score[::-1]], axis=1)
     by_hidden = network.output.mT @ by_score
 
     earlier_cells = np.concatenate([np.zeros_like(cells[:1]), cells[:-1]])
-    by_gate = np.stack([earlier_cells, candidate, squashed, let_in * (1 - candidate**2)], axis=2)
+    by_candidate = let_in * (1 - np.abs(candidate)) ** 2
+    by_gate = np.stack([earlier_cells, candidate, squashed, by_candidate], axis=2)
     by_gate[:, :, :3] *= (gates[:, :, :3] > 0) & (gates[:, :, :3] < 1)
     flat_by_gate = by_gate.reshape(len(windows), 2, 4 * size, -1)
-    hidden_by_cell = let_out * (1 - squashed**2)
+    hidden_by_cell = let_out * (1 - np.abs(squashed)) ** 2
     by_input, by_cell, from_later = np.empty_like(inputs), np.zeros_like(cells[0]), 0
     for at in range(len(windows) - 1, -1, -1):
         by_state = by_hidden[at] + from_later
