@@ -18,7 +18,7 @@ from kerbflow.operators.roads import RoadsAt, directed_pairs
 from kerbflow.operators.sequences import chain_spans
 from kerbflow.plans.reports.building import REPORT_KEY
 from kerbflow.rules import DEFAULT_RULES, Rules
-from kerbflow.session import cached, materialize
+from kerbflow.session import materialize
 from kerbflow.sources import layouts
 from kerbflow.sources.inputs import read_input, stream_messages
 from kerbflow.sources.schemas import column_names
@@ -44,11 +44,10 @@ NOTIFICATIONS = layouts.change_log(
     layouts.by_date(_NOTIFICATION_COLUMNS, "event_date", "event_time"), *_INSTANT
 )
 
-_TALLY_COLUMNS = (
-    "sensor_id string, alerts bigint, earliest array<timestamp_ntz>, triggered_at timestamp_ntz, "
-    "report_date date"
+_TALLY_COLUMNS = "report_date date, sensor_id string, alerts bigint, earliest array<timestamp_ntz>"
+ALERT_TALLIES = layouts.change_log(
+    Layout(f"{_TALLY_COLUMNS}, triggered_at timestamp_ntz", ("report_date",)), "sensor_id"
 )
-ALERT_TALLIES = layouts.change_log(Layout(_TALLY_COLUMNS, ("report_date",)), "sensor_id")
 
 _WINDOW_COUNT_COLUMNS = "sensor_id string, window_start timestamp_ntz, alerts bigint, grew boolean"
 _SPILLBACK_COLUMNS = (
@@ -206,35 +205,31 @@ def start_call_outs(
     """Tally each sensor's alerts per day, setting ``triggered_at`` once they call for police.
 
     Like the nightly report, the tally counts an alert however late it is. It keeps only the few
-    earliest times.
+    earliest times. The tallies of today and yesterday are carried along, so the table itself is
+    read only for the date of an even older alert.
     """
+    recent_tallies, clock = CarriedRows(table, _TALLY_COLUMNS), StreamClock(table)
     needed = rules.intervention_alerts
-    no_times = F.array().cast("array<timestamp_ntz>")
+    no_times = F.array().cast("array<timestamp_ntz>").alias("earliest")
     times = F.slice(F.sort_array(F.flatten(F.collect_list("earliest"))), 1, needed)
 
     def write(batch: DataFrame, batch_id: int) -> int:
-        with cached(batch):
-            counts = batch.groupBy(*REPORT_KEY).agg(
-                F.count("*").alias("alerts"), no_times.alias("earliest")
-            )
-            earliest = top_per_key(batch, REPORT_KEY, ["event_time"], needed).select(
-                *REPORT_KEY, F.lit(0).alias("alerts"), F.array("event_time").alias("earliest")
-            )
-            stored = table.read_before(batch_id, table.partitions_of(batch))
-            touched = stored.join(counts, REPORT_KEY, "left_semi").drop("triggered_at")
-            tallies = (
-                counts.unionByName(earliest)
-                .unionByName(touched)
-                .groupBy(*REPORT_KEY)
-                .agg(F.sum("alerts").alias("alerts"), times.alias("earliest"))
-                .withColumn("triggered_at", F.get("earliest", needed - 1))
-            )
-            return table.append_batch(tallies, batch_id)
-
-    alerts = slow_messages(messages, rules).select(
-        day_of("event_time").alias("report_date"), "sensor_id", "event_time"
-    )
-    return start_stream(alerts, table, write, live=live)
+        batch = materialize(batch.withColumn("report_date", day_of("event_time")), "alerts")
+        yesterday = F.date_sub(day_of(clock.advance(batch, batch_id)), 1)
+        recent = recent_tallies.before(batch_id).where(_not_before("report_date", yesterday))
+        other_dates = set(table.partitions_of(batch)) - set(table.partitions_of(recent))
+        stored = recent.unionByName(table.read_before(batch_id, other_dates).drop("triggered_at"))
+        counts = batch.groupBy(*REPORT_KEY).agg(F.count("*").alias("alerts"), no_times)
+        earliest = top_per_key(batch, REPORT_KEY, ["event_time"], needed).select(
+            *REPORT_KEY, F.lit(0).alias("alerts"), F.array("event_time").alias("earliest")
+        )
+        parts = stored.unionByName(counts).unionByName(earliest).groupBy(*REPORT_KEY)
+        tallies = parts.agg(F.sum("alerts").alias("alerts"), times.alias("earliest"))
+        changed = recent_tallies.save(tallies, batch_id).join(counts, REPORT_KEY, "left_semi")
+        triggered_at = F.get("earliest", needed - 1)
+        return table.append_batch(changed.withColumn("triggered_at", triggered_at), batch_id)
+
+    return start_stream(_alerts_of(messages, rules), table, write, live=live)
 
 
 def triggered_call_outs(tallies: DataFrame) -> DataFrame:

@@ -111,6 +111,9 @@ def test_police_are_called_in_the_batch_with_the_fifth_alert(spark, tmp_path):
     assert call_outs("08:00", "08:00", "09:00", "10:00", "2025-03-19 00:00") == []
     assert call_outs("11:00") == [(DAY, "A", at("08:00"), at("11:00"), 5)]
     assert call_outs("01:00") == [(DAY, "A", at("01:00"), at("10:00"), 6)]
+    for later in ("2025-03-25 08:00", "2025-03-25 09:00"):
+        call_outs(later)
+    assert call_outs("02:00") == [(DAY, "A", at("01:00"), at("09:00"), 7)]
 
 
 def test_spillbacks_match_whichever_end_arrives_last(spark, tmp_path):
