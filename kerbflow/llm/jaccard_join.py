@@ -2,7 +2,7 @@
 
 1. Copies are folded into one *text*, which gets a MinHash signature.
 2. Texts that agree in a band of their signatures share a *bucket*.
-3. Each text joins the lowest text of its buckets in a *block* of bounded size, so near copies
+3. Each text joins a low text near its buckets in a *block* of bounded size, so near copies
    mostly end up together. A block with itself, or two blocks that share a bucket, form a *tile*.
 4. A task compares the signatures of a tile step by step and drops the pairs that have become
    unlikely. Only texts that are left with a partner have their words fetched and compared exactly.
@@ -90,14 +90,21 @@ def _shared_buckets(texts: DataFrame) -> DataFrame:
     return join_skewed(entries, buckets.where("members > 1").drop("members"), ["bucket"])
 
 
+def _anchors(shared: DataFrame) -> DataFrame:
+    """The texts that may have a link, each with an ``anchor`` that similar texts tend to share.
+
+    That is the lowest text within two steps through buckets. After one step, the outliers of a
+    large group would have anchors of their own, and the whole group would be sent to each of them.
+    """
+    steps = shared.groupBy("text_no").agg(F.min("lowest").alias("via"), F.count("*").alias("count"))
+    onward = steps.select(F.col("text_no").alias("via"), F.col("via").alias("anchor"))
+    candidates = steps.where(F.col("count") >= _LEAST_SHARED_BUCKETS)
+    return join_skewed(candidates, onward, ["via"]).select("text_no", "anchor")
+
+
 def _blocks(texts: DataFrame, shared: DataFrame, rules: JaccardRules) -> DataFrame:
-    """The texts that may have a link, each with its ``block``."""
-    anchors = (
-        shared.groupBy("text_no")
-        .agg(F.min("lowest").alias("anchor"), F.count("*").alias("buckets"))
-        .where(F.col("buckets") >= _LEAST_SHARED_BUCKETS)
-    )
-    members = texts.join(anchors, "text_no")
+    """The texts that may have a link, each with its ``block``: a part of its anchor's texts."""
+    members = texts.join(_anchors(shared), "text_no")
     load = F.greatest(F.count("*") / rules.block_texts, F.sum("n_words") / rules.block_words)
     parts = members.groupBy("anchor").agg(F.ceil(load).alias("parts"))
     block = F.xxhash64("anchor", F.pmod(F.xxhash64("fingerprint"), "parts"))
@@ -183,11 +190,12 @@ def similarity_classes(docs: DataFrame, rules: JaccardRules = JaccardRules()) ->
 
     Rows that are connected by links form a class of ``class_size`` rows, whose ``class_id`` is its
     lowest ``doc_id``. Words are parted by whitespace and compared in lower case. Every link is
-    verified; with the default rules, about five in a million right at the threshold are missed.
+    verified; with the default rules, one in 100,000 of those right at the threshold is missed.
 
     A text with too few words is one shingle, so it is linked to its copies only. Null, empty and
     blank texts are copies of each other, and so are repeated rows. A similarity that equals the
-    threshold is a link. A class has a null id only if all its rows have.
+    threshold is a link. A class has a null id only if all its rows have. Long texts are compared
+    whole. Clashing input columns are replaced, and an empty table stays empty.
     """
     rows, texts = _classes(docs, rules)
     members = join_skewed(rows, texts.drop("doc", "copies"), ["fingerprint"])
