@@ -44,7 +44,7 @@ def _id_ranges(lines: DataFrame, count: int) -> list[Column]:
 def _dropped_lines(lines: DataFrame, index: LineIndex) -> DataFrame:
     """For each document that loses lines, their ``line_numbers``."""
     return (
-        join_skewed(lines, materialize(index.repeated(lines), "repeated-lines"), HASH)
+        join_skewed(lines, index.repeated(lines), HASH)
         .where(~F.col("doc_id").eqNullSafe(F.col("owner")))
         .groupBy("doc")
         .agg(F.collect_set("line_no").alias("line_numbers"))

@@ -1,7 +1,7 @@
 """A growing record of the lines of a corpus, kept as levelled sorted runs of their hashes.
 
 A run is a Parquet table that is bucketed and sorted by hash. A batch therefore meets the runs in
-merge joins that shuffle only the batch, however large the runs have grown.
+merge joins that shuffle and sort only the batch, however large the runs have grown.
 """
 
 import re
@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbflow.session import default_settings, materialize
 from kerbflow.sources.files import SUCCESS_MARKER, Folder
 
 HASH = ["hash_high", "hash_low"]
@@ -20,6 +21,7 @@ HASH = ["hash_high", "hash_low"]
 # Of the documents that a run has counted for a line: their number, and the largest id.
 _ENTRY = "hash_high bigint, hash_low bigint, documents bigint, owner bigint"
 _RUN_NAME = re.compile(r"level(\d+)-batches(\d+)to(\d+)-buckets(\d+)-\w+")
+_TRUST_SORTED_FILES = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
 
 
 @dataclass(frozen=True)
@@ -103,7 +105,8 @@ class LineIndex:
                 (documents + F.zeroifnull("counted")).alias("documents"),
                 F.greatest(owner, "holder").alias("owner"),
             )
-        return found.where(self._is_repeated()).drop("documents")
+        with default_settings(self._spark, _TRUST_SORTED_FILES):
+            return materialize(found.where(self._is_repeated()).drop("documents"), "repeated-lines")
 
     def _is_repeated(self) -> Column:
         return F.col("documents") >= self._min_documents
@@ -137,7 +140,7 @@ class LineIndex:
 
     def _write(self, entries: DataFrame, level: int, first: int, last: int) -> None:
         path = self._folder.new_path(f"level{level}-batches{first}to{last}-buckets{self._buckets}")
-        with self._table_name() as table:
+        with self._table_name() as table, default_settings(self._spark, _TRUST_SORTED_FILES):
             writer = entries.write.bucketBy(self._buckets, *HASH).sortBy(*HASH)
             writer.saveAsTable(table, "parquet", path=path)
 

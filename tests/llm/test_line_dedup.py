@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from kerbflow.llm.line_dedup import dedup_lines, dedup_new_batch
 from kerbflow.llm.line_index import LineIndex
@@ -56,11 +57,15 @@ def test_a_batch_meets_the_runs_in_merge_joins_without_moving_them(spark, tmp_pa
     index = LineIndex(spark, str(tmp_path), buckets=3)
     index.add(table(spark, [(1, 1, 1)], LINES), 0)
     plans = []
-    monkeypatch.setattr(index, "_write", lambda entries, *_: plans.append(plan_of(entries)))
+    monkeypatch.setattr(
+        DataFrameWriter, "saveAsTable", lambda writer, *_, path: plans.append(plan_of(writer._df))
+    )
     index.add(table(spark, [(1, 1, 2)], LINES), 1)
-    assert "SortMergeJoin" in plans[0] and "LeftAnti" in plans[0]
-    assert "Exchange" not in plans[0].rpartition("+- Sort")[2]
-    assert "Bucketed: true" in plans[0]
+    _, join, *below = plans[0].splitlines()
+    run_side = "\n".join(line for line in below if not line.lstrip().startswith(":"))
+    assert "SortMergeJoin" in join and "LeftAnti" in join
+    assert "Bucketed: true" in run_side
+    assert "Exchange" not in run_side and "Sort" not in run_side
 
 
 def test_an_index_lasts_between_jobs_and_a_replayed_batch_counts_once(spark, tmp_path):
