@@ -177,14 +177,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     """
 
     @F.arrow_udf(_VERDICT)
-    def judge(documents: pa.Array) -> pa.Array:
+    def score(documents: pa.Array) -> pa.Array:
         weights = np.zeros(FEATURES, np.float32)
         weights[model.features] = model.weights
         parts = (documents[first : first + 256] for first in range(0, len(documents), 256))
         return pa.concat_arrays([_verdicts(part, weights, model.bias, threshold) for part in parts])
 
     result = Annotation(docs)
-    verdict = result.compute(judge(_sentences(whole_text())))
+    verdict = result.compute(score(_sentences(whole_text())))
     return result.finish(score=verdict["score"], offending=verdict["offending"])
 
 
