@@ -75,10 +75,12 @@ def _scan(docs: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame:
 
     def segments(words: Column) -> Column:
         starts = positions(F.size(words), _SEGMENT)
-        return F.transform(starts, lambda at: F.slice(words, at + 1, reach))
+        return F.transform(
+            starts, lambda at: F.struct(F.size(words), at, F.slice(words, at + 1, reach))
+        )
 
     fitting = F.least(F.size("words") - F.col("length") + 1, F.lit(_SEGMENT))
-    cut = F.posexplode(bind(_normal_words(), segments)).alias("segment", "words")
+    cut = F.inline(bind(_normal_words(), segments)).alias("n_words", "offset", "words")
     places = (
         docs.select(document_key(), "text")
         .select("doc", cut)
@@ -90,12 +92,12 @@ def _scan(docs: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame:
     is_confirmed = F.array_contains(F.array("window"), F.concat_ws(" ", here))
     is_in_set = F.xxhash64(here) == F.col("window_hash")
     hits = places.join(F.broadcast(windows), is_in_set & is_confirmed)
-    start = F.col("segment") * _SEGMENT + F.col("at")
-    return hits.select("doc", start.alias("start"), "length", "item_id")
+    start = F.col("offset") + F.col("at")
+    return hits.select("doc", "n_words", start.alias("start"), "length", "item_id")
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, rules: ContaminationRules) -> DataFrame:
-    """For each document with a hit, the positions of its ``hit_words`` and the ``item_ids``."""
+    """For each document with a hit, its ``hit_words``, the ``item_ids`` and ``contaminated``."""
     windows = materialize(_item_windows(benchmark, rules.window_words), "item-windows")
     size, lengths = windows.agg(
         F.sum(F.octet_length("window") + _ENTRY_BYTES), F.collect_set("window_length")
@@ -111,33 +113,18 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rules: ContaminationRules)
         F.collect_set(F.struct("start", "length")),
         lambda hit: F.sequence(hit["start"], hit["start"] + hit["length"] - 1),
     )
+    least_hit = float(rules.min_hit_percent) * F.col("n_words")
     return (
         reduce(DataFrame.unionByName, hits)
-        .groupBy("doc")
+        .groupBy("doc", "n_words")
         .agg(
             F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit_words"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
+        .withColumn("contaminated", 100.0 * F.size("hit_words") >= least_hit)
     )
 
 
-def _find(
-    docs: DataFrame, benchmark: DataFrame, rules: ContaminationRules
-) -> tuple[Annotation, dict[str, Column]]:
-    result = Annotation(docs)
-    n_words = result.compute(word_count(whole_text(), _WORD))
-    found = result.look_up(_overlaps(docs, benchmark, rules), document_key())
-    hit_words = F.coalesce(found["hit_words"], F.array())
-    n_hit = F.size(hit_words).cast("long")
-    return result, {
-        "n_words": n_words,
-        "n_hit": n_hit,
-        "hit_words": hit_words,
-        "item_ids": F.coalesce(found["item_ids"], F.array()),
-        "contaminated": (n_hit > 0) & (100 * n_hit >= rules.min_hit_percent * n_words),
-    }
-
-
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, rules: ContaminationRules = ContaminationRules()
 ) -> DataFrame:
@@ -151,16 +138,27 @@ def find_contamination(
     texts are scanned whole and repeated rows alike. Clashing input columns are replaced. An empty
     corpus stays empty, and an empty benchmark contaminates nothing.
     """
-    result, columns = _find(docs, benchmark, rules)
-    return result.finish(**columns)
+    result = Annotation(docs)
+    n_words = result.compute(word_count(whole_text(), _WORD))
+    found = result.look_up(_overlaps(docs, benchmark, rules), document_key())
+    hit_words = F.coalesce(found["hit_words"], F.array())
+    return result.finish(
+        n_words=n_words,
+        n_hit=F.size(hit_words).cast("long"),
+        hit_words=hit_words,
+        item_ids=F.coalesce(found["item_ids"], F.array()),
+        contaminated=F.coalesce(found["contaminated"], F.lit(False)),
+    )
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rules: ContaminationRules = ContaminationRules()
 ) -> DataFrame:
     """The rows of ``docs`` that are not contaminated, unchanged."""
-    result, columns = _find(docs, benchmark, rules)
-    result.keep(~columns["contaminated"])
+    # Once the list is stored, Spark knows its size and leaves the texts in place if it is small.
+    unwanted = _overlaps(docs, benchmark, rules).where("contaminated").select("doc", "contaminated")
+    result = Annotation(docs)
+    result.keep(result.look_up(materialize(unwanted, "contaminated"), document_key()).isNull())
     return result.finish()
 
 
