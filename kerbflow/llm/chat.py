@@ -1,12 +1,13 @@
 """Cuts conversations into training windows that fit a token budget.
 
 The running total of tokens places each turn in a cell of a grid, without a look at any other turn.
-A task therefore gathers one cell at a time, however long the conversation is.
+A task therefore gathers one cell at a time, however long the conversation is. Texts are shuffled
+once; only those of very long conversations take a further shuffle, which spreads them over tasks.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.llm.chat_template import MARKERS, START, render_turn, unescape
@@ -17,6 +18,10 @@ from kerbflow.session import materialize_counting
 
 TokenCounter = Callable[[Column], Column]
 
+_ORDER = ["turn", "role", "text"]
+_PART = ["conv_id", "part"]
+_PLACE = ["before", "system", "system_tokens"]
+
 _TURNS_PER_BLOCK = 1024
 # A block with more rows than this is split by turn, role and the first characters of the text.
 _CROWDED_BLOCK = 20_000
@@ -49,13 +54,22 @@ def _with_block(turns: DataFrame) -> DataFrame:
     return marked.withColumn("block", block)
 
 
-def _placed_turns(turns: DataFrame, count_tokens: TokenCounter) -> DataFrame:
+def _cells_of(start: Column, room: Column, history: int) -> Column:
+    """The cell of a turn at ``start``, and the next one if the turn can be history there.
+
+    Positions count from the end of the system turn. The first cell is ``room`` wide, and the others
+    leave ``history`` of that free.
+    """
+
+    def cell_of(position: Column) -> Column:
+        return F.greatest(F.floor((position - history) / (room - history)), F.lit(0))
+
+    return F.sequence(cell_of(start), cell_of(start + history))
+
+
+def _placed_in_blocks(turns: DataFrame, count_tokens: TokenCounter) -> DataFrame:
     """Each turn with the tokens ``before`` it, and its conversation's opening system turn."""
-    turns = turns.select(
-        "conv_id",
-        F.coalesce("turn", F.lit(_LAST_TURN)).alias("turn"),
-        *[F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")],
-    ).withColumn("tokens", _turn_tokens(F.col("role"), F.col("text"), count_tokens))
+    turns = turns.withColumn("tokens", _turn_tokens(F.col("role"), F.col("text"), count_tokens))
     system_text = F.when(F.col("role") == "system", F.col("text")).alias("text")
     role, text = F.lit("system"), F.col("opening.text")
     openings = (
@@ -67,35 +81,70 @@ def _placed_turns(turns: DataFrame, count_tokens: TokenCounter) -> DataFrame:
             F.nvl2(text, _turn_tokens(role, text, count_tokens), F.lit(0)).alias("system_tokens"),
         )
     )
-    order = ["turn", "role", "text"]
-    return with_prefix_sum(_with_block(turns), openings, "conv_id", F.col("block"), order, "tokens")
+    blocks = _with_block(turns)
+    return with_prefix_sum(blocks, openings, "conv_id", F.col("block"), _ORDER, "tokens")
 
 
-def _cells(placed: DataFrame, room: Column, history: int) -> DataFrame:
-    """The turns that start in each cell, led by those that can serve as their history.
+def _parts(
+    turns: DataFrame, room: Column, history: int, count_tokens: TokenCounter, part_turns: int
+) -> DataFrame:
+    """The turns with the ``part`` of their conversation that one task formats.
 
-    Positions count from the end of the system turn. The first cell is ``room`` wide, and the others
-    leave ``history`` of that free.
+    A conversation of up to ``part_turns`` turns is one part, which is null. A longer one has a part
+    per cell, whose turns bring along the ``place`` that the task could not work out on its own.
     """
-    start = F.col("before") - F.col("system_tokens")
+    turns = turns.select(
+        "conv_id",
+        F.coalesce("turn", F.lit(_LAST_TURN)).alias("turn"),
+        *[F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")],
+    )
+    long = turns.groupBy("conv_id").count().where(F.col("count") > part_turns).drop("count")
+    long, found = materialize_counting(long, "long-conversations", F.lit(True))
+    long = long if found else long.limit(0)
+    placed = _placed_in_blocks(join_skewed(turns, long, ["conv_id"], "left_semi"), count_tokens)
+    cells = _cells_of(F.col("before") - F.col("system_tokens"), room, history)
+    cut = placed.select(
+        *turns.columns, F.struct(*_PLACE).alias("place"), F.explode(cells).alias("part")
+    )
+    whole = join_skewed(turns, long, ["conv_id"], "left_anti")
+    return whole.unionByName(cut, allowMissingColumns=True).repartition(*_PART)
 
-    def cell_of(position: Column) -> Column:
-        return F.greatest(F.floor((position - history) / (room - history)), F.lit(0))
 
+def _placed_turns(parts: DataFrame, count_tokens: TokenCounter) -> DataFrame:
+    """The turns of ``parts`` with their ``tokens`` and the columns of ``_PLACE``."""
+    role, text, tokens = F.col("role"), F.col("text"), F.col("tokens")
+    so_far = Window.partitionBy(*_PART).orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+
+    def of_opening(value: Column, otherwise: str | int) -> Column:
+        return F.first(F.when(role == "system", value).otherwise(otherwise)).over(so_far)
+
+    within_part = {
+        "before": F.sum(tokens).over(so_far) - tokens,
+        "system": of_opening(render_turn(role, text), ""),
+        "system_tokens": of_opening(tokens, 0),
+    }
+    return parts.withColumn("tokens", _turn_tokens(role, text, count_tokens)).withColumns(
+        {name: F.coalesce(F.col("place")[name], within_part[name]) for name in _PLACE}
+    )
+
+
+def _cells(placed: DataFrame, room: Column, history: int) -> DataFrame:
+    """The turns that start in each cell, led by those that can serve as their history."""
+    start, part = F.col("before") - F.col("system_tokens"), F.col("part")
+    cells = _cells_of(start, room, history)
     turn = F.struct(
         start.alias("start"),
         (start + F.col("tokens")).alias("end"),
         (F.col("role") == "assistant").alias("is_target"),
         render_turn(F.col("role"), F.col("text")).alias("text"),
     )
-    is_new = F.col("cell") == cell_of(start)
     return (
         placed.withColumn("turn", turn)
-        .withColumn("cell", F.explode(F.sequence(cell_of(start), cell_of(start + history))))
-        .groupBy("conv_id", "cell", "system", "system_tokens")
+        .withColumn("cell", F.explode(F.nvl2(part, F.array(part), cells)))
+        .groupBy(*_PART, "cell", "system", "system_tokens")
         .agg(
             F.sort_array(F.collect_list("turn")).alias("turns"),
-            F.min(F.when(is_new, start)).alias("first_new"),
+            F.min(F.when(F.col("cell") == cells[0], start)).alias("first_new"),
         )
         .where(F.col("first_new").isNotNull())
     )
@@ -143,6 +192,7 @@ def format_conversations(
     budget: int = 1024,
     history: int = 256,
     count_tokens: TokenCounter = estimate_tokens,
+    part_turns: int = _TURNS_PER_BLOCK,
 ) -> DataFrame:
     """The training windows of ``turns``, which have ``conv_id``, ``turn``, ``role`` and ``text``.
 
@@ -154,6 +204,9 @@ def format_conversations(
     Turns are never cut. A window is ``over_budget``, with ``n_tokens`` above ``budget``, only if
     one turn does not fit beside the system turn or if that takes more than half of the budget.
 
+    A conversation of more than ``part_turns`` turns is spread over tasks, which changes no window
+    but gives each a ``part``. Where that is null, the conversation's windows share a partition.
+
     Null roles and texts are empty, a null turn comes last, and rows without an id form one
     conversation. Ties go by role and then text; repeated rows are turns of their own. Other columns
     are ignored, and an empty table has no windows.
@@ -162,14 +215,15 @@ def format_conversations(
     if not 0 <= 2 * history <= least_room or not least_room:
         raise ValueError("the budget must be at least 2, and history at most a quarter of it")
     room = F.greatest(budget - _START_TOKENS - F.col("system_tokens"), F.lit(least_room))
-    windows = _spans(_cells(_placed_turns(turns, count_tokens), room, history), room, history)
+    parts = _parts(turns, room, history, count_tokens, part_turns)
+    windows = _spans(_cells(_placed_turns(parts, count_tokens), room, history), room, history)
     held, first_new = F.col("turns"), F.col("span.start")
     opening = F.concat(F.lit(START), "system")
     repeats_system = (F.col("system_tokens") > 0) & (first_new > 0)
     repeated = F.filter(held, lambda turn: turn["start"] < first_new)
     turn_tokens = total(F.transform(held, lambda turn: turn["end"] - turn["start"]))
     return windows.select(
-        "conv_id",
+        *_PART,
         first_new.alias("first_token"),
         F.concat_ws("", opening, held["text"]).alias("text"),
         _loss_spans(held, first_new, F.length(opening)).alias("loss_spans"),

@@ -20,7 +20,7 @@ def windows_of(spark, rows, **options):
         "turns": parse_turns(F.col("text")),
         "targets": target_texts(F.col("text"), F.col("loss_spans")),
     }
-    return windows.withColumns(read_back).orderBy("conv_id", "first_token").collect()
+    return windows.withColumns(read_back).drop("part").orderBy("conv_id", "first_token").collect()
 
 
 def replies(turns):
@@ -73,7 +73,27 @@ def test_a_crowd_of_equal_turn_numbers_is_split_without_a_change(spark, monkeypa
     rows += [(1, n, "user", prose(n, 3)) for n in range(5)]
     whole = windows_of(spark, rows, budget=100, history=20)
     monkeypatch.setattr("kerbflow.llm.chat._CROWDED_BLOCK", 50)
-    assert windows_of(spark, rows, budget=100, history=20) == whole
+    assert windows_of(spark, rows, budget=100, history=20, part_turns=10) == whole
+
+
+def test_spreading_conversations_over_tasks_changes_no_window(spark):
+    rng = random.Random(2)
+    roles = ["system", "user", "assistant", None]
+    rows = [
+        (conv_id, rng.choice([n, n // 2, None]), rng.choice(roles), prose(n, rng.randint(0, 70)))
+        for conv_id in [None, *range(30)]
+        for n in range(rng.randint(1, 40))
+    ]
+    whole = windows_of(spark, rows, budget=100, history=20)
+    for part_turns in (0, 20):
+        assert windows_of(spark, rows, budget=100, history=20, part_turns=part_turns) == whole
+
+
+def test_only_long_conversations_are_cut_into_parts(spark):
+    rows = [(conv_id, n, "user", prose(n, 30)) for conv_id in (5, 50) for n in range(conv_id)]
+    windows = format_conversations(table(spark, rows, TURNS), 100, 20, word_count, part_turns=5)
+    parts = windows.groupBy("conv_id").agg(F.count_distinct("part"))
+    assert sorted(map(tuple, parts.collect())) == [(5, 0), (50, 20)]
 
 
 def test_control_strings_in_texts_and_roles_survive_the_round_trip(spark):
@@ -103,7 +123,7 @@ def test_nulls_ties_and_oversized_turns_have_a_defined_place(spark):
 
 
 def test_other_columns_are_ignored_and_no_turns_give_no_windows(spark):
-    clashing = dict.fromkeys(["tokens", "system", "cell", "before", "n_tokens"], F.lit("x"))
+    clashing = dict.fromkeys(["tokens", "system", "cell", "before", "part", "n_tokens"], F.lit("x"))
     turns = table(spark, [(1, 0, "user", "hello there")], TURNS).withColumns(clashing)
     assert [window.n_tokens for window in format_conversations(turns).collect()] == [7]
     assert format_conversations(turns.limit(0)).count() == 0

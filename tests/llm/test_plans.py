@@ -57,6 +57,11 @@ def test_raw_texts_are_shuffled_once_at_most_and_no_rows_are_all_paired(
     assert is_native != bool(re.search("Python|Arrow|Pandas|ExistingRDD", plans))
 
 
+def test_short_conversations_become_windows_in_one_shuffle(spark, folders):
+    plan = queries.chat_windows(spark, folders["small"])._jdf.queryExecution().executedPlan()
+    assert plan.toString().count("Exchange") == 1
+
+
 def test_one_large_group_is_summed_in_many_tasks(spark, settings):
     settings({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"})
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
