@@ -8,8 +8,10 @@
    unlikely. Only texts that are left with a partner have their words fetched and compared exactly.
 5. A tile reports a link count and one spanning edge per text, never its pairs.
 
-A pair lies in one tile at most, so the counts of the tiles add up. A large group of near copies is
-many tiles; it costs time by its pairs, but no task holds more than two blocks.
+A pair lies in one tile at most, so the counts of the tiles add up. No task holds more than two
+blocks. A group that fills several blocks is first measured against the shingles of its majority.
+The texts that are so close to those that they must all be linked form its *core*, which is counted
+like copies and has no tiles with itself. Only pairs with a text outside the core cost time.
 """
 
 from dataclasses import dataclass
@@ -24,13 +26,15 @@ from kerbflow.llm.annotation import Annotation, document_key
 from kerbflow.llm.text import whole_text, wide_hash, words_of
 from kerbflow.operators.graphs import connected_components
 from kerbflow.operators.joins import join_skewed
-from kerbflow.session import materialize
+from kerbflow.session import materialize, materialize_counting
 
 _TILE = ["low_block", "high_block"]
 # A pair at similarity 0.8 agrees in 13 bands on average, and in fewer than this once in a million.
 _LEAST_SHARED_BUCKETS = 2
 # Below this similarity, the bands would miss more than one pair in 500.
 _LEAST_THRESHOLD = 0.7
+# A text this close to the edge of a core stays outside, so that rounding decides no link.
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -102,24 +106,89 @@ def _anchors(shared: DataFrame) -> DataFrame:
     return join_skewed(candidates, onward, ["via"]).select("text_no", "anchor")
 
 
-def _blocks(texts: DataFrame, shared: DataFrame, rules: JaccardRules) -> DataFrame:
-    """The texts that may have a link, each with its ``block``: a part of its anchor's texts."""
-    members = texts.join(_anchors(shared), "text_no")
+def _in_blocks(members: DataFrame, rules: JaccardRules) -> DataFrame:
+    """``members`` with their ``block``, one of the ``parts`` of their anchor and core."""
+    group = ["anchor", "core"]
     load = F.greatest(F.count("*") / rules.block_texts, F.sum("n_words") / rules.block_words)
-    parts = members.groupBy("anchor").agg(F.ceil(load).alias("parts"))
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("fingerprint"), "parts"))
-    return join_skewed(members, parts, ["anchor"]).select(
-        block.alias("block"), "text_no", "doc", "copies", "bands"
+    parts = members.groupBy(group).agg(F.ceil(load).alias("parts"))
+    block = F.xxhash64("anchor", F.isnull("core"), F.pmod(F.xxhash64("fingerprint"), "parts"))
+    return join_skewed(members.drop("parts"), parts, group).withColumn("block", block)
+
+
+def _drifts(docs: DataFrame, crowd: DataFrame, rules: JaccardRules) -> DataFrame:
+    """Each text of ``crowd`` with its ``drift`` from the majority of its anchor's first block."""
+    width = rules.shingle_words
+
+    def find_centre(block: pa.Table) -> pa.Table:
+        centre = minhash.majority_shingles(block["words"].combine_chunks(), width)
+        return pa.table({"anchor": block["anchor"][:1], "centre": [centre]})
+
+    def measure(block: pa.Table, centres: pa.Table) -> pa.Table:
+        words, centre = block["words"].combine_chunks(), centres["centre"][0].values.to_numpy()
+        drift = minhash.drifts(words, width, centre, rules.threshold)
+        return block.select(["text_no", "anchor"]).append_column("drift", [drift])
+
+    sources = crowd.join(docs.select(document_key(), "text"), "doc")
+    texts = sources.select("text_no", "anchor", "block", "text").dropDuplicates(["text_no"])
+    texts = materialize(texts.withColumn("words", _word_hashes()).drop("text"), "crowd")
+    blocks = crowd.select("anchor", F.col("block").alias("centre_block")).distinct()
+    first = crowd.groupBy("anchor").agg(F.min("block").alias("block")).drop("anchor")
+    samples = texts.join(first, "block").groupBy("block")
+    centres = samples.applyInArrow(find_centre, "anchor bigint, centre array<bigint>")
+    per_block = join_skewed(blocks, centres, ["anchor"]).groupBy("centre_block")
+    measured = texts.groupBy("block").cogroup(per_block)
+    return measured.applyInArrow(measure, "text_no bigint, anchor bigint, drift double")
+
+
+def _cores(drifts: DataFrame, rules: JaccardRules, counts_links: bool) -> DataFrame:
+    """The texts that are sure to be linked, with their anchor as ``core``.
+
+    If links are counted, each two of a core must be linked. If not, it is enough that each is
+    linked to the most central one, which makes the core up to twice as wide.
+    """
+    central = drifts.groupBy("anchor").agg(F.min("drift").alias("least_drift"))
+    partner = F.col("drift" if counts_links else "least_drift")
+    return (
+        join_skewed(drifts, central, ["anchor"])
+        .where(F.col("drift") + partner < 1 - rules.threshold - _ROUNDING)
+        .select("text_no", F.col("anchor").alias("core"))
     )
 
 
+def _blocks(
+    docs: DataFrame, members: DataFrame, rules: JaccardRules, counts_links: bool
+) -> DataFrame:
+    """``members`` with their ``block`` and ``core``. A block lies in a core wholly or not at all."""
+    blocks = _in_blocks(members.withColumn("core", F.lit(None).cast("bigint")), rules)
+    is_crowded = F.col("parts") > 1
+    blocks, crowded = materialize_counting(blocks, "blocks", is_crowded)
+    if not crowded:
+        return blocks
+    crowd = blocks.where(is_crowded).drop("core")
+    cores = _cores(materialize(_drifts(docs, crowd, rules), "drifts"), rules, counts_links)
+    parted = materialize(_in_blocks(crowd.join(cores, "text_no", "left"), rules), "blocks")
+    return blocks.where(~is_crowded).unionByName(parted)
+
+
+def _core_links(blocks: DataFrame) -> DataFrame:
+    """The links within cores, in the form of :func:`_links`."""
+    members = blocks.where(F.isnotnull("core"))
+    cores = members.groupBy("core").agg(F.sum("copies").alias("all"), F.min("text_no").alias("low"))
+    links = (F.col("all") - F.col("copies")).alias("links")
+    return join_skewed(members, cores, ["core"]).select("text_no", links, "low")
+
+
 def _tile_members(blocks: DataFrame, shared: DataFrame) -> DataFrame:
-    """The rows of ``blocks``, once for each tile that their block is in."""
-    present = shared.join(blocks, "text_no").select("bucket", "block").distinct()
-    low, high = (present.withColumnRenamed("block", name) for name in _TILE)
-    tiles = join_skewed(low, high, ["bucket"]).where("low_block <= high_block").select(_TILE)
-    sides = tiles.distinct().withColumn("block", F.explode(F.array_distinct(F.array(*_TILE))))
-    return blocks.join(sides, "block")
+    """The texts of ``blocks``, once for each tile that their block is in."""
+    present = shared.join(blocks, "text_no").select("bucket", "core", "block").distinct()
+    low, high = (present.toDF("bucket", f"{end}_core", f"{end}_block") for end in ("low", "high"))
+    # Blocks meet a bucket's cores before its blocks, so those of one core are never even paired.
+    facing = join_skewed(low, high.drop("high_block").distinct(), ["bucket"])
+    facing = facing.where("(low_core = high_core) IS NOT TRUE")
+    tiles = join_skewed(facing, high, ["bucket", "high_core"]).where("low_block <= high_block")
+    each_block = F.explode(F.array_distinct(F.array(*_TILE)))
+    sides = tiles.select(_TILE).distinct().withColumn("block", each_block)
+    return blocks.select("block", "text_no", "doc", "copies", "bands").join(sides, "block")
 
 
 def _likely_pairs(tile: pa.Table, needed: list[int]) -> tuple[np.ndarray, np.ndarray]:
@@ -162,13 +231,19 @@ def _links(docs: DataFrame, members: DataFrame, rules: JaccardRules) -> DataFram
     )
 
 
-def _classes(docs: DataFrame, rules: JaccardRules) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``doc`` and ``fingerprint``, and each text with ``component`` and ``n_links``."""
+def _classes(
+    docs: DataFrame, rules: JaccardRules, counts_links: bool
+) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``doc`` and ``fingerprint``, and each text with its ``component``.
+
+    With ``counts_links``, the texts have ``n_links`` as well.
+    """
     sketches = materialize(_sketches(docs, rules), "sketches")
     texts = materialize(_distinct_texts(sketches), "texts")
     shared = materialize(_shared_buckets(texts), "buckets")
-    blocks = materialize(_blocks(texts, shared, rules), "blocks")
-    links = materialize(_links(docs, _tile_members(blocks, shared), rules), "links")
+    blocks = _blocks(docs, texts.join(_anchors(shared), "text_no"), rules, counts_links)
+    in_tiles = _links(docs, _tile_members(blocks, shared), rules)
+    links = materialize(in_tiles.unionByName(_core_links(blocks)), "links")
     edges = links.select(F.lit(0).alias("graph"), F.col("text_no").alias("high"), "low")
     components = connected_components(edges.where("high > low"), "graph")
     classified = (
@@ -182,6 +257,7 @@ def _classes(docs: DataFrame, rules: JaccardRules) -> tuple[DataFrame, DataFrame
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
     )
+    classified = classified if counts_links else classified.drop("n_links")
     return sketches.select("doc", "fingerprint"), materialize(classified, "classes")
 
 
@@ -197,7 +273,7 @@ def similarity_classes(docs: DataFrame, rules: JaccardRules = JaccardRules()) ->
     threshold is a link. A class has a null id only if all its rows have. Long texts are compared
     whole. Clashing input columns are replaced, and an empty table stays empty.
     """
-    rows, texts = _classes(docs, rules)
+    rows, texts = _classes(docs, rules, counts_links=True)
     members = join_skewed(rows, texts.drop("doc", "copies"), ["fingerprint"])
     classes = members.groupBy("component").agg(
         F.min("doc.doc_id").alias("class_id"), F.count("*").alias("class_size")
@@ -210,7 +286,7 @@ def similarity_classes(docs: DataFrame, rules: JaccardRules = JaccardRules()) ->
 
 def drop_near_duplicates(docs: DataFrame, rules: JaccardRules = JaccardRules()) -> DataFrame:
     """Exactly one row of each class of :func:`similarity_classes`: the lowest id, null first."""
-    _, texts = _classes(docs, rules)
+    _, texts = _classes(docs, rules, counts_links=False)
     result = Annotation(docs)
     result.keep_once(texts.groupBy("component").agg(F.min("doc").alias("doc")), document_key())
     return result.finish()

@@ -86,6 +86,30 @@ def surviving_pairs(
     return left, right
 
 
+def _shingle_sets(texts: pa.ListArray, width: int) -> list[np.ndarray]:
+    hashes, counts = shingles(texts, width)
+    return [np.unique(own) for own in np.split(hashes.view(np.int64), starts_of(counts)[1:])]
+
+
+def majority_shingles(texts: pa.ListArray, width: int) -> np.ndarray:
+    """The shingles that more than half of ``texts`` hold."""
+    distinct, holders = np.unique(np.concatenate(_shingle_sets(texts, width)), return_counts=True)
+    return distinct[2 * holders > len(texts)]
+
+
+def drifts(texts: pa.ListArray, width: int, centre: np.ndarray, threshold: float) -> np.ndarray:
+    """How far each text is from the shingles ``centre``.
+
+    Of c shingles, let two texts miss m in all and have e others. Then they share c - m at least and
+    hold c + e at most, so they reach the threshold t if (m + t e) / c is at most 1 - t. A text's
+    drift is its own part of that quotient.
+    """
+    sets = _shingle_sets(texts, width)
+    shared = np.array([len(np.intersect1d(own, centre, assume_unique=True)) for own in sets])
+    missing, extra = len(centre) - shared, np.array([len(own) for own in sets]) - shared
+    return (missing + threshold * extra) / max(len(centre), 1)
+
+
 def _departures(texts: pa.ListArray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The shingles in which each text departs from the majority of ``texts``, numbered from 0.
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from kerbflow.llm import minhash
+from kerbflow.llm import jaccard_join, minhash
 from kerbflow.llm.jaccard_join import JaccardRules, drop_near_duplicates, similarity_classes
 from kerbflow.llm.queries import near_duplicate_classes
 from tests.llm.support import by_id, corpus_sql, prose, table
@@ -52,6 +52,42 @@ def test_classes_and_link_counts_match_brute_force(spark, block_texts):
     assert by_id(found, "class_id", "n_links", "class_size") == brute_force(rows)
 
 
+def test_one_text_of_each_class_stays_when_a_crowd_frays_at_its_edge(spark):
+    rng = random.Random(3)
+    rows = [(n, edited(prose(n % 2, 200), rng.randint(1, 8), rng)) for n in range(240)]
+    kept = drop_near_duplicates(table(spark, rows), JaccardRules(block_texts=9))
+    classes = {(class_id,) for class_id, _, _ in brute_force(rows).values()}
+    assert fetch(kept, "doc_id") == sorted(classes)
+
+
+def test_a_crowd_of_close_copies_is_counted_without_any_tile(spark, monkeypatch):
+    rng, compare, tiled = random.Random(4), jaccard_join._links, []
+
+    def count_and_compare(docs, members, rules):
+        tiled.append(members.count())
+        return compare(docs, members, rules)
+
+    monkeypatch.setattr(jaccard_join, "_links", count_and_compare)
+    texts = [edited(prose("crowd", 300), 2, rng) for _ in range(1500)]
+    found = similarity_classes(table(spark, enumerate(texts + texts[:100])))
+    assert set(by_id(found, "class_id", "n_links", "class_size").values()) == {(0, 1599, 1600)}
+    assert tiled == [0]
+
+
+@pytest.mark.parametrize("threshold", [0.7, 0.8, 0.9])
+def test_texts_with_small_drifts_are_always_similar(threshold):
+    rng = random.Random(threshold)
+    texts = [
+        [rng.randrange(400) if rng.random() < 0.01 else n for n in range(rng.randint(170, 230))]
+        for _ in range(150)
+    ]
+    words, sets = pa.array(texts), [shingle_set(text) for text in texts]
+    drift = minhash.drifts(words, 5, minhash.majority_shingles(words, 5), threshold)
+    sure = np.argwhere(np.triu(np.add.outer(drift, drift) < 1 - threshold, 1))
+    assert len(sure) > 50
+    assert all(len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold for a, b in sure)
+
+
 def test_the_recorded_corpus_matches_brute_force(spark, folders):
     rows = corpus_sql(folders["medium"], "SELECT doc_id, text FROM documents")
     found = near_duplicate_classes(spark, folders["medium"])
