@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from kerbflow.llm import minhash
@@ -115,7 +115,7 @@ def _in_blocks(members: DataFrame, rules: JaccardRules) -> DataFrame:
     return join_skewed(members.drop("parts"), parts, group).withColumn("block", block)
 
 
-def _drifts(docs: DataFrame, crowd: DataFrame, rules: JaccardRules) -> DataFrame:
+def _drifts(crowd: DataFrame, rules: JaccardRules) -> DataFrame:
     """Each text of ``crowd`` with its ``drift`` from the majority of its anchor's first block."""
     width = rules.shingle_words
 
@@ -128,15 +128,16 @@ def _drifts(docs: DataFrame, crowd: DataFrame, rules: JaccardRules) -> DataFrame
         drift = minhash.drifts(words, width, centre, rules.threshold)
         return block.select(["text_no", "anchor"]).append_column("drift", [drift])
 
-    sources = crowd.join(docs.select(document_key(), "text"), "doc")
-    texts = sources.select("text_no", "anchor", "block", "text").dropDuplicates(["text_no"])
-    texts = materialize(texts.withColumn("words", _word_hashes()).drop("text"), "crowd")
-    blocks = crowd.select("anchor", F.col("block").alias("centre_block")).distinct()
-    first = crowd.groupBy("anchor").agg(F.min("block").alias("block")).drop("anchor")
-    samples = texts.join(first, "block").groupBy("block")
+    def by_block(texts: DataFrame) -> GroupedData:
+        names = ["text_no", "anchor", "block"]
+        return texts.select(*names, _word_hashes()).toDF(*names, "words").groupBy("block")
+
+    first_blocks = crowd.groupBy("anchor").agg(F.min("block").alias("block")).drop("anchor")
+    samples = by_block(crowd.join(first_blocks, "block"))
     centres = samples.applyInArrow(find_centre, "anchor bigint, centre array<bigint>")
-    per_block = join_skewed(blocks, centres, ["anchor"]).groupBy("centre_block")
-    measured = texts.groupBy("block").cogroup(per_block)
+    blocks = crowd.select("anchor", F.col("block").alias("for_block")).distinct()
+    per_block = join_skewed(blocks, centres, ["anchor"]).drop("anchor").groupBy("for_block")
+    measured = by_block(crowd).cogroup(per_block)
     return measured.applyInArrow(measure, "text_no bigint, anchor bigint, drift double")
 
 
@@ -155,19 +156,28 @@ def _cores(drifts: DataFrame, rules: JaccardRules, counts_links: bool) -> DataFr
     )
 
 
+def _fetched(docs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The ``text`` of each member of ``blocks``. This is the only shuffle of the whole corpus."""
+    sources = docs.select(document_key(), "text").dropDuplicates(["doc"])
+    fetched = blocks.join(sources, "doc").select("text_no", "anchor", "block", "parts", "text")
+    return materialize(fetched, "candidates")
+
+
 def _blocks(
     docs: DataFrame, members: DataFrame, rules: JaccardRules, counts_links: bool
-) -> DataFrame:
-    """``members`` with their ``block`` and ``core``. A block lies in a core wholly or not at all."""
+) -> tuple[DataFrame, DataFrame]:
+    """``members`` with their ``block``, which is in a ``core`` wholly or not, and their texts."""
     blocks = _in_blocks(members.withColumn("core", F.lit(None).cast("bigint")), rules)
     is_crowded = F.col("parts") > 1
     blocks, crowded = materialize_counting(blocks, "blocks", is_crowded)
-    if not crowded:
-        return blocks
-    crowd = blocks.where(is_crowded).drop("core")
-    cores = _cores(materialize(_drifts(docs, crowd, rules), "drifts"), rules, counts_links)
-    parted = materialize(_in_blocks(crowd.join(cores, "text_no", "left"), rules), "blocks")
-    return blocks.where(~is_crowded).unionByName(parted)
+    candidates = _fetched(docs, blocks)
+    if crowded:
+        drifts = materialize(_drifts(candidates.where(is_crowded), rules), "drifts")
+        cores = _cores(drifts, rules, counts_links)
+        crowd = blocks.where(is_crowded).drop("core").join(cores, "text_no", "left")
+        parted = materialize(_in_blocks(crowd, rules), "blocks")
+        blocks = blocks.where(~is_crowded).unionByName(parted)
+    return blocks, candidates
 
 
 def _core_links(blocks: DataFrame) -> DataFrame:
@@ -188,7 +198,7 @@ def _tile_members(blocks: DataFrame, shared: DataFrame) -> DataFrame:
     tiles = join_skewed(facing, high, ["bucket", "high_core"]).where("low_block <= high_block")
     each_block = F.explode(F.array_distinct(F.array(*_TILE)))
     sides = tiles.select(_TILE).distinct().withColumn("block", each_block)
-    return blocks.select("block", "text_no", "doc", "copies", "bands").join(sides, "block")
+    return blocks.select("block", "text_no", "copies", "bands").join(sides, "block")
 
 
 def _likely_pairs(tile: pa.Table, needed: list[int]) -> tuple[np.ndarray, np.ndarray]:
@@ -200,7 +210,7 @@ def _likely_pairs(tile: pa.Table, needed: list[int]) -> tuple[np.ndarray, np.nda
     return minhash.surviving_pairs(tile["bands"].combine_chunks(), left, right, needed)
 
 
-def _links(docs: DataFrame, members: DataFrame, rules: JaccardRules) -> DataFrame:
+def _links(candidates: DataFrame, members: DataFrame, rules: JaccardRules) -> DataFrame:
     """Per tile and linked text: the ``links`` to documents there, and a text of its class."""
     needed = minhash.least_matches(rules.threshold, rules.tolerance)
 
@@ -222,9 +232,8 @@ def _links(docs: DataFrame, members: DataFrame, rules: JaccardRules) -> DataFram
         return found.filter(links > 0)
 
     suspects = materialize(members.groupBy(_TILE).applyInArrow(prune, members.schema), "suspects")
-    sources = docs.select(document_key(), "text").dropDuplicates(["doc"])
     return (
-        suspects.join(sources, "doc")
+        suspects.join(candidates.select("text_no", "text"), "text_no")
         .select(*_TILE, "block", "text_no", "copies", "bands", _word_hashes().alias("words"))
         .groupBy(_TILE)
         .applyInArrow(verify, "text_no bigint, links bigint, low bigint")
@@ -241,8 +250,9 @@ def _classes(
     sketches = materialize(_sketches(docs, rules), "sketches")
     texts = materialize(_distinct_texts(sketches), "texts")
     shared = materialize(_shared_buckets(texts), "buckets")
-    blocks = _blocks(docs, texts.join(_anchors(shared), "text_no"), rules, counts_links)
-    in_tiles = _links(docs, _tile_members(blocks, shared), rules)
+    members = texts.join(_anchors(shared), "text_no")
+    blocks, candidates = _blocks(docs, members, rules, counts_links)
+    in_tiles = _links(candidates, _tile_members(blocks, shared), rules)
     links = materialize(in_tiles.unionByName(_core_links(blocks)), "links")
     edges = links.select(F.lit(0).alias("graph"), F.col("text_no").alias("high"), "low")
     components = connected_components(edges.where("high > low"), "graph")
@@ -266,7 +276,7 @@ def similarity_classes(docs: DataFrame, rules: JaccardRules = JaccardRules()) ->
 
     Rows that are connected by links form a class of ``class_size`` rows, whose ``class_id`` is its
     lowest ``doc_id``. Words are parted by whitespace and compared in lower case. Every link is
-    verified; with the default rules, one in 100,000 of those right at the threshold is missed.
+    proven; with the default rules, one in 100,000 of those right at the threshold is missed.
 
     A text with too few words is one shingle, so it is linked to its copies only. Null, empty and
     blank texts are copies of each other, and so are repeated rows. A similarity that equals the
