@@ -36,6 +36,8 @@ class Rules:
     window_minutes: int = 5
     # How far event time may move past a live window before the window closes.
     lateness_minutes: int = 10
+    # Whether a message moves event time even beyond its own arrival at the broker.
+    trust_clocks: bool = False
     retention_days: int = 30
 
     def __post_init__(self) -> None:
@@ -52,3 +54,5 @@ class Rules:
 
 
 DEFAULT_RULES = Rules()
+# A recording is judged by its event times alone, wherever and whenever it was made.
+RECORDING_RULES = Rules(trust_clocks=True)

@@ -64,7 +64,7 @@ def start_deduplication(
     seen = valid_messages(messages).withColumn("batch_time", F.current_timestamp())
     # Spark forgets a reading that lies exactly on the watermark, hence the further minute.
     first_copies = (
-        with_clock(seen, F.col("event_time"), rules.lateness_minutes + 1)
+        with_clock(seen, F.col("event_time") + minutes(1), rules)
         .groupBy(*READING_FIELDS, "clock")
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .where("is_new")

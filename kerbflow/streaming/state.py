@@ -6,28 +6,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
-from kerbflow.functions.times import to_instant, window_start
+from kerbflow.functions.times import minutes, to_instant, window_start
 from kerbflow.rules import Rules
 from kerbflow.sources.tables import Layout, Table
 
 
-def with_clock(rows: DataFrame, time: Column, delay_minutes: int) -> DataFrame:
-    """Add ``clock``, the watermarked form of ``time``.
+def _sent_by() -> Column:
+    """The event time of a message, but no later than its arrival at the broker."""
+    return F.least("event_time", "broker_time")
+
+
+def with_clock(messages: DataFrame, time: Column, rules: Rules) -> DataFrame:
+    """Add ``clock``. A group that holds it closes once the stream is too far past ``time``.
+
+    The watermark follows another column, so that a message dated in the future is grouped under its
+    own time without closing the groups of all other sensors.
 
     A watermark starts at 1970 and would drop anything older even from the first batch, such as the
     readings of a sensor whose clock was reset. Those get the earliest clock instead, so a grouping
     must hold the real time next to the clock.
     """
-    clock = F.greatest(to_instant(time), F.timestamp_seconds(F.lit(1)))
-    return rows.withColumn("clock", clock).withWatermark("clock", f"{delay_minutes} minutes")
+
+    def instant(moment: Column) -> Column:
+        return F.greatest(to_instant(moment), F.timestamp_seconds(F.lit(1)))
+
+    reached = instant(F.col("event_time") if rules.trust_clocks else _sent_by())
+    delay = f"{rules.lateness_minutes} minutes"
+    marked = messages.withColumn("reached", reached).withWatermark("reached", delay)
+    # Spark finds the column to hold against the watermark by its metadata.
+    clock = instant(time).alias("clock", metadata=marked.schema["reached"].metadata)
+    return marked.select(*messages.columns, clock)
 
 
 def by_live_window(messages: DataFrame, keys: Sequence[str], rules: Rules) -> GroupedData:
     """Group a stream by ``keys`` and ``window_start``; windows close after the allowed lateness."""
     windowed = messages.withColumn("window_start", window_start("event_time", rules.window_minutes))
-    return with_clock(windowed, F.col("event_time"), rules.lateness_minutes).groupBy(
-        *keys, "window_start", F.window("clock", f"{rules.window_minutes} minutes")
-    )
+    window_end = F.col("window_start") + minutes(rules.window_minutes)
+    return with_clock(windowed, window_end, rules).groupBy(*keys, "window_start", "clock")
 
 
 class CarriedRows:
@@ -71,6 +86,6 @@ class StreamClock:
     def advance(self, messages: DataFrame, batch_id: int) -> Column:
         """Take in a batch, and return the time reached before it; null at the very start."""
         before = self._readings.before(batch_id)
-        times = before.union(messages.select(F.least("event_time", "broker_time")))
+        times = before.union(messages.select(_sent_by()))
         self._readings.save(times.agg(F.max("reached").alias("reached")), batch_id)
         return before.agg(F.max("reached")).scalar()

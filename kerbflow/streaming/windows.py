@@ -10,7 +10,7 @@ from kerbflow.operators.joins import join_salted
 from kerbflow.operators.messages import exact_speed_cents, valid_messages
 from kerbflow.operators.totals import mean_index_cents, totals
 from kerbflow.plans.congestion.windows import WINDOW_FIELDS, latest_versions
-from kerbflow.rules import DEFAULT_RULES, Rules
+from kerbflow.rules import DEFAULT_RULES, RECORDING_RULES, Rules
 from kerbflow.sources import layouts
 from kerbflow.sources.inputs import read_input, stream_input, stream_messages
 from kerbflow.sources.schemas import INPUTS
@@ -84,9 +84,8 @@ def start_district_windows(
         {"window_start": F.col("span.start"), "window_end": F.col("span.end")}
     )
     index = unrounded_index(F.col("avg_speed"), F.col("avg_vehicles"), rules)
-    # The newest span ends one span ahead of the newest window, so the delay is longer by as much.
     districts = (
-        with_clock(spans, F.col("window_end"), rules.lateness_minutes + span_minutes)
+        with_clock(spans, F.col("window_end"), rules)
         .groupBy(district_or_unknown().alias("district"), "window_start", "window_end", "clock")
         .agg(
             F.count("*").alias("readings"),
@@ -138,7 +137,8 @@ def start_level_changes(
 def stream_closed_windows(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The congestion windows that have closed, each published exactly once."""
     table = output_table(spark, out, "closed_windows", CLOSED_WINDOWS)
-    start_closed_windows(stream_messages(spark, data_dir), table).awaitTermination()
+    messages = stream_messages(spark, data_dir)
+    start_closed_windows(messages, table, RECORDING_RULES).awaitTermination()
     return table.read().select(*WINDOW_FIELDS)
 
 
@@ -164,5 +164,5 @@ def stream_district_congestion(
 def stream_level_changes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """An event for each change of a junction's congestion level, to drive signs and signals."""
     table = output_table(spark, out, "level_changes", LEVEL_CHANGES)
-    start_level_changes(stream_messages(spark, data_dir), table).awaitTermination()
+    start_level_changes(stream_messages(spark, data_dir), table, RECORDING_RULES).awaitTermination()
     return table.read().drop("window_date", "batch_id")

@@ -3,10 +3,13 @@
 import json
 from concurrent.futures import ThreadPoolExecutor
 
+import pytest
+
 from kerbflow.catalog import SIDE_STREAMS
 from kerbflow.plans.ingest.loading import merge_messages
 from kerbflow.plans.lookups.recent import latest_readings
 from kerbflow.plans.reports.nightly import ReportStore, restate_store
+from kerbflow.rules import Rules
 from kerbflow.sources import layouts
 from kerbflow.sources.inputs import read_dates
 from kerbflow.sources.tables import Table
@@ -37,7 +40,7 @@ def test_side_streams_take_the_batch_after_stray_times(spark, tmp_path):
         table = Table(spark, f"{tmp_path}/{name}/out", stream.layout)
         inputs = [frame(spark, lookup, lookups[lookup]) for lookup in stream.lookups]
         first, last = message("08:00", speed=5, sensor="B"), message("08:06", speed=5)
-        for delivery in ([first], strays(), [last]):
+        for delivery in ([first], strays(), [last, message("08:20", sensor="C")]):
             stream.start(topic.deliver(*delivery), *inputs, table).awaitTermination()
         return table
 
@@ -54,6 +57,27 @@ def test_side_streams_take_the_batch_after_stray_times(spark, tmp_path):
     for name in ("incidents", "spillbacks"):
         assert fetch(late_alerts(tables[name]).read().selectExpr("year(event_time)")) == [(0,)]
 
+    for name in ("closed_windows", "level_changes"):
+        closed = tables[name].read().where("year(window_start) >= 2025")
+        assert fetch(closed, "sensor_id", "window_start") == [("A", at("08:05")), normal[1]]
+    first_copies = tables["first_copies"].read().where("year(event_time) = 2025")
+    assert fetch(first_copies, "sensor_id", "event_time") == [*normal, ("C", at("08:20"))]
+    north = tables["districts"].read().where("district = 'North' AND year(window_start) = 2025")
+    assert fetch(north, "window_start") == [(at(time),) for time in ("07:55", "08:00", "08:05")]
+
+
+@pytest.mark.parametrize(("trust_clocks", "counted"), [(False, 2), (True, 1)])
+def test_live_windows_stay_open_after_stray_times(spark, tmp_path, trust_clocks, counted):
+    topic, tables = Feed(spark, tmp_path), LiveTables.at(spark, f"{tmp_path}/out")
+    rules = Rules(trust_clocks=trust_clocks)
+    in_time, too_late = [message("08:01"), message("08:15")], [message("08:02")]
+    for delivery in ([message("08:00"), *strays()], in_time, [*too_late, *strays()]):
+        run_live_job(topic.deliver(*delivery), tables, rules, outputs=("windows",))
+
+    windows = tables.current_windows().selectExpr("cast(window_start AS string)", "readings")
+    readings = dict(fetch(windows))
+    assert readings["2025-03-18 08:00:00"] == readings["2035-01-01 00:00:00"] == counted
+
 
 def test_stray_dates_are_stored_archived_and_reported(spark, tmp_path):
     topic, out = Feed(spark, tmp_path), f"{tmp_path}/out"
