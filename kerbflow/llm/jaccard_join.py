@@ -156,28 +156,27 @@ def _cores(drifts: DataFrame, rules: JaccardRules, counts_links: bool) -> DataFr
     )
 
 
-def _fetched(docs: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The ``text`` of each member of ``blocks``. This is the only shuffle of the whole corpus."""
-    sources = docs.select(document_key(), "text").dropDuplicates(["doc"])
-    fetched = blocks.join(sources, "doc").select("text_no", "anchor", "block", "parts", "text")
-    return materialize(fetched, "candidates")
-
-
 def _blocks(
     docs: DataFrame, members: DataFrame, rules: JaccardRules, counts_links: bool
 ) -> tuple[DataFrame, DataFrame]:
-    """``members`` with their ``block``, which is in a ``core`` wholly or not, and their texts."""
+    """``members`` with their ``block``, which is in a ``core`` wholly or not, and their texts.
+
+    Cores need the texts before the tiles do. The members' texts are then stored, so that only they
+    are shuffled again and not the whole corpus.
+    """
     blocks = _in_blocks(members.withColumn("core", F.lit(None).cast("bigint")), rules)
     is_crowded = F.col("parts") > 1
     blocks, crowded = materialize_counting(blocks, "blocks", is_crowded)
-    candidates = _fetched(docs, blocks)
-    if crowded:
-        drifts = materialize(_drifts(candidates.where(is_crowded), rules), "drifts")
-        cores = _cores(drifts, rules, counts_links)
-        crowd = blocks.where(is_crowded).drop("core").join(cores, "text_no", "left")
-        parted = materialize(_in_blocks(crowd, rules), "blocks")
-        blocks = blocks.where(~is_crowded).unionByName(parted)
-    return blocks, candidates
+    sources = docs.select(document_key(), "text").dropDuplicates(["doc"])
+    if not crowded:
+        return blocks, sources
+    fetched = blocks.select("doc", "text_no", "anchor", "block", "parts").join(sources, "doc")
+    fetched = materialize(fetched, "candidates")
+    drifts = materialize(_drifts(fetched.where(is_crowded), rules), "drifts")
+    cores = _cores(drifts, rules, counts_links)
+    crowd = blocks.where(is_crowded).drop("core").join(cores, "text_no", "left")
+    parted = materialize(_in_blocks(crowd, rules), "blocks")
+    return blocks.where(~is_crowded).unionByName(parted), fetched.select("doc", "text")
 
 
 def _core_links(blocks: DataFrame) -> DataFrame:
@@ -198,7 +197,7 @@ def _tile_members(blocks: DataFrame, shared: DataFrame) -> DataFrame:
     tiles = join_skewed(facing, high, ["bucket", "high_core"]).where("low_block <= high_block")
     each_block = F.explode(F.array_distinct(F.array(*_TILE)))
     sides = tiles.select(_TILE).distinct().withColumn("block", each_block)
-    return blocks.select("block", "text_no", "copies", "bands").join(sides, "block")
+    return blocks.select("block", "text_no", "doc", "copies", "bands").join(sides, "block")
 
 
 def _likely_pairs(tile: pa.Table, needed: list[int]) -> tuple[np.ndarray, np.ndarray]:
@@ -210,7 +209,7 @@ def _likely_pairs(tile: pa.Table, needed: list[int]) -> tuple[np.ndarray, np.nda
     return minhash.surviving_pairs(tile["bands"].combine_chunks(), left, right, needed)
 
 
-def _links(candidates: DataFrame, members: DataFrame, rules: JaccardRules) -> DataFrame:
+def _links(sources: DataFrame, members: DataFrame, rules: JaccardRules) -> DataFrame:
     """Per tile and linked text: the ``links`` to documents there, and a text of its class."""
     needed = minhash.least_matches(rules.threshold, rules.tolerance)
 
@@ -233,7 +232,7 @@ def _links(candidates: DataFrame, members: DataFrame, rules: JaccardRules) -> Da
 
     suspects = materialize(members.groupBy(_TILE).applyInArrow(prune, members.schema), "suspects")
     return (
-        suspects.join(candidates.select("text_no", "text"), "text_no")
+        suspects.join(sources, "doc")
         .select(*_TILE, "block", "text_no", "copies", "bands", _word_hashes().alias("words"))
         .groupBy(_TILE)
         .applyInArrow(verify, "text_no bigint, links bigint, low bigint")
@@ -251,8 +250,8 @@ def _classes(
     texts = materialize(_distinct_texts(sketches), "texts")
     shared = materialize(_shared_buckets(texts), "buckets")
     members = texts.join(_anchors(shared), "text_no")
-    blocks, candidates = _blocks(docs, members, rules, counts_links)
-    in_tiles = _links(candidates, _tile_members(blocks, shared), rules)
+    blocks, sources = _blocks(docs, members, rules, counts_links)
+    in_tiles = _links(sources, _tile_members(blocks, shared), rules)
     links = materialize(in_tiles.unionByName(_core_links(blocks)), "links")
     edges = links.select(F.lit(0).alias("graph"), F.col("text_no").alias("high"), "low")
     components = connected_components(edges.where("high > low"), "graph")

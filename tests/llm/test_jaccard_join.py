@@ -63,9 +63,9 @@ def test_one_text_of_each_class_stays_when_a_crowd_frays_at_its_edge(spark):
 def test_a_crowd_of_close_copies_is_counted_without_any_tile(spark, monkeypatch):
     rng, compare, tiled = random.Random(4), jaccard_join._links, []
 
-    def count_and_compare(candidates, members, rules):
+    def count_and_compare(sources, members, rules):
         tiled.append(members.count())
-        return compare(candidates, members, rules)
+        return compare(sources, members, rules)
 
     monkeypatch.setattr(jaccard_join, "_links", count_and_compare)
     texts = [edited(prose("crowd", 300), 2, rng) for _ in range(1500)]
