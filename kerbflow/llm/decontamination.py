@@ -2,6 +2,9 @@
 
 The hashes of the benchmark's word windows are broadcast. Every window of every document is looked
 up there as it is read, and a hit is confirmed by its words. Only confirmed hits are shuffled.
+
+A window is broadcast and hit once, however many items open with the same instructions. It carries a
+name for the set of those items, which is spelled out only once for each document.
 """
 
 import math
@@ -17,10 +20,12 @@ from kerbflow.llm.text import (
     lower_ascii,
     positions,
     whole_text,
+    wide_hash,
     without_positions,
     word_count,
     words_of,
 )
+from kerbflow.operators.joins import join_skewed
 from kerbflow.session import materialize
 
 # Words are parted by the ASCII characters that are neither letters nor digits.
@@ -56,7 +61,7 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
         starts = positions(F.greatest(F.size(words) - window_words + 1, F.lit(1)))
         return F.transform(starts, lambda at: F.slice(words, at + 1, window_words))
 
-    return (
+    held = (
         benchmark.select("item_id", F.explode(bind(_normal_words(), windows)).alias("words"))
         .where(F.size("words") > 0)
         .select(
@@ -65,12 +70,20 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
             F.xxhash64("words").alias("window_hash"),
             F.concat_ws(" ", "words").alias("window"),
         )
-        .distinct()
     )
+    return materialize(held.distinct(), "item-windows")
+
+
+def _distinct_windows(item_windows: DataFrame) -> DataFrame:
+    """A row per window. Those that the same items hold have the same ``item_set``."""
+    high, low = map(F.bit_xor, wide_hash(F.col("item_id")))
+    item_set = F.struct(high.alias("high"), low.alias("low")).alias("item_set")
+    windows = item_windows.groupBy("window", "window_length", "window_hash").agg(item_set)
+    return materialize(windows, "windows")
 
 
 def _scan(docs: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame:
-    """Every occurrence of one of ``windows``: its ``doc``, ``start``, ``length`` and item."""
+    """Every occurrence of one of ``windows``: its ``doc``, ``start``, ``length`` and items."""
     reach = _SEGMENT + max(lengths) - 1
 
     def segments(words: Column) -> Column:
@@ -93,38 +106,56 @@ def _scan(docs: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame:
     is_in_set = F.xxhash64(here) == F.col("window_hash")
     hits = places.join(F.broadcast(windows), is_in_set & is_confirmed)
     start = F.col("offset") + F.col("at")
-    return hits.select("doc", "n_words", start.alias("start"), "length", "item_id")
+    return hits.select("doc", "n_words", start.alias("start"), "length", "item_set")
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, rules: ContaminationRules) -> DataFrame:
-    """For each document with a hit, its ``hit_words``, the ``item_ids`` and ``contaminated``."""
-    windows = materialize(_item_windows(benchmark, rules.window_words), "item-windows")
+def _hits(docs: DataFrame, windows: DataFrame, rules: ContaminationRules) -> DataFrame:
+    """The stored rows of :func:`_scan`, from as many scans as the broadcast limit calls for."""
     size, lengths = windows.agg(
         F.sum(F.octet_length("window") + _ENTRY_BYTES), F.collect_set("window_length")
     ).first()
     parts = math.ceil((size or 1) / rules.max_broadcast_bytes)
-    part_no = F.pmod(F.xxhash64("window_hash", "item_id"), F.lit(parts))
+    part_no = F.pmod("window_hash", F.lit(parts))
     lengths = sorted(lengths) or [rules.window_words]
     hits = [
         materialize(_scan(docs, windows.where(part_no == part), lengths), "benchmark-hits")
         for part in range(parts)
     ]
+    return reduce(DataFrame.unionByName, hits)
+
+
+def _coverage(hits: DataFrame, rules: ContaminationRules) -> DataFrame:
+    """For each document with a hit, its ``hit_words`` and whether it is ``contaminated``."""
     covered = F.transform(
         F.collect_set(F.struct("start", "length")),
         lambda hit: F.sequence(hit["start"], hit["start"] + hit["length"] - 1),
     )
     least_hit = float(rules.min_hit_percent) * F.col("n_words")
     return (
-        reduce(DataFrame.unionByName, hits)
-        .groupBy("doc", "n_words")
-        .agg(
-            F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit_words"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        )
+        hits.groupBy("doc", "n_words")
+        .agg(F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit_words"))
         .withColumn("contaminated", 100.0 * F.size("hit_words") >= least_hit)
     )
 
 
+def _items(hits: DataFrame, windows: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """For each document with a hit, the sorted ``item_ids``."""
+    one_per_set = windows.groupBy("item_set").agg(F.min("window").alias("window"))
+    members = join_skewed(item_windows, one_per_set, ["window"]).select("item_set", "item_id")
+    met = hits.select("doc", "item_set").distinct()
+    return (
+        join_skewed(met, materialize(members, "item-sets"), ["item_set"])
+        .groupBy("doc")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    )
+
+
+def _overlaps(docs: DataFrame, benchmark: DataFrame, rules: ContaminationRules) -> DataFrame:
+    """The :func:`_coverage` of ``docs``, for callers that need not know the items."""
+    windows = _distinct_windows(_item_windows(benchmark, rules.window_words))
+    return _coverage(_hits(docs, windows, rules), rules)
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, rules: ContaminationRules = ContaminationRules()
 ) -> DataFrame:
@@ -138,9 +169,13 @@ def find_contamination(
     texts are scanned whole and repeated rows alike. Clashing input columns are replaced. An empty
     corpus stays empty, and an empty benchmark contaminates nothing.
     """
+    item_windows = _item_windows(benchmark, rules.window_words)
+    windows = _distinct_windows(item_windows)
+    hits = _hits(docs, windows, rules)
+    overlaps = _coverage(hits, rules).join(_items(hits, windows, item_windows), "doc")
     result = Annotation(docs)
     n_words = result.compute(word_count(whole_text(), _WORD))
-    found = result.look_up(_overlaps(docs, benchmark, rules), document_key())
+    found = result.look_up(overlaps, document_key())
     hit_words = F.coalesce(found["hit_words"], F.array())
     return result.finish(
         n_words=n_words,

@@ -1,5 +1,7 @@
 """Benchmark windows in documents."""
 
+from pathlib import Path
+
 import pytest
 
 from kerbflow.llm.decontamination import (
@@ -8,6 +10,7 @@ from kerbflow.llm.decontamination import (
     drop_contaminated,
     find_contamination,
 )
+from kerbflow.session import shared_folder
 from tests.llm.support import by_id, prose, table
 
 ITEMS = "item_id bigint, text string"
@@ -55,6 +58,20 @@ def test_documents_or_spans_are_removed(spark, benchmark):
     assert cut == {1: "(Before:\nAfter.)", 2: "Clean.", 3: None}
 
 
+def test_instructions_that_many_items_share_are_hit_once_and_list_them_all(spark):
+    def stored_hits() -> set[str]:
+        folder = Path(shared_folder(spark).removeprefix("file:"))
+        return set(map(str, folder.glob("kerbflow/benchmark-hits-*")))
+
+    items = [(n, f"{quoted(0, 20)} {prose(n, 20)}") for n in range(300)] + [(None, quoted(0, 13))]
+    docs = [(1, quoted(0, 20)), (2, prose(7, 20)), (3, items[8][1])]
+    before = stored_hits()
+    found = find_contamination(table(spark, docs), table(spark, items, ITEMS))
+    everyone = list(range(300))
+    assert by_id(found, "n_hit", "item_ids") == {1: (20, everyone), 2: (20, [7]), 3: (40, everyone)}
+    assert spark.read.parquet(*stored_hits() - before).count() == 8 + 8 + 28
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     docs = table(spark, [(1, quoted(0, 20))])
     assert drop_contaminated(docs, table(spark, [], ITEMS)).count() == 1
