@@ -30,15 +30,18 @@ def training_sample(
 ) -> DataFrame:
     """At most ``max_documents`` different non-empty texts of at most ``max_chars`` in all.
 
-    Texts are drawn whole, in the order of their hashes, so every run draws the same ones. ``among``
-    limits the draw to its ``doc_id`` values. The result has the place in that order in ``draw``.
+    Texts are drawn whole, in the order of their hashes, so every run draws the same ones. Those
+    that would take over a tenth of ``max_chars`` come last, so that they crowd out no others.
+    ``among`` limits the draw to its ``doc_id`` values. The result has the hash in ``draw``.
     """
     pool = docs.withColumns({"draw": F.xxhash64("text"), "length": F.length("text")})
     pool = pool.where(F.col("length").between(1, max_chars))
     if among is not None:
         pool = pool.join(among.select("doc_id").distinct(), "doc_id")
-    first = pool.select("draw", "length").distinct().orderBy("draw").limit(max_documents).collect()
+    place = F.struct((F.col("length") > max_chars / 10).alias("is_long"), "draw")
+    queue = pool.select(place.alias("place"), "length").distinct().orderBy("place")
+    first = queue.limit(max_documents).collect()
     totals = accumulate(row.length for row in first)
-    drawn = [row.draw for row, total in zip(first, totals) if total <= max_chars]
-    is_drawn = F.col("draw") <= drawn[-1] if drawn else F.lit(False)
+    drawn = [row.place for row, total in zip(first, totals) if total <= max_chars]
+    is_drawn = place <= F.struct(*map(F.lit, drawn[-1])) if drawn else F.lit(False)
     return pool.where(is_drawn).dropDuplicates(["draw"]).drop("length")

@@ -64,6 +64,12 @@ def test_the_sample_keeps_within_both_bounds(spark):
     assert training_sample(docs, 100, 998).count() == 50
 
 
+def test_long_texts_do_not_crowd_short_ones_out_of_the_sample(spark):
+    texts = [f"{n:010}" for n in range(30)] + [f"{n:0600}" for n in range(30)]
+    drawn = fetch(training_sample(table(spark, enumerate(texts)), 100, 1000), "text")
+    assert sorted(len(text) for (text,) in drawn) == [10] * 30 + [600]
+
+
 def test_held_out_documents_are_ranked_well_and_their_labels_unused(spark, folders, tmp_path):
     scores = fetch(toxicity_scores(spark, folders["medium"]), "doc_id", "held_out", "score")
     labels = dict(corpus_sql(folders["medium"], "SELECT doc_id, toxic FROM labels"))
