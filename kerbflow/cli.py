@@ -33,6 +33,7 @@ _OPTIONS = {
     "bytes-per-batch": {"type": int, "help": "the most bytes of a recorded topic in one batch"},
     "drain": {"action": "store_true", "help": "process what has arrived, then end"},
     "jdbc-url": {"metavar": "URL", "help": "a database to copy rows to (migrate: from)"},
+    "table": {**_PAIRS, "help": "a table's name in the database, such as traffic_raw=readings"},
     "reports": {"metavar": "FOLDER", "help": "a folder of CSV reports"},
     "archive": {"metavar": "FOLDER", "help": "compact the date into this folder and read it there"},
     "stream": {"choices": SIDE_STREAMS, "help": "the side stream whose table to work on"},
@@ -60,7 +61,7 @@ _COMMANDS = {
     commands.restate: (("data", "out"), ("first", "last", "rule")),
     commands.expire: (("out",), ("today", "rule")),
     commands.archive: (("data", "out"), ("date", "first", "last", "stream")),
-    commands.migrate: (("out",), ("jdbc-url", "reports")),
+    commands.migrate: (("out",), ("jdbc-url", "table", "reports")),
     commands.replay: (("data", "kafka"), ("topic", "kafka-option", "first", "last")),
     commands.query: (("data",), ("set", *_RESULT)),
     commands.sql: (("data",), _RESULT),

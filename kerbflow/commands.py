@@ -167,8 +167,10 @@ def migrate(spark: SparkSession, args: Namespace) -> None:
     if not (database or args.reports):
         raise UsageError("name the history with --jdbc-url or --reports")
     if database:
-        for name, rows in copy_database(spark, database, args.out).items():
-            print(f"{name}: {rows} rows")
+        for name, result in copy_database(spark, database, args.out, dict(args.table)).items():
+            print(f"{name}: {result.added} new rows")
+            for day, (expected, found) in result.differences.items():
+                print(f"{name} differs on {day}: {expected} rows in the database, {found} imported")
     if args.reports:
         read_report_folder(spark, args.reports).write.parquet(input_path(args.out, "report_lines"))
 

@@ -1,15 +1,19 @@
 """Brings the history of an installation that ran on a database and CSV files into a data folder."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbflow.functions.arithmetic import packed_id
 from kerbflow.plans.reports.exporting import ReportFolder
+from kerbflow.session import materialize, temporary_tables
 from kerbflow.sources import layouts
 from kerbflow.sources.database import Database
 from kerbflow.sources.files import Folder, escape_glob
 from kerbflow.sources.inputs import input_path
-from kerbflow.sources.tables import Table
+from kerbflow.sources.tables import Table, without_retired
 
 # A line's number holds its place within its part in this many bits, and the part above them.
 _PLACE_BITS = 40
@@ -22,17 +26,64 @@ _HISTORY = {
 }
 
 
-def copy_database(spark: SparkSession, database: Database, out: str) -> dict[str, int]:
-    """Copy the four tables of ``database``, each with a serial ``id``, and count their rows.
+@dataclass(frozen=True)
+class Import:
+    """The rows that an import ``added``, and each date on which the two sides then still differ.
+
+    ``differences`` maps such a date to its number of rows in the database and in the table.
+    """
+
+    added: int
+    differences: Mapping[str | None, tuple[int, int]]
+
+
+def _imported(table: Table) -> DataFrame:
+    """The rows that came from a database, and not from the live job or the nightly job."""
+    rows = table.read().where(F.isnotnull("id"))
+    return rows.where("batch_id = -1") if "batch_id" in rows.columns else rows
+
+
+def _differences(source: DataFrame, table: Table) -> dict[str | None, tuple[int, int]]:
+    day = F.col(table.layout.partition_by[0]).cast("string").alias("day")
+    is_source = F.col("is_source")
+    counts = (
+        source.select(day, F.lit(True).alias("is_source"))
+        .union(_imported(table).select(day, F.lit(False)))
+        .groupBy("day")
+        .agg(F.count_if(is_source).alias("expected"), F.count_if(~is_source).alias("found"))
+        .where("expected != found")
+    )
+    return {row.day: (row.expected, row.found) for row in counts.orderBy("day").collect()}
+
+
+def import_rows(source: DataFrame, table: Table) -> Import:
+    """Add the rows of ``source`` whose ``id`` the table lacks, and compare the counts per date.
+
+    Ids are compared one by one, since a slow transaction commits a low id after higher ones. The
+    source is read once, so rows that it gains meanwhile are no difference. Retired dates stay out.
+    """
+    with temporary_tables():
+        snapshot = materialize(table.conform(source.drop("batch_id")), "snapshot")
+        snapshot = without_retired(snapshot, Folder(table.spark, table.path))
+        added = table.append(snapshot.join(_imported(table).select("id"), "id", "left_anti"))
+        return Import(added, _differences(snapshot, table))
+
 
-    The rows of the three live tables become batch -1, so a live job can go on writing to ``out``,
-    and copying again leaves its rows alone. The report table is replaced date by date.
+def copy_database(
+    spark: SparkSession, database: Database, out: str, names: Mapping[str, str] | None = None
+) -> dict[str, Import]:
+    """Import what is new in the four tables of ``database``, each of which has a serial ``id``.
+
+    ``names`` gives the database's own name for any of them. The rows of the three live tables
+    become batch -1, so a live job can go on writing to ``out`` between imports.
     """
-    copied = {}
-    for name, layout in _HISTORY.items():
-        table = Table(spark, input_path(out, name), layout)
-        copied[name] = table.replace_partitions(database.read(spark, name, split_by="id"))
-    return copied
+    return {
+        name: import_rows(
+            database.read(spark, (names or {}).get(name, name), split_by="id"),
+            Table(spark, input_path(out, name), layout),
+        )
+        for name, layout in _HISTORY.items()
+    }
 
 
 def read_report_folder(spark: SparkSession, folder: str) -> DataFrame:

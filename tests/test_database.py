@@ -7,11 +7,12 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from kerbflow.plans.ingest.delivery import deliver_alerts
-from kerbflow.plans.ingest.migration import copy_database
-from kerbflow.sources import relations
+from kerbflow.plans.ingest.migration import Import, copy_database, import_rows
+from kerbflow.sources import layouts, relations
 from kerbflow.sources.database import Database, DatabaseTable
 from kerbflow.sources.inputs import read_input
 from kerbflow.sources.schemas import INPUTS
+from kerbflow.sources.tables import Table
 from kerbflow.streaming.live_job import LiveTables, run_live_job
 from tests.support.results import fetch, lose_last_commit
 from tests.support.rows import Feed, alert, at, frame, message, reading, report_row
@@ -83,13 +84,36 @@ def test_a_live_job_carries_on_from_a_copied_database(spark, tmp_path):
     history = frame(spark, "traffic_raw", [reading("07:00"), reading("2025-03-01 07:00")])
     database.append(history, "traffic_raw")
 
-    assert list(copy_database(spark, database, out).values()) == [2, 0, 0, 0]
+    assert [done.added for done in copy_database(spark, database, out).values()] == [2, 0, 0, 0]
     run_live_job(Feed(spark, tmp_path).deliver(message("08:00")), LiveTables.at(spark, out))
-    copy_database(spark, database, out)
+    database.execute(spark, "RENAME TABLE traffic_raw TO readings")
+    again = copy_database(spark, database, out, {"traffic_raw": "readings"})
+    assert list(again.values()) == [Import(0, {})] * 4
     stored = fetch(read_input(spark, out, "traffic_raw"))
     assert len(stored) == 3 and set(fetch(history)) < set(stored)
 
 
+def test_a_later_import_adds_only_unseen_ids_and_reports_differences(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/readings", layouts.per_batch(layouts.READINGS))
+    rows = [reading("2025-03-01 07:00", id=1), reading("07:00", id=5), reading("07:00", id=6)]
+    source = frame(spark, "traffic_raw", rows)
+    assert import_rows(source.where("id = 5"), table) == Import(1, {})
+    assert import_rows(source, table) == Import(2, {})
+    files = set(tmp_path.rglob("*.parquet"))
+    assert import_rows(source.where("id > 1"), table) == Import(0, {"2025-03-01": (0, 1)})
+    assert set(tmp_path.rglob("*.parquet")) == files
+    assert fetch(table.read(), *source.columns) == fetch(source)
+
+
+def test_an_import_does_not_bring_expired_reports_back(spark, tmp_path):
+    source = frame(spark, "nightly_report", [report_row()])
+    import_rows(source, Table(spark, f"{tmp_path}/reports", layouts.REPORTS))
+    table = Table(spark, f"{tmp_path}/reports", layouts.REPORTS)
+    table.retire(table.partitions())
+    assert import_rows(source, table) == Import(0, {})
+    assert table.read().isEmpty()
+
+
 def test_a_jvm_zone_with_daylight_saving_is_refused(spark, stored_alerts):
     zones = spark._jvm.java.util.TimeZone
     usual = zones.getDefault()
