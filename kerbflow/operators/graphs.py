@@ -17,6 +17,8 @@ from kerbflow.session import materialize, materialize_counting, release
 STEPS_PER_PASS = 3
 # The improvements of this many passes are read side by side before they are merged.
 _PASSES_PER_MERGE = 16
+# A route that is added up in another order may seem cheaper by this share, but is no improvement.
+_ROUNDING = 1e-13
 
 
 def follow_to_root(parents: DataFrame) -> DataFrame:
@@ -91,21 +93,61 @@ def connected_components(edges: DataFrame, scope: str) -> DataFrame:
             return edges.select(scope, F.col("high").alias("node"), F.col("low").alias("component"))
 
 
+def _with_way_on(edges: DataFrame) -> DataFrame:
+    """The cheapest edge of each pair, with ``way_on`` if only one other node can follow it."""
+    roads = _cheapest_steps(edges.where("node != next_node"))
+    exits = F.array_distinct(F.array(F.min("next_node"), F.max("next_node")))
+    narrow = (
+        roads.groupBy("node")
+        .agg(exits.alias("exits"), F.count("*").alias("roads"))
+        .where("roads <= 2")
+        .select(F.col("node").alias("next_node"), "exits")
+    )
+    ahead = F.array_except("exits", F.array("node"))
+    way_on = F.when(F.size(ahead) == 1, ahead[0]).alias("way_on")
+    return join_skewed(roads, narrow, ["next_node"], "left").select(*roads.columns, way_on)
+
+
+def _steps_with_shortcuts(edges: DataFrame) -> DataFrame:
+    """``edges``, and steps over 4, 16, 64 or more of them along corridors that offer no choice.
+
+    A corridor of any length is then crossed in logarithmically many steps. Shortcuts change no
+    cost, so they can end once there are fewer of them than each is long, which also ends a ring.
+    """
+    jumps = _with_way_on(edges).withColumn("way_in", F.col("next_node"))
+    levels, span = [], 1
+    while True:
+        jumps, open_ended = materialize_counting(jumps, "shortcuts", F.isnotnull("way_on"))
+        levels.append(jumps)
+        span *= STEPS_PER_PASS + 1
+        if open_ended < span:
+            break
+        onward = jumps.select("node", "way_in", F.struct("next_node", "step_cost", "way_on"))
+        onward = onward.toDF("next_node", "way_on", "onward")
+        for _ in range(STEPS_PER_PASS):
+            jumps = jumps.join(onward, ["next_node", "way_on"]).select(
+                "node",
+                "onward.next_node",
+                (F.col("step_cost") + F.col("onward.step_cost")).alias("step_cost"),
+                "onward.way_on",
+                "way_in",
+            )
+    # A free step from each node to itself lets one chain of joins find the shorter routes as well.
+    stay = levels[0].withColumns({"node": F.col("next_node"), "step_cost": F.lit(0.0)})
+    steps = materialize(_cheapest_steps(reduce(DataFrame.unionByName, levels, stay)), "steps")
+    release(*levels)
+    return steps
+
+
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """For every ``node`` that can be reached, the least ``cost`` from any ``source``, and which.
 
     ``edges`` has ``node``, ``next_node`` and a positive ``step_cost``; ``sources`` has ``node``.
     This is the Bellman-Ford method, moving on only from the nodes that the last pass improved. A
-    pass writes just those nodes, and its files are released once they have been merged.
+    pass writes just those nodes, and its files are released once they have been merged. The passes
+    grow with the forks on a route, and only with the logarithm of the stretches between them.
     """
-    # A free step from each node to itself lets one chain of joins find the shorter routes as well.
-    stay = edges.withColumns({"node": F.col("next_node"), "step_cost": F.lit(0.0)})
-    steps = materialize(
-        edges.unionByName(stay)
-        .groupBy("node", "next_node")
-        .agg(F.min("step_cost").alias("step_cost")),
-        "steps",
-    )
+    steps = _steps_with_shortcuts(edges)
     roads_out = RoadsAt(steps, "node")
     start = sources.select("node", F.lit(0.0).alias("cost"), F.col("node").alias("source"))
     passes, improved = [materialize(start, "routes")], True
@@ -115,7 +157,8 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
             onward = {"node": F.col("next_node"), "cost": F.col("cost") + F.col("step_cost")}
             reached = _cheapest(roads_out.join(reached).withColumns(onward))
         known = reduce(DataFrame.unionByName, passes).toDF("known_node", "known_cost", "origin")
-        better = reached.join(known, F.expr("node = known_node AND cost >= known_cost"), "anti")
+        is_no_gain = F.col("cost") >= F.col("known_cost") * (1 - _ROUNDING)
+        better = reached.join(known, (F.col("node") == F.col("known_node")) & is_no_gain, "anti")
         better, improved = materialize_counting(better, "routes", F.lit(True))
         if len(passes) == _PASSES_PER_MERGE:
             passes = [_merged(passes)]
@@ -124,6 +167,10 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     return _merged(passes)
 
 
+def _cheapest_steps(steps: DataFrame) -> DataFrame:
+    return steps.groupBy("node", "next_node").agg(F.min("step_cost").alias("step_cost"))
+
+
 def _cheapest(routes: DataFrame) -> DataFrame:
     route = F.min(F.struct("cost", "source")).alias("route")
     return routes.groupBy("node").agg(route).select("node", "route.*")

@@ -2,14 +2,16 @@
 
 from collections import Counter
 from datetime import timedelta
-from itertools import groupby, pairwise
+from itertools import accumulate, groupby, pairwise
 from pathlib import Path
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from kerbflow.functions.times import midnight
+from kerbflow.operators import graphs
 from kerbflow.operators.blocks import Blocks
 from kerbflow.operators.cooldown import notify_with_pause
 from kerbflow.operators.graphs import connected_components, follow_to_root, nearest_sources
@@ -151,6 +153,35 @@ def test_a_long_chain_is_followed_to_its_end_and_its_passes_are_freed(spark):
     assert len(stored() - before) == 1
 
 
+def test_a_corridor_of_thousands_of_links_takes_few_passes(spark):
+    rng = Random(2)
+    costs = [rng.uniform(0.1, 9) for _ in range(3000)]
+    chain = [(a, b, cost) for n, cost in enumerate(costs) for a, b in ((n, n + 1), (n + 1, n))]
+    edges = frame(spark, "node int, next_node int, step_cost double", chain)
+    with patch.object(graphs, "materialize_counting", wraps=graphs.materialize_counting) as passes:
+        routes = nearest_sources(edges, frame(spark, "node int", [(0,)]))
+    assert [cost for _, cost, _ in fetch(routes)] == pytest.approx([0, *accumulate(costs)], 1e-11)
+    assert passes.call_count <= 16
+
+
+def test_routes_through_rings_forks_and_a_ladder_are_the_cheapest(spark):
+    rng = Random(3)
+    ladder = [(n, n + step) for n in range(110) for step in (1, 2)]
+    rings = [(0, 200), *pairwise([*range(200, 240), 200]), *pairwise([300, 301, 302, 300])]
+    detour = [*pairwise([220, *range(400, 430), 5]), (410, 410), (411, 412), (412, 411)]
+    edges = [(a, b, rng.uniform(0.1, 9)) for a, b in ladder + rings + detour]
+    best = {0: 0.0}
+    for _ in edges:
+        for a, b, cost in edges:
+            if a in best and best[a] + cost < best.get(b, float("inf")):
+                best[b] = best[a] + cost
+    routes = nearest_sources(
+        frame(spark, "node int, next_node int, step_cost double", edges),
+        frame(spark, "node int", [(0,)]),
+    )
+    assert dict(fetch(routes, "node", "cost")) == pytest.approx(best)
+
+
 def test_rows_are_numbered_across_sort_ranges(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     numbered = number_rows(spark.range(1000), [F.desc("id")])
