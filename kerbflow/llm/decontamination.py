@@ -28,8 +28,9 @@ from kerbflow.llm.text import (
 from kerbflow.operators.joins import join_skewed
 from kerbflow.session import materialize
 
-# Words are parted by the ASCII characters that are neither letters nor digits.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Words are parted by the ASCII characters that are neither letters nor digits. Java looks single
+# characters up in one table, which is several times faster than its test of a union of ranges.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 
 # A document is scanned in segments of this many windows, so that no row is as long as its text.
