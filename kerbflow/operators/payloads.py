@@ -12,8 +12,11 @@ from kerbflow.sources.schemas import PAYLOAD
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Listed one by one, because Java is slow to test a character class that mixes in a range.
+_CONTROLS = "".join(rf"\x{code:02x}" for code in range(32))
+
 # The usual form: just the five fields, in order, without escapes, signs or exponents.
-_TEXT = r'"[^"\\\x00-\x1f]*+"'
+_TEXT = rf'"[^"\\{_CONTROLS}]*+"'
 _WHOLE = r"(?:0|[1-9][0-9]{0,8}+)"
 _CLOSING_SPEED = rf' ?"avg_speed": ?({_WHOLE})(?:\.[0-9]{{1,18}}+)?\}}\z'
 _USUAL_FORM = (
