@@ -12,13 +12,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 
 from kerbflow.llm.arrays import bounded_slices, code_points, starts_of
 
 ORDER = 4
+BITS = 16
+SYMBOLS = 1 << BITS
 
-_BITS = 16
-_SYMBOLS = 1 << _BITS
 _CHARS_AT_ONCE = 2_000_000
 # Multiplying by an odd number permutes the 64-bit integers, so different grams never collide.
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -29,12 +30,12 @@ def symbol_table() -> np.ndarray:
     table = np.zeros(sys.maxunicode + 1, np.uint16)
     for code in range(len(table)):
         if unicodedata.category(chr(code))[0] in "LM":
-            table[code] = 1 + ord(chr(code).lower()[0]) % (_SYMBOLS - 1)
+            table[code] = 1 + ord(chr(code).lower()[0]) % (SYMBOLS - 1)
     return table
 
 
 def _last(grams: np.ndarray, symbols: int) -> np.ndarray:
-    return grams & np.uint64((1 << _BITS * symbols) - 1)
+    return grams & np.uint64((1 << BITS * symbols) - 1)
 
 
 def is_scored(grams: np.ndarray) -> np.ndarray:
@@ -58,12 +59,17 @@ def gram_blocks(
             block = symbols[code_points(stream[first : first + _CHARS_AT_ONCE + ORDER - 1])]
             grams = np.zeros(len(block) - ORDER + 1, np.uint64)
             for offset in range(ORDER):
-                grams <<= np.uint64(_BITS)
+                grams <<= np.uint64(BITS)
                 grams |= block[offset : offset + len(grams)]
-            indexes, distinct = pd.factorize(grams, size_hint=_SYMBOLS)
+            indexes, distinct = pd.factorize(grams, size_hint=SYMBOLS)
             yield rows, np.diff(bounds.clip(first, first + len(grams))), distinct, indexes
 
 
+def discount_for(once: int | Column, twice: int | Column) -> float | Column:
+    """What each count of an order gives up, from how many of its grams occur once and twice."""
+    return (once + 1) / (once + 2 * twice + 2)
+
+
 @dataclass(frozen=True)
 class HashArray:
     """A mapping from grams to numbers, as their sorted hashes and the values beside them."""
@@ -73,13 +79,15 @@ class HashArray:
 
     @classmethod
     def of(cls, grams: np.ndarray, values: np.ndarray) -> "HashArray":
-        """The mapping of one or more distinct ``grams`` to ``values``."""
+        """The mapping of distinct ``grams`` to ``values``."""
         hashes = grams * _HASH_MULTIPLIER
         order = np.argsort(hashes)
         return cls(hashes[order], values[order].astype(np.float32))
 
     def get(self, grams: np.ndarray, default: float) -> np.ndarray:
         """The value of each of ``grams``, found by binary search."""
+        if not len(self.hashes):
+            return np.full(len(grams), default, np.float32)
         hashes = grams * _HASH_MULTIPLIER
         places = np.searchsorted(self.hashes, hashes).clip(max=len(self.hashes) - 1)
         return np.where(self.hashes[places] == hashes, self.values[places], default)
@@ -100,9 +108,8 @@ class CharacterModel:
         """
         shares, leftovers = [], []
         for order in range(ORDER, 0, -1):
-            once, twice = np.sum(counts == 1), np.sum(counts == 2)
-            discount = (once + 1) / (once + 2 * twice + 2)
-            contexts, context_of = np.unique(grams >> np.uint64(_BITS), return_inverse=True)
+            discount = discount_for(np.sum(counts == 1), np.sum(counts == 2))
+            contexts, context_of = np.unique(grams >> np.uint64(BITS), return_inverse=True)
             totals = np.bincount(context_of, counts)
             shares.append(HashArray.of(grams, (counts - discount) / totals[context_of]))
             leftovers.append(HashArray.of(contexts, discount * np.bincount(context_of) / totals))
@@ -111,8 +118,8 @@ class CharacterModel:
 
     def bits(self, grams: np.ndarray) -> np.ndarray:
         """Minus the binary logarithm of the probability of each gram's last symbol."""
-        chance = np.full(len(grams), 1 / _SYMBOLS)
+        chance = np.full(len(grams), 1 / SYMBOLS)
         for order, (shares, leftovers) in enumerate(zip(self.shares, self.leftovers), 1):
             ending = _last(grams, order)
-            chance = shares.get(ending, 0) + leftovers.get(ending >> np.uint64(_BITS), 1) * chance
+            chance = shares.get(ending, 0) + leftovers.get(ending >> np.uint64(BITS), 1) * chance
         return -np.log2(chance)

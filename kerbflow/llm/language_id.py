@@ -2,12 +2,14 @@
 
 Spark counts the grams of all training texts. One text in ten is set aside to learn how surprising a
 language's own texts can be, so that a text which fits no language can be rejected.
+
+No gram is ever dropped. Models that outgrow memory stay in a table: the tasks score the commonest
+grams from an excerpt, and all others are joined with the table.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.llm.annotation import Annotation
-from kerbflow.llm.arrays import sums_of
+from kerbflow.llm.arrays import nest, sums_of
 from kerbflow.llm.kneser_ney import ORDER, CharacterModel, gram_blocks, is_scored, symbol_table
-from kerbflow.llm.text import whole_text
-from kerbflow.session import materialize
+from kerbflow.llm.stored_models import commonest_part, estimate_table, look_up_bits
+from kerbflow.llm.text import bind, whole_text, wide_hash
+from kerbflow.operators.joins import join_skewed
+from kerbflow.session import materialize, release, temporary_tables, work_folder
 
 UNDETERMINED = "und"
 
@@ -27,21 +31,37 @@ _MAX_LANGUAGES = 10_000
 _CALIBRATION_FOLDS = 10
 _STEPS_PER_BIT = 100
 _COUNTS = "lang string, set_aside boolean, gram bigint, n bigint"
+_TEXT_KEY = "struct<high: bigint, low: bigint>"
+_RARE_GRAMS = f"doc {_TEXT_KEY}, gram bigint, n bigint, is_first boolean"
 
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """A model per language, and the cross-entropy in bits above which a language rejects a text."""
+    """A model per language, and the cross-entropy in bits above which a language rejects a text.
+
+    With a ``table_path``, the whole models lie there and ``models`` are an excerpt of them.
+    """
 
     symbols: np.ndarray
     models: Mapping[str, CharacterModel]
     limits: Mapping[str, float] = field(default_factory=dict)
+    table_path: str | None = None
+
+    def holds(self, grams: np.ndarray) -> np.ndarray:
+        """Whether each of ``grams`` can be scored without the table."""
+        held = np.full(len(grams), self.table_path is None)
+        for model in self.models.values():
+            held[~held] = model.shares[-1].get(grams[~held], 0) > 0
+        return held
 
     def cross_entropies(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-        """The bits per symbol of each text (row) in each language (column), and its symbols."""
+        """The bits per symbol of each text (row) in each language (column), and its symbols.
+
+        Both cover the grams that need no table; :func:`identify_languages` adds the others.
+        """
         bits, lengths = np.zeros((len(texts), len(self.models))), np.zeros(len(texts))
         for rows, sizes, grams, indexes in gram_blocks(texts, self.symbols):
-            scored = is_scored(grams)
+            scored = is_scored(grams) & self.holds(grams)
             lengths[rows] += sums_of(scored[indexes], sizes)
             for column, model in enumerate(self.models.values()):
                 bits[rows, column] += sums_of((model.bits(grams) * scored)[indexes], sizes)
@@ -67,43 +87,113 @@ def _gram_counts(examples: DataFrame, symbols: np.ndarray) -> DataFrame:
     return counts.agg(F.sum(fitted).alias("fitted"), F.sum("n").alias("seen"))
 
 
-def _commonest(counts: DataFrame, max_grams: int) -> DataFrame:
-    """At most ``max_grams`` rows: the grams that have the largest shares of their language.
+def _fitted_counts(counts: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """The counts ``n`` to fit the models to, and the number of grams of each language, by name.
 
     A language whose texts were all set aside is fitted to them after all.
     """
-    totals = counts.groupBy("lang").agg(
-        F.sum("fitted").alias("all_fitted"), F.sum("seen").alias("all_seen")
-    )
-    if totals.count() > _MAX_LANGUAGES:
+    sizes = counts.groupBy("lang").agg(F.count("fitted"), F.count("seen")).take(_MAX_LANGUAGES + 1)
+    if len(sizes) > _MAX_LANGUAGES:
         raise ValueError(f"lang has more than {_MAX_LANGUAGES} different values")
-    n = F.nvl2("all_fitted", "fitted", "seen")
-    rarity = F.floor(-16 * F.log2(n / F.coalesce("all_fitted", "all_seen")))
-    ranked = (
-        counts.join(F.broadcast(totals), "lang")
-        .select("lang", "gram", n.alias("n"), rarity.alias("rarity"))
-        .dropna()
-    )
-    steps = sorted(ranked.groupBy("rarity").count().collect())
-    sizes = accumulate(step["count"] for step in steps)
-    fitting = [step.rarity for step, size in zip(steps, sizes) if size <= max_grams]
-    return ranked.where(F.col("rarity") <= max(fitting, default=-1)).drop("rarity")
+    all_set_aside = F.col("lang").isin([lang for lang, fitted, _ in sizes if not fitted])
+    n = F.when(all_set_aside, F.col("seen")).otherwise(F.col("fitted"))
+    grams = {lang: fitted or seen for lang, fitted, seen in sorted(sizes)}
+    return counts.select("lang", "gram", n.alias("n")).dropna(), grams
+
+
+def _estimate(examples: DataFrame, max_grams: int) -> LanguageModels:
+    spark, symbols = examples.sparkSession, symbol_table()
+    counts, grams = _fitted_counts(materialize(_gram_counts(examples, symbols), "gram-counts"))
+    if sum(grams.values()) > max_grams:
+        path = work_folder(spark, "language-models")
+        estimate_table(counts).write.parquet(path)
+        excerpt = commonest_part(spark.read.parquet(path), list(grams), max_grams)
+        return LanguageModels(symbols, excerpt, table_path=path)
+    models = {
+        lang: CharacterModel.estimate(own["gram"].to_numpy().view(np.uint64), own["n"].to_numpy())
+        for lang, own in counts.toArrow().to_pandas().groupby("lang", sort=True)
+    }
+    return LanguageModels(symbols, models)
 
 
-def _best_fit(models: LanguageModels) -> Column:
-    """The best ``lang`` for ``text``, its ``entropy`` there and its posterior as ``score``."""
+def _text_key() -> Column:
+    return F.struct(*wide_hash(whole_text())).cast(_TEXT_KEY).alias("doc")
+
+
+def _rare_entropies(docs: DataFrame, models: LanguageModels) -> DataFrame:
+    """For each text with grams that need the table, their ``entropies`` and their ``length``."""
 
-    @F.arrow_udf("lang string, entropy double, score double")
-    def best_fit(texts: pa.Array) -> pa.Array:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            last_owner = -1
+            for rows, sizes, grams, indexes in gram_blocks(batch["text"], models.symbols):
+                is_rare = (is_scored(grams) & ~models.holds(grams))[indexes]
+                owners = np.repeat(np.arange(rows.start, rows.stop), sizes)[is_rare]
+                pairs, n = np.unique(owners * len(grams) + indexes[is_rare], return_counts=True)
+                owners, places = np.divmod(pairs, len(grams))
+                is_first = np.diff(owners, prepend=last_owner) > 0
+                last_owner = owners.max(initial=last_owner)
+                found = {"doc": batch["doc"].take(owners), "gram": grams[places].view(np.int64)}
+                yield pa.record_batch(found | {"n": n, "is_first": is_first})
+
+    texts = docs.where(_has_letter()).select(_text_key(), "text")
+    rare = materialize(texts.mapInArrow(find, _RARE_GRAMS), "rare-grams")
+    table = docs.sparkSession.read.parquet(models.table_path)
+    bits = look_up_bits(table, list(models.models), rare)
+    means = [F.sum(F.col("n") * F.col("bits")[at]) / F.sum("n") for at in range(len(models.models))]
+    # Copies of a text share their key, and each of them has one first row.
+    length = F.sum("n") / F.count_if("is_first")
+    per_text = join_skewed(rare, bits, ["gram"]).groupBy("doc")
+    entropies = per_text.agg(F.array(*means).alias("entropies"), length.alias("length"))
+    entropies = materialize(entropies, "rare-entropies")
+    release(rare, bits)
+    return entropies
+
+
+def _entropies(result: Annotation, docs: DataFrame, models: LanguageModels) -> Column:
+    """The ``entropies`` of the whole ``text`` in all languages, and its ``length`` in symbols."""
+
+    @F.arrow_udf("entropies array<double>, length double")
+    def from_memory(texts: pa.Array) -> pa.Array:
         entropies, lengths = models.cross_entropies(texts)
-        least = entropies.min(axis=1)
-        # Grams overlap, so a text holds fewer independent observations than symbols.
-        odds = np.exp2((least[:, None] - entropies) * lengths[:, None] / ORDER)
-        best = pa.array(list(models.models)).take(entropies.argmin(axis=1))
-        fields = {"lang": best, "entropy": least, "score": 1 / odds.sum(axis=1)}
-        return pa.record_batch(fields).to_struct_array()
+        per_text = nest(entropies.ravel(), np.full(len(texts), len(models.models)))
+        return pa.record_batch({"entropies": per_text, "length": lengths}).to_struct_array()
+
+    held = result.compute(F.when(_has_letter(), from_memory(whole_text())))
+    if models.table_path is None:
+        return held
+    rare = result.look_up(_rare_entropies(docs, models), _text_key())
+    length = held["length"] + rare["length"]
+
+    def mean(of_held: Column, of_rare: Column) -> Column:
+        return (of_held * held["length"] + of_rare * rare["length"]) / length
+
+    entropies = F.zip_with(held["entropies"], rare["entropies"], mean)
+    both = F.struct(entropies.alias("entropies"), length.alias("length"))
+    return F.when(rare.isNull(), held).otherwise(both)
+
+
+def _best_fit(result: Annotation, docs: DataFrame, models: LanguageModels) -> Column:
+    """The best ``lang`` for ``text``, its ``entropy`` there and its posterior as ``score``."""
+    if not models.models:
+        return F.lit(None).cast("struct<lang: string, entropy: double, score: double>")
 
-    return best_fit(whole_text()) if models.models else F.lit(None).cast(best_fit.returnType)
+    def choose(text: Column) -> Column:
+        def fit(least: Column) -> Column:
+            def add_odds(so_far: Column, entropy: Column) -> Column:
+                # Grams overlap, so a text holds fewer independent observations than symbols.
+                return so_far + F.pow(2.0, (least - entropy) * text["length"] / ORDER)
+
+            place = F.array_position(text["entropies"], least).cast("int")
+            return F.struct(
+                F.element_at(F.lit(list(models.models)), place).alias("lang"),
+                least.alias("entropy"),
+                (1 / F.aggregate(text["entropies"], F.lit(0.0), add_odds)).alias("score"),
+            )
+
+        return F.when(text.isNotNull(), bind(F.array_min(text["entropies"]), fit))
+
+    return bind(_entropies(result, docs, models), choose)
 
 
 def _limits(examples: DataFrame, models: LanguageModels, reject_rate: float) -> dict[str, float]:
@@ -112,11 +202,11 @@ def _limits(examples: DataFrame, models: LanguageModels, reject_rate: float) ->
     This is the split conformal bound. A language with too few examples for it has no limit.
     """
     histogram = (
-        examples.select("lang", _best_fit(models).alias("fit"))
+        identify_languages(examples, models)
         .groupBy(
             "lang",
-            (F.col("fit.lang") == F.col("lang")).alias("is_right"),
-            F.ceil(F.col("fit.entropy") * _STEPS_PER_BIT).alias("step"),
+            (F.col("lang_pred") == F.col("lang")).alias("is_right"),
+            F.ceil(F.col("cross_entropy") * _STEPS_PER_BIT).alias("step"),
         )
         .count()
     )
@@ -138,23 +228,18 @@ def train_languages(
 ) -> LanguageModels:
     """Learn every language in the column ``lang`` from all of its texts.
 
-    The models together keep the ``max_grams`` commonest grams, which bounds what is collected and
-    sent to the tasks. At most about ``reject_rate`` of a language's own texts will be rejected.
+    ``max_grams`` bounds what is collected and sent to the tasks, and changes no result. Models with
+    more grams are stored in the shared folder, and can be used for as long as their ``table_path``
+    exists. At most about ``reject_rate`` of a language's own texts will be rejected.
     Rows with a null language or without a letter are ignored; repeated rows count each time.
     """
     set_aside = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
     examples = docs.where(F.col("lang").isNotNull() & _has_letter()).select(
         F.col("lang").cast("string"), set_aside.alias("set_aside"), "text"
     )
-    symbols = symbol_table()
-    counts = materialize(_gram_counts(examples, symbols), "gram-counts")
-    kept = _commonest(counts, max_grams).toArrow().to_pandas()
-    models = {
-        lang: CharacterModel.estimate(own["gram"].to_numpy().view(np.uint64), own["n"].to_numpy())
-        for lang, own in kept.groupby("lang", sort=True)
-    }
-    fitted = LanguageModels(symbols, models)
-    if not models:
+    with temporary_tables():
+        fitted = _estimate(examples, max_grams)
+    if not fitted.models:
         return fitted
     return replace(fitted, limits=_limits(examples.where("set_aside"), fitted, reject_rate))
 
@@ -170,7 +255,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     empty table stays empty.
     """
     result = Annotation(docs)
-    fit = result.compute(F.when(_has_letter(), _best_fit(models)))
+    fit = result.compute(_best_fit(result, docs, models))
     limits = F.create_map(*[F.lit(part) for limit in models.limits.items() for part in limit])
     limit = F.try_element_at(limits.cast("map<string, double>"), fit["lang"])
     return result.finish(

@@ -1,5 +1,6 @@
 """Kneser-Ney models and the choice between them. The languages are made up for the tests."""
 
+import pickle
 from collections import Counter
 
 import numpy as np
@@ -86,6 +87,22 @@ def test_the_models_keep_to_their_bound(examples):
     assert 0 < sum(len(model.shares[-1].hashes) for model in small.models.values()) <= 1500
 
 
+@pytest.mark.parametrize("max_grams", [1500, 1])
+def test_results_do_not_depend_on_how_many_grams_fit_in_memory(spark, examples, models, max_grams):
+    texts = [prose(-n, 30, letters) for letters in LETTERS.values() for n in range(20)]
+    texts += [texts[0], texts[0], "defg", "fed", prose(1, 40, "uvwxyzad"), "a\uff41bcd", "12", None]
+    texts += [f"{prose(2, 500, 'abcdefghij')} " * 700] * 2
+    docs = table(spark, enumerate(texts))
+    small = pickle.loads(pickle.dumps(train_languages(examples, max_grams, reject_rate=0.05)))
+    columns = "lang_pred", "rejected", "score", "cross_entropy"
+    expected = by_id(identify_languages(docs, models), *columns)
+    found = by_id(identify_languages(docs, small), *columns)
+    for n, row in expected.items():
+        assert found[n][:2] == row[:2]
+        np.testing.assert_allclose(np.array(found[n][2:], float), np.array(row[2:], float), 1e-9)
+    assert small.limits == models.limits
+
+
 def test_single_texts_are_learned_and_ties_go_to_the_first_name(spark):
     rows = [(n, prose(n // 2, 5), f"l{n:02}") for n in range(60)]
     docs = table(spark, rows, LABELLED)
