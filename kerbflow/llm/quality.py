@@ -34,8 +34,9 @@ class QualityRules:
     """The limits of :func:`assess_quality`.
 
     A line is boilerplate if more than ``max_line_documents`` of its host's documents hold it and
-    these are more than ``max_line_share`` of them. A document is depleted if boilerplate makes up
-    more than ``max_removed_share`` of the characters in its words.
+    these are more than ``max_line_share`` of them, or if more than ``line_ceiling`` hold it,
+    however large the host is. A document is depleted if boilerplate makes up more than
+    ``max_removed_share`` of the characters in its words.
     """
 
     min_words: int = 50
@@ -43,6 +44,7 @@ class QualityRules:
     max_line_documents: int = 3
     max_line_share: float = 0.01
     max_removed_share: float = 0.5
+    line_ceiling: int = 19
 
 
 def _repeated_words(words: Column) -> Column:
@@ -111,10 +113,11 @@ def _boilerplate(lines: DataFrame, rules: QualityRules) -> DataFrame:
     documents = F.count_distinct("doc.content")
     hosts = lines.groupBy("host").agg(documents.alias("host_documents"))
     common = lines.groupBy("host", "line_hash").agg(documents.alias("documents"))
-    common = common.where(F.col("documents") > rules.max_line_documents)
+    common = common.where(F.col("documents") > min(rules.max_line_documents, rules.line_ceiling))
+    limit = F.least(rules.max_line_share * F.col("host_documents"), F.lit(rules.line_ceiling))
     banned = (
         join_skewed(common, hosts, ["host"])
-        .where(F.col("documents") > rules.max_line_share * F.col("host_documents"))
+        .where(F.col("documents") > limit)
         .select("host", "line_hash")
     )
     return (

@@ -10,7 +10,8 @@ WITH texts AS (
     WHERE unspaced <> ''
 ), judged AS (
     SELECT *, count(DISTINCT content) OVER (PARTITION BY source, key)
-        > greatest(3, 0.01 * count(DISTINCT content) OVER (PARTITION BY source)) AS removed
+        > least(19, greatest(3, 0.01 * count(DISTINCT content) OVER (PARTITION BY source)))
+        AS removed
     FROM lines
 ), by_line AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS n_dup_lines,

@@ -45,6 +45,13 @@ def test_copies_and_rare_lines_are_no_boilerplate(spark):
     assert found.where("kept AND n_removed_lines = 0 AND clean_text = text").count() == len(rows)
 
 
+def test_a_template_goes_however_small_its_share_of_a_large_host(spark):
+    shared = [prose("template", 60)] * 20 + [prose("quotation", 60)] * 19 + [""] * 2500
+    rows = [(n, f"{line}\n{prose(n, 5)}", "s") for n, line in enumerate(shared)]
+    found = by_id(assess_quality(table(spark, rows, SOURCED)), "n_removed_lines", "kept")
+    assert [found[n] for n in range(39)] == [(1, False)] * 20 + [(0, True)] * 19
+
+
 def test_a_long_text_is_measured_to_its_end(spark):
     docs = table(spark, [(1, f"{prose('long', 100_000)}\n" * 2, "s")], SOURCED)
     assert by_id(assess_quality(docs), "n_repeat_words", "n_dup_lines") == {1: (200_000, 1)}
