@@ -18,28 +18,38 @@ from kerbflow.llm.text import bind, whole_text, words_of
 NO_TERMS = "none"
 
 _SENTENCE_BREAK = r"[.!?]\s|\n[^\p{L}\p{N}\n]*+\n"
+# A field "License:" grants a licence on any line, as it does at the start of a sentence.
+_LICENCE_FIELD = r"\n[^\p{L}\p{N}\n]*+license *:(?!\s*v)"
+# No normalised sentence holds this sign.
+_MARK = "|"
 
 
 def _normalised(sentence: Column) -> Column:
     spelled = F.regexp_replace(F.regexp_replace(sentence, "licenc", "licens"), "©", " copyright ")
+    spelled = F.regexp_replace(spelled, _LICENCE_FIELD, " license released under ")
     return F.trim(F.regexp_replace(spelled, r"[^\p{L}\p{N}]+", " "))
 
 
+def _starts(sentence: Column, pattern: str) -> Column:
+    """The numbers of all words of a normalised sentence at which a match of ``pattern`` starts."""
+    whole_words = rf"\b(?:{pattern})\b"
+    words = F.split(F.regexp_replace(sentence, whole_words, f"{_MARK}$0"), " ")
+    numbers = F.transform(words, lambda word, number: F.when(word.contains(_MARK), number))
+    return F.when(sentence.rlike(whole_words), F.array_compact(numbers)).otherwise(F.array())
+
+
 def _identifiers(sentence: Column) -> Column:
     """The known sentences in a normalised one, which holds several where full stops are missing."""
-    places = [
-        F.struct(
-            F.regexp_instr(sentence, F.lit(rf"\b(?:{pattern})\b")).alias("at"),
-            F.lit(rank).alias("rank"),
-            F.lit(name).alias("name"),
-        )
-        for rank, (name, pattern) in enumerate(SENTENCES.items())
-    ]
+
+    def places(rank: int, name: str) -> Column:
+        known = F.lit(rank).alias("rank"), F.lit(name).alias("name")
+        starts = _starts(sentence, SENTENCES[name])
+        return F.transform(starts, lambda at: F.struct(at.alias("at"), *known))
 
     def first_at_each_place(found: Column) -> Column:
         return F.filter(found, lambda this, n: ~this["at"].eqNullSafe(F.get(found, n - 1)["at"]))
 
-    found = F.sort_array(F.filter(F.array(*places), lambda place: place["at"] > 0))
+    found = F.sort_array(F.concat(*[places(rank, name) for rank, name in enumerate(SENTENCES)]))
     return bind(found, first_at_each_place)["name"]
 
 
@@ -64,7 +74,10 @@ def _sequence_pattern(rule: str) -> str:
 
 def _matches(sequence: Column) -> Column:
     """Apply the rules in order. Each replaces its sentences by `` #rule:first sentence``."""
-    opening = rf"(?= \w+:(\d+))(?:{_sequence_pattern(OPENING_NOTICE)}){{0,8}}"
+    notice, owner = _sequence_pattern(OPENING_NOTICE), _sequence_pattern(OPENING_NOTICE.split()[0])
+    # The first of any number of notices in a row stands for them all.
+    sequence = F.regexp_replace(sequence, f"({notice})(?:{owner}*?{notice})++", "$1")
+    opening = rf"(?= \w+:(\d+))(?:{notice})?"
     for number, (_, _, rule) in enumerate(RULES):
         sequence = F.regexp_replace(sequence, opening + _sequence_pattern(rule), f" #{number}:$1")
     names, terms, _ = (F.lit(list(column)) for column in zip(*RULES))

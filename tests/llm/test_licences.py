@@ -53,6 +53,23 @@ def test_the_evidence_names_sentences_and_where_a_licence_starts(spark):
     assert [tuple(match) for match in found.licence_matches] == [("MIT", "permissive", 2)]
 
 
+def test_every_notice_of_a_list_without_full_stops_counts(spark):
+    def tags(*names):
+        return "\n".join(f"// SPDX-License-Identifier: {name}" for name in names)
+
+    owners = "Copyright 2030 Sample\nCopyright © 2031 Example, all rights reserved\n" * 3000
+    cases = [
+        (tags("MIT", "BUSL-1.1"), ["MIT", "Unknown"]),
+        (tags("GPL-2.0-or-later", "LGPL-2.1-or-later"), ["GPL-2.0-or-later", "LGPL-2.1-or-later"]),
+        (tags("CC-BY-NC-4.0", "CC-BY-4.0"), ["CC-BY-4.0", "CC-BY-NC-4.0"]),
+        (tags(*["MIT"] * 3000, "BUSL-1.1"), ["MIT", "Unknown"]),
+        ("License: MIT\n# Licence: GPL-3.0", ["GPL-3.0", "MIT"]),
+        (owners + GRANT + SOURCE + BINARY, ["BSD-2-Clause"]),
+    ]
+    docs = table(spark, [(n, text) for n, (text, _) in enumerate(cases)])
+    assert by_id(scan_licences(docs), "licences") == {n: case[1] for n, case in enumerate(cases)}
+
+
 def test_rules_name_only_known_sentences_and_terms():
     for _, terms, rule in RULES:
         assert terms in TERMS
