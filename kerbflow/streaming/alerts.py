@@ -16,9 +16,10 @@ from kerbflow.operators.messages import slow_messages
 from kerbflow.operators.ranking import top_per_key
 from kerbflow.operators.roads import RoadsAt, directed_pairs
 from kerbflow.operators.sequences import chain_spans
+from kerbflow.operators.timelines import with_first_event_after, with_last_event_until
 from kerbflow.plans.reports.building import REPORT_KEY
 from kerbflow.rules import DEFAULT_RULES, Rules
-from kerbflow.session import materialize
+from kerbflow.session import materialize, materialize_counting
 from kerbflow.sources import layouts
 from kerbflow.sources.inputs import read_input, stream_messages
 from kerbflow.sources.schemas import column_names
@@ -139,13 +140,21 @@ def current_incidents(incidents: DataFrame) -> DataFrame:
     return renamed.where(~F.col("absorbed")).drop("absorbed", "start_date")
 
 
-def _held_back_by(pause_minutes: int) -> Column:
-    """The one of the notifications ``sent`` that an alert counts for; null if it may notify."""
-    time, pause = F.col("event_time"), minutes(pause_minutes)
-    previous = F.array_max(F.filter("sent", lambda sent: sent <= time))
-    following = F.array_min(F.filter("sent", lambda sent: sent > time))
-    is_close = (time < previous + pause) | (following < time + pause)
-    return F.when(is_close | (time < F.col("memory_start")), F.coalesce(previous, following))
+def _recall(
+    known: DataFrame, alerts: DataFrame, table: Table, batch_id: int, dates: list[str | None]
+) -> DataFrame:
+    """The ``known`` notifications, and those stored on ``dates`` for the sensors of ``alerts``."""
+    stored = table.read_before(batch_id, dates).select(known.columns)
+    stored = join_skewed(stored, alerts.select("sensor_id").distinct(), ["sensor_id"], "left_semi")
+    return materialize(known.unionByName(stored).distinct(), "notifications")
+
+
+def _between(alerts: DataFrame, notifications: DataFrame) -> DataFrame:
+    """``alerts`` with their ``previous`` and ``following`` among ``notifications``."""
+    instants = alerts.select(*_INSTANT)
+    previous = with_last_event_until(instants, "event_time", notifications, "previous")
+    following = with_first_event_after(instants, "event_time", notifications, "following")
+    return alerts.drop("previous", "following").join(previous, _INSTANT).join(following, _INSTANT)
 
 
 def start_notifications(
@@ -160,29 +169,59 @@ def start_notifications(
 
     A notification cannot be taken back, so a late alert notifies only if it is a full pause away
     from those on both sides. Otherwise it counts for the one before it, or else the one after it.
-    Each sensor's last ``remembered`` notifications are carried along, and those dated in the future
-    apart from them. An even older alert counts for the oldest, so every alert is accounted for.
+
+    Each sensor's last ``remembered`` notifications are carried along, and all that are dated in the
+    future. That number changes no result: for an older alert the table is read on the dates within
+    a pause of it, and on all dates if the notification that it counts for may lie further back.
     """
     recent_notifications, clock = CarriedRows(table, _NOTIFICATION_COLUMNS), StreamClock(table)
     time, total = F.col("event_time"), F.sum("alerts").alias("alerts")
+    pause, no = minutes(pause_minutes), F.lit(False)
     is_oldest = ~F.col("is_ahead") & (F.col("place") == remembered)
+    in_pause = F.coalesce(time < F.col("previous") + pause, no)
+    is_blocked = ~in_pause & F.coalesce(F.col("following") < time + pause, no)
+
+    def counted_for(alerts: DataFrame) -> DataFrame:
+        holder = F.coalesce("previous", "following").alias("event_time")
+        return alerts.select("sensor_id", holder, "alerts")
 
     def write(batch: DataFrame, batch_id: int) -> int:
         counts = F.count("*").alias("alerts"), F.max("broker_time").alias("broker_time")
         instants = materialize(batch.groupBy(*_INSTANT).agg(*counts), "alerts")
         recent = recent_notifications.before(batch_id)
         recent = recent.withColumn("is_ahead", time > clock.advance(instants, batch_id))
-        known = top_per_key(recent, ["sensor_id", "is_ahead"], [time.desc()], remembered)
+        known = top_per_key(recent.where("NOT is_ahead"), ["sensor_id"], [time.desc()], remembered)
+        known = known.unionByName(recent.where("is_ahead"), allowMissingColumns=True)
         memory = known.groupBy("sensor_id").agg(
             F.collect_list(time).alias("sent"), F.max(F.when(is_oldest, time)).alias("memory_start")
         )
+        known = known.select(*_INSTANT, "alerts")
         judged = join_skewed(instants, memory, ["sensor_id"], "left").select(
-            *_INSTANT, "alerts", _held_back_by(pause_minutes).alias("holder")
+            *known.columns,
+            F.array_max(F.filter("sent", lambda sent: sent <= time)).alias("previous"),
+            F.array_min(F.filter("sent", lambda sent: sent > time)).alias("following"),
+            F.coalesce(time < F.col("memory_start"), no).alias("is_old"),
         )
-        judged = materialize(judged, "alerts")
-        held = judged.select("sensor_id", F.col("holder").alias("event_time"), "alerts").dropna()
-        new = notify_with_pause(judged.where(F.isnull("holder")).drop("holder"), pause_minutes)
-        known = known.select(held.columns)
+        judged, any_old = materialize_counting(judged, "alerts", F.col("is_old"))
+        if any_old:
+            old = judged.where("is_old")
+            days = F.explode(F.sequence((time - pause).cast("date"), (time + pause).cast("date")))
+            dates = table.partitions_of(old.select(days.alias("event_time")))
+            known = _recall(known, old, table, batch_id, dates)
+            judged = judged.where("NOT is_old").unionByName(_between(old, known))
+            judged = materialize(judged, "alerts")
+        free = judged.where(~in_pause & ~is_blocked).select(known.columns)
+        new = notify_with_pause(free, pause_minutes)
+        held, blocked = counted_for(judged.where(in_pause)), judged.where(is_blocked)
+        if not blocked.isEmpty():
+            # These lie just before a notification. The one before them may be new, or days old.
+            first_of_day = blocked.where("is_old AND NOT date(previous) <=> date(event_time)")
+            if not first_of_day.isEmpty():
+                known = _recall(known, first_of_day, table, batch_id, table.partitions())
+            new = materialize(new, "notifications")
+            sent, blocked = known.unionByName(new), blocked.drop("previous")
+            blocked = with_last_event_until(blocked, "event_time", sent, "previous")
+            held = held.unionByName(counted_for(blocked))
         notified = known.unionByName(held).unionByName(new).groupBy(*_INSTANT).agg(total)
         notified = recent_notifications.save(notified, batch_id)
         return table.append_batch(notified.subtract(known), batch_id)

@@ -67,6 +67,17 @@ def test_a_late_alert_counts_for_the_notification_before_it(spark, tmp_path):
     assert found == [(at("08:00"), 1), (at("08:15"), 0), (at("08:30"), 0), (at("09:00"), 0)]
 
 
+def test_alerts_older_than_the_carried_notifications_meet_the_stored_ones(spark, tmp_path):
+    run = Run(spark, tmp_path, alerts.start_notifications, alerts.NOTIFICATIONS)
+    sent = ["2025-03-10 12:00", "2025-03-14 23:55", *(f"0{hour}:00" for hour in range(1, 8))]
+    run.after(*map(slow, sent))
+    late = ["2025-03-14 23:50", "2025-03-15 00:05", "01:05", "02:40", "02:50", "07:01"]
+    table = run.after(*map(slow, late))
+    held_back = dict.fromkeys(sent, 0) | dict.fromkeys([*sent[:3], "02:40", "07:00"], 1)
+    found = fetch(alerts.sent_notifications(table), "notified_at", "held_back")
+    assert found == sorted((at(time), count) for time, count in held_back.items())
+
+
 @pytest.mark.parametrize(
     ("name", "changed"),
     [
